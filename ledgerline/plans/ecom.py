@@ -82,11 +82,14 @@ def payment_moving_average(
 
 
 def cumulative_monthly_payments(payments: DataFrame, paid_at: str, value: str) -> DataFrame:
-    """Monthly totals rounded to cents with a running total that never resets (months are few)."""
+    """Monthly totals rounded to cents with a running total that never resets (months are few).
+
+    Payments without a date form one (NULL, NULL) month, which sorts first.
+    """
     m = payments.groupBy(F.year(paid_at).alias("year"), F.month(paid_at).alias("month")).agg(
         F.round(F.sum(value), 2).alias("monthly_payments")
     )
-    w = Window.orderBy("year", "month").rowsBetween(Window.unboundedPreceding, 0)
+    w = Window.orderBy(F.col("year").asc_nulls_first(), F.col("month").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
     return m.withColumn("cumulative_payments", F.sum("monthly_payments").over(w))
 
 

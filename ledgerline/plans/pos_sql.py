@@ -94,3 +94,8 @@ GENDER_MIX = _D + """
 SELECT 'branch' AS grouping, branch AS group_value, gender, count(*) AS invoices FROM d GROUP BY branch, gender
 UNION ALL SELECT 'product_line', product_line, gender, count(*) FROM d GROUP BY product_line, gender
 """
+
+BRANCH_DAY_REVENUE = """
+WITH d AS (SELECT DISTINCT ON (invoice_id) * FROM pos_invoices)
+SELECT branch, date, count(*) AS invoices, sum(total) AS revenue FROM d GROUP BY ALL
+"""

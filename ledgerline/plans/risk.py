@@ -546,3 +546,68 @@ def risk_reachable_ports(spark, root):
 def risk_lead_time_quantiles_approx(spark, root):
     """Approximate lead-time quartiles per lane and mode."""
     return lead_time_quartiles_approx(_ship(spark, root))
+
+
+# ---------------------------------------------------------------- validation
+
+RULES = [
+    "null_key", "null_date", "null_port", "bad_weather", "bad_flag", "bad_reliability", "negative_measure", "repeated_id",
+]
+
+
+def flag_shipment_rules(shipments: DataFrame) -> DataFrame:
+    """Distinct rows with an array of the names of the rules each row breaks."""
+    d = shipments.distinct()
+    per_id = d.groupBy("shipment_id").agg(F.count(F.lit(1)).alias("_rows"))
+    d = attach_group_values(d, per_id, ["shipment_id"])
+    w = F.col("weather_condition")
+    checks = {
+        "null_key": F.col("shipment_id").isNull(),
+        "null_date": F.col("date").isNull(),
+        "null_port": F.col("origin_port").isNull() | F.col("destination_port").isNull(),
+        "bad_weather": w.isNotNull() & ~F.coalesce(F.lower(F.trim(w)).isin(*[x.lower() for x in WEATHER]), F.lit(False)),
+        "bad_flag": F.col("disruption_occurred").isNotNull() & ~F.col("disruption_occurred").isin(0, 1),
+        "bad_reliability": (F.col("carrier_reliability_score") < 0) | (F.col("carrier_reliability_score") > 1),
+        "negative_measure": (F.col("distance_km") < 0) | (F.col("weight_mt") < 0) | (F.col("lead_time_days") < 0),
+        "repeated_id": F.col("shipment_id").isNotNull() & (F.col("_rows") > 1),
+    }
+    broken = F.filter(
+        F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(name)) for name, c in checks.items()]), lambda x: x.isNotNull()
+    )
+    return d.drop("_rows").withColumn("_broken", broken)
+
+
+def validate_shipments(spark: SparkSession, shipments: DataFrame, out_dir: str) -> DataFrame:
+    """Write clean rows and quarantined rows (with the rules they break); return counts per rule.
+
+    Both outputs are overwritten, so a rerun replaces them. Clean rows carry the
+    canonical weather spelling. Counts are read back from the written tables.
+    """
+    from ledgerline.functions import canonical_label
+
+    flagged = flag_shipment_rules(shipments)
+    clean = flagged.filter(F.size("_broken") == 0).drop("_broken").withColumn(
+        "weather_condition", canonical_label("weather_condition", WEATHER)
+    )
+    quarantine = flagged.filter(F.size("_broken") > 0).select("*", F.explode("_broken").alias("rule")).drop("_broken")
+    clean.write.mode("overwrite").parquet(f"{out_dir}/clean")
+    quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    q = spark.read.parquet(f"{out_dir}/quarantine").groupBy("rule").agg(F.count(F.lit(1)).alias("violating_rows"))
+    rules = spark.createDataFrame([(r,) for r in RULES], "rule string")
+    per_rule = rules.join(q, "rule", "left").select("rule", F.coalesce("violating_rows", F.lit(0)).cast("long").alias("violating_rows"))
+    raw = shipments.agg(F.count(F.lit(1)).alias("_raw"))
+    distinct_rows = shipments.distinct().agg(F.count(F.lit(1)).alias("_distinct"))
+    copies = raw.crossJoin(distinct_rows).select(
+        F.lit("repeated_copies").alias("rule"), (F.col("_raw") - F.col("_distinct")).alias("violating_rows")
+    )
+    clean_n = spark.read.parquet(f"{out_dir}/clean").agg(F.count(F.lit(1)).alias("violating_rows")).select(
+        F.lit("clean").alias("rule"), "violating_rows"
+    )
+    return per_rule.unionByName(copies).unionByName(clean_n)
+
+
+def risk_validate_shipments(spark, root, out_dir: str | None = None):
+    """Validate shipments, write clean and quarantined rows, return counts per rule."""
+    from ledgerline.session import fresh_output_path
+
+    return validate_shipments(spark, _ship(spark, root), out_dir or fresh_output_path(spark, "shipments_validated"))

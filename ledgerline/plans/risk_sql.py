@@ -245,3 +245,34 @@ r(a, c, h) AS (
   SELECT r.a, e.b, r.h + 1 FROM r JOIN e ON r.c = e.a, n WHERE r.h < n.ports)
 SELECT a AS origin_port, c AS destination_port, CAST(min(h) AS INTEGER) AS min_hops FROM r GROUP BY ALL
 """
+
+VALIDATION_COUNTS = """
+WITH d AS (SELECT DISTINCT * FROM shipments),
+r AS (SELECT *, count(*) OVER (PARTITION BY shipment_id) AS n FROM d),
+f AS (SELECT
+  shipment_id IS NULL AS null_key, date IS NULL AS null_date,
+  origin_port IS NULL OR destination_port IS NULL AS null_port,
+  weather_condition IS NOT NULL AND lower(trim(weather_condition)) NOT IN ('clear', 'storm', 'rain', 'fog', 'hurricane') AS bad_weather,
+  disruption_occurred IS NOT NULL AND disruption_occurred NOT IN (0, 1) AS bad_flag,
+  coalesce(carrier_reliability_score < 0 OR carrier_reliability_score > 1, false) AS bad_reliability,
+  coalesce(distance_km < 0, false) OR coalesce(weight_mt < 0, false) OR coalesce(lead_time_days < 0, false) AS negative_measure,
+  shipment_id IS NOT NULL AND n > 1 AS repeated_id FROM r)
+SELECT 'null_key' AS rule, count(*) FILTER (WHERE null_key) AS violating_rows FROM f
+UNION ALL SELECT 'null_date', count(*) FILTER (WHERE null_date) FROM f
+UNION ALL SELECT 'null_port', count(*) FILTER (WHERE null_port) FROM f
+UNION ALL SELECT 'bad_weather', count(*) FILTER (WHERE bad_weather) FROM f
+UNION ALL SELECT 'bad_flag', count(*) FILTER (WHERE bad_flag) FROM f
+UNION ALL SELECT 'bad_reliability', count(*) FILTER (WHERE bad_reliability) FROM f
+UNION ALL SELECT 'negative_measure', count(*) FILTER (WHERE negative_measure) FROM f
+UNION ALL SELECT 'repeated_id', count(*) FILTER (WHERE repeated_id) FROM f
+UNION ALL SELECT 'repeated_copies', (SELECT count(*) FROM shipments) - (SELECT count(*) FROM d)
+UNION ALL SELECT 'clean', count(*) FILTER (WHERE NOT (null_key OR null_date OR null_port OR bad_weather OR bad_flag
+  OR bad_reliability OR negative_measure OR repeated_id)) FROM f
+"""
+
+LANE_RATES = """
+WITH d AS (SELECT DISTINCT ON (shipment_id) * FROM shipments)
+SELECT origin_port, destination_port, count(*) AS shipments, count(*) FILTER (WHERE disruption_occurred = 1) AS disrupted,
+       CAST(count(*) FILTER (WHERE disruption_occurred = 1) AS DOUBLE) / nullif(count(disruption_occurred), 0) AS disruption_rate
+FROM d GROUP BY ALL
+"""
