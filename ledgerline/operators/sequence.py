@@ -123,7 +123,7 @@ def rolling(
     bucket: str,
     strategy: str = "auto",
     max_plain_rows: int = DEFAULT_MAX_PLAIN_ROWS,
-    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    chunk_rows: int | None = None,
 ) -> DataFrame:
     """Frame functions over this row and up to ``preceding`` rows before it in the key.
 
@@ -131,6 +131,7 @@ def rolling(
     returns a column, e.g. ``lambda w: F.avg("x").over(w)``. The value of the row
     ``k`` places back is ``F.first(c).over(w.rowsBetween(-k, -k))``.
     """
+    chunk_rows = chunk_rows or DEFAULT_CHUNK_ROWS
     if chunk_rows <= preceding:
         raise ValueError("chunk_rows must exceed preceding")
     how = _choose(df, keys, strategy, max_plain_rows)

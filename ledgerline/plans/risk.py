@@ -574,7 +574,7 @@ def flag_shipment_rules(shipments: DataFrame) -> DataFrame:
     broken = F.filter(
         F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(name)) for name, c in checks.items()]), lambda x: x.isNotNull()
     )
-    return d.drop("_rows").withColumn("_broken", broken)
+    return d.withColumn("_broken", broken).drop("_rows")
 
 
 def validate_shipments(spark: SparkSession, shipments: DataFrame, out_dir: str) -> DataFrame:

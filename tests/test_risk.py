@@ -46,3 +46,56 @@ CASES = [
 def test_risk_report_matches_sql(spark, data_root, job, sql):
     con = duck(data_root)
     assert_same_rows(job(spark, data_root), con, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_validation_counts_and_outputs(spark, folder, tmp_path):
+    import os
+    from pyspark.sql import functions as F
+    root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    out = str(tmp_path / "v")
+    counts = risk.validate_shipments(spark, spark.read.parquet(f"{root}/shipments.parquet"), out)
+    assert_same_rows(counts, duck(root), risk_sql.VALIDATION_COUNTS)
+    again = {r.rule: r.violating_rows for r in risk.validate_shipments(spark, spark.read.parquet(f"{root}/shipments.parquet"), out).collect()}
+    assert again["clean"] == spark.read.parquet(f"{out}/clean").count()
+    weather = {r[0] for r in spark.read.parquet(f"{out}/clean").select("weather_condition").distinct().collect()}
+    assert weather <= set(risk.WEATHER) | {None}
+
+
+def test_monthly_pivot_wide_has_one_column_per_label(spark, data_root):
+    from ledgerline.plans.risk import monthly_disruptions_long, monthly_disruptions_wide
+    s = spark.read.parquet(f"{data_root}/shipments.parquet")
+    labels = sorted({r[0] for r in monthly_disruptions_long(s).select("year_month").distinct().collect()})
+    wide = monthly_disruptions_wide(s)
+    assert wide.columns == ["product_category", *labels]
+    with pytest.raises(ValueError):
+        monthly_disruptions_wide(s, cap=len(labels) - 1)
+
+
+def test_quantile_sketch_within_rank_error(spark, data_root):
+    from pyspark.sql import functions as F
+    s = risk.distinct_shipments(spark.read.parquet(f"{data_root}/shipments.parquet")).filter(F.col("lead_time_days").isNotNull())
+    q = risk.lead_time_quartiles_approx(s)
+    keys = ["origin_port", "destination_port", "transport_mode"]
+    q = q.select(*[F.col(k).alias(f"q_{k}") for k in keys], "n", "q1_approx", "q3_approx")
+    j = s.join(q, [s[k].eqNullSafe(q[f"q_{k}"]) for k in keys]).select(*keys, "lead_time_days", "n", "q1_approx", "q3_approx")
+    g = j.groupBy(*keys, "n", "q1_approx", "q3_approx").agg(
+        F.count_if(F.col("lead_time_days") < F.col("q1_approx")).alias("b1"), F.count_if(F.col("lead_time_days") <= F.col("q1_approx")).alias("a1"),
+        F.count_if(F.col("lead_time_days") < F.col("q3_approx")).alias("b3"), F.count_if(F.col("lead_time_days") <= F.col("q3_approx")).alias("a3"))
+    for r in g.collect():
+        tol = max(1, 0.01 * r.n)
+        assert r.b1 <= 0.25 * r.n + tol and r.a1 >= 0.25 * r.n - tol
+        assert r.b3 <= 0.75 * r.n + tol and r.a3 >= 0.75 * r.n - tol
+
+
+def test_disruption_model_quality(spark, data_root, tmp_path):
+    from pyspark.sql import functions as F
+    from ledgerline.plans import risk_model
+    s = spark.read.parquet(f"{data_root}/shipments.parquet")
+    _, scored, auc = risk_model.train_and_score(s)
+    assert auc is not None and auc >= 0.65
+    labels = risk.distinct_shipments(s).filter((F.col("date") >= "2025-01-01") & F.col("disruption_occurred").isNotNull())
+    r = scored.join(labels.select("shipment_id", "disruption_occurred"), "shipment_id").agg(
+        F.avg("disruption_probability"), F.avg("disruption_occurred"), F.min("disruption_probability"), F.max("disruption_probability")).first()
+    assert abs(r[0] - r[1]) <= 0.05 and 0.0 <= r[2] and r[3] <= 1.0
+    assert scored.count() == risk.distinct_shipments(s).filter(F.col("date") >= "2025-01-01").count()
