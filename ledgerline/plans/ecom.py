@@ -173,3 +173,34 @@ def ecom_retention(spark, root):
 def ecom_top_customers_by_year(spark, root):
     """Three biggest spenders of each year, ties kept."""
     return top_customers_by_year(_t(spark, root, "orders"), _t(spark, root, "lineitem"))
+
+
+def customers_by_region(customer: DataFrame, nation: DataFrame, region: DataFrame) -> DataFrame:
+    """Customers per region (the state level of the address) and per (region, nation)."""
+    n = nation.select(F.col("n_nationkey").alias("c_nationkey"), "n_name", "n_regionkey")
+    r = region.select(F.col("r_regionkey").alias("n_regionkey"), "r_name")
+    c = customer.select("c_custkey", "c_nationkey").join(n, "c_nationkey").join(r, "n_regionkey")
+    by_region = c.groupBy("r_name").agg(F.count(F.lit(1)).alias("customers")).select(
+        F.lit("region").alias("grouping"), "r_name", F.lit(None).cast("string").alias("n_name"), "customers"
+    )
+    by_nation = c.groupBy("r_name", "n_name").agg(F.count(F.lit(1)).alias("customers")).select(
+        F.lit("region_nation").alias("grouping"), "r_name", "n_name", "customers"
+    )
+    return by_region.unionByName(by_nation)
+
+
+def price_and_volume(lineitem: DataFrame, part: DataFrame) -> DataFrame:
+    """Per part type: mean line price and number of lines, most lines first."""
+    j = lineitem.select("l_partkey", "l_extendedprice").join(part.select(F.col("p_partkey").alias("l_partkey"), "p_type"), "l_partkey")
+    g = j.groupBy("p_type").agg(F.avg("l_extendedprice").alias("avg_price"), F.count(F.lit(1)).alias("lines"))
+    return g.orderBy(F.col("lines").desc())
+
+
+def ecom_customers_by_region(spark, root):
+    """Customer counts per region and per region and nation."""
+    return customers_by_region(_t(spark, root, "customer"), _t(spark, root, "nation"), _t(spark, root, "region"))
+
+
+def ecom_price_and_volume(spark, root):
+    """Mean line price and line count per part type."""
+    return price_and_volume(_t(spark, root, "lineitem"), _t(spark, root, "part"))

@@ -41,3 +41,15 @@ WITH s AS (SELECT CAST(year(o.o_orderdate) AS INTEGER) AS year, o.o_custkey, sum
 SELECT * FROM (SELECT *, CAST(rank() OVER (PARTITION BY year ORDER BY total_spent DESC) AS INTEGER) AS rank_num FROM s)
 WHERE rank_num <= 3
 """
+
+CUSTOMERS_BY_REGION = """
+WITH c AS (SELECT c.c_custkey, n.n_name, r.r_name FROM customer c JOIN nation n ON c.c_nationkey = n.n_nationkey
+           JOIN region r ON n.n_regionkey = r.r_regionkey)
+SELECT 'region' AS grouping, r_name, CAST(NULL AS VARCHAR) AS n_name, count(*) AS customers FROM c GROUP BY r_name
+UNION ALL SELECT 'region_nation', r_name, n_name, count(*) FROM c GROUP BY r_name, n_name
+"""
+
+PRICE_AND_VOLUME = """
+SELECT p.p_type, avg(l.l_extendedprice) AS avg_price, count(*) AS lines
+FROM lineitem l JOIN part p ON l.l_partkey = p.p_partkey GROUP BY p.p_type ORDER BY lines DESC
+"""

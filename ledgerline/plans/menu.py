@@ -150,3 +150,12 @@ def menu_cumulative_revenue(spark, root):
 def menu_top_per_category(spark, root):
     """Top three types by revenue per category, ties kept."""
     return top_types_per_category(*_lmt(spark, root))
+
+
+def types_per_category(types: DataFrame) -> DataFrame:
+    return types.groupBy("category").agg(F.count("name").alias("pizza_types"))
+
+
+def menu_types_per_category(spark, root):
+    """Number of named pizza types per category."""
+    return types_per_category(_t(spark, root, "pizza_types"))

@@ -50,3 +50,5 @@ SELECT * FROM (SELECT category, name, CAST(sum(revenue) AS DECIMAL(31,2)) AS rev
        CAST(rank() OVER (PARTITION BY category ORDER BY sum(revenue) DESC) AS INTEGER) AS revenue_rank
   FROM t GROUP BY category, name) WHERE revenue_rank <= 3
 """
+
+TYPES_PER_CATEGORY = "SELECT category, count(name) AS pizza_types FROM pizza_types GROUP BY category"

@@ -215,3 +215,45 @@ def pos_customer_type_spend(spark, root):
 def pos_gender_by_branch(spark, root):
     """Invoices per branch and gender, and per product line and gender."""
     return gender_mix(_inv(spark, root))
+
+
+def cogs_by_month_name(invoices: DataFrame) -> DataFrame:
+    return (
+        distinct_invoices(invoices)
+        .groupBy(month_name("date").alias("month_name"))
+        .agg(F.sum("cogs").alias("cogs"))
+        .orderBy(F.col("cogs").desc())
+    )
+
+
+def tax_by_customer_type(invoices: DataFrame) -> DataFrame:
+    return (
+        distinct_invoices(invoices)
+        .groupBy("customer_type")
+        .agg(F.avg("tax_5").cast("double").alias("avg_tax"))
+        .orderBy("avg_tax")
+    )
+
+
+def rating_by_line(invoices: DataFrame) -> DataFrame:
+    return (
+        distinct_invoices(invoices)
+        .groupBy("product_line")
+        .agg(F.round(F.avg("rating"), 2).cast("double").alias("avg_rating"))
+        .orderBy("avg_rating")
+    )
+
+
+def pos_cogs_by_month(spark, root):
+    """Cost of goods per month name, largest first."""
+    return cogs_by_month_name(_inv(spark, root))
+
+
+def pos_tax_by_customer_type(spark, root):
+    """Mean 5% tax per customer type, smallest first."""
+    return tax_by_customer_type(_inv(spark, root))
+
+
+def pos_rating_by_line(spark, root):
+    """Mean rating per product line to two decimals, lowest first."""
+    return rating_by_line(_inv(spark, root))

@@ -99,3 +99,9 @@ BRANCH_DAY_REVENUE = """
 WITH d AS (SELECT DISTINCT ON (invoice_id) * FROM pos_invoices)
 SELECT branch, date, count(*) AS invoices, sum(total) AS revenue FROM d GROUP BY ALL
 """
+
+COGS_BY_MONTH_NAME = _D + "SELECT monthname(date) AS month_name, sum(cogs) AS cogs FROM d GROUP BY 1 ORDER BY cogs DESC"
+
+TAX_BY_CUSTOMER_TYPE = _D + "SELECT customer_type, CAST(avg(tax_5) AS DOUBLE) AS avg_tax FROM d GROUP BY 1 ORDER BY avg_tax"
+
+RATING_BY_LINE = _D + "SELECT product_line, CAST(round(avg(rating), 2) AS DOUBLE) AS avg_rating FROM d GROUP BY 1 ORDER BY avg_rating"

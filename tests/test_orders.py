@@ -27,3 +27,9 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_order_report_matches_sql(spark, data_root, job, sql):
     assert_same_rows(job(spark, data_root), duck(data_root), sql)
+
+
+@pytest.mark.parametrize("job,sql", [(ecom.ecom_customers_by_region, ecom_sql.CUSTOMERS_BY_REGION),
+                                     (ecom.ecom_price_and_volume, ecom_sql.PRICE_AND_VOLUME)])
+def test_extra_order_report_matches_sql(spark, data_root, job, sql):
+    assert_same_rows(job(spark, data_root), duck(data_root), sql)

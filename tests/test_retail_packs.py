@@ -56,3 +56,16 @@ def test_report_matches_sql_on_odd_rows(spark, job, sql):
     import os
     root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     assert_same_rows(job(spark, root), duck(root), sql)
+
+
+EXTRA = [
+    (pos.pos_cogs_by_month, pos_sql.COGS_BY_MONTH_NAME),
+    (pos.pos_tax_by_customer_type, pos_sql.TAX_BY_CUSTOMER_TYPE),
+    (pos.pos_rating_by_line, pos_sql.RATING_BY_LINE),
+    (menu.menu_types_per_category, menu_sql.TYPES_PER_CATEGORY),
+]
+
+
+@pytest.mark.parametrize("job,sql", EXTRA, ids=[c[0].__name__ for c in EXTRA])
+def test_extra_report_matches_sql(spark, data_root, job, sql):
+    assert_same_rows(job(spark, data_root), duck(data_root), sql)
