@@ -50,3 +50,38 @@ def first_per_group(
 def rank_in_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], out: str) -> DataFrame:
     """SQL ``RANK()``: 1 plus the number of rows of the group that sort strictly before."""
     return df.withColumn(out, F.rank().over(Window.partitionBy(*keys).orderBy(*order)))
+
+
+def rank_by_value(
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    out: str,
+    strategy: str = "auto",
+    buckets: int = 4096,
+    max_plain_rows: int | None = None,
+) -> DataFrame:
+    """SQL ``RANK()`` ascending with NULLs first: 1 + rows of the key with a strictly smaller value.
+
+    ``plain`` is the rank window, one task per key. ``split`` never sorts a key in one
+    task: rows are counted per distinct (key, value); the exclusive running count over
+    the values comes from ``prefix_sums``, bucketed by equal-width value ranges (an
+    order-preserving bucket from one min/max aggregate); the counts join back by
+    (key, value). NULL values all rank 1.
+    """
+    from ledgerline.operators.keys import attach_group_values
+    from ledgerline.operators.sequence import DEFAULT_MAX_PLAIN_ROWS, _choose, prefix_sums
+
+    how = _choose(df, keys, strategy, max_plain_rows or DEFAULT_MAX_PLAIN_ROWS)
+    if how == "plain":
+        return rank_in_group(df, keys, [F.col(value).asc_nulls_first()], out)
+    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    bounds = df.agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
+    span = F.col("_hi") - F.col("_lo")
+    bucket = F.when(span > 0, F.floor((F.col(value) - F.col("_lo")) / span * (buckets - 1))).otherwise(F.lit(0))
+    counts = counts.crossJoin(F.broadcast(bounds)).withColumn("_b", F.when(F.col(value).isNotNull(), bucket).cast("long"))
+    ps = prefix_sums(
+        counts, keys, [F.col("_b").asc_nulls_first(), F.col(value).asc_nulls_first()], {"_le": F.col("_c")}, bucket="_b", strategy="split"
+    )
+    ranks = ps.select(*keys, value, (F.col("_le") - F.col("_c") + 1).cast("int").alias(out))
+    return attach_group_values(df, ranks, [*keys, value])

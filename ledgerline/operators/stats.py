@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Sequence
 
 import pandas as pd
@@ -40,45 +39,132 @@ def iqr_outliers(df: DataFrame, keys: Sequence[str], value: str, k: float = 1.5)
     return rows.withColumn("is_outlier", F.when(out, F.lit(1)).otherwise(F.lit(0)))
 
 
+def _fenwick_medians(values, start_vals, start_counts):
+    """Running medians of a value stream appended to a multiset given as (values, counts).
+
+    A Fenwick tree over the sorted distinct values gives O(log D) insertion and k-th
+    smallest lookups. NaN stands for a missing value, which is not inserted.
+    """
+    import numpy as np
+
+    present = values[~np.isnan(values)]
+    domain = np.unique(np.concatenate([np.asarray(start_vals, dtype="float64"), present]))
+    size = len(domain)
+    tree = [0] * (size + 1)
+
+    def add(i, c):
+        i += 1
+        while i <= size:
+            tree[i] += c
+            i += i & -i
+
+    top = 1
+    while top * 2 <= size:
+        top *= 2
+
+    def kth(k):
+        pos, step = 0, top
+        while step:
+            nxt = pos + step
+            if nxt <= size and tree[nxt] < k:
+                pos = nxt
+                k -= tree[nxt]
+            step //= 2
+        return domain[pos]
+
+    n = 0
+    if len(start_vals):
+        for v, c in zip(np.searchsorted(domain, start_vals), start_counts):
+            add(int(v), int(c))
+            n += int(c)
+    idx = np.searchsorted(domain, np.nan_to_num(values, nan=0.0))
+    out = []
+    for v, i in zip(values, idx):
+        if v == v:
+            add(int(i), 1)
+            n += 1
+        if n == 0:
+            out.append(None)
+        elif n % 2:
+            out.append(float(kth((n + 1) // 2)))
+        else:
+            out.append((float(kth(n // 2)) + float(kth(n // 2 + 1))) / 2.0)
+    return out
+
+
 def running_median(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, id_col: str, out: str
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    id_col: str,
+    out: str,
+    strategy: str = "auto",
+    max_plain_rows: int | None = None,
+    chunk_rows: int | None = None,
 ) -> DataFrame:
     """Exact median of the non-NULL values of each row and all rows before it in its key.
 
     SQL ``median`` refuses ordered frames, and a growing frame re-reads the prefix for
-    every row (quadratic). Here each key is one ``applyInPandas`` task that streams its
-    rows in order through two heaps, O(n log n). ``order`` columns sort ascending with
-    NULLs first. A key must fit one worker's memory.
+    every row (quadratic). ``order`` columns sort ascending with NULLs first; the first
+    one is the bucket along which keys are split.
+
+    * ``plain``: one ``applyInPandas`` task per key streams its rows through a Fenwick
+      tree, O(n log D). A key must fit one worker.
+    * ``split``: exact for any key size. Rows get their position in the key (split
+      prefix sums) and are cut into chunks of ``chunk_rows`` positions. For every chunk,
+      Spark builds the histogram of the values of all earlier chunks of its key (the
+      grid of chunks x distinct values, summed over earlier chunks per value); a
+      cogrouped ``applyInPandas`` task per chunk seeds the tree with that histogram and
+      streams only its own rows. Memory per task is the chunk plus one histogram.
     """
+    from ledgerline.operators.sequence import DEFAULT_CHUNK_ROWS, DEFAULT_MAX_PLAIN_ROWS, _choose, _encode, prefix_sums
+
     cols = list(dict.fromkeys([*keys, *order, id_col, value]))
-    in_schema = T.StructType([df.schema[c] for c in cols])
+    base = df.select(*cols)
+    in_schema = T.StructType([base.schema[c] for c in cols])
     out_schema = T.StructType(list(in_schema.fields) + [T.StructField(out, T.DoubleType())])
-
-    def medians(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(list(order), na_position="first", kind="mergesort")
-        low: list[float] = []  # max-heap of the lower half (negated)
-        high: list[float] = []  # min-heap of the upper half
-        result = []
-        for v in pdf[value].to_numpy():
-            if v == v and v is not None:
-                if low and v > -low[0]:
-                    heapq.heappush(high, v)
-                else:
-                    heapq.heappush(low, -v)
-                if len(low) > len(high) + 1:
-                    heapq.heappush(high, -heapq.heappop(low))
-                elif len(high) > len(low):
-                    heapq.heappush(low, -heapq.heappop(high))
-            if not low:
-                result.append(None)
-            elif len(low) > len(high):
-                result.append(float(-low[0]))
-            else:
-                result.append((-low[0] + high[0]) / 2.0)
-        pdf[out] = pd.Series(result, index=pdf.index, dtype="float64")
-        return pdf
-
-    return df.select(*cols).groupBy(*keys).applyInPandas(medians, out_schema)
+    how = _choose(base, keys, strategy, max_plain_rows or DEFAULT_MAX_PLAIN_ROWS)
+
+    if how == "plain":
+        def medians(pdf: pd.DataFrame) -> pd.DataFrame:
+            pdf = pdf.sort_values(list(order), na_position="first", kind="mergesort")
+            vals = pdf[value].to_numpy(dtype="float64", na_value=float("nan"))
+            pdf[out] = pd.Series(_fenwick_medians(vals, [], []), index=pdf.index, dtype="float64")
+            return pdf
+
+        return base.groupBy(*keys).applyInPandas(medians, out_schema)
+
+    size = chunk_rows or DEFAULT_CHUNK_ROWS
+    sort = [F.col(order[0]).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in order[1:]]]
+    pos = prefix_sums(base, keys, sort, {"_pos": F.lit(1)}, bucket=order[0], strategy="split")
+    x = pos.withColumn("_chunk", F.floor((F.col("_pos") - 1) / size).cast("long"))
+    x, kf, kv = _encode(x, keys, "_m")
+    enc = kf + kv
+    hist = x.filter(F.col(value).isNotNull()).groupBy(*enc, "_chunk", value).agg(F.count(F.lit(1)).alias("_n"))
+    def fresh(d: DataFrame) -> DataFrame:  # new column identities for a branch reused in a self-join
+        return d.select(*[F.col(c).alias(c) for c in d.columns])
+
+    chunks = fresh(x.select(*enc, "_chunk").distinct())
+    values = fresh(hist.select(*enc, value).distinct())
+    grid = chunks.join(values, enc).join(fresh(hist), [*enc, "_chunk", value], "left")
+    w = Window.partitionBy(*enc, value).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    before = grid.select(*enc, "_chunk", value, F.coalesce(F.sum(F.coalesce("_n", F.lit(0))).over(w), F.lit(0)).alias("_before"))
+    before = before.filter(F.col("_before") > 0)
+    row_cols = [*enc, "_chunk", "_pos", *cols]
+
+    def chunk_medians(rows: pd.DataFrame, earlier: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("_pos", kind="mergesort")
+        vals = rows[value].to_numpy(dtype="float64", na_value=float("nan"))
+        seed_v = earlier[value].to_numpy(dtype="float64") if len(earlier) else []
+        seed_c = earlier["_before"].to_numpy() if len(earlier) else []
+        res = rows[cols].copy()
+        res[out] = pd.Series(_fenwick_medians(vals, seed_v, seed_c), index=rows.index, dtype="float64")
+        return res
+
+    grouped_rows = x.select(*row_cols).groupBy(*enc, "_chunk")
+    grouped_hist = fresh(before).groupBy(*enc, "_chunk")
+    return grouped_rows.cogroup(grouped_hist).applyInPandas(chunk_medians, out_schema)
 
 
 def group_mode(df: DataFrame, keys: Sequence[str], value: str, count_col: str) -> DataFrame:

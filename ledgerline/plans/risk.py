@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import fold, us_week, year_month
 from ledgerline.operators.keys import attach_group_values, distinct_by_key
-from ledgerline.operators.ranking import first_per_group, top_n_per_group
+from ledgerline.operators.ranking import first_per_group, rank_by_value, top_n_per_group
 from ledgerline.operators.reshape import dimension_values, pivot_wide
 from ledgerline.operators.sequence import (
     missing_dates,
@@ -153,9 +153,12 @@ def distance_since_disruption(shipments: DataFrame) -> DataFrame:
     )
 
 
-def running_median_lead_time(shipments: DataFrame) -> DataFrame:
+def running_median_lead_time(shipments: DataFrame, strategy: str = "auto", chunk_rows: int | None = None) -> DataFrame:
     s = distinct_shipments(shipments).select("shipment_id", "transport_mode", "date", "lead_time_days")
-    out = running_median(s, ["transport_mode"], ["date", "shipment_id"], "lead_time_days", "shipment_id", "running_median")
+    out = running_median(
+        s, ["transport_mode"], ["date", "shipment_id"], "lead_time_days", "shipment_id", "running_median",
+        strategy=strategy, chunk_rows=chunk_rows,
+    )
     return out.select("shipment_id", "transport_mode", "date", "lead_time_days", "running_median")
 
 
@@ -270,12 +273,13 @@ def lead_time_quartiles_approx(shipments: DataFrame, accuracy: int = 10_000) ->
     return g.select(*LANE, "transport_mode", "n", F.col("_q")[0].alias("q1_approx"), F.col("_q")[1].alias("q3_approx"))
 
 
-def combined_risk_rank(shipments: DataFrame) -> DataFrame:
-    s = distinct_shipments(shipments).withColumn(
-        "combined_risk", F.col("fuel_price_index") * F.col("geopolitical_risk_score")
+def combined_risk_rank(shipments: DataFrame, strategy: str = "auto") -> DataFrame:
+    s = distinct_shipments(shipments).select(
+        "shipment_id", "product_category", (F.col("fuel_price_index") * F.col("geopolitical_risk_score")).alias("combined_risk")
+    )
+    return rank_by_value(s, ["product_category"], "combined_risk", "combined_rank", strategy=strategy).select(
+        "shipment_id", "product_category", "combined_risk", "combined_rank"
     )
-    w = Window.partitionBy("product_category").orderBy(F.col("combined_risk").asc_nulls_first())
-    return s.select("shipment_id", "product_category", "combined_risk", F.rank().over(w).alias("combined_rank"))
 
 
 def most_reliable_per_lane(shipments: DataFrame, n: int = 3) -> DataFrame:

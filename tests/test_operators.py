@@ -164,3 +164,26 @@ def test_rolling_split_with_null_keys(spark):
     plain = rolling(df, ["k"], order, 4, exprs, bucket="d", strategy="plain").collect()
     split = rolling(df, ["k"], order, 4, exprs, bucket="d", strategy="split", chunk_rows=6).collect()
     assert bag(plain) == bag(split)
+
+
+def test_running_median_split_equals_plain(spark, data_root):
+    shipments = spark.read.parquet(f"{data_root}/shipments.parquet")
+    plain = risk.running_median_lead_time(shipments, strategy="plain").collect()
+    split = risk.running_median_lead_time(shipments, strategy="split", chunk_rows=701).collect()
+    assert bag(plain) == bag(split)
+
+
+def test_running_median_split_with_null_keys_and_values(spark):
+    rows = [(i, None if i % 4 == 0 else "k", dt.date(2024, 1, 1 + i % 9) if i % 5 else None, None if i % 6 == 0 else float(i % 7))
+            for i in range(80)]
+    df = spark.createDataFrame(rows, "id long, k string, d date, v double")
+    plain = running_median(df, ["k"], ["d", "id"], "v", "id", "m", strategy="plain").collect()
+    split = running_median(df, ["k"], ["d", "id"], "v", "id", "m", strategy="split", chunk_rows=7).collect()
+    assert bag(plain) == bag(split)
+
+
+def test_rank_split_equals_rank_window(spark, data_root):
+    shipments = spark.read.parquet(f"{data_root}/shipments.parquet")
+    plain = risk.combined_risk_rank(shipments, strategy="plain").collect()
+    split = risk.combined_risk_rank(shipments, strategy="split").collect()
+    assert bag(plain) == bag(split)
