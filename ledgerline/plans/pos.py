@@ -106,7 +106,7 @@ def rating_by_daypart(invoices: DataFrame) -> DataFrame:
 
 
 def daypart_revenue(invoices: DataFrame, weekday: str = "Sunday") -> DataFrame:
-    d = distinct_invoices(invoices).filter(F.dayofweek("date") == WEEKDAY_NUMBER[weekday])
+    d = distinct_invoices(invoices.filter(F.dayofweek("date") == WEEKDAY_NUMBER[weekday]))
     return d.groupBy(time_of_day("time").alias("time_of_day")).agg(
         F.round(F.sum("total"), 2).cast("decimal(24,2)").alias("revenue")
     )

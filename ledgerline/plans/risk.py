@@ -43,6 +43,8 @@ def _order():
 
 
 def distinct_shipments(shipments: DataFrame) -> DataFrame:
+    """Distinct rows. Copies are identical rows, so a row filter may run before this
+    (and reach the Parquet scan) without changing the result."""
     return distinct_by_key(shipments, "shipment_id")
 
 
@@ -175,8 +177,7 @@ def running_at_risk_weight(shipments: DataFrame, threshold: float = 7.0) -> Data
     the running value joins back by date, instead of sorting every row of a month.
     """
     s = (
-        distinct_shipments(shipments)
-        .filter(F.col("geopolitical_risk_score") > threshold)
+        distinct_shipments(shipments.filter(F.col("geopolitical_risk_score") > threshold))
         .select("shipment_id", "date", "weight_mt")
         .withColumn("year", F.year("date"))
         .withColumn("month", F.month("date"))
@@ -246,7 +247,7 @@ def weekly_disruption_span(shipments: DataFrame) -> DataFrame:
 
 
 def monthly_disruptions_long(shipments: DataFrame) -> DataFrame:
-    s = distinct_shipments(shipments).filter(F.col("date").isNotNull()).withColumn("year_month", year_month("date"))
+    s = distinct_shipments(shipments.filter(F.col("date").isNotNull())).withColumn("year_month", year_month("date"))
     return s.groupBy("product_category", "year_month").agg(
         F.sum("disruption_occurred").cast("long").alias("disruptions")
     )
@@ -344,7 +345,7 @@ def weather_pivot(shipments: DataFrame) -> DataFrame:
 
 
 def storm_to_hurricane_ratio(shipments: DataFrame, fuel_threshold: float = 3.0) -> DataFrame:
-    s = distinct_shipments(shipments).filter(F.col("fuel_price_index") > fuel_threshold)
+    s = distinct_shipments(shipments.filter(F.col("fuel_price_index") > fuel_threshold))
     w = fold("weather_condition")
     num = F.count_if((F.col("disruption_occurred") == 0) & (w == "storm"))
     den = F.count_if(w == "hurricane")
@@ -378,8 +379,8 @@ def reachable_ports(shipments: DataFrame) -> DataFrame:
 
 
 def paired_disruptions(shipments: DataFrame) -> DataFrame:
-    s = distinct_shipments(shipments).filter(
-        (F.col("disruption_occurred") == 1) & F.col("date").isNotNull() & F.col("origin_port").isNotNull()
+    s = distinct_shipments(
+        shipments.filter((F.col("disruption_occurred") == 1) & F.col("date").isNotNull() & F.col("origin_port").isNotNull())
     )
     return cooccurring_pairs(s, ["date", "origin_port"], "shipment_id", "first_shipment_id", "second_shipment_id").select(
         "first_shipment_id", "second_shipment_id", "date", "origin_port"

@@ -49,7 +49,7 @@ def top_rated_items(purchases: DataFrame, n: int = 5) -> DataFrame:
 
 def shipping_comparison(purchases: DataFrame) -> DataFrame:
     label = canonical_label(F.rtrim("shipping_type"), ["Standard", "Express"])
-    d = distinct_purchases(purchases).filter(fold("shipping_type").isin("standard", "express"))
+    d = distinct_purchases(purchases.filter(fold("shipping_type").isin("standard", "express")))
     return d.groupBy(label.alias("shipping_type")).agg(
         F.round(F.avg("purchase_amount_usd"), 2).cast("decimal(16,2)").alias("avg_amount")
     )
@@ -85,7 +85,7 @@ def top_items_per_category(purchases: DataFrame, n: int = 3) -> DataFrame:
 
 
 def repeat_buyers(purchases: DataFrame, more_than: int = 5) -> DataFrame:
-    d = distinct_purchases(purchases).filter(previous_purchase_count() > more_than)
+    d = distinct_purchases(purchases.filter(previous_purchase_count() > more_than))
     return d.groupBy("subscription_status").agg(F.count("customer_id").alias("repeat_buyers"))
 
 
