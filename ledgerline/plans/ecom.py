@@ -204,3 +204,32 @@ def ecom_customers_by_region(spark, root):
 def ecom_price_and_volume(spark, root):
     """Mean line price and line count per part type."""
     return price_and_volume(_t(spark, root, "lineitem"), _t(spark, root, "part"))
+
+
+def customer_cities(customer: DataFrame, nation: DataFrame) -> DataFrame:
+    n = nation.select(F.col("n_nationkey").alias("c_nationkey"), F.col("n_name").alias("city"))
+    return customer.select("c_nationkey").join(n, "c_nationkey").select("city").distinct()
+
+
+def orders_in_year(orders: DataFrame, year: int) -> DataFrame:
+    return orders.filter(year_range("o_orderdate", year)).agg(F.count(F.lit(1)).alias("orders"))
+
+
+def category_sales(lineitem: DataFrame, part: DataFrame) -> DataFrame:
+    j = lineitem.select("l_partkey", "l_extendedprice").join(part.select(F.col("p_partkey").alias("l_partkey"), "p_type"), "l_partkey")
+    return j.groupBy("p_type").agg(F.sum("l_extendedprice").alias("sales"))
+
+
+def ecom_cities(spark, root):
+    """Distinct customer cities."""
+    return customer_cities(_t(spark, root, "customer"), _t(spark, root, "nation"))
+
+
+def ecom_orders_in_year(spark, root, year: int = 1997):
+    """Number of orders placed in a year."""
+    return orders_in_year(_t(spark, root, "orders"), year)
+
+
+def ecom_category_sales(spark, root):
+    """Line sales per part type."""
+    return category_sales(_t(spark, root, "lineitem"), _t(spark, root, "part"))

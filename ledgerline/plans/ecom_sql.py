@@ -53,3 +53,13 @@ PRICE_AND_VOLUME = """
 SELECT p.p_type, avg(l.l_extendedprice) AS avg_price, count(*) AS lines
 FROM lineitem l JOIN part p ON l.l_partkey = p.p_partkey GROUP BY p.p_type ORDER BY lines DESC
 """
+
+CUSTOMER_CITIES = """
+SELECT DISTINCT n.n_name AS city FROM customer c JOIN nation n ON c.c_nationkey = n.n_nationkey
+"""
+
+ORDERS_IN_1997 = "SELECT count(*) AS orders FROM orders WHERE year(o_orderdate) = 1997"
+
+CATEGORY_SALES = """
+SELECT p.p_type, sum(l.l_extendedprice) AS sales FROM lineitem l JOIN part p ON l.l_partkey = p.p_partkey GROUP BY 1
+"""

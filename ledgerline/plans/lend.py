@@ -285,3 +285,21 @@ def returns_backfill_quality(spark, root, out_path: str | None = None):
     path = out_path or fresh_output_path(spark, "book_returns_v2")
     backfill_column(_t(spark, root, "book_returns"), "book_quality", F.lit("Good")).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def books_in_category(books: DataFrame, category: str) -> DataFrame:
+    return books.filter(fold("category") == category.rstrip().lower())
+
+
+def loans_by_employee(loans: DataFrame, emp_id: str) -> DataFrame:
+    return loans.filter(F.col("issued_emp_id") == emp_id)
+
+
+def lend_books_in_category(spark, root, category: str = "Classic"):
+    """All books of one category, compared ignoring case."""
+    return books_in_category(_t(spark, root, "books"), category)
+
+
+def lend_loans_by_employee(spark, root, emp_id: str = "E0000101"):
+    """All loans processed by one staff member."""
+    return loans_by_employee(_t(spark, root, "book_loans"), emp_id)

@@ -94,3 +94,7 @@ RETURNS_WITH_QUALITY = """
 SELECT return_id, issued_id, return_book_name, return_date, return_book_isbn, coalesce(book_quality, 'Good') AS book_quality
 FROM book_returns
 """
+
+BOOKS_IN_CLASSIC = "SELECT * FROM books WHERE lower(rtrim(category)) = 'classic'"
+
+LOANS_BY_FIRST_EMPLOYEE = "SELECT * FROM book_loans WHERE issued_emp_id = 'E0000101'"

@@ -148,7 +148,7 @@ def _inv(spark: SparkSession, root: str) -> DataFrame:
 def pos_enrich_invoices(spark, root, out_path: str | None = None):
     """Write every invoice with day name, month name and time of day; return the written table."""
     path = out_path or fresh_output_path(spark, "pos_invoices_enriched")
-    enrich_invoices(_inv(spark, root)).write.mode("overwrite").parquet(path)
+    enrich_invoices(_inv(spark, root)).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -257,3 +257,36 @@ def pos_tax_by_customer_type(spark, root):
 def pos_rating_by_line(spark, root):
     """Mean rating per product line to two decimals, lowest first."""
     return rating_by_line(_inv(spark, root))
+
+
+def branch_cities(invoices: DataFrame) -> DataFrame:
+    """Distinct (branch, city), city compared ignoring case and trailing spaces."""
+    return invoices.groupBy("branch", fold("city").alias("_c")).agg(F.min("city").alias("city")).select("branch", "city")
+
+
+def average_quantity(invoices: DataFrame) -> DataFrame:
+    return distinct_invoices(invoices).agg(F.avg("quantity").cast("double").alias("avg_quantity"))
+
+
+def counts_by(invoices: DataFrame, col: str) -> DataFrame:
+    return distinct_invoices(invoices).groupBy(col).agg(F.count(F.lit(1)).alias("invoices"))
+
+
+def pos_branch_cities(spark, root):
+    """Distinct branch and city pairs."""
+    return branch_cities(_inv(spark, root))
+
+
+def pos_avg_quantity(spark, root):
+    """Mean quantity of one invoice."""
+    return average_quantity(_inv(spark, root))
+
+
+def pos_customer_type_counts(spark, root):
+    """Invoices per customer type."""
+    return counts_by(_inv(spark, root), "customer_type")
+
+
+def pos_gender_counts(spark, root):
+    """Invoices per gender."""
+    return counts_by(_inv(spark, root), "gender")

@@ -105,3 +105,11 @@ COGS_BY_MONTH_NAME = _D + "SELECT monthname(date) AS month_name, sum(cogs) AS co
 TAX_BY_CUSTOMER_TYPE = _D + "SELECT customer_type, CAST(avg(tax_5) AS DOUBLE) AS avg_tax FROM d GROUP BY 1 ORDER BY avg_tax"
 
 RATING_BY_LINE = _D + "SELECT product_line, CAST(round(avg(rating), 2) AS DOUBLE) AS avg_rating FROM d GROUP BY 1 ORDER BY avg_rating"
+
+BRANCH_CITIES = "SELECT branch, min(city) AS city FROM pos_invoices GROUP BY branch, lower(rtrim(city))"
+
+AVERAGE_QUANTITY = _D + "SELECT avg(quantity) AS avg_quantity FROM d"
+
+CUSTOMER_TYPE_COUNTS = _D + "SELECT customer_type, count(*) AS invoices FROM d GROUP BY 1"
+
+GENDER_COUNTS = _D + "SELECT gender, count(*) AS invoices FROM d GROUP BY 1"

@@ -141,3 +141,63 @@ def retail_above_avg_price(spark, root):
 def retail_constraint_audit(spark, root):
     """Violations of the order model's keys and references."""
     return constraint_audit(*[_t(spark, root, n) for n in ["customer", "orders", "lineitem", "part", "supplier"]])
+
+
+# ---------------------------------------------------------------- catalogue and order lookups
+
+def price_list(part: DataFrame) -> DataFrame:
+    """Product name and list price, dearest first."""
+    return part.select("p_name", "p_retailprice").orderBy(F.col("p_retailprice").desc())
+
+
+def product_brands(part: DataFrame) -> DataFrame:
+    return part.select("p_partkey", "p_name", "p_brand")
+
+
+def category_sizes(part: DataFrame) -> DataFrame:
+    """Products per type; types without products are absent."""
+    return part.groupBy("p_type").agg(F.count(F.lit(1)).alias("products"))
+
+
+def customers_in_city(customer: DataFrame, nation: DataFrame, city: str) -> DataFrame:
+    """Customers whose city (their nation's name) equals ``city`` ignoring case and trailing spaces."""
+    from ledgerline.functions import fold
+
+    n = nation.select(F.col("n_nationkey").alias("c_nationkey"), F.col("n_name").alias("city"))
+    return customer.select("c_custkey", "c_name", "c_nationkey").join(n, "c_nationkey").filter(
+        fold("city") == city.rstrip().lower()
+    ).select("c_custkey", "c_name", "city")
+
+
+def order_net_revenue(lineitem: DataFrame, part: DataFrame, order_key: int) -> DataFrame:
+    """Net revenue of one order: quantity x list price x (1 - discount) over its lines."""
+    lines = lineitem.filter(F.col("l_orderkey") == order_key).select("l_orderkey", "l_partkey", "l_quantity", "l_discount")
+    priced = lines.join(part.select(F.col("p_partkey").alias("l_partkey"), "p_retailprice"), "l_partkey")
+    return priced.groupBy("l_orderkey").agg(
+        F.sum(F.col("l_quantity") * F.col("p_retailprice") * (1 - F.col("l_discount"))).alias("net_revenue")
+    )
+
+
+def retail_price_list(spark, root):
+    """Parts by list price, dearest first."""
+    return price_list(_t(spark, root, "part"))
+
+
+def retail_product_brands(spark, root):
+    """Each part with its brand."""
+    return product_brands(_t(spark, root, "part"))
+
+
+def retail_category_sizes(spark, root):
+    """Number of parts per type."""
+    return category_sizes(_t(spark, root, "part"))
+
+
+def retail_customers_in_city(spark, root, city: str = "nation_3"):
+    """Customers of one city, compared ignoring case."""
+    return customers_in_city(_t(spark, root, "customer"), _t(spark, root, "nation"), city)
+
+
+def retail_order_revenue(spark, root, order_key: int = 1):
+    """Net revenue of one order."""
+    return order_net_revenue(_t(spark, root, "lineitem"), _t(spark, root, "part"), order_key)

@@ -46,3 +46,19 @@ UNION ALL SELECT 'lineitem_part', count(*) FROM lineitem WHERE l_partkey IS NOT
 UNION ALL SELECT 'lineitem_supplier', count(*) FROM lineitem WHERE l_suppkey IS NOT NULL AND l_suppkey NOT IN (SELECT s_suppkey FROM supplier WHERE s_suppkey IS NOT NULL)
 UNION ALL SELECT 'orders_customer', count(*) FROM orders WHERE o_custkey IS NOT NULL AND o_custkey NOT IN (SELECT c_custkey FROM customer WHERE c_custkey IS NOT NULL)
 """
+
+PRICE_LIST = "SELECT p_name, p_retailprice FROM part ORDER BY p_retailprice DESC"
+
+PRODUCT_BRANDS = "SELECT p_partkey, p_name, p_brand FROM part"
+
+CATEGORY_SIZES = "SELECT p_type, count(*) AS products FROM part GROUP BY p_type"
+
+CUSTOMERS_IN_CITY = """
+SELECT c.c_custkey, c.c_name, n.n_name AS city FROM customer c JOIN nation n ON c.c_nationkey = n.n_nationkey
+WHERE lower(rtrim(n.n_name)) = 'nation_3'
+"""
+
+ORDER_NET_REVENUE = """
+SELECT l.l_orderkey, sum(l.l_quantity * p.p_retailprice * (1 - l.l_discount)) AS net_revenue
+FROM lineitem l JOIN part p ON l.l_partkey = p.p_partkey WHERE l.l_orderkey = 1 GROUP BY 1
+"""

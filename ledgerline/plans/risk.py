@@ -585,8 +585,10 @@ def flag_shipment_rules(shipments: DataFrame) -> DataFrame:
 def validate_shipments(spark: SparkSession, shipments: DataFrame, out_dir: str) -> DataFrame:
     """Write clean rows and quarantined rows (with the rules they break); return counts per rule.
 
-    Both outputs are overwritten, so a rerun replaces them. Clean rows carry the
-    canonical weather spelling. Counts are read back from the written tables.
+    Both outputs go to a folder that must not exist yet: the job never appends to or
+    deletes earlier outputs. A rerun writes a new version (by default a fresh folder),
+    which replaces the previous one for readers. Clean rows carry the canonical weather
+    spelling. Counts are read back from the written tables.
     """
     from ledgerline.functions import canonical_label
 
@@ -595,8 +597,8 @@ def validate_shipments(spark: SparkSession, shipments: DataFrame, out_dir: str)
         "weather_condition", canonical_label("weather_condition", WEATHER)
     )
     quarantine = flagged.filter(F.size("_broken") > 0).select("*", F.explode("_broken").alias("rule")).drop("_broken")
-    clean.write.mode("overwrite").parquet(f"{out_dir}/clean")
-    quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    clean.write.mode("errorifexists").parquet(f"{out_dir}/clean")
+    quarantine.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     q = spark.read.parquet(f"{out_dir}/quarantine").groupBy("rule").agg(F.count(F.lit(1)).alias("violating_rows"))
     rules = spark.createDataFrame([(r,) for r in RULES], "rule string")
     per_rule = rules.join(q, "rule", "left").select("rule", F.coalesce("violating_rows", F.lit(0)).cast("long").alias("violating_rows"))

@@ -72,7 +72,7 @@ def risk_disruption_model(spark: SparkSession, root: str, out_dir: str | None =
     """Fit, save the model and its held-out AUC, and return the scored later shipments."""
     base = out_dir or fresh_output_path(spark, "disruption_model")
     model, scored, auc = train_and_score(read_table(spark, root, "shipments"))
-    model.write().overwrite().save(f"{base}/model")
-    spark.createDataFrame([(json.dumps({"held_out_auc": auc}),)], "metrics string").write.mode("overwrite").json(f"{base}/metrics")
-    scored.write.mode("overwrite").parquet(f"{base}/scores")
+    model.write().save(f"{base}/model")
+    spark.createDataFrame([(json.dumps({"held_out_auc": auc}),)], "metrics string").write.mode("errorifexists").json(f"{base}/metrics")
+    scored.write.mode("errorifexists").parquet(f"{base}/scores")
     return spark.read.parquet(f"{base}/scores")

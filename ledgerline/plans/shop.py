@@ -158,6 +158,6 @@ def shop_migrate_previous_purchases(spark, root, out_dir: str | None = None):
     """Retype previous_purchases to int; write the table and the rows whose text does not convert."""
     base = out_dir or fresh_output_path(spark, "shopper_purchases_retyped")
     converted, rejects = retype_column(_p(spark, root), "previous_purchases", parse_whole_number("previous_purchases"))
-    converted.write.mode("overwrite").parquet(f"{base}/table")
-    rejects.write.mode("overwrite").parquet(f"{base}/rejects")
+    converted.write.mode("errorifexists").parquet(f"{base}/table")
+    rejects.write.mode("errorifexists").parquet(f"{base}/rejects")
     return spark.read.parquet(f"{base}/table")

@@ -76,8 +76,8 @@ def load_tables(
     counts = []
     for name, (path, schema) in sources.items():
         res = read_csv_typed(spark, path, schema, null_value=null_value)
-        res.table.write.mode("overwrite").parquet(f"{out_root}/{name}")
-        res.rejects.write.mode("overwrite").parquet(f"{out_root}/{name}_rejects")
+        res.table.write.mode("errorifexists").parquet(f"{out_root}/{name}")
+        res.rejects.write.mode("errorifexists").parquet(f"{out_root}/{name}_rejects")
         loaded = spark.read.parquet(f"{out_root}/{name}").count()
         rejected = spark.read.parquet(f"{out_root}/{name}_rejects").count()
         res.table.unpersist()

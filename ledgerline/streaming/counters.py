@@ -8,6 +8,9 @@ and state live in the checkpoint folder, so a stopped job resumes exactly where
 was; rewriting a micro-batch after a failure writes the same complete result again,
 so the result table never double counts.
 
+The result table is versioned by micro-batch (``epoch=<id>`` folders); ``read_current``
+returns the newest version, which is the table as updated by the latest micro-batch.
+
 The id state grows with the number of distinct records. Large deployments should set
 ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider before the
 query starts, which keeps that state on local disk of the executors instead of the heap.
@@ -21,13 +24,26 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 
-def _overwrite(path: str):
-    def write(batch: DataFrame, _epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+def _write_epoch(path: str):
+    """Write each micro-batch's complete result as its own ``epoch=<id>`` version.
+
+    A micro-batch replayed after a failure rewrites only its own version, with the same
+    content; other versions are never touched, so nothing the job did not write for
+    that epoch is removed.
+    """
+    def write(batch: DataFrame, epoch: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
 
     return write
 
 
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The current result: the newest epoch version of a table kept by the jobs below."""
+    versions = spark.read.parquet(path)
+    newest = versions.agg(F.max("epoch").alias("epoch"))
+    return versions.join(F.broadcast(newest), "epoch").drop("epoch")
+
+
 def _source(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int) -> DataFrame:
     """Parquet files arriving anywhere below ``folder`` (each delivery may be its own sub-folder)."""
     return (
@@ -69,7 +85,7 @@ def start_lane_rates(
 ) -> StreamingQuery:
     """Start (or resume) the per-lane counters; with ``available_now`` it stops when caught up."""
     w = lane_rates(_source(spark, source, schema, files_per_batch)).writeStream.outputMode("complete")
-    w = w.foreachBatch(_overwrite(result)).option("checkpointLocation", checkpoint)
+    w = w.foreachBatch(_write_epoch(result)).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
     return w.start()
 
@@ -80,6 +96,6 @@ def start_branch_day_revenue(
 ) -> StreamingQuery:
     """Start (or resume) revenue per branch and day; with ``available_now`` it stops when caught up."""
     w = branch_day_revenue(_source(spark, source, schema, files_per_batch)).writeStream.outputMode("complete")
-    w = w.foreachBatch(_overwrite(result)).option("checkpointLocation", checkpoint)
+    w = w.foreachBatch(_write_epoch(result)).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
     return w.start()

@@ -33,3 +33,22 @@ def test_order_report_matches_sql(spark, data_root, job, sql):
                                      (ecom.ecom_price_and_volume, ecom_sql.PRICE_AND_VOLUME)])
 def test_extra_order_report_matches_sql(spark, data_root, job, sql):
     assert_same_rows(job(spark, data_root), duck(data_root), sql)
+
+
+LOOKUPS = [
+    ("retail", "retail_price_list", "PRICE_LIST"), ("retail", "retail_product_brands", "PRODUCT_BRANDS"),
+    ("retail", "retail_category_sizes", "CATEGORY_SIZES"), ("retail", "retail_customers_in_city", "CUSTOMERS_IN_CITY"),
+    ("retail", "retail_order_revenue", "ORDER_NET_REVENUE"), ("ecom", "ecom_cities", "CUSTOMER_CITIES"),
+    ("ecom", "ecom_orders_in_year", "ORDERS_IN_1997"), ("ecom", "ecom_category_sales", "CATEGORY_SALES"),
+    ("pos", "pos_branch_cities", "BRANCH_CITIES"), ("pos", "pos_avg_quantity", "AVERAGE_QUANTITY"),
+    ("pos", "pos_customer_type_counts", "CUSTOMER_TYPE_COUNTS"), ("pos", "pos_gender_counts", "GENDER_COUNTS"),
+    ("lend", "lend_books_in_category", "BOOKS_IN_CLASSIC"), ("lend", "lend_loans_by_employee", "LOANS_BY_FIRST_EMPLOYEE"),
+]
+
+
+@pytest.mark.parametrize("pack,job,sql", LOOKUPS, ids=[c[1] for c in LOOKUPS])
+def test_lookup_report_matches_sql(spark, data_root, pack, job, sql):
+    import importlib
+    mod = importlib.import_module(f"ledgerline.plans.{pack}")
+    ref = importlib.import_module(f"ledgerline.plans.{pack}_sql")
+    assert_same_rows(getattr(mod, job)(spark, data_root), duck(data_root), getattr(ref, sql))

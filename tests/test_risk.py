@@ -56,8 +56,10 @@ def test_validation_counts_and_outputs(spark, folder, tmp_path):
     out = str(tmp_path / "v")
     counts = risk.validate_shipments(spark, spark.read.parquet(f"{root}/shipments.parquet"), out)
     assert_same_rows(counts, duck(root), risk_sql.VALIDATION_COUNTS)
-    again = {r.rule: r.violating_rows for r in risk.validate_shipments(spark, spark.read.parquet(f"{root}/shipments.parquet"), out).collect()}
-    assert again["clean"] == spark.read.parquet(f"{out}/clean").count()
+    again = {r.rule: r.violating_rows for r in risk.validate_shipments(spark, spark.read.parquet(f"{root}/shipments.parquet"), out + "-rerun").collect()}
+    assert again["clean"] == spark.read.parquet(f"{out}/clean").count() == spark.read.parquet(f"{out}-rerun/clean").count()
+    with pytest.raises(Exception):
+        risk.validate_shipments(spark, spark.read.parquet(f"{root}/shipments.parquet"), out)
     weather = {r[0] for r in spark.read.parquet(f"{out}/clean").select("weather_condition").distinct().collect()}
     assert weather <= set(risk.WEATHER) | {None}
 
