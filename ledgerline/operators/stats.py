@@ -184,11 +184,16 @@ def pearson(x: str, y: str) -> Column:
     return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
 
 
-def min_max_scaler(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """One row holding min and max of each column (NULLs skipped)."""
-    return df.agg(*[a for c in cols for a in (F.min(c).alias(f"_min_{c}"), F.max(c).alias(f"_max_{c}"))])
+def min_max_scaler(df: DataFrame, cols: Sequence[str]) -> Column:
+    """Min and max of each column (NULLs skipped) as one struct-valued scalar subquery.
+
+    One aggregate over the table; Spark runs the subquery once and reuses its value.
+    """
+    fields = [a for c in cols for a in (F.min(c).alias(f"min_{c}"), F.max(c).alias(f"max_{c}"))]
+    return df.agg(F.struct(*fields)).scalar()
 
 
-def scaled(c: str) -> Column:
-    """(x - min) / (max - min) against the columns of ``min_max_scaler``; NULL when max = min."""
-    return F.try_divide(F.col(c) - F.col(f"_min_{c}"), F.col(f"_max_{c}") - F.col(f"_min_{c}"))
+def scaled(c: str, bounds: Column) -> Column:
+    """(x - min) / (max - min) with bounds from ``min_max_scaler``; NULL when max = min."""
+    lo, hi = bounds[f"min_{c}"], bounds[f"max_{c}"]
+    return F.try_divide(F.col(c) - lo, hi - lo)

@@ -22,15 +22,15 @@ from ledgerline.sources import read_table
 
 def category_share(lineitem: DataFrame, part: DataFrame) -> DataFrame:
     """Each part type's percentage of all line sales, to 2 decimals (halves away from zero)."""
-    total = lineitem.agg(F.sum("l_extendedprice").alias("_total"))
+    total = lineitem.agg(F.sum("l_extendedprice")).scalar()
     per_type = (
         lineitem.select("l_partkey", "l_extendedprice")
         .join(part.select(F.col("p_partkey").alias("l_partkey"), "p_type"), "l_partkey")
         .groupBy("p_type")
         .agg(F.sum("l_extendedprice").alias("_sales"))
     )
-    pct = F.round(F.try_divide(100 * F.col("_sales"), F.col("_total")), 2)
-    return per_type.crossJoin(F.broadcast(total)).select("p_type", pct.alias("sales_pct")).orderBy(F.col("sales_pct").desc())
+    pct = F.round(F.try_divide(100 * F.col("_sales"), total), 2)
+    return per_type.select("p_type", pct.alias("sales_pct")).orderBy(F.col("sales_pct").desc())
 
 
 def basket_size_by_city(customer: DataFrame, orders: DataFrame, lineitem: DataFrame, nation: DataFrame) -> DataFrame:

@@ -26,14 +26,20 @@ def _typed(lines: DataFrame, menu: DataFrame, types: DataFrame) -> DataFrame:
 
 
 def sales_summary(orders: DataFrame, lines: DataFrame, menu: DataFrame, types: DataFrame) -> DataFrame:
-    n_orders = orders.agg(F.count(F.lit(1)).alias("total_orders"))
-    revenue = _priced(lines, menu).agg(F.round(F.sum("_revenue"), 3).cast("decimal(31,3)").alias("total_revenue"))
+    """One row of scalar subqueries: order count, revenue and the dearest item."""
+    n_orders = orders.agg(F.count(F.lit(1))).scalar()
+    revenue = _priced(lines, menu).agg(F.round(F.sum("_revenue"), 3).cast("decimal(31,3)")).scalar()
     dearest = (
         menu.join(F.broadcast(types.select("pizza_type_id", "name")), "pizza_type_id", "left")
-        .agg(F.min(F.struct(-F.col("price"), F.col("pizza_id"), F.col("name"), F.col("price"))).alias("_d"))
-        .select(F.col("_d.name").alias("dearest_name"), F.col("_d.price").alias("dearest_price"))
+        .agg(F.min(F.struct(-F.col("price"), F.col("pizza_id"), F.col("name"), F.col("price"))))
+        .scalar()
+    )
+    return orders.sparkSession.range(1).select(
+        n_orders.alias("total_orders"),
+        revenue.alias("total_revenue"),
+        dearest["name"].alias("dearest_name"),
+        dearest["price"].alias("dearest_price"),
     )
-    return n_orders.crossJoin(revenue).crossJoin(dearest)
 
 
 def size_popularity(lines: DataFrame, menu: DataFrame) -> DataFrame:
@@ -72,10 +78,10 @@ def top_types_by_revenue(lines: DataFrame, menu: DataFrame, types: DataFrame, n:
 
 
 def category_revenue_share(lines: DataFrame, menu: DataFrame, types: DataFrame) -> DataFrame:
-    total = _priced(lines, menu).agg(F.sum("_revenue").alias("_total"))
+    total = _priced(lines, menu).agg(F.sum("_revenue").cast("double")).scalar()
     per_cat = _typed(lines, menu, types).groupBy("category").agg(F.sum("_revenue").alias("_rev"))
-    pct = (F.col("_rev").cast("double") * 100 / F.col("_total").cast("double")).alias("revenue_pct")
-    return per_cat.crossJoin(F.broadcast(total)).select("category", pct).orderBy(F.col("revenue_pct").desc())
+    pct = (F.col("_rev").cast("double") * 100 / total).alias("revenue_pct")
+    return per_cat.select("category", pct).orderBy(F.col("revenue_pct").desc())
 
 
 def cumulative_revenue(orders: DataFrame, lines: DataFrame, menu: DataFrame) -> DataFrame:

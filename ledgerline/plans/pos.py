@@ -85,9 +85,9 @@ def line_remark(invoices: DataFrame, threshold: float = 6.0) -> DataFrame:
 def branches_above_row_average(invoices: DataFrame) -> DataFrame:
     """Branch totals compared with the mean quantity of a single row, as the source report does."""
     d = distinct_invoices(invoices)
-    avg = d.agg(F.avg("quantity").cast("double").alias("_avg"))
+    avg = d.agg(F.avg("quantity").cast("double")).scalar()
     units = d.groupBy("branch").agg(F.sum("quantity").cast("long").alias("units"))
-    return units.crossJoin(F.broadcast(avg)).filter(F.col("units") > F.col("_avg")).select("branch", "units")
+    return units.filter(F.col("units") > avg).select("branch", "units")
 
 
 def rating_by_daypart(invoices: DataFrame) -> DataFrame:

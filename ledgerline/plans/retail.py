@@ -72,8 +72,8 @@ def running_orders_in_year(orders: DataFrame, year: int) -> DataFrame:
 
 
 def above_average_and_large_types(part: DataFrame, min_parts: int = 10) -> DataFrame:
-    avg = part.agg(F.avg("p_retailprice").alias("_avg"))
-    above = part.crossJoin(F.broadcast(avg)).filter(F.col("p_retailprice") > F.col("_avg")).select(
+    avg = part.agg(F.avg("p_retailprice")).scalar()
+    above = part.filter(F.col("p_retailprice") > avg).select(
         F.lit("above_avg_price").alias("grouping"),
         F.col("p_partkey").cast("long").alias("item_key"),
         F.col("p_name").alias("item"),

@@ -320,8 +320,8 @@ def lead_fuel_correlation(shipments: DataFrame) -> DataFrame:
 
 def busiest_lanes(shipments: DataFrame, p: float = 0.9) -> DataFrame:
     counts = distinct_shipments(shipments).groupBy(*LANE).agg(F.count(F.lit(1)).alias("shipments"))
-    p90 = counts.agg(F.percentile("shipments", p).alias("p90"))
-    return counts.crossJoin(F.broadcast(p90)).filter(F.col("shipments") > F.col("p90")).select(*LANE, "shipments", "p90")
+    p90 = counts.agg(F.percentile("shipments", p)).scalar()
+    return counts.select(*LANE, "shipments", p90.alias("p90")).filter(F.col("shipments") > F.col("p90"))
 
 
 def worst_lanes(shipments: DataFrame, min_shipments: int = 10, n: int = 5) -> DataFrame:
@@ -356,16 +356,15 @@ def weighted_risk_score(shipments: DataFrame) -> DataFrame:
     s = distinct_shipments(shipments)
     measures = ["fuel_price_index", "geopolitical_risk_score", "lead_time_days"]
     bounds = min_max_scaler(s, measures)
-    x = s.crossJoin(F.broadcast(bounds))
     h = F.when(fold("weather_condition") == "hurricane", F.lit(1.0)).otherwise(F.lit(0.0))
     score = (
-        0.25 * scaled("fuel_price_index")
-        + 0.35 * scaled("geopolitical_risk_score")
+        0.25 * scaled("fuel_price_index", bounds)
+        + 0.35 * scaled("geopolitical_risk_score", bounds)
         + 0.2 * (1 - F.col("carrier_reliability_score"))
         + 0.1 * h
-        + 0.1 * scaled("lead_time_days")
+        + 0.1 * scaled("lead_time_days", bounds)
     )
-    return x.select("shipment_id", score.alias("weighted_risk_score"))
+    return s.select("shipment_id", score.alias("weighted_risk_score"))
 
 
 # ---------------------------------------------------------------- routes and pairs
@@ -602,11 +601,9 @@ def validate_shipments(spark: SparkSession, shipments: DataFrame, out_dir: str)
     q = spark.read.parquet(f"{out_dir}/quarantine").groupBy("rule").agg(F.count(F.lit(1)).alias("violating_rows"))
     rules = spark.createDataFrame([(r,) for r in RULES], "rule string")
     per_rule = rules.join(q, "rule", "left").select("rule", F.coalesce("violating_rows", F.lit(0)).cast("long").alias("violating_rows"))
-    raw = shipments.agg(F.count(F.lit(1)).alias("_raw"))
-    distinct_rows = shipments.distinct().agg(F.count(F.lit(1)).alias("_distinct"))
-    copies = raw.crossJoin(distinct_rows).select(
-        F.lit("repeated_copies").alias("rule"), (F.col("_raw") - F.col("_distinct")).alias("violating_rows")
-    )
+    raw = shipments.agg(F.count(F.lit(1))).scalar()
+    distinct_rows = shipments.distinct().agg(F.count(F.lit(1))).scalar()
+    copies = spark.range(1).select(F.lit("repeated_copies").alias("rule"), (raw - distinct_rows).alias("violating_rows"))
     clean_n = spark.read.parquet(f"{out_dir}/clean").agg(F.count(F.lit(1)).alias("violating_rows")).select(
         F.lit("clean").alias("rule"), "violating_rows"
     )

@@ -31,13 +31,8 @@ def revenue_by_gender(purchases: DataFrame) -> DataFrame:
 
 def discounted_big_spend(purchases: DataFrame) -> DataFrame:
     d = distinct_purchases(purchases)
-    avg = d.agg(F.avg("purchase_amount_usd").alias("_avg"))
-    return (
-        d.filter(is_yes("discount_applied"))
-        .crossJoin(F.broadcast(avg))
-        .filter(F.col("purchase_amount_usd") >= F.col("_avg"))
-        .select("customer_id", "purchase_amount_usd")
-    )
+    avg = d.agg(F.avg("purchase_amount_usd")).scalar()
+    return d.filter(is_yes("discount_applied") & (F.col("purchase_amount_usd") >= avg)).select("customer_id", "purchase_amount_usd")
 
 
 def top_rated_items(purchases: DataFrame, n: int = 5) -> DataFrame:
