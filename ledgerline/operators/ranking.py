@@ -76,9 +76,9 @@ def rank_by_value(
     if how == "plain":
         return rank_in_group(df, keys, [F.col(value).asc_nulls_first()], out)
     counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    bounds = df.agg(F.struct(F.min(value).alias("lo"), F.max(value).alias("hi"))).scalar()
-    span = bounds["hi"] - bounds["lo"]
-    bucket = F.when(span > 0, F.floor((F.col(value) - bounds["lo"]) / span * (buckets - 1))).otherwise(F.lit(0))
+    lo, hi = df.agg(F.min(value), F.max(value)).first()
+    span = (hi - lo) if lo is not None and hi is not None else 0
+    bucket = F.floor((F.col(value) - F.lit(lo)) / F.lit(span) * (buckets - 1)) if span > 0 else F.lit(0)
     counts = counts.withColumn("_b", F.when(F.col(value).isNotNull(), bucket).cast("long"))
     ps = prefix_sums(
         counts, keys, [F.col("_b").asc_nulls_first(), F.col(value).asc_nulls_first()], {"_le": F.col("_c")}, bucket="_b", strategy="split"

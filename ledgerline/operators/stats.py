@@ -184,16 +184,20 @@ def pearson(x: str, y: str) -> Column:
     return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
 
 
-def min_max_scaler(df: DataFrame, cols: Sequence[str]) -> Column:
-    """Min and max of each column (NULLs skipped) as one struct-valued scalar subquery.
+def min_max_scaler(df: DataFrame, cols: Sequence[str]) -> dict:
+    """Min and max of each column (NULLs skipped), from one aggregate job.
 
-    One aggregate over the table; Spark runs the subquery once and reuses its value.
+    The result is one row of 2 x len(cols) numbers; using them as literals keeps the
+    scoring pass a single narrow projection (several scalar subqueries would each
+    re-run the aggregate).
     """
-    fields = [a for c in cols for a in (F.min(c).alias(f"min_{c}"), F.max(c).alias(f"max_{c}"))]
-    return df.agg(F.struct(*fields)).scalar()
+    row = df.agg(*[a for c in cols for a in (F.min(c).alias(f"min_{c}"), F.max(c).alias(f"max_{c}"))]).first()
+    return row.asDict()
 
 
-def scaled(c: str, bounds: Column) -> Column:
-    """(x - min) / (max - min) with bounds from ``min_max_scaler``; NULL when max = min."""
+def scaled(c: str, bounds: dict) -> Column:
+    """(x - min) / (max - min) with bounds from ``min_max_scaler``; NULL when max = min or unknown."""
     lo, hi = bounds[f"min_{c}"], bounds[f"max_{c}"]
-    return F.try_divide(F.col(c) - lo, hi - lo)
+    if lo is None or hi is None:
+        return F.lit(None).cast("double")
+    return F.try_divide(F.col(c) - F.lit(lo), F.lit(hi) - F.lit(lo))

@@ -355,7 +355,7 @@ def storm_to_hurricane_ratio(shipments: DataFrame, fuel_threshold: float = 3.0)
 def weighted_risk_score(shipments: DataFrame) -> DataFrame:
     s = distinct_shipments(shipments)
     measures = ["fuel_price_index", "geopolitical_risk_score", "lead_time_days"]
-    bounds = min_max_scaler(s, measures)
+    bounds = min_max_scaler(shipments, measures)  # copies do not change a min or max: no dedup needed
     h = F.when(fold("weather_condition") == "hurricane", F.lit(1.0)).otherwise(F.lit(0.0))
     score = (
         0.25 * scaled("fuel_price_index", bounds)
