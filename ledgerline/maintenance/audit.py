@@ -62,3 +62,14 @@ def orphan_findings(child: DataFrame, table: str, child_col: str, parent: DataFr
         F.col(child_col).cast("string").alias("key_value"),
         "row_count",
     )
+
+
+def audit_column_rules(df: DataFrame, rules: dict[str, Column]) -> DataFrame:
+    """Rows breaking each rule (a predicate true for a violation), all rules in one aggregate.
+
+    Typical rules: a NOT NULL column is NULL, text longer than its declared length,
+    a number outside its range. Returns (rule, violating_rows) for every rule, 0 included.
+    """
+    counts = df.agg(*[F.count_if(F.coalesce(p, F.lit(False))).alias(name) for name, p in rules.items()])
+    pairs = F.explode(F.array(*[F.struct(F.lit(n).alias("rule"), F.col(n).alias("violating_rows")) for n in rules]))
+    return counts.select(pairs.alias("_r")).select("_r.rule", "_r.violating_rows")

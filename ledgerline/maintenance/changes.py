@@ -146,3 +146,25 @@ def allocate_available(
           for c in items.columns]
     )
     return outcome, updated
+
+
+def append_rows(table: DataFrame, rows: DataFrame, defaults: dict[str, Column] | None = None) -> DataFrame:
+    """Append rows by column name; columns the rows omit take their default (or NULL).
+
+    Defaults may be expressions (e.g. the current date). Types follow the table.
+    """
+    defaults = defaults or {}
+    filled = rows
+    for f in table.schema.fields:
+        if f.name not in rows.columns:
+            filled = filled.withColumn(f.name, defaults.get(f.name, F.lit(None)).cast(f.dataType))
+    return table.unionByName(filled.select(*[F.col(f.name).cast(f.dataType) for f in table.schema.fields]))
+
+
+def update_matching(df: DataFrame, keys: DataFrame, key: str, assignments: dict[str, Column]) -> DataFrame:
+    """Set columns on rows whose ``key`` is in ``keys`` (exact match); the key set is made
+    distinct first, so the join never multiplies rows."""
+    k = keys.select(F.col(keys.columns[0]).alias("_hit")).filter(F.col("_hit").isNotNull()).distinct()
+    j = df.join(k, df[key] == k["_hit"], "left")
+    hit = F.col("_hit").isNotNull()
+    return j.select(*[F.when(hit, assignments[c]).otherwise(F.col(c)).alias(c) if c in assignments else F.col(c) for c in df.columns])

@@ -290,3 +290,17 @@ def pos_customer_type_counts(spark, root):
 def pos_gender_counts(spark, root):
     """Invoices per gender."""
     return counts_by(_inv(spark, root), "gender")
+
+
+def tax_by_line(invoices: DataFrame) -> DataFrame:
+    return (
+        distinct_invoices(invoices)
+        .groupBy("product_line")
+        .agg(F.avg("tax_5").cast("double").alias("avg_tax"))
+        .orderBy(F.col("avg_tax").desc())
+    )
+
+
+def pos_tax_by_line(spark, root):
+    """Mean 5% tax per product line, largest first."""
+    return tax_by_line(_inv(spark, root))

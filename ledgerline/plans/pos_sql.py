@@ -113,3 +113,5 @@ AVERAGE_QUANTITY = _D + "SELECT avg(quantity) AS avg_quantity FROM d"
 CUSTOMER_TYPE_COUNTS = _D + "SELECT customer_type, count(*) AS invoices FROM d GROUP BY 1"
 
 GENDER_COUNTS = _D + "SELECT gender, count(*) AS invoices FROM d GROUP BY 1"
+
+TAX_BY_LINE = _D + "SELECT product_line, CAST(avg(tax_5) AS DOUBLE) AS avg_tax FROM d GROUP BY 1 ORDER BY avg_tax DESC"

@@ -201,3 +201,14 @@ def retail_customers_in_city(spark, root, city: str = "nation_3"):
 def retail_order_revenue(spark, root, order_key: int = 1):
     """Net revenue of one order."""
     return order_net_revenue(_t(spark, root, "lineitem"), _t(spark, root, "part"), order_key)
+
+
+def order_customers(orders: DataFrame, customer: DataFrame) -> DataFrame:
+    """Each order with its customer's name; orders of unknown customers drop."""
+    c = customer.select(F.col("c_custkey").alias("o_custkey"), "c_name")
+    return orders.select("o_orderkey", "o_custkey").join(c, "o_custkey").select("o_orderkey", "o_custkey", "c_name")
+
+
+def retail_order_customers(spark, root):
+    """Order key with the name of the customer who placed it."""
+    return order_customers(_t(spark, root, "orders"), _t(spark, root, "customer"))

@@ -62,3 +62,7 @@ ORDER_NET_REVENUE = """
 SELECT l.l_orderkey, sum(l.l_quantity * p.p_retailprice * (1 - l.l_discount)) AS net_revenue
 FROM lineitem l JOIN part p ON l.l_partkey = p.p_partkey WHERE l.l_orderkey = 1 GROUP BY 1
 """
+
+ORDER_CUSTOMERS = """
+SELECT o.o_orderkey, o.o_custkey, c.c_name FROM orders o JOIN customer c ON o.o_custkey = c.c_custkey
+"""

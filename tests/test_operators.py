@@ -187,3 +187,28 @@ def test_rank_split_equals_rank_window(spark, data_root):
     plain = risk.combined_risk_rank(shipments, strategy="plain").collect()
     split = risk.combined_risk_rank(shipments, strategy="split").collect()
     assert bag(plain) == bag(split)
+
+
+def test_append_rows_fills_defaults(spark):
+    from ledgerline.maintenance.changes import append_rows
+    t = spark.createDataFrame([(1, "a", "x")], "id int, name string, tag string")
+    rows = spark.createDataFrame([(2, "b")], "id int, name string")
+    out = append_rows(t, rows, {"tag": F.lit("new")}).orderBy("id").collect()
+    assert [tuple(r) for r in out] == [(1, "a", "x"), (2, "b", "new")]
+
+
+def test_update_matching_never_multiplies_rows(spark):
+    from ledgerline.maintenance.changes import update_matching
+    t = spark.createDataFrame([("a", "no"), ("b", "no"), ("c", "no")], "k string, s string")
+    keys = spark.createDataFrame([("a",), ("a",), (None,)], "k string")
+    out = {r.k: r.s for r in update_matching(t, keys, "k", {"s": F.lit("yes")}).collect()}
+    assert out == {"a": "yes", "b": "no", "c": "no"}
+
+
+def test_column_rules_count_every_rule(spark):
+    from ledgerline.maintenance.audit import audit_column_rules
+    df = spark.createDataFrame([(None, "abcdef", 5), ("x", "ab", -1), ("y", None, 3)], "name string, code string, qty int")
+    rules = {"name_null": F.col("name").isNull(), "code_too_long": F.length("code") > 4, "qty_negative": F.col("qty") < 0,
+             "qty_huge": F.col("qty") > 1000}
+    assert {r.rule: r.violating_rows for r in audit_column_rules(df, rules).collect()} == {
+        "name_null": 1, "code_too_long": 1, "qty_negative": 1, "qty_huge": 0}

@@ -42,6 +42,7 @@ LOOKUPS = [
     ("ecom", "ecom_orders_in_year", "ORDERS_IN_1997"), ("ecom", "ecom_category_sales", "CATEGORY_SALES"),
     ("pos", "pos_branch_cities", "BRANCH_CITIES"), ("pos", "pos_avg_quantity", "AVERAGE_QUANTITY"),
     ("pos", "pos_customer_type_counts", "CUSTOMER_TYPE_COUNTS"), ("pos", "pos_gender_counts", "GENDER_COUNTS"),
+    ("retail", "retail_order_customers", "ORDER_CUSTOMERS"), ("pos", "pos_tax_by_line", "TAX_BY_LINE"),
     ("lend", "lend_books_in_category", "BOOKS_IN_CLASSIC"), ("lend", "lend_loans_by_employee", "LOANS_BY_FIRST_EMPLOYEE"),
 ]
 
