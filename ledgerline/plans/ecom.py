@@ -105,18 +105,23 @@ def yearly_growth(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
     return y.select("year", "total_sales", growth.alias("yoy_growth_rate"))
 
 
-def retention_rate(orders: DataFrame, months: int = 6, customer: str = "o_custkey", time: str = "o_orderdate") -> DataFrame:
+def retention_rate(
+    orders: DataFrame, months: int = 6, customer: str = "o_custkey", time: str = "o_orderdate", strategy: str = "auto"
+) -> DataFrame:
     """Percentage of ordering customers with two orders t1 < t2 <= t1 + ``months``.
 
-    Some qualifying pair exists exactly when some order time's next *distinct* time
-    is within the period, so a ``lead`` over distinct (customer, time) replaces the
-    quadratic self-join.
+    Some qualifying pair exists exactly when some order time's previous *distinct*
+    time lies within the period before it, so a one-row frame over distinct
+    (customer, time) replaces the quadratic self-join. The frame runs through
+    ``operators.sequence.rolling``, so a customer with a huge share of orders is split.
     """
     o = orders.select(customer, time).filter(F.col(customer).isNotNull() & F.col(time).isNotNull()).distinct()
-    w = Window.partitionBy(customer).orderBy(time)
-    nxt = o.withColumn("_next", F.lead(time).over(w))
-    hit = F.col("_next").isNotNull() & (F.col("_next") <= add_months_keep_time(F.col(time).cast("timestamp_ntz"), months))
-    per_customer = nxt.groupBy(customer).agg(F.max(F.when(hit, 1).otherwise(0)).alias("_retained"))
+    prev = rolling(
+        o, [customer], [F.col(time).asc()], 1, {"_prev": lambda w: F.first(time).over(w.rowsBetween(-1, -1))},
+        bucket=time, strategy=strategy,
+    )
+    hit = F.col("_prev").isNotNull() & (F.col(time) <= add_months_keep_time(F.col("_prev").cast("timestamp_ntz"), months))
+    per_customer = prev.groupBy(customer).agg(F.max(F.when(hit, 1).otherwise(0)).alias("_retained"))
     return per_customer.agg(
         F.try_divide(100.0 * F.sum("_retained"), F.count(F.lit(1)).cast("double")).alias("retention_rate")
     )

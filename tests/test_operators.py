@@ -212,3 +212,8 @@ def test_column_rules_count_every_rule(spark):
              "qty_huge": F.col("qty") > 1000}
     assert {r.rule: r.violating_rows for r in audit_column_rules(df, rules).collect()} == {
         "name_null": 1, "code_too_long": 1, "qty_negative": 1, "qty_huge": 0}
+
+
+def test_retention_split_equals_plain(spark, data_root):
+    orders = spark.read.parquet(f"{data_root}/orders.parquet")
+    assert ecom.retention_rate(orders, strategy="plain").first()[0] == ecom.retention_rate(orders, strategy="split").first()[0]
