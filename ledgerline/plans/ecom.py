@@ -100,7 +100,9 @@ def yearly_growth(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
         .groupBy(F.year("o_orderdate").alias("year"))
         .agg(F.sum("_s").alias("total_sales"))
     )
-    y = period_change(y, [], [F.col("year").asc_nulls_first()], "total_sales", 1, "_prev")
+    # A NULL year (orders without a date) is no year: it neither precedes nor follows one.
+    y = y.withColumn("_undated", F.col("year").isNull())
+    y = period_change(y, ["_undated"], [F.col("year").asc()], "total_sales", 1, "_prev")
     growth = F.when(F.col("_prev") != 0, (F.col("total_sales") - F.col("_prev")) / F.col("_prev") * 100)
     return y.select("year", "total_sales", growth.alias("yoy_growth_rate"))
 

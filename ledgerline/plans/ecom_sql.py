@@ -24,8 +24,8 @@ YEARLY_GROWTH = """
 WITH y AS (SELECT CAST(year(o.o_orderdate) AS INTEGER) AS year, sum(l.l_extendedprice) AS total_sales
            FROM lineitem l JOIN orders o ON l.l_orderkey = o.o_orderkey GROUP BY 1)
 SELECT year, total_sales,
-       (total_sales - lag(total_sales) OVER (ORDER BY year)) / nullif(lag(total_sales) OVER (ORDER BY year), 0) * 100 AS yoy_growth_rate
-FROM y
+       (total_sales - lag(total_sales) OVER w) / nullif(lag(total_sales) OVER w, 0) * 100 AS yoy_growth_rate
+FROM y WINDOW w AS (PARTITION BY year IS NULL ORDER BY year)
 """
 
 RETENTION_RATE = """

@@ -53,3 +53,10 @@ def test_lookup_report_matches_sql(spark, data_root, pack, job, sql):
     mod = importlib.import_module(f"ledgerline.plans.{pack}")
     ref = importlib.import_module(f"ledgerline.plans.{pack}_sql")
     assert_same_rows(getattr(mod, job)(spark, data_root), duck(data_root), getattr(ref, sql))
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_order_report_matches_sql_on_odd_rows(spark, job, sql):
+    import os
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    assert_same_rows(job(spark, root), duck(root), sql)

@@ -101,3 +101,10 @@ def test_disruption_model_quality(spark, data_root, tmp_path):
         F.avg("disruption_probability"), F.avg("disruption_occurred"), F.min("disruption_probability"), F.max("disruption_probability")).first()
     assert abs(r[0] - r[1]) <= 0.05 and 0.0 <= r[2] and r[3] <= 1.0
     assert scored.count() == risk.distinct_shipments(s).filter(F.col("date") >= "2025-01-01").count()
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_risk_report_matches_sql_on_odd_rows(spark, job, sql):
+    import os
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    assert_same_rows(job(spark, root), duck(root), sql)
