@@ -51,8 +51,8 @@ def clock_hour(t) -> Column:
 def time_of_day(t) -> Column:
     """'Morning' before 12:00, 'Afternoon' before 16:00, else 'Evening'.
 
-    A NULL or unparseable time falls to 'Evening', as the ELSE branch of the
-    original CASE does.
+    A NULL or unparseable time falls to 'Evening', the default branch, so every
+    row gets a time of day.
     """
     secs = clock_seconds(t)
     return (

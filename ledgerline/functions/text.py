@@ -1,6 +1,6 @@
 """Case- and space-insensitive text comparison.
 
-SQL Server compares text ignoring case and trailing spaces; Spark compares bytes.
+Business text often differs only in case and trailing spaces; Spark compares bytes.
 Comparisons go through a folded key; grouped output shows the smallest stored
 spelling of each folded group, so results do not depend on which spelling came first.
 """

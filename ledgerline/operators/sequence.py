@@ -1,6 +1,6 @@
 """Ordered sequences within keys: running sums, rolling frames, streaks, gaps.
 
-Two execution strategies share one contract:
+Two execution strategies compute the same result:
 
 * ``plain``: a window partitioned by the keys. One task sorts a whole key, so a key
   holding a large share of the rows becomes one huge task, and an empty key list

@@ -83,7 +83,7 @@ def line_remark(invoices: DataFrame, threshold: float = 6.0) -> DataFrame:
 
 
 def branches_above_row_average(invoices: DataFrame) -> DataFrame:
-    """Branch totals compared with the mean quantity of a single row, as the source report does."""
+    """Branch totals compared with the mean quantity of a single row, by this report's definition, so nearly every branch passes."""
     d = distinct_invoices(invoices)
     avg = d.agg(F.avg("quantity").cast("double")).scalar()
     units = d.groupBy("branch").agg(F.sum("quantity").cast("long").alias("units"))
