@@ -492,9 +492,15 @@ def risk_paired_disruptions(spark, root):
     return paired_disruptions(_ship(spark, root))
 
 
-def risk_monthly_pivot(spark, root):
-    """Disruptions per category and month (long form of the monthly pivot)."""
-    return monthly_disruptions_long(_ship(spark, root))
+def risk_monthly_pivot(spark, root, out_path: str | None = None, cap: int = 10_000):
+    """Disruptions per category and month: writes the wide table (one column per month
+    label, refusing more than ``cap`` labels) and returns the long form."""
+    from ledgerline.session import fresh_output_path
+
+    shipments = _ship(spark, root)
+    path = out_path or fresh_output_path(spark, "monthly_disruptions_wide")
+    monthly_disruptions_wide(shipments, cap).write.mode("errorifexists").parquet(path)
+    return monthly_disruptions_long(shipments)
 
 
 def risk_lead_fuel_corr(spark, root):
