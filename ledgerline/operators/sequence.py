@@ -60,6 +60,20 @@ def _encode(df: DataFrame, cols: Sequence[str], prefix: str) -> tuple[DataFrame,
     return df, flags, values
 
 
+def _drop_adjacent_copies(df: DataFrame, partition: Sequence, order: Sequence[Column], unique_by: str | None) -> DataFrame:
+    """Keep one row of each run of rows equal in ``unique_by`` inside the window order.
+
+    Copies are identical rows, so under an order that ends in ``unique_by`` they are
+    adjacent. Dropping them inside the window's own partitioning avoids a separate
+    deduplication shuffle; a later window on the same partitioning and order reuses it.
+    """
+    if unique_by is None:
+        return df
+    w = Window.partitionBy(*partition).orderBy(*order)
+    dup = F.coalesce(F.lag(unique_by).over(w) == F.col(unique_by), F.lit(False))
+    return df.withColumn("_dup", dup).filter(~F.col("_dup")).drop("_dup")
+
+
 def largest_group_rows(df: DataFrame, keys: Sequence[str]) -> int:
     """Row count of the largest key: one partial-aggregate job with a small result."""
     if not keys:
@@ -84,20 +98,24 @@ def prefix_sums(
     bucket: str,
     strategy: str = "auto",
     max_plain_rows: int = DEFAULT_MAX_PLAIN_ROWS,
+    unique_by: str | None = None,
 ) -> DataFrame:
     """Running sums (ROWS frame, current row included) of non-NULL expressions per key.
 
     ``order`` must start with ``bucket`` ascending, NULLs first, and end in a unique
-    key; ``bucket`` is the column along which a key is split (see module docs).
+    key; ``bucket`` is the column along which a key is split (see module docs). With
+    ``unique_by``, rows equal in that column are identical copies and count once.
     """
     how = _choose(df, keys, strategy, max_plain_rows)
     if how == "plain":
+        df = _drop_adjacent_copies(df, keys, order, unique_by)
         w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(UNBOUNDED, 0)
         return df.withColumns({name: F.sum(e).over(w) for name, e in sums.items()})
 
     x, kf, kv = _encode(df, keys, "_k")
     x, bf, bv = _encode(x, [bucket], "_b")
     part = kf + kv + bf + bv
+    x = _drop_adjacent_copies(x, part, order, unique_by)
     w_in = Window.partitionBy(*part).orderBy(*order).rowsBetween(UNBOUNDED, 0)
     x = x.withColumns({f"_in_{n}": F.sum(e).over(w_in) for n, e in sums.items()})
     totals = x.groupBy(*part).agg(*[F.sum(e).alias(f"_t_{n}") for n, e in sums.items()])
@@ -124,6 +142,7 @@ def rolling(
     strategy: str = "auto",
     max_plain_rows: int = DEFAULT_MAX_PLAIN_ROWS,
     chunk_rows: int | None = None,
+    unique_by: str | None = None,
 ) -> DataFrame:
     """Frame functions over this row and up to ``preceding`` rows before it in the key.
 
@@ -136,10 +155,11 @@ def rolling(
         raise ValueError("chunk_rows must exceed preceding")
     how = _choose(df, keys, strategy, max_plain_rows)
     if how == "plain":
+        df = _drop_adjacent_copies(df, keys, order, unique_by)
         w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(-preceding, 0)
         return df.withColumns({n: f(w) for n, f in exprs.items()})
 
-    positioned = prefix_sums(df, keys, order, {"_pos": F.lit(1)}, bucket, strategy="split")
+    positioned = prefix_sums(df, keys, order, {"_pos": F.lit(1)}, bucket, strategy="split", unique_by=unique_by)
     y = positioned.withColumn("_chunk", F.floor((F.col("_pos") - 1) / chunk_rows))
     halo = (
         y.filter(((F.col("_pos") - 1) % chunk_rows) >= chunk_rows - preceding)
@@ -160,6 +180,7 @@ def streak_runs(
     id_col: str,
     bucket: str,
     strategy: str = "auto",
+    unique_by: str | None = None,
 ) -> DataFrame:
     """One row per maximal run of consecutive flagged rows within each key.
 
@@ -170,7 +191,8 @@ def streak_runs(
     """
     flag = F.when(flagged, F.lit(1)).otherwise(F.lit(0))
     x = prefix_sums(
-        df.withColumn("_flag", flag), keys, order, {"_pos": F.lit(1), "_rank": F.col("_flag")}, bucket, strategy
+        df.withColumn("_flag", flag), keys, order, {"_pos": F.lit(1), "_rank": F.col("_flag")}, bucket, strategy,
+        unique_by=unique_by,
     )
     x = x.filter(F.col("_flag") == 1).withColumn("_run", F.col("_pos") - F.col("_rank"))
     return x.groupBy(*keys, "_run").agg(
@@ -189,6 +211,7 @@ def resetting_sum(
     out: str,
     seg_keys: Sequence[str],
     bucket: str,
+    unique_by: str | None = None,
 ) -> DataFrame:
     """Running sum of ``value`` per segment key that restarts after every reset row.
 
@@ -198,7 +221,7 @@ def resetting_sum(
     NULL values are skipped; the sum is NULL while nothing has been summed.
     """
     flag = F.when(reset, F.lit(1)).otherwise(F.lit(0))
-    x = prefix_sums(df, [], order, {group_col: flag}, bucket, strategy="split")
+    x = prefix_sums(df, [], order, {group_col: flag}, bucket, strategy="split", unique_by=unique_by)
     w = Window.partitionBy(*seg_keys, group_col).orderBy(*order).rowsBetween(UNBOUNDED, 0)
     return x.withColumn(out, F.sum(value).over(w))
 

@@ -102,6 +102,7 @@ def running_median(
     strategy: str = "auto",
     max_plain_rows: int | None = None,
     chunk_rows: int | None = None,
+    unique_by: str | None = None,
 ) -> DataFrame:
     """Exact median of the non-NULL values of each row and all rows before it in its key.
 
@@ -129,6 +130,8 @@ def running_median(
     if how == "plain":
         def medians(pdf: pd.DataFrame) -> pd.DataFrame:
             pdf = pdf.sort_values(list(order), na_position="first", kind="mergesort")
+            if unique_by is not None:
+                pdf = pdf.drop_duplicates(subset=[unique_by])
             vals = pdf[value].to_numpy(dtype="float64", na_value=float("nan"))
             pdf[out] = pd.Series(_fenwick_medians(vals, [], []), index=pdf.index, dtype="float64")
             return pdf
@@ -137,7 +140,7 @@ def running_median(
 
     size = chunk_rows or DEFAULT_CHUNK_ROWS
     sort = [F.col(order[0]).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in order[1:]]]
-    pos = prefix_sums(base, keys, sort, {"_pos": F.lit(1)}, bucket=order[0], strategy="split")
+    pos = prefix_sums(base, keys, sort, {"_pos": F.lit(1)}, bucket=order[0], strategy="split", unique_by=unique_by)
     x = pos.withColumn("_chunk", F.floor((F.col("_pos") - 1) / size).cast("long"))
     x, kf, kv = _encode(x, keys, "_m")
     enc = kf + kv

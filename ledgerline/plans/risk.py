@@ -2,7 +2,8 @@
 
 A lane is (origin_port, destination_port). Unless a report says otherwise it works
 on the distinct rows of the table: rows equal in ``shipment_id`` are identical copies,
-so deduplicating on the id is exact. "Rate" is the mean of the non-NULL
+so deduplicating on the id is exact. Ordered reports drop copies inside their own
+window partitioning (``unique_by``) instead of shuffling once more to deduplicate. "Rate" is the mean of the non-NULL
 ``disruption_occurred`` flags. Orders within a lane or mode are (date, shipment_id)
 with NULL dates first, so ties never fall arbitrarily.
 
@@ -77,17 +78,16 @@ def measure_ranges(shipments: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- sequences along lanes
 
 def rolling_disruption_rate(shipments: DataFrame, preceding: int = 30, strategy: str = "auto") -> DataFrame:
-    s = distinct_shipments(shipments).select("shipment_id", *LANE, "date", "disruption_occurred")
+    s = shipments.select("shipment_id", *LANE, "date", "disruption_occurred")
     out = rolling(
-        s, LANE, _order(), preceding, {"rolling_rate": lambda w: _rate().over(w)}, bucket="date", strategy=strategy
+        s, LANE, _order(), preceding, {"rolling_rate": lambda w: _rate().over(w)}, bucket="date", strategy=strategy,
+        unique_by="shipment_id",
     )
     return out.filter(F.col("rolling_rate").isNotNull()).select("shipment_id", *LANE, "date", "rolling_rate")
 
 
 def lead_time_delta(shipments: DataFrame, strategy: str = "auto") -> DataFrame:
-    s = distinct_shipments(shipments).select(
-        "shipment_id", "date", "destination_port", "origin_port", "disruption_occurred", "lead_time_days"
-    )
+    s = shipments.select("shipment_id", "date", "destination_port", "origin_port", "disruption_occurred", "lead_time_days")
     out = rolling(
         s,
         LANE,
@@ -96,6 +96,7 @@ def lead_time_delta(shipments: DataFrame, strategy: str = "auto") -> DataFrame:
         {"_prev": lambda w: F.first("lead_time_days").over(w.rowsBetween(-1, -1))},
         bucket="date",
         strategy=strategy,
+        unique_by="shipment_id",
     )
     return out.select(
         "shipment_id",
@@ -108,7 +109,7 @@ def lead_time_delta(shipments: DataFrame, strategy: str = "auto") -> DataFrame:
 
 
 def weight_moving_average(shipments: DataFrame, preceding: int = 6, strategy: str = "auto") -> DataFrame:
-    s = distinct_shipments(shipments).select("shipment_id", "product_category", "date", "weight_mt")
+    s = shipments.select("shipment_id", "product_category", "date", "weight_mt")
     return rolling(
         s,
         ["product_category"],
@@ -117,12 +118,16 @@ def weight_moving_average(shipments: DataFrame, preceding: int = 6, strategy: st
         {"ma7_weight": lambda w: F.avg("weight_mt").over(w)},
         bucket="date",
         strategy=strategy,
+        unique_by="shipment_id",
     ).select("shipment_id", "product_category", "date", "weight_mt", "ma7_weight")
 
 
 def disruption_streaks(shipments: DataFrame, strategy: str = "auto") -> DataFrame:
-    s = distinct_shipments(shipments).select("shipment_id", *LANE, "date", "disruption_occurred")
-    runs = streak_runs(s, LANE, _order(), F.col("disruption_occurred") == 1, "shipment_id", bucket="date", strategy=strategy)
+    s = shipments.select("shipment_id", *LANE, "date", "disruption_occurred")
+    runs = streak_runs(
+        s, LANE, _order(), F.col("disruption_occurred") == 1, "shipment_id", bucket="date", strategy=strategy,
+        unique_by="shipment_id",
+    )
     return runs.select(*LANE, "first_shipment_id", "last_shipment_id", "streak_length").orderBy(
         F.col("streak_length").desc(),
         F.col("origin_port").asc_nulls_first(),
@@ -132,9 +137,7 @@ def disruption_streaks(shipments: DataFrame, strategy: str = "auto") -> DataFram
 
 
 def distance_since_disruption(shipments: DataFrame) -> DataFrame:
-    s = distinct_shipments(shipments).select(
-        "shipment_id", "date", "carrier_reliability_score", "disruption_occurred", "distance_km"
-    )
+    s = shipments.select("shipment_id", "date", "carrier_reliability_score", "disruption_occurred", "distance_km")
     out = resetting_sum(
         s,
         _order(),
@@ -144,6 +147,7 @@ def distance_since_disruption(shipments: DataFrame) -> DataFrame:
         "cumulative_distance",
         ["carrier_reliability_score"],
         bucket="date",
+        unique_by="shipment_id",
     )
     return out.select(
         "shipment_id",
@@ -156,10 +160,10 @@ def distance_since_disruption(shipments: DataFrame) -> DataFrame:
 
 
 def running_median_lead_time(shipments: DataFrame, strategy: str = "auto", chunk_rows: int | None = None) -> DataFrame:
-    s = distinct_shipments(shipments).select("shipment_id", "transport_mode", "date", "lead_time_days")
+    s = shipments.select("shipment_id", "transport_mode", "date", "lead_time_days")
     out = running_median(
         s, ["transport_mode"], ["date", "shipment_id"], "lead_time_days", "shipment_id", "running_median",
-        strategy=strategy, chunk_rows=chunk_rows,
+        strategy=strategy, chunk_rows=chunk_rows, unique_by="shipment_id",
     )
     return out.select("shipment_id", "transport_mode", "date", "lead_time_days", "running_median")
 
