@@ -40,6 +40,8 @@ def _zero(dtype: T.DataType) -> Column:
         return F.lit("1970-01-01 00:00:00").cast(dtype)
     if isinstance(dtype, T.BooleanType):
         return F.lit(False)
+    if isinstance(dtype, T.StructType):
+        return F.struct(*[_zero(f.dataType).alias(f.name) for f in dtype.fields])
     return F.lit(0).cast(dtype)
 
 
@@ -95,38 +97,53 @@ def prefix_sums(
     keys: Sequence[str],
     order: Sequence[Column],
     sums: dict[str, Column],
-    bucket: str,
+    bucket: str | Sequence[str],
     strategy: str = "auto",
     max_plain_rows: int = DEFAULT_MAX_PLAIN_ROWS,
     unique_by: str | None = None,
 ) -> DataFrame:
     """Running sums (ROWS frame, current row included) of non-NULL expressions per key.
 
-    ``order`` must start with ``bucket`` ascending, NULLs first, and end in a unique
-    key; ``bucket`` is the column along which a key is split (see module docs). With
-    ``unique_by``, rows equal in that column are identical copies and count once.
+    ``order`` ends in a unique key. ``bucket`` names one column, or a list from coarse to
+    fine, whose values never decrease along ``order`` (NULLs first), e.g. the date and
+    then ``id div 65536``. A key is cut into pieces by all bucket columns; each piece is
+    sorted on its own, and the totals of earlier pieces come from the same computation
+    run on the (much smaller) table of piece totals with one bucket fewer, down to a
+    window per key over its coarsest buckets. With ``unique_by``, rows equal in that
+    column are identical copies and count once.
     """
+    buckets = [bucket] if isinstance(bucket, str) else list(bucket)
     how = _choose(df, keys, strategy, max_plain_rows)
     if how == "plain":
         df = _drop_adjacent_copies(df, keys, order, unique_by)
         w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(UNBOUNDED, 0)
         return df.withColumns({name: F.sum(e).over(w) for name, e in sums.items()})
+    return _split_prefix_sums(df, keys, order, sums, buckets, unique_by, 0)
 
-    x, kf, kv = _encode(df, keys, "_k")
-    x, bf, bv = _encode(x, [bucket], "_b")
-    part = kf + kv + bf + bv
+
+def _split_prefix_sums(df, keys, order, sums, buckets, unique_by, depth: int) -> DataFrame:
+    """The split path of ``prefix_sums``; ``depth`` keeps helper columns of nested calls apart."""
+    x, kf, kv = _encode(df, keys, f"_k{depth}_")
+    # one sortable, never-NULL column per bucket level: NULL bucket values sort first
+    levels = [f"_bk{depth}_{i}" for i in range(len(buckets))]
+    x = x.withColumns({lv: F.struct(F.col(b).isNotNull().alias("n"), F.col(b).alias("v")) for lv, b in zip(levels, buckets)})
+    kcols = kf + kv
+    part = kcols + levels
     x = _drop_adjacent_copies(x, part, order, unique_by)
     w_in = Window.partitionBy(*part).orderBy(*order).rowsBetween(UNBOUNDED, 0)
     x = x.withColumns({f"_in_{n}": F.sum(e).over(w_in) for n, e in sums.items()})
     totals = x.groupBy(*part).agg(*[F.sum(e).alias(f"_t_{n}") for n, e in sums.items()])
-    w_prev = (
-        Window.partitionBy(*(kf + kv))
-        .orderBy(F.col(bf[0]).desc(), F.col(bv[0]).asc())
-        .rowsBetween(UNBOUNDED, -1)
-    )
-    offsets = totals.select(
-        *part, *[F.coalesce(F.sum(f"_t_{n}").over(w_prev), F.lit(0)).alias(f"_o_{n}") for n in sums]
-    )
+    if len(levels) == 1:
+        w_prev = Window.partitionBy(*kcols).orderBy(levels[0]).rowsBetween(UNBOUNDED, -1)
+        offsets = totals.select(
+            *part, *[F.coalesce(F.sum(f"_t_{n}").over(w_prev), F.lit(0)).alias(f"_o_{n}") for n in sums]
+        )
+    else:
+        inclusive = _split_prefix_sums(
+            totals, kcols, [F.col(lv).asc() for lv in levels], {f"_c_{n}": F.col(f"_t_{n}") for n in sums},
+            levels[:-1], None, depth + 1,
+        )
+        offsets = inclusive.select(*part, *[(F.col(f"_c_{n}") - F.col(f"_t_{n}")).alias(f"_o_{n}") for n in sums])
     y = x.join(offsets, on=part, how="inner")
     y = y.withColumns({n: F.col(f"_o_{n}") + F.col(f"_in_{n}") for n in sums})
     return y.drop(*part, *[f"_in_{n}" for n in sums], *[f"_o_{n}" for n in sums])
@@ -138,7 +155,7 @@ def rolling(
     order: Sequence[Column],
     preceding: int,
     exprs: dict[str, Callable[[WindowSpec], Column]],
-    bucket: str,
+    bucket: str | Sequence[str],
     strategy: str = "auto",
     max_plain_rows: int = DEFAULT_MAX_PLAIN_ROWS,
     chunk_rows: int | None = None,
@@ -178,7 +195,7 @@ def streak_runs(
     order: Sequence[Column],
     flagged: Column,
     id_col: str,
-    bucket: str,
+    bucket: str | Sequence[str],
     strategy: str = "auto",
     unique_by: str | None = None,
 ) -> DataFrame:
@@ -210,7 +227,7 @@ def resetting_sum(
     value: Column,
     out: str,
     seg_keys: Sequence[str],
-    bucket: str,
+    bucket: str | Sequence[str],
     unique_by: str | None = None,
 ) -> DataFrame:
     """Running sum of ``value`` per segment key that restarts after every reset row.

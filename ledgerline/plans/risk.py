@@ -39,10 +39,21 @@ LANE = ["origin_port", "destination_port"]
 WEATHER = ["Clear", "Storm", "Rain", "Fog", "Hurricane"]  # the five weather conditions the reports name
 
 
+ID_BLOCK = 65536  # shipments per id block: a (key, date, block) piece holds at most this many shipments
+
+
 def _order():
     return [F.col("date").asc_nulls_first(), F.col("shipment_id").asc()]
 
 
+def _blocked(df: DataFrame) -> DataFrame:
+    """Add the id block, a bucket finer than the date that keeps the (date, id) order."""
+    return df.withColumn("_idb", F.floor(F.col("shipment_id") / ID_BLOCK))
+
+
+SEQ_BUCKETS = ["date", "_idb"]
+
+
 def distinct_shipments(shipments: DataFrame) -> DataFrame:
     """Distinct rows. Copies are identical rows, so a row filter may run before this
     (and reach the Parquet scan) without changing the result."""
@@ -78,23 +89,23 @@ def measure_ranges(shipments: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- sequences along lanes
 
 def rolling_disruption_rate(shipments: DataFrame, preceding: int = 30, strategy: str = "auto") -> DataFrame:
-    s = shipments.select("shipment_id", *LANE, "date", "disruption_occurred")
+    s = _blocked(shipments.select("shipment_id", *LANE, "date", "disruption_occurred"))
     out = rolling(
-        s, LANE, _order(), preceding, {"rolling_rate": lambda w: _rate().over(w)}, bucket="date", strategy=strategy,
+        s, LANE, _order(), preceding, {"rolling_rate": lambda w: _rate().over(w)}, bucket=SEQ_BUCKETS, strategy=strategy,
         unique_by="shipment_id",
     )
     return out.filter(F.col("rolling_rate").isNotNull()).select("shipment_id", *LANE, "date", "rolling_rate")
 
 
 def lead_time_delta(shipments: DataFrame, strategy: str = "auto") -> DataFrame:
-    s = shipments.select("shipment_id", "date", "destination_port", "origin_port", "disruption_occurred", "lead_time_days")
+    s = _blocked(shipments.select("shipment_id", "date", "destination_port", "origin_port", "disruption_occurred", "lead_time_days"))
     out = rolling(
         s,
         LANE,
         _order(),
         1,
         {"_prev": lambda w: F.first("lead_time_days").over(w.rowsBetween(-1, -1))},
-        bucket="date",
+        bucket=SEQ_BUCKETS,
         strategy=strategy,
         unique_by="shipment_id",
     )
@@ -109,23 +120,23 @@ def lead_time_delta(shipments: DataFrame, strategy: str = "auto") -> DataFrame:
 
 
 def weight_moving_average(shipments: DataFrame, preceding: int = 6, strategy: str = "auto") -> DataFrame:
-    s = shipments.select("shipment_id", "product_category", "date", "weight_mt")
+    s = _blocked(shipments.select("shipment_id", "product_category", "date", "weight_mt"))
     return rolling(
         s,
         ["product_category"],
         _order(),
         preceding,
         {"ma7_weight": lambda w: F.avg("weight_mt").over(w)},
-        bucket="date",
+        bucket=SEQ_BUCKETS,
         strategy=strategy,
         unique_by="shipment_id",
     ).select("shipment_id", "product_category", "date", "weight_mt", "ma7_weight")
 
 
 def disruption_streaks(shipments: DataFrame, strategy: str = "auto") -> DataFrame:
-    s = shipments.select("shipment_id", *LANE, "date", "disruption_occurred")
+    s = _blocked(shipments.select("shipment_id", *LANE, "date", "disruption_occurred"))
     runs = streak_runs(
-        s, LANE, _order(), F.col("disruption_occurred") == 1, "shipment_id", bucket="date", strategy=strategy,
+        s, LANE, _order(), F.col("disruption_occurred") == 1, "shipment_id", bucket=SEQ_BUCKETS, strategy=strategy,
         unique_by="shipment_id",
     )
     return runs.select(*LANE, "first_shipment_id", "last_shipment_id", "streak_length").orderBy(
@@ -137,7 +148,7 @@ def disruption_streaks(shipments: DataFrame, strategy: str = "auto") -> DataFram
 
 
 def distance_since_disruption(shipments: DataFrame) -> DataFrame:
-    s = shipments.select("shipment_id", "date", "carrier_reliability_score", "disruption_occurred", "distance_km")
+    s = _blocked(shipments.select("shipment_id", "date", "carrier_reliability_score", "disruption_occurred", "distance_km"))
     out = resetting_sum(
         s,
         _order(),
@@ -146,7 +157,7 @@ def distance_since_disruption(shipments: DataFrame) -> DataFrame:
         F.col("distance_km"),
         "cumulative_distance",
         ["carrier_reliability_score"],
-        bucket="date",
+        bucket=SEQ_BUCKETS,
         unique_by="shipment_id",
     )
     return out.select(

@@ -139,12 +139,13 @@ def test_split_strategy_equals_plain_windows(spark, data_root, report):
     shipments = spark.read.parquet(f"{data_root}/shipments.parquet")
     fn = getattr(risk, report)
     plain = fn(shipments, strategy="plain").collect()
-    old = seq.DEFAULT_CHUNK_ROWS
+    old, old_block = seq.DEFAULT_CHUNK_ROWS, risk.ID_BLOCK
     seq.DEFAULT_CHUNK_ROWS = 97  # tiny chunks, so every lane spans many chunks and halos
+    risk.ID_BLOCK = 5  # tiny id blocks, so each (lane, date) has many pieces and offsets recurse
     try:
         split = fn(shipments, strategy="split").collect()
     finally:
-        seq.DEFAULT_CHUNK_ROWS = old
+        seq.DEFAULT_CHUNK_ROWS, risk.ID_BLOCK = old, old_block
     assert bag(plain) == bag(split)
 
 
@@ -217,3 +218,26 @@ def test_column_rules_count_every_rule(spark):
 def test_retention_split_equals_plain(spark, data_root):
     orders = spark.read.parquet(f"{data_root}/orders.parquet")
     assert ecom.retention_rate(orders, strategy="plain").first()[0] == ecom.retention_rate(orders, strategy="split").first()[0]
+
+
+
+def test_table_wide_reset_with_fine_buckets_matches_sql(spark, data_root):
+    from ledgerline.plans import risk_sql
+    from tests.compare import assert_same_rows, duck
+    old = risk.ID_BLOCK
+    risk.ID_BLOCK = 3
+    try:
+        out = risk.risk_distance_reset(spark, data_root)
+        assert_same_rows(out, duck(data_root), risk_sql.DISTANCE_SINCE_DISRUPTION)
+    finally:
+        risk.ID_BLOCK = old
+
+
+def test_prefix_sums_three_bucket_levels(spark):
+    rows = [(i, "k" if i % 5 else None, dt.date(2024, 1, 1 + i % 4) if i % 11 else None) for i in range(300)]
+    df = spark.createDataFrame(rows, "id long, k string, d date").withColumn("b1", F.floor(F.col("id") / 17)).withColumn(
+        "b2", F.floor(F.col("id") / 4))
+    order = [F.col("d").asc_nulls_first(), F.col("id")]
+    got = prefix_sums(df, ["k"], order, {"n": F.lit(1)}, bucket=["d", "b1", "b2"], strategy="split")
+    want = prefix_sums(df, ["k"], order, {"n": F.lit(1)}, bucket="d", strategy="plain")
+    assert bag(got.select("id", "n").collect()) == bag(want.select("id", "n").collect())
