@@ -118,6 +118,11 @@ def prefix_sums(
         df = _drop_adjacent_copies(df, keys, order, unique_by)
         w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(UNBOUNDED, 0)
         return df.withColumns({name: F.sum(e).over(w) for name, e in sums.items()})
+    if strategy == "auto" and len(buckets) > 1:
+        # finer bucket levels only pay off when a (key, coarsest bucket) piece is large
+        biggest = df.groupBy(*keys, buckets[0]).count().agg(F.max("count")).first()[0] or 0
+        if biggest <= max_plain_rows:
+            buckets = buckets[:1]
     return _split_prefix_sums(df, keys, order, sums, buckets, unique_by, 0)
 
 
@@ -238,7 +243,7 @@ def resetting_sum(
     NULL values are skipped; the sum is NULL while nothing has been summed.
     """
     flag = F.when(reset, F.lit(1)).otherwise(F.lit(0))
-    x = prefix_sums(df, [], order, {group_col: flag}, bucket, strategy="split", unique_by=unique_by)
+    x = prefix_sums(df, [], order, {group_col: flag}, bucket, strategy="auto", unique_by=unique_by)
     w = Window.partitionBy(*seg_keys, group_col).orderBy(*order).rowsBetween(UNBOUNDED, 0)
     return x.withColumn(out, F.sum(value).over(w))
 
