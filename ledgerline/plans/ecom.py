@@ -67,16 +67,23 @@ def payment_moving_average(
     tie_break: Sequence[str],
     preceding: int = 3,
     strategy: str = "auto",
+    block: int = 65536,
 ) -> DataFrame:
     """Mean of each customer's payment and up to ``preceding`` payments before it.
 
     Payments order by time, then ``tie_break``; rows equal in all of them are
     interchangeable. A customer with a very large share of payments is split by
-    position (see ``operators.sequence.rolling``), not sorted in one task.
+    position (see ``operators.sequence.rolling``), not sorted in one task; its pieces
+    are cut by payment time and, for a numeric first tie-break column, by blocks of it.
     """
     order = [F.col(paid_at).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in tie_break]]
+    buckets: list[str] = [paid_at]
+    first = payments.schema[tie_break[0]].dataType if tie_break else None
+    if first is not None and first.typeName() in ("long", "integer", "short", "byte"):
+        payments = payments.withColumn("_tb", F.floor(F.col(tie_break[0]) / block))
+        buckets.append("_tb")
     out = rolling(
-        payments, [customer], order, preceding, {"moving_avg": lambda w: F.avg(value).over(w)}, bucket=paid_at, strategy=strategy
+        payments, [customer], order, preceding, {"moving_avg": lambda w: F.avg(value).over(w)}, bucket=buckets, strategy=strategy
     )
     return out.select(F.col(customer).alias("customer_id"), F.col(paid_at).alias("paid_at"), F.col(value).alias("payment_value"), "moving_avg")
 

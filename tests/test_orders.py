@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.plans import ecom, ecom_sql, retail, retail_sql
-from tests.compare import assert_same_rows, duck
+from tests.compare import assert_same_rows, bag, duck
 
 CASES = [
     (retail.retail_top_customers, retail_sql.TOP_CUSTOMERS_BY_NET_SPEND),
@@ -60,3 +61,12 @@ def test_order_report_matches_sql_on_odd_rows(spark, job, sql):
     import os
     root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     assert_same_rows(job(spark, root), duck(root), sql)
+
+
+def test_payment_moving_average_split_equals_plain(spark, data_root):
+    orders = spark.read.parquet(f"{data_root}/orders.parquet").select(F.col("o_orderkey").alias("l_orderkey"), "o_custkey", "o_orderdate")
+    pay = spark.read.parquet(f"{data_root}/lineitem.parquet").select("l_orderkey", "l_linenumber", "l_extendedprice").join(orders, "l_orderkey")
+    tie = ["l_orderkey", "l_linenumber", "l_extendedprice"]
+    plain = ecom.payment_moving_average(pay, "o_custkey", "o_orderdate", "l_extendedprice", tie, strategy="plain").collect()
+    split = ecom.payment_moving_average(pay, "o_custkey", "o_orderdate", "l_extendedprice", tie, strategy="split", block=7).collect()
+    assert bag(plain) == bag(split)
