@@ -33,7 +33,7 @@ from ledgerline.sources import read_table
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # Python's split() also parts words at these control characters, which the tokenizer keeps.
 KEPT_CONTROLS = "\x1c\x1d\x1e\x1f"
-CACHED_WORDS = 600_000
+CACHED_WORDS = 400_000
 MERGED_TOGETHER = 20_000
 # In the symbol list: the space between two pieces, so that no pair crosses it, and a symbol that was merged away.
 EDGE, TAKEN = -(1 << 40), -(1 << 41)
