@@ -56,20 +56,21 @@ def words_in_repeats(words: list[bytes], window: int = 3) -> int:
     return covered
 
 
-def with_measures(df: DataFrame, text: str = "text") -> DataFrame:
-    """Replace the column ``text`` by the five measures; like-named columns are replaced."""
-    kept = [f for f in df.schema if f.name != text and f.name not in MEASURES]
+def with_measures(df: DataFrame, text: str = "text", keep_text: bool = False) -> DataFrame:
+    """Add the five measures of the column ``text``, which goes unless it is kept; like-named columns are replaced."""
+    kept = [f for f in df.schema if f.name not in MEASURES and (keep_text or f.name != text)]
 
     def start():
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
             found = [measure(t) for t in batch.column(batch.schema.names.index(text)).to_pylist()]
             columns = {n: pa.array([row[i] for row in found], pa.int64()) for i, n in enumerate(MEASURES)}
-            return replace_columns(batch, columns, drop=(text,))
+            return replace_columns(batch, columns, drop=() if keep_text else (text,))
 
         return work
 
+    kept.sort(key=lambda f: f.name == text)
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), *(f"{n} long" for n in MEASURES)])
-    return map_batches(df.select(*(F.col(f"`{f.name}`") for f in kept), text), schema, start)
+    return map_batches(df.select(*(F.col(f"`{f.name}`") for f in kept if f.name != text), text), schema, start)
 
 
 def document_rules() -> dict[str, Column]:
@@ -117,15 +118,15 @@ def host_verdicts(measured: DataFrame, host: str, max_rate: float = 0.6) -> Data
     return counts.select("host", "n_docs", *(r.alias(f"{n}_rate") for n, r in shrunk.items()), rejected.alias("rejected"))
 
 
-def judge(df: DataFrame, host: str = "source", text: str = "text", max_rate: float = 0.6) -> DataFrame:
+def judge(df: DataFrame, host: str = "source", text: str = "text", max_rate: float = 0.6, keep_text: bool = False) -> DataFrame:
     """Measure every document and decide whether it is kept.
 
-    Returns the columns of ``df`` but for ``text``, the measures, ``base_failed`` (too short, or more
+    Returns the columns of ``df`` (``text`` only if ``keep_text``), the measures, ``base_failed`` (too short, or more
     than half of its words in repeated windows), ``host_rejected`` and ``kept``. A document without
     a host is judged by its own measures. Each row gives one row, repeated rows included.
     """
     own = ("base_failed", "host_rejected", "kept", *MEASURES)
-    measured = save_stage(with_measures(df.drop(*own), text), "measures")
+    measured = save_stage(with_measures(df.drop(*own), text, keep_text), "measures")
     verdicts = host_verdicts(measured, host, max_rate).select(F.col("host").alias("_host"), F.col("rejected").alias("_rejected"))
     rules = document_rules()
     failed = rules["too_short"] | rules["repetitive"]

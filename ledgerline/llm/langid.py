@@ -6,6 +6,7 @@ longest n-grams with a known member decide, then the next shorter ones, down to
 
 from __future__ import annotations
 
+import functools
 import math
 import re
 
@@ -54,14 +55,10 @@ def learn(df: DataFrame, text: str = "text", lang: str = "lang", min_share: floa
     for n in range(1, LONGEST_GRAM + 1):
         found = words.select("group", "n", F.explode(gram_column(F.col("word"), n)).alias("part"))
         parts.append(found.groupBy("group", F.lit(n).alias("length"), "part").agg(F.sum("n").alias("n")))
-    shares = []
-    for part in parts:
-        total = part.groupBy("group").agg(F.sum("n").alias("total"))
-        shares.append(part.join(total, "group").withColumn("share", F.col("n") / F.col("total")).filter(F.col("share") >= min_share))
-    model = shares[0]
-    for other in shares[1:]:
-        model = model.unionByName(other)
-    return [tuple(r) for r in model.select("group", "length", "part", "share").collect()]
+    counted = save_stage(functools.reduce(DataFrame.unionByName, parts), "language-parts")
+    totals = counted.groupBy("group", "length").agg(F.sum("n").alias("total"))
+    shares = counted.join(F.broadcast(totals), ["group", "length"]).withColumn("share", F.col("n") / F.col("total"))
+    return [tuple(r) for r in shares.filter(F.col("share") >= min_share).select("group", "length", "part", "share").collect()]
 
 
 class Classifier:
@@ -99,9 +96,8 @@ class Classifier:
         for word in set(words).difference(self.cache):
             self.cache[word] = len(self.scores)
             self.scores.append(self.word_scores(word))
-        counts = np.bincount(np.fromiter(map(self.cache.__getitem__, words), np.int64, len(words)))
-        used = np.flatnonzero(counts)
-        total = counts[used] @ np.array([self.scores[i] for i in used])
+        used, counts = np.unique(np.fromiter(map(self.cache.__getitem__, words), np.int64, len(words)), return_counts=True)
+        total = counts @ np.array([self.scores[i] for i in used])
         best = int(np.argmax(total))
         return self.langs[best], float(1 / np.exp(total - total[best]).sum())
 
