@@ -12,6 +12,7 @@ products are then chained, which gives the same sum over all state paths.
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -59,6 +60,18 @@ def windows(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, np.minimum(WINDOW, lengths[owner] - part * WINDOW), owner
 
 
+def by_step(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Lay windows out step by step, the longest first, so that each step's tokens are neighbours.
+
+    Returns the starts in that order, how many windows reach each step, and the tokens' places.
+    """
+    order = np.argsort(-sizes, kind="stable")
+    starts, sizes = starts[order], sizes[order]
+    running = np.searchsorted(-sizes, -np.arange(sizes[0] if len(sizes) else 0), side="left")
+    within = np.arange(running.sum()) - np.repeat(np.cumsum(running) - running, running)
+    return starts, running, starts[within] + np.repeat(np.arange(len(running)), running)
+
+
 class Model:
     """Start, transition and emission probabilities; emission has a row for each class."""
 
@@ -77,50 +90,52 @@ class Model:
     def expected_counts(self, classes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Expected starts, moves and emissions of the texts, each window taken as a sequence."""
         starts, sizes, _ = windows(lengths)
-        order = np.argsort(-sizes, kind="stable")
-        starts, sizes = starts[order], sizes[order]
-        running = np.searchsorted(-sizes, -np.arange(sizes[0] if len(sizes) else 0), side="left")
+        starts, running, places = by_step(starts, sizes)
+        ends = np.cumsum(running)
         k = len(self.start)
+        classes = classes[places]
         seen = self.emit[classes]
-        forward, scale = np.empty((len(classes), k)), np.empty(len(classes))
-        state = np.repeat(self.start[None], len(starts), 0)
-        for t, n in enumerate(running):
-            at = starts[:n] + t
-            state = (state[:n] if t == 0 else state[:n] @ self.move) * seen[at]
-            total = state.sum(1)
-            state /= total[:, None]
-            forward[at], scale[at] = state, total
+        state, scale = np.empty_like(seen), np.empty((len(seen), 1))
+        for end, n in zip(ends, running, strict=True):
+            now = slice(end - n, end)
+            before = state[last.start : last.start + n] @ self.move if end > n else self.start
+            np.multiply(before, seen[now], out=state[now])
+            np.sum(state[now], axis=1, keepdims=True, out=scale[now])
+            state[now] /= scale[now]
+            last = now
+        seen /= scale
         moves, ahead = np.zeros((k, k)), np.ones((len(starts), k))
-        posterior = np.empty_like(forward)
         for t in range(len(running) - 1, -1, -1):
-            at = starts[: running[t]] + t
-            posterior[at] = forward[at] * ahead[: running[t]]
+            n, now = running[t], slice(ends[t] - running[t], ends[t])
+            if t:
+                weighted = seen[now] * ahead[:n]
+                first = ends[t - 1] - running[t - 1]
+                moves += state[first : first + n].T @ weighted
+            state[now] *= ahead[:n]
             if t:
-                weighted = seen[at] * ahead[: running[t]] / scale[at][:, None]
-                moves += forward[at - 1].T @ weighted
-                ahead[: running[t]] = weighted @ self.move.T
-        emissions = np.stack([np.bincount(classes, posterior[:, s], len(self.emit)) for s in range(k)], 1)
-        return posterior[starts].sum(0), moves * self.move, emissions
+                np.matmul(weighted, self.move.T, out=ahead[:n])
+        emissions = np.stack([np.bincount(classes, state[:, s], len(self.emit)) for s in range(k)], 1)
+        return state[: len(starts)].sum(0), moves * self.move, emissions
 
     def log10_likelihood(self, classes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Log10 of the summed probability of all state paths, for each text."""
         starts, sizes, owner = windows(lengths)
         order = np.argsort(-sizes, kind="stable")
-        running = np.searchsorted(-sizes[order], -np.arange(sizes.max(initial=0)), side="left")
-        k = len(self.start)
+        _, running, places = by_step(starts, sizes)
+        seen = self.emit[classes[places]][:, None, :]
+        k, end = len(self.start), 0
         product = np.repeat(np.eye(k)[None], len(starts), 0)  # by the state before the window
-        logs = np.zeros(len(starts))
+        scaled = np.zeros(len(starts))
         for t, n in enumerate(running):
-            some = product[:n]
-            if t:
-                some = (some.reshape(-1, k) @ self.move).reshape(n, k, k)
-            some = some * self.emit[classes[starts[order[:n]] + t]][:, None, :]
+            some = (product[:n].reshape(-1, k) @ self.move).reshape(n, k, k) if t else product[:n]
+            some = some * seen[end : end + n]
             total = some.sum((1, 2))
-            product[:n] = some / total[:, None, None]
-            logs[:n] += np.log10(total)
-        back = np.empty_like(order)
-        back[order] = np.arange(len(order))
-        product, logs = product[back], logs[back]
+            np.divide(some, total[:, None, None], out=product[:n])
+            scaled[:n] += np.log10(total)
+            end += n
+        logs = np.empty_like(scaled)
+        logs[order] = scaled
+        product[order] = product.copy()
 
         part = np.arange(len(owner)) - np.searchsorted(owner, owner)
         state, out = np.repeat(self.start[None], len(lengths), 0), np.zeros(len(lengths))
@@ -192,10 +207,9 @@ def encode(df: DataFrame, frequent: list[tuple[bytes, int]], text: str) -> DataF
     """
     shared = df.sparkSession.sparkContext.broadcast(frequent)
     kept = [f for f in df.schema if f.name != text]
-    rare_type = pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int32())]))
 
     def start():
-        logs = {word: np.log10(n + 1.0) for word, n in shared.value}
+        logs = {word: math.log10(n + 1) for word, n in shared.value}
         classes = {word: i for i, (word, _) in enumerate(shared.value[:OWN_CLASSES])}
         classes[END] = CLASSES - 1
 
@@ -206,20 +220,26 @@ def encode(df: DataFrame, frequent: list[tuple[bytes, int]], text: str) -> DataF
 
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
             names = batch.schema.names
-            out = {n: [] for n in ("n_tokens", "n_frequent", "count_logs", "classes", "rare")}
+            out = {n: [] for n in ("n_tokens", "n_frequent", "count_logs", "classes")}
+            rare_words, times, ends = [], [], [0]
             for value in batch.column(names.index(text)):
                 words = tokens(value.as_py())
                 found = Counter(words)
                 rare = [w for w in found if w not in logs]
-                own = {w: class_of(w) for w in rare}
-                out["classes"].append(np.array([known[w] if w in known else own[w] if w in own else class_of(w) for w in words], np.uint16).tobytes())
+                n_rare = [found[w] for w in rare]
+                classed = {w: known[w] if w in known else class_of(w) for w in found}
+                out["classes"].append(np.fromiter(map(classed.__getitem__, words), np.uint16, len(words)).tobytes())
                 out["n_tokens"].append(len(words))
-                out["n_frequent"].append(len(words) - sum(found[w] for w in rare))
-                out["count_logs"].append(float(sum(logs[w] * n for w, n in found.items() if w in logs)))
-                out["rare"].append([{"word": w, "times": found[w]} for w in rare])
-            types = {"n_tokens": pa.int64(), "n_frequent": pa.int64(), "count_logs": pa.float64(), "classes": pa.binary(), "rare": rare_type}
+                out["n_frequent"].append(len(words) - sum(n_rare))
+                out["count_logs"].append(float(sum([logs[w] * n for w, n in found.items() if w in logs])))
+                rare_words += rare
+                times += n_rare
+                ends.append(len(times))
+            types = {"n_tokens": pa.int64(), "n_frequent": pa.int64(), "count_logs": pa.float64(), "classes": pa.binary()}
             columns = {f.name: batch.column(names.index(f.name)) for f in kept}
-            return pa.RecordBatch.from_pydict(columns | {n: pa.array(v, types[n]) for n, v in out.items()})
+            columns |= {n: pa.array(v, types[n]) for n, v in out.items()}
+            pairs = pa.StructArray.from_arrays([pa.array(rare_words, pa.binary()), pa.array(times, pa.int32())], ["word", "times"])
+            return pa.RecordBatch.from_pydict(columns | {"rare": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pairs)})
 
         return work
 
