@@ -14,11 +14,11 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import tiktoken
+import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.frames import SLICE_BYTES, save_stage, slices
@@ -106,24 +106,45 @@ def write_in_training_order(
     """
     spark = df.sparkSession
     packed = save_stage(sequences(df, read_ranks(vocabulary), text, length), "token-sequences")
-    tasks = packed.groupBy("task").agg(F.count("*").alias("n"))
-    size = tasks.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    layout = "shard int, path string, first_slot long, n_sequences long, record_bytes int"
+    counts = dict(packed.groupBy("task").count().collect())  # a row for each task
+    size = sum(counts.values())
     if not size:
-        return spark.createDataFrame([], layout)
-    offsets = tasks.select("task", (F.sum("n").over(Window.orderBy("task")) - F.col("n")).alias("offset"))
+        return spark.createDataFrame([], "shard int, path string, first_slot long, n_sequences long, record_bytes int")
+    first = np.zeros(max(counts) + 1, np.int64)
+    first[sorted(counts)] = np.cumsum([0, *(counts[t] for t in sorted(counts))])[:-1]
 
-    @F.pandas_udf("long")
-    def slot(numbers: pd.Series) -> pd.Series:
-        return pd.Series(permute(numbers.to_numpy(), size, key))
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Give each sequence its slot, and compress those of one shard together for the shuffle."""
+        for batch in batches:
+            task, number, tokens = batch.columns
+            slots = permute(first[task.to_numpy()] + number.to_numpy(), size, key)
+            order = np.argsort(slots)
+            cuts = np.flatnonzero(np.diff(slots[order] // shard_sequences)) + 1
+            parts = [p for p in np.split(order, cuts) if len(p)]
+            columns = {
+                "shard": pa.array([int(slots[p[0]]) // shard_sequences for p in parts], pa.int32()),
+                "slots": pa.array([slots[p].tobytes() for p in parts], pa.binary()),
+                "tokens": pa.array([zstandard.compress(b"".join(tokens.take(pa.array(p)).to_pylist())) for p in parts], pa.binary()),
+            }
+            yield pa.RecordBatch.from_pydict(columns)
+
+    def in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Put one shard in order; a task holds no more than that."""
+        slots, records = [np.empty(0, np.int64)], []
+        for batch in batches:
+            for found, tokens in zip(batch.column(1), batch.column(2), strict=True):
+                slots.append(np.frombuffer(found.as_buffer(), np.int64))
+                records.append(np.frombuffer(zstandard.decompress(tokens.as_py()), f"V{2 * length}"))
+        order = np.argsort(np.concatenate(slots))
+        records = np.concatenate(records)[order] if records else []
+        for at in range(0, len(order), 1000):
+            yield pa.RecordBatch.from_pydict({"value": pa.array([r.tobytes() for r in records[at : at + 1000]], pa.binary())})
 
-    shards = -(-size // shard_sequences)
     (
-        packed.join(offsets, "task")
-        .select(slot(F.col("offset") + F.col("number")).alias("slot"), "tokens")
-        .repartitionById(shards, (F.col("slot") / shard_sequences).cast("int"))
-        .sortWithinPartitions("slot")
-        .select(F.col("tokens").cast("string").alias("value"))
+        packed.mapInArrow(deal, "shard int, slots binary, tokens binary")
+        .repartitionById(-(-size // shard_sequences), "shard")
+        .mapInArrow(in_order, "value binary")
+        .select(F.col("value").cast("string"))
         .write.option("lineSep", RECORD_END)
         .text(path)
     )
