@@ -48,6 +48,11 @@ def clock_hour(t) -> Column:
     return (clock_seconds(t) / 3600).cast("int")
 
 
+def hour_of_24(t) -> Column:
+    """Hour of a text time on the 24-hour clock; NULL for others, those with AM or PM included."""
+    return F.when(F.trim(_col(t)).rlike(_H24), clock_hour(t))
+
+
 def time_of_day(t) -> Column:
     """'Morning' before 12:00, 'Afternoon' before 16:00, else 'Evening'.
 

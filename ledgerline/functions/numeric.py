@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,10 +22,22 @@ def parse_whole_number(c, type_name: str = "int") -> Column:
     The pattern rejects text such as '3.5' or 'n/a'; ``try_cast`` turns values
     outside the type's range into NULL instead of failing under ANSI mode.
     """
-    s = F.trim(_col(c))
+    s = F.regexp_replace(_col(c), r"^\s+|\s+$", "")
     return F.when(s.rlike(_WHOLE), s.try_cast(type_name)).otherwise(F.lit(None).cast(type_name))
 
 
+def rounded_mean(c, digits: int) -> Column:
+    """Mean of a decimal column, rounded once to ``digits`` decimals with halves away from zero.
+
+    Spark rounds a decimal mean to a few more digits first, which can turn a value just below a half
+    into one above it. Here the exact sum is divided as a whole number of last digits.
+    """
+    total, count = F.sum(_col(c)), F.count(_col(c))
+    doubled = F.abs(total) * F.lit(2 * 10**digits) + count
+    units = F.call_function("div", doubled, F.when(count > 0, 2 * count)).cast("decimal(19,0)")
+    return F.when(total < 0, -units).otherwise(units) * F.lit(Decimal(1).scaleb(-digits))
+
+
 def int_percent(part, whole) -> Column:
     """(100 * part) integer-divided by whole, truncated toward zero; NULL for a zero whole."""
     num = F.lit(100) * _col(part).cast("long")

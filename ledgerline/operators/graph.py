@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.session import checkpoint_dir
 
+PARTS_MERGED = 25
+
 
 def two_hop_pairs(edges: DataFrame, src: str, dst: str) -> DataFrame:
     """Distinct pairs one edge apart or two edges apart (through any middle node).
@@ -23,12 +25,13 @@ def two_hop_pairs(edges: DataFrame, src: str, dst: str) -> DataFrame:
     return e.unionByName(hop2).distinct()
 
 
-def reachable_pairs(edges: DataFrame, src: str, dst: str, hops: str = "min_hops", max_rounds: int = 10_000) -> DataFrame:
+def reachable_pairs(edges: DataFrame, src: str, dst: str, hops: str = "min_hops") -> DataFrame:
     """Every (a, c) joined by a path of one or more edges, with the fewest hops.
 
     Breadth-first: each round extends only the pairs found in the previous round by
-    one edge and keeps those not seen before, until no new pair appears. Every round
-    is checkpointed to the shared folder so the plan does not grow with the rounds.
+    one edge and keeps those not seen before, until no new pair appears, however long
+    the paths are. Each round saves only its new pairs in the shared folder; the saved
+    parts are merged now and then, so that the plan stays small.
     The result is bounded by the square of the node count.
     """
     spark = edges.sparkSession
@@ -38,7 +41,7 @@ def reachable_pairs(edges: DataFrame, src: str, dst: str, hops: str = "min_hops"
     known = e.select(F.col(src).alias("_a"), F.col(dst).alias("_c"), F.lit(1).alias(hops)).checkpoint()
     frontier = known
     step = 1
-    while step < max_rounds:
+    while True:
         step += 1
         nxt = (
             frontier.join(e, frontier["_c"] == e[src])
@@ -49,6 +52,8 @@ def reachable_pairs(edges: DataFrame, src: str, dst: str, hops: str = "min_hops"
         ).checkpoint()
         if nxt.isEmpty():
             break
-        known = known.unionByName(nxt).checkpoint()
+        known = known.unionByName(nxt)
+        if step % PARTS_MERGED == 0:
+            known = known.checkpoint()
         frontier = nxt
     return known.select(F.col("_a").alias(src), F.col("_c").alias(dst), F.col(hops).cast("int"))

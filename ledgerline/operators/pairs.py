@@ -15,7 +15,7 @@ def cooccurring_pairs(df: DataFrame, keys: Sequence[str], id_col: str, first: st
     quadratic in a group's size; filter rows before calling. A hot key is split by
     adaptive execution's skew-join handling.
     """
-    base = df.select(*keys, id_col).filter(F.lit(True) if not keys else F.greatest(*[F.col(k).isNull() for k in keys]) == F.lit(False))
+    base = df.select(*keys, id_col).dropna(subset=[*keys]) if keys else df.select(id_col)
     a = base.alias("a")
     b = base.alias("b")
     cond = [F.col(f"a.{k}") == F.col(f"b.{k}") for k in keys] + [F.col(f"a.{id_col}") < F.col(f"b.{id_col}")]

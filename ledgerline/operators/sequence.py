@@ -1,20 +1,14 @@
 """Ordered sequences within keys: running sums, rolling frames, streaks, gaps.
 
-Two execution strategies compute the same result:
-
-* ``plain``: a window partitioned by the keys. One task sorts a whole key, so a key
-  holding a large share of the rows becomes one huge task, and an empty key list
-  puts the whole table in one partition.
-* ``split``: exact, and balanced whatever the key sizes. Rows are first cut along an
-  order-preserving *bucket* (a leading part of the order, typically the date).
-  Sums inside each (key, bucket) piece, plus the totals of all earlier buckets of
-  the key (a small table), give exact running sums and row positions. Rolling
-  frames then re-cut each key into chunks of a fixed number of rows by position,
-  copy the last ``preceding`` rows of every chunk into the next one as read-only
-  halo rows, and evaluate the frame per chunk.
-
-``auto`` measures the largest key with one aggregate job and uses ``plain`` when it
-fits ``max_plain_rows`` and ``split`` otherwise. An empty key list always splits.
+Work is balanced whatever the size of the keys. Rows are first cut along an order-preserving
+*bucket* (a leading part of the order, typically the date). Sums inside each (key, bucket) piece,
+plus the totals of all earlier buckets of the key (a small table), give exact running sums and row
+positions. Rolling frames then re-cut each key into chunks of a fixed number of rows by position,
+copy the last ``preceding`` rows of every chunk into the next one as read-only halo rows, and
+evaluate the frame per chunk.
+
+A caller that knows its keys to be small can ask for ``strategy="plain"``, one window per key with
+the same result. Nothing switches to it by itself.
 """
 
 from __future__ import annotations
@@ -27,7 +21,6 @@ from pyspark.sql import types as T
 
 UNBOUNDED = Window.unboundedPreceding
 
-DEFAULT_MAX_PLAIN_ROWS = 4_000_000
 DEFAULT_CHUNK_ROWS = 1_000_000
 
 
@@ -76,30 +69,13 @@ def _drop_adjacent_copies(df: DataFrame, partition: Sequence, order: Sequence[Co
     return df.withColumn("_dup", dup).filter(~F.col("_dup")).drop("_dup")
 
 
-def largest_group_rows(df: DataFrame, keys: Sequence[str]) -> int:
-    """Row count of the largest key: one partial-aggregate job with a small result."""
-    if not keys:
-        return df.count()
-    row = df.groupBy(*keys).count().agg(F.max("count")).first()
-    return int(row[0] or 0)
-
-
-def _choose(df: DataFrame, keys: Sequence[str], strategy: str, max_plain_rows: int) -> str:
-    if strategy != "auto":
-        return strategy
-    if not keys:
-        return "split"
-    return "plain" if largest_group_rows(df, keys) <= max_plain_rows else "split"
-
-
 def prefix_sums(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column],
     sums: dict[str, Column],
     bucket: str | Sequence[str],
-    strategy: str = "auto",
-    max_plain_rows: int = DEFAULT_MAX_PLAIN_ROWS,
+    strategy: str = "split",
     unique_by: str | None = None,
 ) -> DataFrame:
     """Running sums (ROWS frame, current row included) of non-NULL expressions per key.
@@ -113,16 +89,10 @@ def prefix_sums(
     column are identical copies and count once.
     """
     buckets = [bucket] if isinstance(bucket, str) else list(bucket)
-    how = _choose(df, keys, strategy, max_plain_rows)
-    if how == "plain":
+    if strategy == "plain":
         df = _drop_adjacent_copies(df, keys, order, unique_by)
         w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(UNBOUNDED, 0)
         return df.withColumns({name: F.sum(e).over(w) for name, e in sums.items()})
-    if strategy == "auto" and len(buckets) > 1:
-        # finer bucket levels only pay off when a (key, coarsest bucket) piece is large
-        biggest = df.groupBy(*keys, buckets[0]).count().agg(F.max("count")).first()[0] or 0
-        if biggest <= max_plain_rows:
-            buckets = buckets[:1]
     return _split_prefix_sums(df, keys, order, sums, buckets, unique_by, 0)
 
 
@@ -161,8 +131,7 @@ def rolling(
     preceding: int,
     exprs: dict[str, Callable[[WindowSpec], Column]],
     bucket: str | Sequence[str],
-    strategy: str = "auto",
-    max_plain_rows: int = DEFAULT_MAX_PLAIN_ROWS,
+    strategy: str = "split",
     chunk_rows: int | None = None,
     unique_by: str | None = None,
 ) -> DataFrame:
@@ -175,8 +144,7 @@ def rolling(
     chunk_rows = chunk_rows or DEFAULT_CHUNK_ROWS
     if chunk_rows <= preceding:
         raise ValueError("chunk_rows must exceed preceding")
-    how = _choose(df, keys, strategy, max_plain_rows)
-    if how == "plain":
+    if strategy == "plain":
         df = _drop_adjacent_copies(df, keys, order, unique_by)
         w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(-preceding, 0)
         return df.withColumns({n: f(w) for n, f in exprs.items()})
@@ -201,7 +169,7 @@ def streak_runs(
     flagged: Column,
     id_col: str,
     bucket: str | Sequence[str],
-    strategy: str = "auto",
+    strategy: str = "split",
     unique_by: str | None = None,
 ) -> DataFrame:
     """One row per maximal run of consecutive flagged rows within each key.
@@ -243,7 +211,7 @@ def resetting_sum(
     NULL values are skipped; the sum is NULL while nothing has been summed.
     """
     flag = F.when(reset, F.lit(1)).otherwise(F.lit(0))
-    x = prefix_sums(df, [], order, {group_col: flag}, bucket, strategy="auto", unique_by=unique_by)
+    x = prefix_sums(df, [], order, {group_col: flag}, bucket, strategy="split", unique_by=unique_by)
     w = Window.partitionBy(*seg_keys, group_col).orderBy(*order).rowsBetween(UNBOUNDED, 0)
     return x.withColumn(out, F.sum(value).over(w))
 

@@ -99,16 +99,16 @@ def running_median(
     value: str,
     id_col: str,
     out: str,
-    strategy: str = "auto",
-    max_plain_rows: int | None = None,
+    strategy: str = "split",
     chunk_rows: int | None = None,
     unique_by: str | None = None,
+    bucket: Sequence[str] = (),
 ) -> DataFrame:
     """Exact median of the non-NULL values of each row and all rows before it in its key.
 
     SQL ``median`` refuses ordered frames, and a growing frame re-reads the prefix for
-    every row (quadratic). ``order`` columns sort ascending with NULLs first; the first
-    one is the bucket along which keys are split.
+    every row (quadratic). ``order`` columns sort ascending with NULLs first; the keys
+    are split along ``bucket``, or the first of them.
 
     * ``plain``: one ``applyInPandas`` task per key streams its rows through a Fenwick
       tree, O(n log D). A key must fit one worker.
@@ -119,15 +119,14 @@ def running_median(
       cogrouped ``applyInPandas`` task per chunk seeds the tree with that histogram and
       streams only its own rows. Memory per task is the chunk plus one histogram.
     """
-    from ledgerline.operators.sequence import DEFAULT_CHUNK_ROWS, DEFAULT_MAX_PLAIN_ROWS, _choose, _encode, prefix_sums
+    from ledgerline.operators.sequence import DEFAULT_CHUNK_ROWS, _encode, prefix_sums
 
     cols = list(dict.fromkeys([*keys, *order, id_col, value]))
-    base = df.select(*cols)
-    in_schema = T.StructType([base.schema[c] for c in cols])
+    base = df.select(*cols, *(b for b in bucket if b not in cols))
+    in_schema = T.StructType([df.schema[c] for c in cols])
     out_schema = T.StructType(list(in_schema.fields) + [T.StructField(out, T.DoubleType())])
-    how = _choose(base, keys, strategy, max_plain_rows or DEFAULT_MAX_PLAIN_ROWS)
 
-    if how == "plain":
+    if strategy == "plain":
         def medians(pdf: pd.DataFrame) -> pd.DataFrame:
             pdf = pdf.sort_values(list(order), na_position="first", kind="mergesort")
             if unique_by is not None:
@@ -136,11 +135,11 @@ def running_median(
             pdf[out] = pd.Series(_fenwick_medians(vals, [], []), index=pdf.index, dtype="float64")
             return pdf
 
-        return base.groupBy(*keys).applyInPandas(medians, out_schema)
+        return base.select(*cols).groupBy(*keys).applyInPandas(medians, out_schema)
 
     size = chunk_rows or DEFAULT_CHUNK_ROWS
     sort = [F.col(order[0]).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in order[1:]]]
-    pos = prefix_sums(base, keys, sort, {"_pos": F.lit(1)}, bucket=order[0], strategy="split", unique_by=unique_by)
+    pos = prefix_sums(base, keys, sort, {"_pos": F.lit(1)}, bucket=list(bucket) or order[0], unique_by=unique_by)
     x = pos.withColumn("_chunk", F.floor((F.col("_pos") - 1) / size).cast("long"))
     x, kf, kv = _encode(x, keys, "_m")
     enc = kf + kv
@@ -184,7 +183,7 @@ def pearson(x: str, y: str) -> Column:
     error that ANSI mode raises on a constant column.
     """
     r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    return F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 def min_max_scaler(df: DataFrame, cols: Sequence[str]) -> dict:

@@ -66,24 +66,19 @@ def payment_moving_average(
     value: str,
     tie_break: Sequence[str],
     preceding: int = 3,
-    strategy: str = "auto",
-    block: int = 65536,
+    strategy: str = "split",
 ) -> DataFrame:
     """Mean of each customer's payment and up to ``preceding`` payments before it.
 
     Payments order by time, then ``tie_break``; rows equal in all of them are
     interchangeable. A customer with a very large share of payments is split by
     position (see ``operators.sequence.rolling``), not sorted in one task; its pieces
-    are cut by payment time and, for a numeric first tie-break column, by blocks of it.
+    are cut by month and day.
     """
     order = [F.col(paid_at).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in tie_break]]
-    buckets: list[str] = [paid_at]
-    first = payments.schema[tie_break[0]].dataType if tie_break else None
-    if first is not None and first.typeName() in ("long", "integer", "short", "byte"):
-        payments = payments.withColumn("_tb", F.floor(F.col(tie_break[0]) / block))
-        buckets.append("_tb")
+    payments = payments.withColumns({"_month": F.trunc(paid_at, "month"), "_day": F.to_date(paid_at)})
     out = rolling(
-        payments, [customer], order, preceding, {"moving_avg": lambda w: F.avg(value).over(w)}, bucket=buckets, strategy=strategy
+        payments, [customer], order, preceding, {"moving_avg": lambda w: F.avg(value).over(w)}, bucket=["_month", "_day"], strategy=strategy
     )
     return out.select(F.col(customer).alias("customer_id"), F.col(paid_at).alias("paid_at"), F.col(value).alias("payment_value"), "moving_avg")
 
@@ -115,7 +110,7 @@ def yearly_growth(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
 
 
 def retention_rate(
-    orders: DataFrame, months: int = 6, customer: str = "o_custkey", time: str = "o_orderdate", strategy: str = "auto"
+    orders: DataFrame, months: int = 6, customer: str = "o_custkey", time: str = "o_orderdate", strategy: str = "split"
 ) -> DataFrame:
     """Percentage of ordering customers with two orders t1 < t2 <= t1 + ``months``.
 
@@ -125,9 +120,10 @@ def retention_rate(
     ``operators.sequence.rolling``, so a customer with a huge share of orders is split.
     """
     o = orders.select(customer, time).filter(F.col(customer).isNotNull() & F.col(time).isNotNull()).distinct()
+    o = o.withColumns({"_month": F.trunc(time, "month"), "_day": F.to_date(time)})
     prev = rolling(
         o, [customer], [F.col(time).asc()], 1, {"_prev": lambda w: F.first(time).over(w.rowsBetween(-1, -1))},
-        bucket=time, strategy=strategy,
+        bucket=["_month", "_day"], strategy=strategy,
     )
     hit = F.col("_prev").isNotNull() & (F.col(time) <= add_months_keep_time(F.col("_prev").cast("timestamp_ntz"), months))
     per_customer = prev.groupBy(customer).agg(F.max(F.when(hit, 1).otherwise(0)).alias("_retained"))
@@ -247,3 +243,31 @@ def ecom_orders_in_year(spark, root, year: int = 1997):
 def ecom_category_sales(spark, root):
     """Line sales per part type."""
     return category_sales(_t(spark, root, "lineitem"), _t(spark, root, "part"))
+
+
+def customers_by_city(customer: DataFrame, nation: DataFrame) -> DataFrame:
+    """Customers per nation name, the city level of an address; unknown nations form one NULL city."""
+    cities = nation.select(F.col("n_nationkey").alias("c_nationkey"), F.col("n_name").alias("city"))
+    return customer.join(cities, "c_nationkey", "left").groupBy("city").agg(F.count("*").alias("customer_count"))
+
+
+def cohort_retention(orders: DataFrame, months: int = 6) -> DataFrame:
+    """Per month of first purchase: customers, and those who ordered again within ``months`` of that purchase."""
+    o = orders.select(F.col("o_custkey").alias("customer"), F.col("o_orderdate").cast("timestamp_ntz").alias("time")).dropna().distinct()
+    first = o.groupBy("customer").agg(F.min("time").alias("first"))
+    again = (F.col("time") > F.col("first")) & (F.col("time") <= add_months_keep_time(F.col("first"), months))
+    customers = o.join(first, "customer").groupBy("customer").agg(F.min("first").alias("first"), F.max(again.cast("int")).alias("again"))
+    counted = customers.groupBy(F.trunc("first", "month").alias("cohort_month")).agg(
+        F.count("*").alias("customers"), F.sum("again").cast("long").alias("retained")
+    )
+    return counted.withColumn("retention_rate", 100.0 * F.col("retained") / F.col("customers"))
+
+
+def ecom_customers_by_city(spark, root):
+    """Number of customers in each city."""
+    return customers_by_city(read_table(spark, root, "customer"), read_table(spark, root, "nation"))
+
+
+def ecom_cohort_retention(spark, root):
+    """Customers of each cohort who ordered again within six months of their first purchase."""
+    return cohort_retention(read_table(spark, root, "orders"))

@@ -63,3 +63,16 @@ ORDERS_IN_1997 = "SELECT count(*) AS orders FROM orders WHERE year(o_orderdate)
 CATEGORY_SALES = """
 SELECT p.p_type, sum(l.l_extendedprice) AS sales FROM lineitem l JOIN part p ON l.l_partkey = p.p_partkey GROUP BY 1
 """
+
+CUSTOMERS_BY_CITY = """
+SELECT n_name AS city, count(*) AS customer_count FROM customer LEFT JOIN nation ON c_nationkey = n_nationkey GROUP BY 1
+"""
+
+COHORT_RETENTION = """
+WITH o AS (SELECT o_custkey AS c, o_orderdate AS t FROM orders WHERE o_custkey IS NOT NULL AND o_orderdate IS NOT NULL),
+f AS (SELECT c, min(t) AS first FROM o GROUP BY c),
+r AS (SELECT f.c, f.first, bool_or(t > first AND t <= first + INTERVAL 6 MONTH) AS again FROM o JOIN f USING (c) GROUP BY ALL)
+SELECT CAST(date_trunc('month', first) AS DATE) AS cohort_month, count(*) AS customers, count(*) FILTER (again) AS retained,
+       100.0 * count(*) FILTER (again) / count(*) AS retention_rate
+FROM r GROUP BY 1
+"""

@@ -2,7 +2,7 @@
 
 Revenue of a line is quantity x the menu price of its item; lines naming an item
 that is not on the menu drop out of revenue. The menu and type tables are fixed in
-size (about a hundred rows), so joins against them are broadcast by construction.
+size (about a hundred rows), so Spark broadcasts them by their measured size.
 """
 
 from __future__ import annotations
@@ -10,18 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions import clock_hour
+from ledgerline.functions import hour_of_24
 from ledgerline.operators.ranking import top_n_per_group
 from ledgerline.sources import read_table
 
 
 def _priced(lines: DataFrame, menu: DataFrame) -> DataFrame:
-    m = F.broadcast(menu.select("pizza_id", "pizza_type_id", "size", "price"))
+    m = menu.select("pizza_id", "pizza_type_id", "size", "price")
     return lines.join(m, "pizza_id").withColumn("_revenue", F.col("quantity") * F.col("price"))
 
 
 def _typed(lines: DataFrame, menu: DataFrame, types: DataFrame) -> DataFrame:
-    t = F.broadcast(types.select("pizza_type_id", "name", "category"))
+    t = types.select("pizza_type_id", "name", "category")
     return _priced(lines, menu).join(t, "pizza_type_id")
 
 
@@ -30,7 +30,7 @@ def sales_summary(orders: DataFrame, lines: DataFrame, menu: DataFrame, types: D
     n_orders = orders.agg(F.count(F.lit(1))).scalar()
     revenue = _priced(lines, menu).agg(F.round(F.sum("_revenue"), 3).cast("decimal(31,3)")).scalar()
     dearest = (
-        menu.join(F.broadcast(types.select("pizza_type_id", "name")), "pizza_type_id", "left")
+        menu.join(types.select("pizza_type_id", "name"), "pizza_type_id", "left")
         .agg(F.min(F.struct(-F.col("price"), F.col("pizza_id"), F.col("name"), F.col("price"))))
         .scalar()
     )
@@ -63,7 +63,7 @@ def category_units(lines: DataFrame, menu: DataFrame, types: DataFrame) -> DataF
 
 
 def orders_by_hour(orders: DataFrame) -> DataFrame:
-    return orders.groupBy(clock_hour("order_time").alias("hour")).agg(F.count(F.lit(1)).alias("orders"))
+    return orders.groupBy(hour_of_24("order_time").alias("hour")).agg(F.count(F.lit(1)).alias("orders"))
 
 
 def average_daily_units(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -165,3 +165,55 @@ def types_per_category(types: DataFrame) -> DataFrame:
 def menu_types_per_category(spark, root):
     """Number of named pizza types per category."""
     return types_per_category(_t(spark, root, "pizza_types"))
+
+
+def order_tickets(orders: DataFrame, lines: DataFrame, menu: DataFrame, types: DataFrame) -> DataFrame:
+    """One line of text per order with its items in the order they were taken, and the total."""
+    sold = _typed(lines, menu, types)
+    item = F.concat(F.col("quantity").cast("string"), F.lit(" x "), "name", F.lit(" ("), "size", F.lit(")"))
+    tickets = sold.groupBy("order_id").agg(
+        F.array_sort(F.collect_list(F.struct("order_details_id", item.alias("item")))).alias("_items"),
+        F.sum("_revenue").cast("decimal(20,2)").alias("total"),
+    )
+    return tickets.join(orders, "order_id").select("order_id", "order_date", F.array_join("_items.item", "; ").alias("items"), "total")
+
+
+def bought_together(lines: DataFrame, menu: DataFrame) -> DataFrame:
+    """Pairs of types in the same order, with how much more often they meet than by chance.
+
+    An order holds each type once, so its pairs are bounded by the menu.
+    """
+    baskets = _priced(lines, menu).groupBy("order_id").agg(F.array_sort(F.collect_set("pizza_type_id")).alias("types"))
+    counts = baskets.select(F.explode("types").alias("type")).groupBy("type").agg(F.count("*").alias("n"))
+    total = baskets.agg(F.count("*")).scalar()
+    pair = F.flatten(
+        F.transform("types", lambda a: F.transform(F.filter("types", lambda b: b > a), lambda b: F.struct(a.alias("type_a"), b.alias("type_b"))))
+    )
+    pairs = baskets.select(F.explode(pair).alias("pair")).groupBy("pair.type_a", "pair.type_b").agg(F.count("*").alias("orders_together"))
+    of = lambda side: counts.select(F.col("type").alias(f"type_{side}"), F.col("n").cast("double").alias(f"n_{side}"))
+    lift = F.col("orders_together") * total / (F.col("n_a") * F.col("n_b"))
+    return pairs.join(of("a"), "type_a").join(of("b"), "type_b").select("type_a", "type_b", "orders_together", lift.alias("lift"))
+
+
+def ingredient_demand(orders: DataFrame, lines: DataFrame, menu: DataFrame, types: DataFrame) -> DataFrame:
+    """Pizzas sold per month that need each ingredient."""
+    named = F.explode(F.split(F.lower("ingredients"), ","))
+    needs = types.select("pizza_type_id", named.alias("ingredient"))
+    needs = needs.withColumn("ingredient", F.regexp_replace("ingredient", r"^\s+|\s+$", "")).filter("ingredient <> ''").distinct()
+    sold = _priced(lines, menu).join(orders, "order_id").groupBy(F.trunc("order_date", "month").alias("month"), "pizza_type_id")
+    return sold.agg(F.sum("quantity").alias("_n")).join(needs, "pizza_type_id").groupBy("month", "ingredient").agg(F.sum("_n").alias("pizzas"))
+
+
+def menu_order_tickets(spark, root):
+    """Readable ticket and total of every order."""
+    return order_tickets(*(read_table(spark, root, t) for t in ("pizza_orders", "pizza_order_lines", "pizza_menu", "pizza_types")))
+
+
+def menu_bought_together(spark, root):
+    """Pairs of pizza types ordered together."""
+    return bought_together(read_table(spark, root, "pizza_order_lines"), read_table(spark, root, "pizza_menu"))
+
+
+def menu_ingredient_demand(spark, root):
+    """Monthly demand for each ingredient."""
+    return ingredient_demand(*(read_table(spark, root, t) for t in ("pizza_orders", "pizza_order_lines", "pizza_menu", "pizza_types")))

@@ -52,3 +52,27 @@ SELECT * FROM (SELECT category, name, CAST(sum(revenue) AS DECIMAL(31,2)) AS rev
 """
 
 TYPES_PER_CATEGORY = "SELECT category, count(name) AS pizza_types FROM pizza_types GROUP BY category"
+
+ORDER_TICKETS = """
+SELECT o.order_id, any_value(o.order_date) AS order_date,
+       string_agg(l.quantity || ' x ' || t.name || ' (' || m.size || ')', '; ' ORDER BY l.order_details_id) AS items,
+       sum(l.quantity * m.price) AS total
+FROM pizza_orders o JOIN pizza_order_lines l USING (order_id) JOIN pizza_menu m USING (pizza_id) JOIN pizza_types t USING (pizza_type_id)
+GROUP BY o.order_id
+"""
+
+BOUGHT_TOGETHER = """
+WITH b AS (SELECT DISTINCT order_id, pizza_type_id AS t FROM pizza_order_lines JOIN pizza_menu USING (pizza_id)),
+c AS (SELECT t, count(*) AS n FROM b GROUP BY t),
+p AS (SELECT x.t AS a, y.t AS b, count(*) AS n FROM b x JOIN b y ON x.order_id = y.order_id AND x.t < y.t GROUP BY ALL)
+SELECT p.a AS type_a, p.b AS type_b, p.n AS orders_together,
+       CAST(p.n AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM b) / (ca.n * cb.n) AS lift
+FROM p JOIN c ca ON ca.t = p.a JOIN c cb ON cb.t = p.b
+"""
+
+INGREDIENT_DEMAND = """
+WITH n AS (SELECT DISTINCT pizza_type_id, trim(i) AS ingredient
+           FROM (SELECT pizza_type_id, unnest(string_split(lower(ingredients), ',')) AS i FROM pizza_types) WHERE trim(i) <> '')
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, ingredient, sum(quantity) AS pizzas
+FROM pizza_orders JOIN pizza_order_lines USING (order_id) JOIN pizza_menu USING (pizza_id) JOIN n USING (pizza_type_id) GROUP BY 1, 2
+"""

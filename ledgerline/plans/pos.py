@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions import day_name, fold, month_name, time_of_day
+from ledgerline.functions import day_name, fold, month_name, time_of_day, rounded_mean
 from ledgerline.operators.keys import distinct_by_key
 from ledgerline.operators.reshape import dimension_values
 from ledgerline.session import fresh_output_path
@@ -39,7 +39,7 @@ def line_scorecard(invoices: DataFrame) -> DataFrame:
         F.sum("quantity").cast("long").alias("units"),
         F.sum("total").alias("revenue"),
         F.avg("tax_5").cast("double").alias("avg_tax"),
-        F.round(F.avg("rating"), 2).cast("double").alias("avg_rating"),
+        rounded_mean("rating", 2).cast("double").alias("avg_rating"),
     )
 
 
@@ -100,7 +100,7 @@ def rating_by_daypart(invoices: DataFrame) -> DataFrame:
     ).alias("_g")
     long = d.select("branch", "rating", periods).select("_g.grouping", "_g.period", "branch", "rating")
     return long.groupBy("grouping", "period", "branch").agg(
-        (F.round(F.avg("rating"), 1) / 2).cast("double").alias("half_rating"),
+        (rounded_mean("rating", 1) / 2).cast("double").alias("half_rating"),
         F.count(F.lit(1)).alias("invoices"),
     )
 
@@ -114,7 +114,7 @@ def daypart_revenue(invoices: DataFrame, weekday: str = "Sunday") -> DataFrame:
 
 def tax_by_city(invoices: DataFrame) -> DataFrame:
     g = distinct_invoices(invoices).groupBy(fold("city").alias("_c")).agg(
-        F.min("city").alias("city"), F.round(F.avg("tax_5"), 2).cast("decimal(18,2)").alias("avg_tax")
+        F.min("city").alias("city"), rounded_mean("tax_5", 2).cast("decimal(18,2)").alias("avg_tax")
     )
     return g.select("city", "avg_tax").orderBy(F.col("avg_tax").desc())
 
@@ -239,7 +239,7 @@ def rating_by_line(invoices: DataFrame) -> DataFrame:
     return (
         distinct_invoices(invoices)
         .groupBy("product_line")
-        .agg(F.round(F.avg("rating"), 2).cast("double").alias("avg_rating"))
+        .agg(rounded_mean("rating", 2).cast("double").alias("avg_rating"))
         .orderBy("avg_rating")
     )
 

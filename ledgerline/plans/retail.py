@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.maintenance.audit import count_foreign_key_orphans, count_key_violations
+from ledgerline.operators.ranking import rank_by_value
 from ledgerline.sources import read_table
 
 
@@ -45,30 +46,39 @@ def parts_never_ordered(part: DataFrame, lineitem: DataFrame) -> DataFrame:
 
 
 def price_rank(part: DataFrame) -> DataFrame:
-    by_type = Window.partitionBy("p_type").orderBy(F.col("p_retailprice").desc_nulls_last())
-    by_brand = Window.partitionBy("p_brand").orderBy(F.col("p_retailprice").desc_nulls_last(), F.col("p_partkey").asc())
-    return part.select(
-        "p_partkey",
-        "p_type",
-        "p_brand",
-        "p_name",
-        "p_retailprice",
-        F.rank().over(by_type).alias("price_rank"),
-        (F.row_number().over(by_brand) == 1).alias("brand_dearest"),
+    """Rank of each part's price in its type, dearest first, and the dearest part of each brand.
+
+    There are few types and brands, so neither is sorted in one task: ranks come from counts per
+    price, and the dearest part from an aggregate. Parts without a price rank last.
+    """
+    parts = part.select("p_partkey", "p_type", "p_brand", "p_name", "p_retailprice")
+    cheapness = F.coalesce(-F.col("p_retailprice"), F.lit(float("inf")))
+    ranked = rank_by_value(parts.withColumn("_cheapness", cheapness), ["p_type"], "_cheapness", "price_rank")
+    dearest = parts.groupBy("p_brand").agg(F.min(F.struct(cheapness, "p_partkey"))["p_partkey"].alias("_dearest")).select("_dearest")
+    joined = ranked.join(dearest, F.col("p_partkey") == F.col("_dearest"), "left")
+    return joined.select(*parts.columns, "price_rank", F.col("_dearest").isNotNull().alias("brand_dearest"))
+
+
+def reconcile_customers(customer: DataFrame, orders: DataFrame) -> DataFrame:
+    """Every customer and every order, matched where they belong together, with what is missing on either side."""
+    joined = customer.select("c_custkey", "c_name").join(
+        orders.select("o_orderkey", "o_custkey"), F.col("c_custkey") == F.col("o_custkey"), "full"
     )
+    status = F.when(F.col("c_custkey").isNull(), "order only").when(F.col("o_orderkey").isNull(), "customer only").otherwise("matched")
+    return joined.select("c_custkey", "c_name", "o_orderkey", status.alias("match_status"))
 
 
 def running_orders_in_year(orders: DataFrame, year: int) -> DataFrame:
     """Orders of the year with the count of that year's orders on or before their date.
 
     Counts per date are at most 366 rows (calendar-bounded), so the running count runs
-    over them and joins back with a broadcast.
+    over them and joins back.
     """
     o = orders.filter(year_range("o_orderdate", year)).select("o_orderkey", "o_orderdate")
     daily = o.groupBy("o_orderdate").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy("o_orderdate").rowsBetween(Window.unboundedPreceding, 0)
     running = daily.select("o_orderdate", F.sum("_n").over(w).alias("orders_to_date"))
-    return o.join(F.broadcast(running), "o_orderdate").select("o_orderkey", "o_orderdate", "orders_to_date")
+    return o.join(running, "o_orderdate").select("o_orderkey", "o_orderdate", "orders_to_date")
 
 
 def above_average_and_large_types(part: DataFrame, min_parts: int = 10) -> DataFrame:
@@ -212,3 +222,8 @@ def order_customers(orders: DataFrame, customer: DataFrame) -> DataFrame:
 def retail_order_customers(spark, root):
     """Order key with the name of the customer who placed it."""
     return order_customers(_t(spark, root, "orders"), _t(spark, root, "customer"))
+
+
+def retail_reconcile_customers(spark, root):
+    """Customers matched with orders, and those without a counterpart."""
+    return reconcile_customers(read_table(spark, root, "customer"), read_table(spark, root, "orders"))

@@ -66,3 +66,9 @@ FROM lineitem l JOIN part p ON l.l_partkey = p.p_partkey WHERE l.l_orderkey = 1
 ORDER_CUSTOMERS = """
 SELECT o.o_orderkey, o.o_custkey, c.c_name FROM orders o JOIN customer c ON o.o_custkey = c.c_custkey
 """
+
+RECONCILED_CUSTOMERS = """
+SELECT c_custkey, c_name, o_orderkey,
+       CASE WHEN c_custkey IS NULL THEN 'order only' WHEN o_orderkey IS NULL THEN 'customer only' ELSE 'matched' END AS match_status
+FROM customer FULL JOIN orders ON c_custkey = o_custkey
+"""

@@ -88,7 +88,7 @@ def measure_ranges(shipments: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- sequences along lanes
 
-def rolling_disruption_rate(shipments: DataFrame, preceding: int = 30, strategy: str = "auto") -> DataFrame:
+def rolling_disruption_rate(shipments: DataFrame, preceding: int = 30, strategy: str = "split") -> DataFrame:
     s = _blocked(shipments.select("shipment_id", *LANE, "date", "disruption_occurred"))
     out = rolling(
         s, LANE, _order(), preceding, {"rolling_rate": lambda w: _rate().over(w)}, bucket=SEQ_BUCKETS, strategy=strategy,
@@ -97,7 +97,7 @@ def rolling_disruption_rate(shipments: DataFrame, preceding: int = 30, strategy:
     return out.filter(F.col("rolling_rate").isNotNull()).select("shipment_id", *LANE, "date", "rolling_rate")
 
 
-def lead_time_delta(shipments: DataFrame, strategy: str = "auto") -> DataFrame:
+def lead_time_delta(shipments: DataFrame, strategy: str = "split") -> DataFrame:
     s = _blocked(shipments.select("shipment_id", "date", "destination_port", "origin_port", "disruption_occurred", "lead_time_days"))
     out = rolling(
         s,
@@ -119,7 +119,7 @@ def lead_time_delta(shipments: DataFrame, strategy: str = "auto") -> DataFrame:
     )
 
 
-def weight_moving_average(shipments: DataFrame, preceding: int = 6, strategy: str = "auto") -> DataFrame:
+def weight_moving_average(shipments: DataFrame, preceding: int = 6, strategy: str = "split") -> DataFrame:
     s = _blocked(shipments.select("shipment_id", "product_category", "date", "weight_mt"))
     return rolling(
         s,
@@ -133,7 +133,7 @@ def weight_moving_average(shipments: DataFrame, preceding: int = 6, strategy: st
     ).select("shipment_id", "product_category", "date", "weight_mt", "ma7_weight")
 
 
-def disruption_streaks(shipments: DataFrame, strategy: str = "auto") -> DataFrame:
+def disruption_streaks(shipments: DataFrame, strategy: str = "split") -> DataFrame:
     s = _blocked(shipments.select("shipment_id", *LANE, "date", "disruption_occurred"))
     runs = streak_runs(
         s, LANE, _order(), F.col("disruption_occurred") == 1, "shipment_id", bucket=SEQ_BUCKETS, strategy=strategy,
@@ -170,11 +170,11 @@ def distance_since_disruption(shipments: DataFrame) -> DataFrame:
     )
 
 
-def running_median_lead_time(shipments: DataFrame, strategy: str = "auto", chunk_rows: int | None = None) -> DataFrame:
-    s = shipments.select("shipment_id", "transport_mode", "date", "lead_time_days")
+def running_median_lead_time(shipments: DataFrame, strategy: str = "split", chunk_rows: int | None = None) -> DataFrame:
+    s = _blocked(shipments.select("shipment_id", "transport_mode", "date", "lead_time_days"))
     out = running_median(
         s, ["transport_mode"], ["date", "shipment_id"], "lead_time_days", "shipment_id", "running_median",
-        strategy=strategy, chunk_rows=chunk_rows, unique_by="shipment_id",
+        strategy=strategy, chunk_rows=chunk_rows, unique_by="shipment_id", bucket=SEQ_BUCKETS,
     )
     return out.select("shipment_id", "transport_mode", "date", "lead_time_days", "running_median")
 
@@ -289,7 +289,7 @@ def lead_time_quartiles_approx(shipments: DataFrame, accuracy: int = 10_000) ->
     return g.select(*LANE, "transport_mode", "n", F.col("_q")[0].alias("q1_approx"), F.col("_q")[1].alias("q3_approx"))
 
 
-def combined_risk_rank(shipments: DataFrame, strategy: str = "auto") -> DataFrame:
+def combined_risk_rank(shipments: DataFrame, strategy: str = "split") -> DataFrame:
     s = distinct_shipments(shipments).select(
         "shipment_id", "product_category", (F.col("fuel_price_index") * F.col("geopolitical_risk_score")).alias("combined_risk")
     )

@@ -189,7 +189,7 @@ c AS (SELECT transport_mode,
                   THEN covar_pop(lead_time_days, fuel_price_index) / (stddev_pop(lead_time_days) * stddev_pop(fuel_price_index))
              END AS r
       FROM s WHERE lead_time_days IS NOT NULL AND fuel_price_index IS NOT NULL GROUP BY ALL)
-SELECT m.transport_mode, greatest(-1.0, least(1.0, c.r)) AS lead_fuel_correlation
+SELECT m.transport_mode, CASE WHEN c.r IS NOT NULL THEN greatest(-1.0, least(1.0, c.r)) END AS lead_fuel_correlation
 FROM m LEFT JOIN c ON m.transport_mode IS NOT DISTINCT FROM c.transport_mode
 """
 

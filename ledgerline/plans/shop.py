@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions import canonical_label, fold, int_percent, is_yes, parse_whole_number
+from ledgerline.functions import canonical_label, fold, int_percent, is_yes, parse_whole_number, rounded_mean
 from ledgerline.maintenance.changes import retype_column
 from ledgerline.operators.keys import distinct_by_key
 from ledgerline.session import fresh_output_path
@@ -37,7 +37,7 @@ def discounted_big_spend(purchases: DataFrame) -> DataFrame:
 
 def top_rated_items(purchases: DataFrame, n: int = 5) -> DataFrame:
     g = distinct_purchases(purchases).groupBy("item_purchased").agg(
-        F.round(F.avg("review_rating"), 2).cast("decimal(8,2)").alias("avg_rating")
+        rounded_mean("review_rating", 2).cast("decimal(8,2)").alias("avg_rating")
     )
     return g.orderBy(F.col("avg_rating").desc_nulls_last(), "item_purchased").limit(n)
 
@@ -46,14 +46,14 @@ def shipping_comparison(purchases: DataFrame) -> DataFrame:
     label = canonical_label(F.rtrim("shipping_type"), ["Standard", "Express"])
     d = distinct_purchases(purchases.filter(fold("shipping_type").isin("standard", "express")))
     return d.groupBy(label.alias("shipping_type")).agg(
-        F.round(F.avg("purchase_amount_usd"), 2).cast("decimal(16,2)").alias("avg_amount")
+        rounded_mean("purchase_amount_usd", 2).cast("decimal(16,2)").alias("avg_amount")
     )
 
 
 def subscriber_spend(purchases: DataFrame) -> DataFrame:
     g = distinct_purchases(purchases).groupBy("subscription_status").agg(
         F.count("customer_id").alias("purchases"),
-        F.round(F.avg("purchase_amount_usd"), 2).cast("decimal(16,2)").alias("avg_spend"),
+        rounded_mean("purchase_amount_usd", 2).cast("decimal(16,2)").alias("avg_spend"),
         F.round(F.sum("purchase_amount_usd"), 2).cast("decimal(22,2)").alias("total_revenue"),
     )
     return g.orderBy(F.col("total_revenue").asc(), F.col("avg_spend").desc())

@@ -12,7 +12,7 @@ import duckdb
 TABLES = [
     "shipments", "pos_invoices", "shopper_purchases", "pizza_types", "pizza_menu", "pizza_orders",
     "pizza_order_lines", "books", "library_members", "library_staff", "book_loans", "book_returns",
-    "customer", "orders", "lineitem", "part", "supplier", "nation", "region",
+    "stores", "store_staff", "store_stocks", "store_orders", "customer", "orders", "lineitem", "part", "supplier", "nation", "region",
 ]
 
 

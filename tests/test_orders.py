@@ -68,5 +68,5 @@ def test_payment_moving_average_split_equals_plain(spark, data_root):
     pay = spark.read.parquet(f"{data_root}/lineitem.parquet").select("l_orderkey", "l_linenumber", "l_extendedprice").join(orders, "l_orderkey")
     tie = ["l_orderkey", "l_linenumber", "l_extendedprice"]
     plain = ecom.payment_moving_average(pay, "o_custkey", "o_orderdate", "l_extendedprice", tie, strategy="plain").collect()
-    split = ecom.payment_moving_average(pay, "o_custkey", "o_orderdate", "l_extendedprice", tie, strategy="split", block=7).collect()
+    split = ecom.payment_moving_average(pay, "o_custkey", "o_orderdate", "l_extendedprice", tie, strategy="split").collect()
     assert bag(plain) == bag(split)
