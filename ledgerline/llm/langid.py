@@ -7,8 +7,10 @@ longest n-grams with a known member decide, then the next shorter ones, down to
 from __future__ import annotations
 
 import functools
+import itertools
 import math
 import re
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -67,39 +69,58 @@ class Classifier:
     def __init__(self, model: list[tuple[str, int, str, float]], min_share: float = MIN_SHARE):
         self.langs = sorted({lang for lang, *_ in model})
         column = {lang: i for i, lang in enumerate(self.langs)}
-        floor = math.log(min_share / 10)
-        self.known: list[dict[str, np.ndarray]] = [{} for _ in range(LONGEST_GRAM + 1)]
+        self.known: list[dict[str, int]] = [{} for _ in range(LONGEST_GRAM + 1)]
+        rows = [np.zeros(len(self.langs))]  # row 0 scores what nothing is known of
         for lang, length, part, share in model:
-            scores = self.known[length].setdefault(part, np.full(len(self.langs), floor))
-            scores[column[lang]] = math.log(share)
+            row = self.known[length].setdefault(part, len(rows))
+            if row == len(rows):
+                rows.append(np.full(len(self.langs), math.log(min_share / 10)))
+            rows[row][column[lang]] = math.log(share)
+        self.parts = np.array(rows)
+        self.forget()
+
+    def forget(self) -> None:
         self.cache: dict[str, int] = {}
-        self.scores: list[np.ndarray] = []
+        self.scores = np.empty((0, len(self.langs)))
 
-    def word_scores(self, word: str) -> np.ndarray:
-        """Log frequency of a word in each language, or of its longest known n-grams."""
+    def known_parts(self, word: str) -> list[int]:
+        """The word itself if it is known, or else its longest known n-grams."""
         if word in self.known[0]:
-            return self.known[0][word]
+            return [self.known[0][word]]
         for n in range(LONGEST_GRAM, 0, -1):
-            found = [self.known[n][g] for g in grams(word, n) if g in self.known[n]]
-            if found:
-                return sum(found) / len(found)
-        return np.zeros(len(self.langs))
-
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The most likely language and its probability among the learned ones; ties go to the first by name."""
-        words = letter_words(text)
-        if not words or not self.langs:
-            return "und", 0.0
+            known = self.known[n]
+            if found := [known[g] for g in grams(word, n) if g in known]:
+                return found
+        return [0]
+
+    def score_words(self, words: set[str]) -> None:
+        """Remember the mean score of each new word's known parts."""
+        parts = list(map(self.known_parts, words))
+        sizes = np.fromiter(map(len, parts), np.int64, len(parts))
+        flat = np.fromiter(itertools.chain.from_iterable(parts), np.int64, int(sizes.sum()))
+        means = np.add.reduceat(self.parts[flat], np.cumsum(sizes) - sizes) / sizes[:, None]
+        self.cache.update(zip(words, range(len(self.scores), len(self.scores) + len(words)), strict=True))
+        self.scores = np.concatenate([self.scores, means])
+
+    def predict(self, texts: Iterable[str | None]) -> list[tuple[str, float]]:
+        """The most likely language of each text and its probability among the learned ones.
+
+        Ties go to the first language by name.
+        """
+        split = [letter_words(t) if self.langs else [] for t in texts]
         if len(self.cache) > CACHED_WORDS:
-            self.cache.clear()
-            self.scores.clear()
-        for word in set(words).difference(self.cache):
-            self.cache[word] = len(self.scores)
-            self.scores.append(self.word_scores(word))
-        used, counts = np.unique(np.fromiter(map(self.cache.__getitem__, words), np.int64, len(words)), return_counts=True)
-        total = counts @ np.array([self.scores[i] for i in used])
-        best = int(np.argmax(total))
-        return self.langs[best], float(1 / np.exp(total - total[best]).sum())
+            self.forget()
+        if new := set().union(*split).difference(self.cache):
+            self.score_words(new)
+        out = []
+        for words in split:
+            if not words:
+                out.append(("und", 0.0))
+                continue
+            total = self.scores[np.fromiter(map(self.cache.__getitem__, words), np.int64, len(words))].sum(0)
+            best = int(np.argmax(total))
+            out.append((self.langs[best], float(1 / np.exp(total - total[best]).sum())))
+        return out
 
 
 def identify(df: DataFrame, model: list[tuple[str, int, str, float]], text: str = "text") -> DataFrame:
@@ -115,7 +136,7 @@ def identify(df: DataFrame, model: list[tuple[str, int, str, float]], text: str
         classifier = Classifier(shared.value)
 
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-            found = [classifier.predict(t.as_py()) for t in batch.column(batch.schema.names.index(text))]
+            found = classifier.predict(batch.column(batch.schema.names.index(text)).to_pylist())
             columns = {"lang_pred": pa.array([lang for lang, _ in found], pa.string()), "score": pa.array([s for _, s in found], pa.float64())}
             return replace_columns(batch, columns, drop=(text,))
 
