@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import fold_trim
-from ledgerline.session import checkpoint_dir
+from ledgerline.operators.sequence import number_rows
 
 
 def update_where(df: DataFrame, predicate: Column | None, assignments: dict[str, Column]) -> DataFrame:
@@ -49,21 +49,10 @@ def retype_column(df: DataFrame, col: str, converted: Column) -> tuple[DataFrame
 def consecutive_ids(df: DataFrame, order_col: str, out: str, partitions: int | None = None) -> DataFrame:
     """Number rows 1..n in ``order_col`` order with no gaps, as an identity column would.
 
-    A single window over the whole table would sort it in one task. Instead the rows
-    are range-partitioned on the order column and checkpointed, so every partition id
-    is fixed; partition row counts (one row per partition, a proven small bound) give
-    each partition its offset, and a window per partition numbers the rows.
+    See ``number_rows``; no task sorts the whole table.
     """
-    spark = df.sparkSession
-    checkpoint_dir(spark)
-    n = partitions or spark.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, F.col(order_col)).withColumn("_part", F.spark_partition_id()).checkpoint()
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
-    within = Window.partitionBy("_part").orderBy(F.col(order_col).asc_nulls_first())
-    numbered = ranged.withColumn("_in", F.row_number().over(within)).join(F.broadcast(offsets), "_part")
-    return numbered.select((F.col("_off") + F.col("_in")).cast("long").alias(out), *df.columns)
+    numbered = number_rows(df, [F.col(order_col).asc_nulls_first()], "_number", partitions)
+    return numbered.select((F.col("_number") + 1).alias(out), *df.columns)
 
 
 def upsert_by_key(target: DataFrame, batch: DataFrame, key: str, op: str = "op", seq: str = "seq") -> DataFrame:

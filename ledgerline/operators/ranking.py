@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,15 +58,12 @@ def rank_by_value(
     value: str,
     out: str,
     strategy: str = "split",
-    buckets: int = 256,
 ) -> DataFrame:
     """SQL ``RANK()`` ascending with NULLs first: 1 + rows of the key with a strictly smaller value.
 
     ``plain`` is the rank window, one task per key. ``split`` never sorts a key in one
     task: rows are counted per distinct (key, value); the exclusive running count over
-    the values comes from ``prefix_sums``, bucketed by approximate quantiles of the
-    distinct values (so outliers don't crowd the rest into one bucket); the counts join back by
-    (key, value). NULL values all rank 1.
+    the values comes from ``prefix_sums``; the counts join back by (key, value). NULL values all rank 1.
     """
     from ledgerline.operators.keys import attach_group_values
     from ledgerline.operators.sequence import prefix_sums
@@ -76,15 +71,6 @@ def rank_by_value(
     if strategy == "plain":
         return rank_in_group(df, keys, [F.col(value).asc_nulls_first()], out)
     counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    edges = counts.agg(F.percentile_approx(value, [i / buckets for i in range(1, buckets)], 10 * buckets)).first()[0]
-    splits = [-math.inf, *sorted({float(e) for e in edges or []} - {-math.inf, math.inf}), math.inf]
-    if len(splits) == 2:
-        splits.insert(1, 0.0)
-    bucketed = Bucketizer(splits=splits, inputCol="_v", outputCol="_b", handleInvalid="keep")
-    counts = bucketed.transform(counts.withColumn("_v", F.col(value).cast("double")))
-    counts = counts.withColumn("_b", F.when(F.col(value).isNotNull(), F.col("_b")).cast("long"))
-    ps = prefix_sums(
-        counts, keys, [F.col("_b").asc_nulls_first(), F.col(value).asc_nulls_first()], {"_le": F.col("_c")}, bucket="_b", strategy="split"
-    )
+    ps = prefix_sums(counts, keys, [F.col(value).asc_nulls_first()], {"_le": F.col("_c")})
     ranks = ps.select(*keys, value, (F.col("_le") - F.col("_c") + 1).cast("int").alias(out))
     return attach_group_values(df, ranks, [*keys, value])

@@ -1,11 +1,11 @@
 """Ordered sequences within keys: running sums, rolling frames, streaks, gaps.
 
-Work is balanced whatever the size of the keys. Rows are first cut along an order-preserving
-*bucket* (a leading part of the order, typically the date). Sums inside each (key, bucket) piece,
-plus the totals of all earlier buckets of the key (a small table), give exact running sums and row
-positions. Rolling frames then re-cut each key into chunks of a fixed number of rows by position,
-copy the last ``preceding`` rows of every chunk into the next one as read-only halo rows, and
-evaluate the frame per chunk.
+Work is balanced whatever the size of the keys. One distributed sort numbers all rows along (key,
+order); the numbers cut the table into chunks of a fixed number of rows, so a key of any size spans
+as many chunks as it needs. Running sums add what the earlier chunks of a key carry over, which is at
+most one row per chunk. Rolling frames copy the last ``preceding`` rows of every chunk into the next
+one as read-only halo rows. The numbered rows are checkpointed, so they are sorted once and their
+numbers survive lost executors.
 
 A caller that knows its keys to be small can ask for ``strategy="plain"``, one window per key with
 the same result. Nothing switches to it by itself.
@@ -17,111 +17,78 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from ledgerline.session import checkpoint_dir
 
 UNBOUNDED = Window.unboundedPreceding
 
 DEFAULT_CHUNK_ROWS = 1_000_000
 
 
-def _zero(dtype: T.DataType) -> Column:
-    if isinstance(dtype, T.StringType):
-        return F.lit("")
-    if isinstance(dtype, T.DateType):
-        return F.lit("1970-01-01").cast("date")
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.lit("1970-01-01 00:00:00").cast(dtype)
-    if isinstance(dtype, T.BooleanType):
-        return F.lit(False)
-    if isinstance(dtype, T.StructType):
-        return F.struct(*[_zero(f.dataType).alias(f.name) for f in dtype.fields])
-    return F.lit(0).cast(dtype)
+def number_rows(df: DataFrame, order: Sequence[Column], out: str, partitions: int | None = None) -> DataFrame:
+    """Number the rows 0, 1, 2, ... along ``order`` without gaps, in one distributed sort.
 
+    ``monotonically_increasing_id`` holds the partition in its upper bits and the row's place in
+    it in the lower 33. The checkpoint fixes both; the row counts of earlier partitions (one row
+    per partition, so safe to broadcast) turn them into table-wide numbers.
+    """
+    checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(partitions, *order).sortWithinPartitions(*order) if partitions else df.orderBy(*order)
+    placed = ranged.withColumn("_place", F.monotonically_increasing_id()).checkpoint()
+    placed = placed.withColumn("_part", F.shiftright("_place", 33))
+    counts = placed.groupBy("_part").agg(F.count("*").alias("_rows"))
+    earlier = Window.orderBy("_part").rowsBetween(UNBOUNDED, -1)
+    starts = counts.select("_part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start"))
+    number = F.col("_start") + F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
+    return placed.join(F.broadcast(starts), "_part").withColumn(out, number).select(*df.columns, out)
 
-def _encode(df: DataFrame, cols: Sequence[str], prefix: str) -> tuple[DataFrame, list[str], list[str]]:
-    """Replace nullable grouping columns by (is-null flag, non-null value) pairs.
 
-    Plain equality on the pair is NULL-safe equality on the column, and keeps the
-    join keys identical to the window's partitioning keys, so the later join back
-    reuses the existing partitioning instead of shuffling the rows again.
-    """
-    types = {f.name: f.dataType for f in df.schema.fields}
-    flags, values = [], []
-    for i, c in enumerate(cols):
-        fn, fv = f"{prefix}{i}n", f"{prefix}{i}v"
-        df = df.withColumn(fn, F.col(c).isNull()).withColumn(fv, F.coalesce(F.col(c), _zero(types[c])))
-        flags.append(fn)
-        values.append(fv)
-    return df, flags, values
-
-
-def _drop_adjacent_copies(df: DataFrame, partition: Sequence, order: Sequence[Column], unique_by: str | None) -> DataFrame:
-    """Keep one row of each run of rows equal in ``unique_by`` inside the window order.
-
-    Copies are identical rows, so under an order that ends in ``unique_by`` they are
-    adjacent. Dropping them inside the window's own partitioning avoids a separate
-    deduplication shuffle; a later window on the same partitioning and order reuses it.
-    """
-    if unique_by is None:
-        return df
-    w = Window.partitionBy(*partition).orderBy(*order)
-    dup = F.coalesce(F.lag(unique_by).over(w) == F.col(unique_by), F.lit(False))
-    return df.withColumn("_dup", dup).filter(~F.col("_dup")).drop("_dup")
+def in_key_order(keys: Sequence[str], order: Sequence[Column]) -> list[Column]:
+    return [*[F.col(k).asc_nulls_first() for k in keys], *order]
 
 
 def prefix_sums(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column],
-    sums: dict[str, Column],
-    bucket: str | Sequence[str],
-    strategy: str = "split",
-    unique_by: str | None = None,
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column], sums: dict[str, Column], strategy: str = "split"
 ) -> DataFrame:
     """Running sums (ROWS frame, current row included) of non-NULL expressions per key.
 
-    ``order`` ends in a unique key. ``bucket`` names one column, or a list from coarse to
-    fine, whose values never decrease along ``order`` (NULLs first), e.g. the date and
-    then ``id div 65536``. A key is cut into pieces by all bucket columns; each piece is
-    sorted on its own, and the totals of earlier pieces come from the same computation
-    run on the (much smaller) table of piece totals with one bucket fewer, down to a
-    window per key over its coarsest buckets. With ``unique_by``, rows equal in that
-    column are identical copies and count once.
+    ``order`` ends in a unique key. A sum is NULL while nothing has been summed. Only a key that
+    continues from one chunk into the next carries a sum over, so the carried sums are at most
+    one row per chunk and safe to broadcast.
     """
-    buckets = [bucket] if isinstance(bucket, str) else list(bucket)
     if strategy == "plain":
-        df = _drop_adjacent_copies(df, keys, order, unique_by)
         w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(UNBOUNDED, 0)
         return df.withColumns({name: F.sum(e).over(w) for name, e in sums.items()})
-    return _split_prefix_sums(df, keys, order, sums, buckets, unique_by, 0)
-
-
-def _split_prefix_sums(df, keys, order, sums, buckets, unique_by, depth: int) -> DataFrame:
-    """The split path of ``prefix_sums``; ``depth`` keeps helper columns of nested calls apart."""
-    x, kf, kv = _encode(df, keys, f"_k{depth}_")
-    # one sortable, never-NULL column per bucket level: NULL bucket values sort first
-    levels = [f"_bk{depth}_{i}" for i in range(len(buckets))]
-    x = x.withColumns({lv: F.struct(F.col(b).isNotNull().alias("n"), F.col(b).alias("v")) for lv, b in zip(levels, buckets)})
-    kcols = kf + kv
-    part = kcols + levels
-    x = _drop_adjacent_copies(x, part, order, unique_by)
-    w_in = Window.partitionBy(*part).orderBy(*order).rowsBetween(UNBOUNDED, 0)
-    x = x.withColumns({f"_in_{n}": F.sum(e).over(w_in) for n, e in sums.items()})
-    totals = x.groupBy(*part).agg(*[F.sum(e).alias(f"_t_{n}") for n, e in sums.items()])
-    if len(levels) == 1:
-        w_prev = Window.partitionBy(*kcols).orderBy(levels[0]).rowsBetween(UNBOUNDED, -1)
-        offsets = totals.select(
-            *part, *[F.coalesce(F.sum(f"_t_{n}").over(w_prev), F.lit(0)).alias(f"_o_{n}") for n in sums]
-        )
-    else:
-        inclusive = _split_prefix_sums(
-            totals, kcols, [F.col(lv).asc() for lv in levels], {f"_c_{n}": F.col(f"_t_{n}") for n in sums},
-            levels[:-1], None, depth + 1,
-        )
-        offsets = inclusive.select(*part, *[(F.col(f"_c_{n}") - F.col(f"_t_{n}")).alias(f"_o_{n}") for n in sums])
-    y = x.join(offsets, on=part, how="inner")
-    y = y.withColumns({n: F.col(f"_o_{n}") + F.col(f"_in_{n}") for n in sums})
-    return y.drop(*part, *[f"_in_{n}" for n in sums], *[f"_o_{n}" for n in sums])
+    x = _chunked(df, in_key_order(keys, order))
+    return _running_sums(x, keys, sums, F.broadcast).drop("_row", "_chunk")
+
+
+def _chunked(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    return number_rows(df, order, "_row").withColumn("_chunk", F.floor(F.col("_row") / DEFAULT_CHUNK_ROWS))
+
+
+def _running_sums(
+    x: DataFrame, keys: Sequence[str], sums: dict[str, Column], size: Callable[[DataFrame], DataFrame] = lambda d: d
+) -> DataFrame:
+    """Running sums per key over chunked rows: the sum inside the chunk plus what earlier chunks carry over.
+
+    ``size`` marks the carried sums for broadcasting where the caller can bound them.
+    """
+    totals = x.groupBy(*keys, "_chunk").agg(*[F.sum(e).alias(f"_t_{n}") for n, e in sums.items()])
+    chunks = Window.partitionBy(*keys).orderBy("_chunk")
+    carried = totals.select(
+        *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
+        F.col("_chunk").alias("_into"),
+        F.row_number().over(chunks).alias("_nth"),
+        *[F.sum(f"_t_{n}").over(chunks.rowsBetween(UNBOUNDED, -1)).alias(f"_c_{n}") for n in sums],
+    ).filter("_nth > 1")
+    same = F.col("_chunk") == F.col("_into")
+    for i, k in enumerate(keys):
+        same = same & F.col(k).eqNullSafe(F.col(f"_k{i}"))
+    within = Window.partitionBy(*keys, "_chunk").orderBy("_row").rowsBetween(UNBOUNDED, 0)
+    y = x.withColumns({f"_w_{n}": F.sum(e).over(within) for n, e in sums.items()}).join(size(carried), same, "left")
+    parts = {n: (F.col(f"_c_{n}"), F.col(f"_w_{n}")) for n in sums}
+    return y.select(*x.columns, *[F.coalesce(c + w, w, c).alias(n) for n, (c, w) in parts.items()])
 
 
 def rolling(
@@ -130,10 +97,8 @@ def rolling(
     order: Sequence[Column],
     preceding: int,
     exprs: dict[str, Callable[[WindowSpec], Column]],
-    bucket: str | Sequence[str],
     strategy: str = "split",
     chunk_rows: int | None = None,
-    unique_by: str | None = None,
 ) -> DataFrame:
     """Frame functions over this row and up to ``preceding`` rows before it in the key.
 
@@ -145,21 +110,17 @@ def rolling(
     if chunk_rows <= preceding:
         raise ValueError("chunk_rows must exceed preceding")
     if strategy == "plain":
-        df = _drop_adjacent_copies(df, keys, order, unique_by)
         w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(-preceding, 0)
         return df.withColumns({n: f(w) for n, f in exprs.items()})
 
-    positioned = prefix_sums(df, keys, order, {"_pos": F.lit(1)}, bucket, strategy="split", unique_by=unique_by)
-    y = positioned.withColumn("_chunk", F.floor((F.col("_pos") - 1) / chunk_rows))
-    halo = (
-        y.filter(((F.col("_pos") - 1) % chunk_rows) >= chunk_rows - preceding)
-        .withColumn("_chunk", F.col("_chunk") + 1)
-        .withColumn("_halo", F.lit(True))
-    )
-    z = y.withColumn("_halo", F.lit(False)).unionByName(halo)
-    w = Window.partitionBy(*keys, "_chunk").orderBy("_pos").rowsBetween(-preceding, 0)
+    numbered = number_rows(df, in_key_order(keys, order), "_row")
+    chunk = F.floor(F.col("_row") / chunk_rows)
+    # The last rows of a chunk also go to the next one; one pass makes both copies.
+    is_tail = F.col("_row") % chunk_rows >= chunk_rows - preceding
+    z = numbered.select("*", F.explode(F.when(is_tail, F.array(chunk, chunk + 1)).otherwise(F.array(chunk))).alias("_chunk"))
+    w = Window.partitionBy(*keys, "_chunk").orderBy("_row").rowsBetween(-preceding, 0)
     out = z.withColumns({n: f(w) for n, f in exprs.items()})
-    return out.filter(~F.col("_halo")).drop("_pos", "_chunk", "_halo")
+    return out.filter(F.col("_chunk") == chunk).drop("_row", "_chunk")
 
 
 def streak_runs(
@@ -168,9 +129,7 @@ def streak_runs(
     order: Sequence[Column],
     flagged: Column,
     id_col: str,
-    bucket: str | Sequence[str],
     strategy: str = "split",
-    unique_by: str | None = None,
 ) -> DataFrame:
     """One row per maximal run of consecutive flagged rows within each key.
 
@@ -180,10 +139,7 @@ def streak_runs(
     Returns keys, ``first_<id>``, ``last_<id>``, ``streak_length``.
     """
     flag = F.when(flagged, F.lit(1)).otherwise(F.lit(0))
-    x = prefix_sums(
-        df.withColumn("_flag", flag), keys, order, {"_pos": F.lit(1), "_rank": F.col("_flag")}, bucket, strategy,
-        unique_by=unique_by,
-    )
+    x = prefix_sums(df.withColumn("_flag", flag), keys, order, {"_pos": F.lit(1), "_rank": F.col("_flag")}, strategy)
     x = x.filter(F.col("_flag") == 1).withColumn("_run", F.col("_pos") - F.col("_rank"))
     return x.groupBy(*keys, "_run").agg(
         F.count(F.lit(1)).alias("streak_length"),
@@ -200,20 +156,17 @@ def resetting_sum(
     value: Column,
     out: str,
     seg_keys: Sequence[str],
-    bucket: str | Sequence[str],
-    unique_by: str | None = None,
 ) -> DataFrame:
     """Running sum of ``value`` per segment key that restarts after every reset row.
 
     ``group_col`` counts the reset rows from the start of the table up to each row,
-    computed table-wide by ``prefix_sums`` (never a single-partition window). The
-    sum then runs within (``seg_keys``, ``group_col``), which are many small groups.
+    computed table-wide over chunks (never a single-partition window). The
+    sum then runs within (``seg_keys``, ``group_col``), however long a stretch without a reset is.
     NULL values are skipped; the sum is NULL while nothing has been summed.
     """
     flag = F.when(reset, F.lit(1)).otherwise(F.lit(0))
-    x = prefix_sums(df, [], order, {group_col: flag}, bucket, strategy="split", unique_by=unique_by)
-    w = Window.partitionBy(*seg_keys, group_col).orderBy(*order).rowsBetween(UNBOUNDED, 0)
-    return x.withColumn(out, F.sum(value).over(w))
+    grouped = _running_sums(_chunked(df, order), [], {group_col: flag}, F.broadcast)
+    return _running_sums(grouped, [*seg_keys, group_col], {out: value}).drop("_row", "_chunk")
 
 
 def missing_dates(df: DataFrame, keys: Sequence[str], date_col: str, out: str, cap: int | None = 100) -> DataFrame:

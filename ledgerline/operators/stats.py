@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,57 +40,49 @@ def iqr_outliers(df: DataFrame, keys: Sequence[str], value: str, k: float = 1.5)
     return rows.withColumn("is_outlier", F.when(out, F.lit(1)).otherwise(F.lit(0)))
 
 
-def _fenwick_medians(values, start_vals, start_counts):
+MEDIAN_BLOCK_ROWS = 256
+
+
+def _running_medians(values: np.ndarray, start_vals, start_counts) -> np.ndarray:
     """Running medians of a value stream appended to a multiset given as (values, counts).
 
-    A Fenwick tree over the sorted distinct values gives O(log D) insertion and k-th
-    smallest lookups. NaN stands for a missing value, which is not inserted.
+    Works on blocks of rows. Within a block of b rows the middle ranks can only reach values
+    at most b ranks from where they were, so counting among those few values is enough,
+    however many distinct values there are. NaN stands for a missing value, which is not
+    counted; the median of no values is NaN.
     """
-    import numpy as np
-
-    present = values[~np.isnan(values)]
-    domain = np.unique(np.concatenate([np.asarray(start_vals, dtype="float64"), present]))
-    size = len(domain)
-    tree = [0] * (size + 1)
-
-    def add(i, c):
-        i += 1
-        while i <= size:
-            tree[i] += c
-            i += i & -i
-
-    top = 1
-    while top * 2 <= size:
-        top *= 2
-
-    def kth(k):
-        pos, step = 0, top
-        while step:
-            nxt = pos + step
-            if nxt <= size and tree[nxt] < k:
-                pos = nxt
-                k -= tree[nxt]
-            step //= 2
-        return domain[pos]
-
-    n = 0
-    if len(start_vals):
-        for v, c in zip(np.searchsorted(domain, start_vals), start_counts):
-            add(int(v), int(c))
-            n += int(c)
-    idx = np.searchsorted(domain, np.nan_to_num(values, nan=0.0))
-    out = []
-    for v, i in zip(values, idx):
-        if v == v:
-            add(int(i), 1)
-            n += 1
-        if n == 0:
-            out.append(None)
-        elif n % 2:
-            out.append(float(kth((n + 1) // 2)))
-        else:
-            out.append((float(kth(n // 2)) + float(kth(n // 2 + 1))) / 2.0)
-    return out
+    present = ~np.isnan(values)
+    domain = np.unique(np.concatenate([np.asarray(start_vals, dtype="float64"), values[present]]))
+    counts = np.zeros(len(domain), dtype="int64")
+    np.add.at(counts, np.searchsorted(domain, start_vals), np.asarray(start_counts, dtype="int64"))
+    places = np.searchsorted(domain, values)
+    medians = np.full(len(values), np.nan)
+    for start in range(0, len(values), MEDIAN_BLOCK_ROWS):
+        block = slice(start, start + MEDIAN_BLOCK_ROWS)
+        new = np.flatnonzero(present[block])
+        added = places[block][new]
+        upto = np.cumsum(counts)
+        size = (upto[-1] if len(upto) else 0) + np.cumsum(present[block])
+        some = size > 0
+        if not some.any():
+            continue
+        lower, upper = (size + 1) // 2, size // 2 + 1
+        lo = np.searchsorted(upto, max(lower[some].min() - len(added), 0))
+        hi = min(np.searchsorted(upto, upper.max()), len(domain) - 1)
+        inside = (added >= lo) & (added <= hi)
+        near = np.union1d(lo + np.flatnonzero(counts[lo : hi + 1]), added[inside])
+        seen = np.zeros((len(size), len(near)), dtype="int64")
+        seen[new[inside], np.searchsorted(near, added[inside])] = 1
+        seen[0] += counts[near]
+        seen = seen.cumsum(axis=0).cumsum(axis=1)
+        below = np.zeros(len(size), dtype="int64")
+        below[new[added < lo]] = 1
+        below = below.cumsum() + (upto[lo - 1] if lo else 0)
+        first = (seen < (lower - below)[:, None]).sum(axis=1)[some]
+        second = (seen < (upper - below)[:, None]).sum(axis=1)[some]
+        medians[block][some] = (domain[near[first]] + domain[near[second]]) / 2.0
+        np.add.at(counts, added, 1)
+    return medians
 
 
 def running_median(
@@ -101,48 +94,44 @@ def running_median(
     out: str,
     strategy: str = "split",
     chunk_rows: int | None = None,
-    unique_by: str | None = None,
-    bucket: Sequence[str] = (),
 ) -> DataFrame:
     """Exact median of the non-NULL values of each row and all rows before it in its key.
 
     SQL ``median`` refuses ordered frames, and a growing frame re-reads the prefix for
-    every row (quadratic). ``order`` columns sort ascending with NULLs first; the keys
-    are split along ``bucket``, or the first of them.
+    every row (quadratic). ``order`` columns sort ascending with NULLs first.
 
-    * ``plain``: one ``applyInPandas`` task per key streams its rows through a Fenwick
-      tree, O(n log D). A key must fit one worker.
-    * ``split``: exact for any key size. Rows get their position in the key (split
-      prefix sums) and are cut into chunks of ``chunk_rows`` positions. For every chunk,
+    * ``plain``: one ``applyInPandas`` task per key streams its rows in blocks. A key must fit one
+      worker.
+    * ``split``: exact for any key size. Rows are numbered along (key, order) and
+      cut into chunks of ``chunk_rows`` numbers. For every chunk,
       Spark builds the histogram of the values of all earlier chunks of its key (the
       grid of chunks x distinct values, summed over earlier chunks per value); a
-      cogrouped ``applyInPandas`` task per chunk seeds the tree with that histogram and
+      cogrouped ``applyInPandas`` task per chunk starts from that histogram and
       streams only its own rows. Memory per task is the chunk plus one histogram.
     """
-    from ledgerline.operators.sequence import DEFAULT_CHUNK_ROWS, _encode, prefix_sums
+    from ledgerline.operators.sequence import DEFAULT_CHUNK_ROWS, in_key_order, number_rows
 
     cols = list(dict.fromkeys([*keys, *order, id_col, value]))
-    base = df.select(*cols, *(b for b in bucket if b not in cols))
+    base = df.select(*cols)
     in_schema = T.StructType([df.schema[c] for c in cols])
     out_schema = T.StructType(list(in_schema.fields) + [T.StructField(out, T.DoubleType())])
 
     if strategy == "plain":
         def medians(pdf: pd.DataFrame) -> pd.DataFrame:
             pdf = pdf.sort_values(list(order), na_position="first", kind="mergesort")
-            if unique_by is not None:
-                pdf = pdf.drop_duplicates(subset=[unique_by])
             vals = pdf[value].to_numpy(dtype="float64", na_value=float("nan"))
-            pdf[out] = pd.Series(_fenwick_medians(vals, [], []), index=pdf.index, dtype="float64")
+            pdf[out] = pd.Series(_running_medians(vals, [], []), index=pdf.index, dtype="float64")
             return pdf
 
-        return base.select(*cols).groupBy(*keys).applyInPandas(medians, out_schema)
+        return base.groupBy(*keys).applyInPandas(medians, out_schema)
 
     size = chunk_rows or DEFAULT_CHUNK_ROWS
-    sort = [F.col(order[0]).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in order[1:]]]
-    pos = prefix_sums(base, keys, sort, {"_pos": F.lit(1)}, bucket=list(bucket) or order[0], unique_by=unique_by)
-    x = pos.withColumn("_chunk", F.floor((F.col("_pos") - 1) / size).cast("long"))
-    x, kf, kv = _encode(x, keys, "_m")
-    enc = kf + kv
+    sort = in_key_order(keys, [F.col(c).asc_nulls_first() for c in order])
+    x = number_rows(base, sort, "_row").withColumn("_chunk", F.floor(F.col("_row") / size))
+    # A NULL key must meet itself in the joins below: each key becomes an is-NULL flag and a text.
+    enc = [f"_m{i}{part}" for i in range(len(keys)) for part in "nv"]
+    flags = [c for k in keys for c in (F.col(k).isNull(), F.coalesce(F.col(k).cast("string"), F.lit("")))]
+    x = x.withColumns(dict(zip(enc, flags)))
     hist = x.filter(F.col(value).isNotNull()).groupBy(*enc, "_chunk", value).agg(F.count(F.lit(1)).alias("_n"))
     def fresh(d: DataFrame) -> DataFrame:  # new column identities for a branch reused in a self-join
         return d.select(*[F.col(c).alias(c) for c in d.columns])
@@ -153,15 +142,15 @@ def running_median(
     w = Window.partitionBy(*enc, value).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     before = grid.select(*enc, "_chunk", value, F.coalesce(F.sum(F.coalesce("_n", F.lit(0))).over(w), F.lit(0)).alias("_before"))
     before = before.filter(F.col("_before") > 0)
-    row_cols = [*enc, "_chunk", "_pos", *cols]
+    row_cols = [*enc, "_chunk", "_row", *cols]
 
     def chunk_medians(rows: pd.DataFrame, earlier: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("_pos", kind="mergesort")
+        rows = rows.sort_values("_row", kind="mergesort")
         vals = rows[value].to_numpy(dtype="float64", na_value=float("nan"))
         seed_v = earlier[value].to_numpy(dtype="float64") if len(earlier) else []
         seed_c = earlier["_before"].to_numpy() if len(earlier) else []
         res = rows[cols].copy()
-        res[out] = pd.Series(_fenwick_medians(vals, seed_v, seed_c), index=rows.index, dtype="float64")
+        res[out] = pd.Series(_running_medians(vals, seed_v, seed_c), index=rows.index, dtype="float64")
         return res
 
     grouped_rows = x.select(*row_cols).groupBy(*enc, "_chunk")

@@ -72,14 +72,10 @@ def payment_moving_average(
 
     Payments order by time, then ``tie_break``; rows equal in all of them are
     interchangeable. A customer with a very large share of payments is split by
-    position (see ``operators.sequence.rolling``), not sorted in one task; its pieces
-    are cut by month and day.
+    position (see ``operators.sequence.rolling``), not sorted in one task.
     """
     order = [F.col(paid_at).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in tie_break]]
-    payments = payments.withColumns({"_month": F.trunc(paid_at, "month"), "_day": F.to_date(paid_at)})
-    out = rolling(
-        payments, [customer], order, preceding, {"moving_avg": lambda w: F.avg(value).over(w)}, bucket=["_month", "_day"], strategy=strategy
-    )
+    out = rolling(payments, [customer], order, preceding, {"moving_avg": lambda w: F.avg(value).over(w)}, strategy=strategy)
     return out.select(F.col(customer).alias("customer_id"), F.col(paid_at).alias("paid_at"), F.col(value).alias("payment_value"), "moving_avg")
 
 
@@ -120,10 +116,9 @@ def retention_rate(
     ``operators.sequence.rolling``, so a customer with a huge share of orders is split.
     """
     o = orders.select(customer, time).filter(F.col(customer).isNotNull() & F.col(time).isNotNull()).distinct()
-    o = o.withColumns({"_month": F.trunc(time, "month"), "_day": F.to_date(time)})
     prev = rolling(
         o, [customer], [F.col(time).asc()], 1, {"_prev": lambda w: F.first(time).over(w.rowsBetween(-1, -1))},
-        bucket=["_month", "_day"], strategy=strategy,
+        strategy=strategy,
     )
     hit = F.col("_prev").isNotNull() & (F.col(time) <= add_months_keep_time(F.col("_prev").cast("timestamp_ntz"), months))
     per_customer = prev.groupBy(customer).agg(F.max(F.when(hit, 1).otherwise(0)).alias("_retained"))

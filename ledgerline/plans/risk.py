@@ -2,8 +2,7 @@
 
 A lane is (origin_port, destination_port). Unless a report says otherwise it works
 on the distinct rows of the table: rows equal in ``shipment_id`` are identical copies,
-so deduplicating on the id is exact. Ordered reports drop copies inside their own
-window partitioning (``unique_by``) instead of shuffling once more to deduplicate. "Rate" is the mean of the non-NULL
+so deduplicating on the id is exact, and so is ``distinct()`` on columns that include it. "Rate" is the mean of the non-NULL
 ``disruption_occurred`` flags. Orders within a lane or mode are (date, shipment_id)
 with NULL dates first, so ties never fall arbitrarily.
 
@@ -39,21 +38,10 @@ LANE = ["origin_port", "destination_port"]
 WEATHER = ["Clear", "Storm", "Rain", "Fog", "Hurricane"]  # the five weather conditions the reports name
 
 
-ID_BLOCK = 65536  # shipments per id block: a (key, date, block) piece holds at most this many shipments
-
-
 def _order():
     return [F.col("date").asc_nulls_first(), F.col("shipment_id").asc()]
 
 
-def _blocked(df: DataFrame) -> DataFrame:
-    """Add the id block, a bucket finer than the date that keeps the (date, id) order."""
-    return df.withColumn("_idb", F.floor(F.col("shipment_id") / ID_BLOCK))
-
-
-SEQ_BUCKETS = ["date", "_idb"]
-
-
 def distinct_shipments(shipments: DataFrame) -> DataFrame:
     """Distinct rows. Copies are identical rows, so a row filter may run before this
     (and reach the Parquet scan) without changing the result."""
@@ -89,25 +77,22 @@ def measure_ranges(shipments: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- sequences along lanes
 
 def rolling_disruption_rate(shipments: DataFrame, preceding: int = 30, strategy: str = "split") -> DataFrame:
-    s = _blocked(shipments.select("shipment_id", *LANE, "date", "disruption_occurred"))
+    s = shipments.select("shipment_id", *LANE, "date", "disruption_occurred").distinct()
     out = rolling(
-        s, LANE, _order(), preceding, {"rolling_rate": lambda w: _rate().over(w)}, bucket=SEQ_BUCKETS, strategy=strategy,
-        unique_by="shipment_id",
+        s, LANE, _order(), preceding, {"rolling_rate": lambda w: _rate().over(w)}, strategy=strategy,
     )
     return out.filter(F.col("rolling_rate").isNotNull()).select("shipment_id", *LANE, "date", "rolling_rate")
 
 
 def lead_time_delta(shipments: DataFrame, strategy: str = "split") -> DataFrame:
-    s = _blocked(shipments.select("shipment_id", "date", "destination_port", "origin_port", "disruption_occurred", "lead_time_days"))
+    s = shipments.select("shipment_id", "date", "destination_port", "origin_port", "disruption_occurred", "lead_time_days").distinct()
     out = rolling(
         s,
         LANE,
         _order(),
         1,
         {"_prev": lambda w: F.first("lead_time_days").over(w.rowsBetween(-1, -1))},
-        bucket=SEQ_BUCKETS,
         strategy=strategy,
-        unique_by="shipment_id",
     )
     return out.select(
         "shipment_id",
@@ -120,24 +105,21 @@ def lead_time_delta(shipments: DataFrame, strategy: str = "split") -> DataFrame:
 
 
 def weight_moving_average(shipments: DataFrame, preceding: int = 6, strategy: str = "split") -> DataFrame:
-    s = _blocked(shipments.select("shipment_id", "product_category", "date", "weight_mt"))
+    s = shipments.select("shipment_id", "product_category", "date", "weight_mt").distinct()
     return rolling(
         s,
         ["product_category"],
         _order(),
         preceding,
         {"ma7_weight": lambda w: F.avg("weight_mt").over(w)},
-        bucket=SEQ_BUCKETS,
         strategy=strategy,
-        unique_by="shipment_id",
     ).select("shipment_id", "product_category", "date", "weight_mt", "ma7_weight")
 
 
 def disruption_streaks(shipments: DataFrame, strategy: str = "split") -> DataFrame:
-    s = _blocked(shipments.select("shipment_id", *LANE, "date", "disruption_occurred"))
+    s = shipments.select("shipment_id", *LANE, "date", "disruption_occurred").distinct()
     runs = streak_runs(
-        s, LANE, _order(), F.col("disruption_occurred") == 1, "shipment_id", bucket=SEQ_BUCKETS, strategy=strategy,
-        unique_by="shipment_id",
+        s, LANE, _order(), F.col("disruption_occurred") == 1, "shipment_id", strategy=strategy,
     )
     return runs.select(*LANE, "first_shipment_id", "last_shipment_id", "streak_length").orderBy(
         F.col("streak_length").desc(),
@@ -148,7 +130,7 @@ def disruption_streaks(shipments: DataFrame, strategy: str = "split") -> DataFra
 
 
 def distance_since_disruption(shipments: DataFrame) -> DataFrame:
-    s = _blocked(shipments.select("shipment_id", "date", "carrier_reliability_score", "disruption_occurred", "distance_km"))
+    s = shipments.select("shipment_id", "date", "carrier_reliability_score", "disruption_occurred", "distance_km").distinct()
     out = resetting_sum(
         s,
         _order(),
@@ -157,8 +139,6 @@ def distance_since_disruption(shipments: DataFrame) -> DataFrame:
         F.col("distance_km"),
         "cumulative_distance",
         ["carrier_reliability_score"],
-        bucket=SEQ_BUCKETS,
-        unique_by="shipment_id",
     )
     return out.select(
         "shipment_id",
@@ -171,10 +151,10 @@ def distance_since_disruption(shipments: DataFrame) -> DataFrame:
 
 
 def running_median_lead_time(shipments: DataFrame, strategy: str = "split", chunk_rows: int | None = None) -> DataFrame:
-    s = _blocked(shipments.select("shipment_id", "transport_mode", "date", "lead_time_days"))
+    s = shipments.select("shipment_id", "transport_mode", "date", "lead_time_days").distinct()
     out = running_median(
         s, ["transport_mode"], ["date", "shipment_id"], "lead_time_days", "shipment_id", "running_median",
-        strategy=strategy, chunk_rows=chunk_rows, unique_by="shipment_id", bucket=SEQ_BUCKETS,
+        strategy=strategy, chunk_rows=chunk_rows,
     )
     return out.select("shipment_id", "transport_mode", "date", "lead_time_days", "running_median")
 

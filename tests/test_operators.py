@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from ledgerline.maintenance.changes import allocate_available, consecutive_ids,
 from ledgerline.operators.graph import reachable_pairs, two_hop_pairs
 from ledgerline.operators.reshape import pivot_wide
 from ledgerline.operators.sequence import missing_dates, prefix_sums, resetting_sum, rolling, streak_runs
-from ledgerline.operators.stats import iqr_outliers, running_median
+from ledgerline.operators.stats import _running_medians, iqr_outliers, running_median
 from ledgerline.plans import ecom, risk
 from tests.compare import bag
 
@@ -65,10 +66,10 @@ def test_iqr_flags_only_far_values(spark):
 def test_streaks_and_resetting_sum(spark, strategy):
     d = dt.date(2024, 1, 1)
     df = spark.createDataFrame([(i, "k", d + dt.timedelta(days=i), f) for i, f in enumerate([1, 1, 0, 1])], "id long, k string, d date, f int")
-    runs = streak_runs(df, ["k"], [F.col("d").asc_nulls_first(), F.col("id")], F.col("f") == 1, "id", bucket="d", strategy=strategy)
+    runs = streak_runs(df, ["k"], [F.col("d").asc_nulls_first(), F.col("id")], F.col("f") == 1, "id", strategy=strategy)
     assert sorted(r.streak_length for r in runs.collect()) == [1, 2]
     vals = spark.createDataFrame([(i, d, v, f) for i, (v, f) in enumerate([(5.0, 0), (7.0, 0), (2.0, 1), (4.0, 0)])], "id long, d date, v double, f int")
-    out = resetting_sum(vals, [F.col("d").asc_nulls_first(), F.col("id")], F.col("f") == 1, "g", F.col("v"), "s", [], bucket="d")
+    out = resetting_sum(vals, [F.col("d").asc_nulls_first(), F.col("id")], F.col("f") == 1, "g", F.col("v"), "s", [])
     assert [r.s for r in out.orderBy("id").collect()] == [5.0, 12.0, 2.0, 6.0]
 
 
@@ -132,27 +133,22 @@ def test_pivot_refuses_too_many_labels(spark):
 
 
 @pytest.mark.parametrize("report", ["rolling_disruption_rate", "lead_time_delta", "weight_moving_average", "disruption_streaks"])
-def test_split_strategy_equals_plain_windows(spark, data_root, report):
-    """The skew-proof path (positions from bucket totals, halo chunks) gives the plain window's rows."""
+def test_split_strategy_equals_plain_windows(spark, data_root, report, monkeypatch):
+    """The skew-proof path (numbered rows, halo chunks) gives the plain window's rows."""
     import ledgerline.operators.sequence as seq
 
     shipments = spark.read.parquet(f"{data_root}/shipments.parquet")
     fn = getattr(risk, report)
     plain = fn(shipments, strategy="plain").collect()
-    old, old_block = seq.DEFAULT_CHUNK_ROWS, risk.ID_BLOCK
-    seq.DEFAULT_CHUNK_ROWS = 97  # tiny chunks, so every lane spans many chunks and halos
-    risk.ID_BLOCK = 5  # tiny id blocks, so each (lane, date) has many pieces and offsets recurse
-    try:
-        split = fn(shipments, strategy="split").collect()
-    finally:
-        seq.DEFAULT_CHUNK_ROWS, risk.ID_BLOCK = old, old_block
+    monkeypatch.setattr(seq, "DEFAULT_CHUNK_ROWS", 97)  # tiny chunks, so keys span several chunks and halos
+    split = fn(shipments, strategy="split").collect()
     assert bag(plain) == bag(split)
 
 
 def test_prefix_sums_without_keys_match_a_single_window(spark, data_root):
     s = risk.distinct_shipments(spark.read.parquet(f"{data_root}/shipments.parquet")).select("shipment_id", "date")
     order = [F.col("date").asc_nulls_first(), F.col("shipment_id")]
-    got = prefix_sums(s, [], order, {"n": F.lit(1)}, bucket="date", strategy="split")
+    got = prefix_sums(s, [], order, {"n": F.lit(1)}, strategy="split")
     want = s.withColumn("n", F.row_number().over(Window.orderBy(*order)))
     assert bag(got.select("shipment_id", "n").collect()) == bag(want.select("shipment_id", "n").collect())
 
@@ -162,8 +158,8 @@ def test_rolling_split_with_null_keys(spark):
     df = spark.createDataFrame(rows, "id long, k string, d date, v double")
     order = [F.col("d").asc_nulls_first(), F.col("id")]
     exprs = {"m": lambda w: F.avg("v").over(w)}
-    plain = rolling(df, ["k"], order, 4, exprs, bucket="d", strategy="plain").collect()
-    split = rolling(df, ["k"], order, 4, exprs, bucket="d", strategy="split", chunk_rows=6).collect()
+    plain = rolling(df, ["k"], order, 4, exprs, strategy="plain").collect()
+    split = rolling(df, ["k"], order, 4, exprs, strategy="split", chunk_rows=6).collect()
     assert bag(plain) == bag(split)
 
 
@@ -220,24 +216,33 @@ def test_retention_split_equals_plain(spark, data_root):
     assert ecom.retention_rate(orders, strategy="plain").first()[0] == ecom.retention_rate(orders, strategy="split").first()[0]
 
 
-
-def test_table_wide_reset_with_fine_buckets_matches_sql(spark, data_root):
+def test_table_wide_reset_over_many_chunks_matches_sql(spark, data_root, monkeypatch):
+    import ledgerline.operators.sequence as seq
     from ledgerline.plans import risk_sql
     from tests.compare import assert_same_rows, duck
-    old = risk.ID_BLOCK
-    risk.ID_BLOCK = 3
-    try:
-        out = risk.risk_distance_reset(spark, data_root)
-        assert_same_rows(out, duck(data_root), risk_sql.DISTANCE_SINCE_DISRUPTION)
-    finally:
-        risk.ID_BLOCK = old
-
-
-def test_prefix_sums_three_bucket_levels(spark):
-    rows = [(i, "k" if i % 5 else None, dt.date(2024, 1, 1 + i % 4) if i % 11 else None) for i in range(300)]
-    df = spark.createDataFrame(rows, "id long, k string, d date").withColumn("b1", F.floor(F.col("id") / 17)).withColumn(
-        "b2", F.floor(F.col("id") / 4))
+
+    monkeypatch.setattr(seq, "DEFAULT_CHUNK_ROWS", 50)
+    assert_same_rows(risk.risk_distance_reset(spark, data_root), duck(data_root), risk_sql.DISTANCE_SINCE_DISRUPTION)
+
+
+@pytest.mark.parametrize("chunk", [3, 64, 1000])
+def test_prefix_sums_over_many_chunks(spark, chunk, monkeypatch):
+    import ledgerline.operators.sequence as seq
+
+    monkeypatch.setattr(seq, "DEFAULT_CHUNK_ROWS", chunk)
+    rows = [(i, "k" if i % 5 else None, dt.date(2024, 1, 1 + i % 4) if i % 11 else None, i if i % 3 == 0 else None) for i in range(300)]
+    df = spark.createDataFrame(rows, "id long, k string, d date, v long")
     order = [F.col("d").asc_nulls_first(), F.col("id")]
-    got = prefix_sums(df, ["k"], order, {"n": F.lit(1)}, bucket=["d", "b1", "b2"], strategy="split")
-    want = prefix_sums(df, ["k"], order, {"n": F.lit(1)}, bucket="d", strategy="plain")
-    assert bag(got.select("id", "n").collect()) == bag(want.select("id", "n").collect())
+    sums = {"n": F.lit(1), "s": F.col("v")}
+    assert bag(prefix_sums(df, ["k"], order, sums).collect()) == bag(prefix_sums(df, ["k"], order, sums, strategy="plain").collect())
+
+
+def test_running_medians_equal_sorted_prefixes():
+    rng = np.random.default_rng(3)
+    for distinct in (3, 50, 5000):
+        values = rng.integers(0, distinct, 700).astype(float)
+        values[rng.random(700) < 0.2] = np.nan
+        got = _running_medians(values, [1.0, 2.0], [4, 1])
+        for i in range(700):
+            seen = values[: i + 1]
+            assert got[i] == np.median([1.0] * 4 + [2.0, *seen[~np.isnan(seen)]])

@@ -38,8 +38,8 @@ def _order():
 def test_rolling_does_not_depend_on_strategy_or_chunking(spark, rows, chunk):
     df = _frame(spark, rows).repartition(3)
     exprs = {"r": lambda w: F.avg("f").over(w), "p": lambda w: F.first("id").over(w.rowsBetween(-1, -1))}
-    plain = rolling(df, ["k"], _order(), 2, exprs, bucket="d", strategy="plain").collect()
-    split = rolling(df, ["k"], _order(), 2, exprs, bucket="d", strategy="split", chunk_rows=chunk).collect()
+    plain = rolling(df, ["k"], _order(), 2, exprs, strategy="plain").collect()
+    split = rolling(df, ["k"], _order(), 2, exprs, strategy="split", chunk_rows=chunk).collect()
     assert bag(plain) == bag(split)
 
 
@@ -47,7 +47,7 @@ def test_rolling_does_not_depend_on_strategy_or_chunking(spark, rows, chunk):
 @given(rows=ROWS)
 def test_streak_lengths_sum_to_flagged_rows(spark, rows):
     df = _frame(spark, rows)
-    runs = streak_runs(df, ["k"], _order(), F.col("f") == 1, "id", bucket="d", strategy="split").collect()
+    runs = streak_runs(df, ["k"], _order(), F.col("f") == 1, "id", strategy="split").collect()
     assert sum(r.streak_length for r in runs) == sum(1 for _, _, f in rows if f == 1)
 
 
