@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import add_months_keep_time
-from ledgerline.operators.ranking import top_n_per_group
+from ledgerline.operators.ranking import rank_by_value, top_n_per_group
 from ledgerline.operators.sequence import period_change, rolling
 from ledgerline.plans.retail import year_range
+from ledgerline.session import checkpoint_dir
 from ledgerline.sources import read_table
 
 
@@ -127,6 +128,28 @@ def retention_rate(
     )
 
 
+def customer_scores(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
+    """Recency, frequency and money scores from 1 to 5 per ordering customer.
+
+    A score is 1 plus the fifths of all customers that lie strictly below, so equal values score
+    alike. Each ranking orders all customers, hence ``rank_by_value`` and not one table-wide window.
+    """
+    o = orders.select("o_orderkey", "o_custkey", "o_orderdate").dropna(subset=["o_custkey", "o_orderdate"]).distinct()
+    spent = lineitem.groupBy(F.col("l_orderkey").alias("o_orderkey")).agg(F.sum("l_extendedprice").alias("_spent"))
+    checkpoint_dir(orders.sparkSession)
+    customers = o.join(spent, "o_orderkey", "left").groupBy(F.col("o_custkey").alias("customer_id")).agg(
+        F.max("o_orderdate").alias("last_order"),
+        F.count("*").alias("order_count"),
+        F.round(F.coalesce(F.sum("_spent"), F.lit(0)).cast("double"), 2).alias("spend"),
+    ).checkpoint()
+    total = customers.count()
+    scored = customers
+    for value, score in [("last_order", "recency_score"), ("order_count", "frequency_score"), ("spend", "monetary_score")]:
+        ranked = rank_by_value(scored, [], value, "_rank")
+        scored = ranked.withColumn(score, (1 + F.floor(5 * (F.col("_rank") - 1) / F.lit(total))).cast("int")).drop("_rank")
+    return scored
+
+
 def top_customers_by_year(orders: DataFrame, lineitem: DataFrame, n: int = 3) -> DataFrame:
     per_order = lineitem.groupBy("l_orderkey").agg(F.sum("l_extendedprice").alias("_s"))
     spend = (
@@ -266,3 +289,8 @@ def ecom_customers_by_city(spark, root):
 def ecom_cohort_retention(spark, root):
     """Customers of each cohort who ordered again within six months of their first purchase."""
     return cohort_retention(read_table(spark, root, "orders"))
+
+
+def ecom_customer_rfm(spark: SparkSession, root: str) -> DataFrame:
+    """Customers scored by how recently, how often and for how much they bought."""
+    return customer_scores(read_table(spark, root, "orders"), read_table(spark, root, "lineitem"))

@@ -76,3 +76,14 @@ SELECT CAST(date_trunc('month', first) AS DATE) AS cohort_month, count(*) AS cus
        100.0 * count(*) FILTER (again) / count(*) AS retention_rate
 FROM r GROUP BY 1
 """
+
+CUSTOMER_SCORES = """
+WITH o AS (SELECT DISTINCT o_orderkey, o_custkey, o_orderdate FROM orders WHERE o_custkey IS NOT NULL AND o_orderdate IS NOT NULL),
+l AS (SELECT l_orderkey, sum(l_extendedprice) AS spent FROM lineitem GROUP BY ALL),
+c AS (SELECT o_custkey AS customer_id, max(o_orderdate) AS last_order, count(*) AS order_count, round(coalesce(sum(spent), 0)::DOUBLE, 2) AS spend
+      FROM o LEFT JOIN l ON o_orderkey = l_orderkey GROUP BY ALL)
+SELECT *, 1 + 5 * (rank() OVER (ORDER BY last_order) - 1) // count(*) OVER () AS recency_score,
+       1 + 5 * (rank() OVER (ORDER BY order_count) - 1) // count(*) OVER () AS frequency_score,
+       1 + 5 * (rank() OVER (ORDER BY spend) - 1) // count(*) OVER () AS monetary_score
+FROM c
+"""

@@ -11,12 +11,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import add_months_keep_time, fold, fold_trim
 from ledgerline.maintenance.audit import key_findings, orphan_findings
-from ledgerline.maintenance.changes import backfill_column, consecutive_ids
+from ledgerline.maintenance.changes import append_rows, backfill_column, consecutive_ids, update_where
 from ledgerline.session import fresh_output_path
 from ledgerline.sources import read_table
 
@@ -154,6 +154,15 @@ def loans_with_details(loans: DataFrame, members: DataFrame, books: DataFrame) -
     )
 
 
+def apply_desk_batch(returns: DataFrame, loans: DataFrame, new: DataFrame, damaged: Column) -> DataFrame:
+    """The next snapshot of the returns: those of unknown loans go, ``new`` ones come, ``damaged`` ones are marked.
+
+    New returns are in good condition unless they say otherwise.
+    """
+    known = returns.join(loans.select("issued_id"), "issued_id", "left_semi").select(returns.columns)
+    return update_where(append_rows(known, new, {"book_quality": F.lit("Good")}), damaged, {"book_quality": F.lit("Damaged")})
+
+
 def append_loan_history(
     spark: SparkSession, loans: DataFrame, members: DataFrame, books: DataFrame, run_date: dt.date, history_path: str
 ) -> int:

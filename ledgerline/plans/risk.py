@@ -150,6 +150,34 @@ def distance_since_disruption(shipments: DataFrame) -> DataFrame:
     )
 
 
+def since_previous_disruption(shipments: DataFrame) -> DataFrame:
+    """For each disruption on a lane but the first: days, shipments and distance since the one before.
+
+    Disruptions before a row number its stretch, so a stretch ends in a disruption. That disruption
+    also opens the next stretch, and one aggregate per stretch sees both ends.
+    """
+    s = shipments.select("shipment_id", *LANE, "date", "disruption_occurred", "distance_km").distinct()
+    s = s.withColumn("_hit", F.coalesce(F.col("disruption_occurred") == 1, F.lit(False)))
+    x = prefix_sums(s, LANE, _order(), {"_upto": F.col("_hit").cast("long")})
+    stretch = F.col("_upto") - F.col("_hit").cast("long")
+    x = x.withColumn("_own", stretch)
+    x = x.select("*", F.explode(F.when(F.col("_hit"), F.array("_own", F.col("_own") + 1)).otherwise(F.array("_own"))).alias("_stretch"))
+    own = F.col("_stretch") == F.col("_own")
+    ends = x.groupBy(*LANE, "_stretch").agg(
+        F.max(F.when(own & F.col("_hit"), F.struct("shipment_id", "date"))).alias("_last"),
+        F.max(F.when(~own, F.struct("shipment_id", "date"))).alias("_previous"),
+        F.count_if(own).alias("_rows"),
+        F.sum(F.when(own, F.col("distance_km"))).alias("distance_between"),
+    )
+    return ends.filter(F.col("_last").isNotNull() & F.col("_previous").isNotNull()).select(
+        *LANE,
+        "_last.shipment_id",
+        F.datediff("_last.date", "_previous.date").alias("days_between"),
+        (F.col("_rows") - 1).alias("shipments_between"),
+        F.col("distance_between").cast("double"),
+    )
+
+
 def running_median_lead_time(shipments: DataFrame, strategy: str = "split", chunk_rows: int | None = None) -> DataFrame:
     s = shipments.select("shipment_id", "transport_mode", "date", "lead_time_days").distinct()
     out = running_median(
@@ -452,6 +480,11 @@ def risk_distance_reset(spark, root):
     return distance_since_disruption(_ship(spark, root))
 
 
+def risk_between_disruptions(spark, root):
+    """Days, shipments and distance between consecutive disruptions of a lane."""
+    return since_previous_disruption(_ship(spark, root))
+
+
 def risk_yoy_change(spark, root):
     """Monthly disruption rate against twelve observed months earlier."""
     return year_over_year_rate(_ship(spark, root))

@@ -276,3 +276,20 @@ SELECT origin_port, destination_port, count(*) AS shipments, count(*) FILTER (WH
        CAST(count(*) FILTER (WHERE disruption_occurred = 1) AS DOUBLE) / nullif(count(disruption_occurred), 0) AS disruption_rate
 FROM d GROUP BY ALL
 """
+
+SINCE_PREVIOUS_DISRUPTION = """
+WITH s AS (SELECT DISTINCT * FROM shipments),
+r AS (
+  SELECT *, row_number() OVER w AS pos, sum(distance_km) OVER w AS run,
+         coalesce(sum(CASE WHEN disruption_occurred = 1 THEN 1 ELSE 0 END) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS stretch
+  FROM s WINDOW w AS (PARTITION BY origin_port, destination_port ORDER BY date NULLS FIRST, shipment_id)
+),
+d AS (SELECT *, lag(pos) OVER w AS prev_pos, lag(date) OVER w AS prev_date FROM r WHERE disruption_occurred = 1
+      WINDOW w AS (PARTITION BY origin_port, destination_port ORDER BY pos)),
+t AS (SELECT origin_port, destination_port, stretch, sum(distance_km) AS distance FROM r GROUP BY ALL)
+SELECT d.origin_port, d.destination_port, shipment_id, date_diff('day', prev_date, date)::INT AS days_between,
+       pos - prev_pos - 1 AS shipments_between, t.distance AS distance_between
+FROM d JOIN t ON d.stretch = t.stretch AND d.origin_port IS NOT DISTINCT FROM t.origin_port
+  AND d.destination_port IS NOT DISTINCT FROM t.destination_port
+WHERE prev_pos IS NOT NULL
+"""

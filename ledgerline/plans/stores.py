@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.operators.graph import reachable_pairs
+from ledgerline.session import checkpoint_dir
 from ledgerline.sources import read_table
 
 PENDING, COMPLETED = 1, 4
@@ -35,6 +37,68 @@ def installment_share(orders: DataFrame) -> DataFrame:
     return payments.agg(F.try_divide(100.0 * several, F.count("*")).alias("installment_pct"))
 
 
+def team_workload(staff: DataFrame, orders: DataFrame) -> DataFrame:
+    """Size and orders of everybody's team: all people below them, through any number of levels.
+
+    Nobody is in their own team, also where manager links form a circle.
+    """
+    people = staff.select("staff_id").distinct()
+    handled = orders.groupBy("staff_id").agg(F.count("*").alias("own_orders"))
+    handled = people.join(handled, "staff_id", "left").fillna(0, ["own_orders"])
+    below = reachable_pairs(staff, "manager_id", "staff_id").filter("manager_id != staff_id")
+    teams = below.join(handled, "staff_id").groupBy(F.col("manager_id").alias("staff_id")).agg(
+        F.count("*").alias("team_size"), F.sum("own_orders").alias("team_orders")
+    )
+    own = staff.select("staff_id").join(handled, "staff_id", "left")
+    return own.join(teams, "staff_id", "left").fillna(0).select("staff_id", "team_size", "own_orders", "team_orders")
+
+
+def closable_stores(requested: DataFrame, staff: DataFrame, orders: DataFrame) -> DataFrame:
+    """The requested stores with ``closes``: whether the store can close without leaving dangling staff references.
+
+    A store stays open while a person working there manages staff, or handles orders, of a store
+    that stays open. Each store kept can keep others, so the search goes on until none is added.
+    Its tables hold pairs of stores, not rows of staff or orders.
+    """
+    checkpoint_dir(staff.sparkSession)
+    home = staff.select(F.col("staff_id").alias("_person"), F.col("store_id").alias("_home")).dropna()
+    uses = staff.select(F.col("manager_id").alias("_person"), F.col("store_id").alias("_user")).unionByName(
+        orders.select(F.col("staff_id").alias("_person"), F.col("store_id").alias("_user"))
+    )
+    asked = requested.select("store_id").distinct()
+    needs = uses.distinct().join(home, "_person").select("_home", "_user").distinct()
+    needs = needs.join(asked.withColumnRenamed("store_id", "_home"), "_home", "left_semi").checkpoint()
+    kept = needs.join(asked.withColumnRenamed("store_id", "_user"), "_user", "left_anti").select("_home").distinct().checkpoint()
+    newest = kept
+    while not newest.isEmpty():
+        reached = needs.join(newest.withColumnRenamed("_home", "_user"), "_user", "left_semi").select("_home").distinct()
+        newest = reached.join(kept, "_home", "left_anti").checkpoint()
+        kept = kept.unionByName(newest).checkpoint()
+    stays = kept.select(F.col("_home").alias("store_id"), F.lit(False).alias("closes"))
+    return asked.join(stays, "store_id", "left").fillna(True, ["closes"])
+
+
+def close_stores(requested: DataFrame, tables: dict[str, DataFrame], path: str) -> DataFrame:
+    """Close the requested stores that can close, with all their rows in ``tables``.
+
+    ``tables`` holds stores, store_staff, store_stocks and store_orders; the surviving rows go to
+    new tables of these names under ``path``. Returns the outcome and former row counts per request.
+    """
+    outcome = closable_stores(requested, tables["store_staff"], tables["store_orders"]).checkpoint()
+    closed = outcome.filter("closes").select("store_id")
+    for name, table in tables.items():
+        table.join(closed, "store_id", "left_anti").select(table.columns).write.mode("errorifexists").parquet(f"{path}/{name}")
+    report = outcome.select("store_id", F.when(F.col("closes"), "closed").otherwise("kept").alias("outcome"))
+    for name, count in [("store_staff", "staff_rows"), ("store_stocks", "stock_rows"), ("store_orders", "order_rows")]:
+        report = report.join(tables[name].groupBy("store_id").agg(F.count("*").alias(count)), "store_id", "left")
+    return report.fillna(0)
+
+
+def retail_team_workload(spark: SparkSession, root: str) -> DataFrame:
+    """Each staff member's whole team and the orders it handled."""
+    return team_workload(read_table(spark, root, "store_staff"), read_table(spark, root, "store_orders"))
+
+
 def retail_status_counts(spark: SparkSession, root: str) -> DataFrame:
     """Pending and completed orders per store."""
     return status_counts(read_table(spark, root, "store_orders"))

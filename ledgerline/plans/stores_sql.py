@@ -23,3 +23,15 @@ INSTALLMENT_SHARE = """
 SELECT 100.0 * count(*) FILTER (p.payment_installments > 1) / nullif(count(*), 0) AS installment_pct
 FROM (SELECT unnest(payments) AS p FROM store_orders)
 """
+
+TEAM_WORKLOAD = """
+WITH RECURSIVE below(boss, member) AS (
+  SELECT manager_id, staff_id FROM store_staff WHERE manager_id IS NOT NULL
+  UNION SELECT b.boss, s.staff_id FROM below b JOIN store_staff s ON s.manager_id = b.member
+),
+handled AS (SELECT staff_id, count(*) AS n FROM store_orders GROUP BY ALL),
+teams AS (SELECT boss, count(*) AS members, sum(coalesce(n, 0)) AS orders FROM below LEFT JOIN handled ON member = staff_id
+          WHERE boss <> member GROUP BY ALL)
+SELECT s.staff_id, coalesce(members, 0) AS team_size, coalesce(n, 0) AS own_orders, coalesce(orders, 0) AS team_orders
+FROM store_staff s LEFT JOIN teams ON boss = s.staff_id LEFT JOIN handled h ON h.staff_id = s.staff_id
+"""

@@ -9,7 +9,7 @@ from ledgerline.functions import hour_of_24, parse_whole_number, rounded_mean
 from ledgerline.operators.graph import reachable_pairs
 from ledgerline.operators.pairs import cooccurring_pairs
 from ledgerline.operators.stats import pearson
-from ledgerline.plans import ecom, ecom_sql, menu, menu_sql, retail, retail_sql, stores, stores_sql
+from ledgerline.plans import ecom, ecom_sql, menu, menu_sql, retail, retail_sql, risk, risk_sql, stores, stores_sql
 from tests.compare import assert_same_rows, duck
 
 CASES = [
@@ -19,6 +19,9 @@ CASES = [
     (stores.retail_store_stock, stores_sql.STORE_STOCK),
     (stores.ecom_installment_share, stores_sql.INSTALLMENT_SHARE),
     (retail.retail_reconcile_customers, retail_sql.RECONCILED_CUSTOMERS),
+    (stores.retail_team_workload, stores_sql.TEAM_WORKLOAD),
+    (ecom.ecom_customer_rfm, ecom_sql.CUSTOMER_SCORES),
+    (risk.risk_between_disruptions, risk_sql.SINCE_PREVIOUS_DISRUPTION),
     (retail.retail_price_rank, retail_sql.PRICE_RANK),
     (ecom.ecom_customers_by_city, ecom_sql.CUSTOMERS_BY_CITY),
     (ecom.ecom_cohort_retention, ecom_sql.COHORT_RETENTION),
