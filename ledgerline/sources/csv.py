@@ -2,21 +2,22 @@
 
 Files are read with an explicit schema (never inferred: phone-like or numeric-looking
 text stays text). A line with the wrong number of fields, or a value that does not
-convert to its column's type, is not loaded or guessed: it goes to a rejects table
-with its file and a reason. Bare ``NULL`` reads as NULL; a quoted empty field stays
-an empty string.
+convert to its column's type without loss, is not loaded or guessed: it goes to a rejects
+table with its file and a reason. Bare ``NULL`` reads as NULL, quoted it is the text NULL;
+a quoted empty field stays an empty string.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CORRUPT = "_corrupt_record"
+QUOTED_MARK = "\x00"  # set before a quoted NULL while its line is parsed, which tells it from a bare one
 
 
 @dataclass
@@ -25,6 +26,19 @@ class LoadResult:
     rejects: DataFrame
 
 
+def strict_value(text: Column, dtype: T.DataType, date_format: str) -> Column:
+    """The text as ``dtype``, NULL if it does not convert or would lose digits."""
+    if isinstance(dtype, T.StringType):
+        return text
+    if isinstance(dtype, T.DateType):
+        return F.try_to_date(text, date_format)
+    value = text.try_cast(dtype)
+    if isinstance(dtype, T.DecimalType):
+        exact = text.try_cast(T.DecimalType(38, min(38 - dtype.precision + dtype.scale, 18)))
+        return F.when(value == exact, value)
+    return value
+
+
 def read_csv_typed(
     spark: SparkSession,
     path: str,
@@ -34,34 +48,28 @@ def read_csv_typed(
 ) -> LoadResult:
     """Read CSV files with a header against ``schema``; return loaded rows and rejects.
 
-    Spark's permissive mode keeps the raw text of a malformed line in a corrupt-record
-    column (too many or too few fields, or an unconvertible value). The parsed read is
-    persisted (memory, spilling to disk) so the two outputs come from one parse; Spark
-    also refuses to query the corrupt-record column alone from a raw scan.
+    A record is one line. ``from_csv`` splits it into text fields and flags a wrong number of
+    them; every field is then converted strictly. Raises ValueError if no header names the columns.
     """
-    with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
-    raw = (
-        spark.read.schema(with_corrupt)
-        .option("header", "true")
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT)
-        .option("nullValue", null_value)
-        .option("emptyValue", "")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("dateFormat", date_format)
-        .option("enforceSchema", "false")
-        .csv(path)
-        .withColumn("_file", F.input_file_name())
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    table = raw.filter(F.col(CORRUPT).isNull()).select(*[f.name for f in schema.fields])
-    rejects = raw.filter(F.col(CORRUPT).isNotNull()).select(
-        F.col("_file").alias("file"),
-        F.col(CORRUPT).alias("line"),
-        F.lit("wrong field count or unconvertible value").alias("reason"),
-    )
-    return LoadResult(table, rejects)
+    names = schema.fieldNames()
+    lines = spark.read.text(path).select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file"))
+    is_header = F.replace("line", F.lit('"'), F.lit("")) == ",".join(names)
+    if lines.filter(is_header).isEmpty():
+        raise ValueError(f"{path} has no header line {','.join(names)}")
+    quoted_null = f'(^|,)"{re.escape(null_value)}"(?=,|$)'
+    marked = F.regexp_replace("line", quoted_null, f'$1"{QUOTED_MARK}{null_value}"')
+    texts = ", ".join(f"`{n}` string" for n in [*names, CORRUPT])
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "nullValue": null_value, "emptyValue": "", "escape": '"'}
+    fields = lines.filter(~is_header & (F.col("line") != "")).withColumn("_f", F.from_csv(marked, texts, options))
+    text = {n: F.replace(F.col("_f")[n], F.lit(QUOTED_MARK), F.lit("")) for n in names}
+    values = F.struct(*[strict_value(text[f.name], f.dataType, date_format).alias(f.name) for f in schema.fields])
+    parsed = fields.withColumn("_v", values)
+    lost = F.lit(False)
+    for n in names:
+        lost = lost | (F.col("_f")[n].isNotNull() & F.col("_v")[n].isNull())
+    reason = F.when(F.col("_f")[CORRUPT].isNotNull(), "wrong field count").when(lost, "unconvertible value")
+    parsed = parsed.withColumn("reason", reason)
+    return LoadResult(parsed.filter("reason IS NULL").select("_v.*"), parsed.filter("reason IS NOT NULL").select("file", "line", "reason"))
 
 
 def load_tables(
@@ -71,7 +79,7 @@ def load_tables(
 
     Writes ``<out_root>/<name>`` and ``<out_root>/<name>_rejects`` per table and returns
     one row per table: table_name, rows_loaded, rows_rejected, counted from the written
-    tables so the input is parsed once per output.
+    tables.
     """
     counts = []
     for name, (path, schema) in sources.items():
@@ -80,7 +88,6 @@ def load_tables(
         res.rejects.write.mode("errorifexists").parquet(f"{out_root}/{name}_rejects")
         loaded = spark.read.parquet(f"{out_root}/{name}").count()
         rejected = spark.read.parquet(f"{out_root}/{name}_rejects").count()
-        res.table.unpersist()
         counts.append((name, loaded, rejected))
     schema = "table_name string, rows_loaded bigint, rows_rejected bigint"
     return spark.createDataFrame(counts, schema)
