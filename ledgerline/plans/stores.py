@@ -2,15 +2,30 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.graph import reachable_pairs
-from ledgerline.session import checkpoint_dir
+from ledgerline.session import checkpoint_dir, fresh_output_path
 from ledgerline.sources import read_table
 
 PENDING, COMPLETED = 1, 4
 
+# Declared rules of the store tables: columns that must be filled, and the most characters a text may have.
+REQUIRED = {
+    "stores": ["store_name"],
+    "store_staff": ["first_name", "last_name", "email", "active", "store_id"],
+    "store_orders": ["order_status", "order_date", "required_date", "store_id", "staff_id"],
+}
+MAX_LENGTH = {
+    "stores": {"store_name": 255, "email": 255, "street": 255, "city": 255, "phone": 25, "state": 10, "zip_code": 5},
+    "store_staff": {"first_name": 50, "last_name": 50, "email": 255, "phone": 25},
+    "store_orders": {},
+}
+UNIQUE_TEXT = {"stores": [], "store_staff": ["email"], "store_orders": []}
+
 
 def status_counts(orders: DataFrame) -> DataFrame:
     status = F.col("order_status")
@@ -94,6 +109,48 @@ def close_stores(requested: DataFrame, tables: dict[str, DataFrame], path: str)
     return report.fillna(0)
 
 
+def flag_column_rules(table: DataFrame, required: list[str], max_length: dict[str, int], unique: list[str]) -> DataFrame:
+    """The rows with ``broken``: the (column_name, rule) pairs each one breaks.
+
+    A text must differ from all others beyond case and trailing spaces to be unique; NULLs are never repeats.
+    """
+    rules = [(c, "required", F.col(c).isNull()) for c in required]
+    rules += [(c, "length", F.length(c) > most) for c, most in max_length.items()]
+    flagged = table
+    for c in unique:
+        text = F.lower(F.rtrim(c))
+        repeated = table.groupBy(text.alias(f"_{c}")).agg(F.count("*").alias("_rows")).filter("_rows > 1").select(f"_{c}")
+        flagged = flagged.join(repeated, text == F.col(f"_{c}"), "left")
+        rules.append((c, "unique", F.col(f"_{c}").isNotNull()))
+    pairs = [F.when(hit, F.struct(F.lit(c).alias("column_name"), F.lit(rule).alias("rule"))) for c, rule, hit in rules]
+    return flagged.select(*table.columns, F.array_compact(F.array(*pairs)).alias("broken"))
+
+
+def validate_store_tables(tables: dict[str, DataFrame], path: str) -> DataFrame:
+    """Write each table's clean rows, and those that break a rule with the rules they break; count rows per rule.
+
+    Goes to ``<path>/<table>/clean`` and ``<path>/<table>/quarantine``. Every rule is in the result, also unbroken ones.
+    """
+    reports = []
+    for name, table in tables.items():
+        spark = table.sparkSession
+        flagged = flag_column_rules(table, REQUIRED[name], MAX_LENGTH[name], UNIQUE_TEXT[name])
+        flagged.filter(F.size("broken") == 0).drop("broken").write.mode("errorifexists").parquet(f"{path}/{name}/clean")
+        flagged.filter(F.size("broken") > 0).write.mode("errorifexists").parquet(f"{path}/{name}/quarantine")
+        rules = [(c, "required") for c in REQUIRED[name]] + [(c, "length") for c in MAX_LENGTH[name]] + [(c, "unique") for c in UNIQUE_TEXT[name]]
+        counts = spark.read.parquet(f"{path}/{name}/quarantine").select(F.explode("broken").alias("b")).groupBy("b.column_name", "b.rule").count()
+        declared = spark.createDataFrame(rules, "column_name string, rule string")
+        report = declared.join(counts, ["column_name", "rule"], "left").fillna(0, ["count"])
+        reports.append(report.select(F.lit(name).alias("table_name"), "column_name", "rule", F.col("count").alias("violating_rows")))
+    return reduce(DataFrame.unionByName, reports)
+
+
+def retail_validate_store_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the store tables that break each declared rule; clean and broken rows are written apart."""
+    tables = {name: read_table(spark, root, name) for name in REQUIRED}
+    return validate_store_tables(tables, fresh_output_path(spark, "store_tables"))
+
+
 def retail_team_workload(spark: SparkSession, root: str) -> DataFrame:
     """Each staff member's whole team and the orders it handled."""
     return team_workload(read_table(spark, root, "store_staff"), read_table(spark, root, "store_orders"))

@@ -35,3 +35,30 @@ teams AS (SELECT boss, count(*) AS members, sum(coalesce(n, 0)) AS orders FROM b
 SELECT s.staff_id, coalesce(members, 0) AS team_size, coalesce(n, 0) AS own_orders, coalesce(orders, 0) AS team_orders
 FROM store_staff s LEFT JOIN teams ON boss = s.staff_id LEFT JOIN handled h ON h.staff_id = s.staff_id
 """
+
+STORE_TABLE_VIOLATIONS = """
+SELECT 'stores' AS table_name, 'store_name' AS column_name, 'required' AS rule, count(*) FILTER (store_name IS NULL) AS violating_rows FROM stores
+UNION ALL SELECT 'store_staff' AS table_name, 'first_name' AS column_name, 'required' AS rule, count(*) FILTER (first_name IS NULL) AS violating_rows FROM store_staff
+UNION ALL SELECT 'store_staff' AS table_name, 'last_name' AS column_name, 'required' AS rule, count(*) FILTER (last_name IS NULL) AS violating_rows FROM store_staff
+UNION ALL SELECT 'store_staff' AS table_name, 'email' AS column_name, 'required' AS rule, count(*) FILTER (email IS NULL) AS violating_rows FROM store_staff
+UNION ALL SELECT 'store_staff' AS table_name, 'active' AS column_name, 'required' AS rule, count(*) FILTER (active IS NULL) AS violating_rows FROM store_staff
+UNION ALL SELECT 'store_staff' AS table_name, 'store_id' AS column_name, 'required' AS rule, count(*) FILTER (store_id IS NULL) AS violating_rows FROM store_staff
+UNION ALL SELECT 'store_orders' AS table_name, 'order_status' AS column_name, 'required' AS rule, count(*) FILTER (order_status IS NULL) AS violating_rows FROM store_orders
+UNION ALL SELECT 'store_orders' AS table_name, 'order_date' AS column_name, 'required' AS rule, count(*) FILTER (order_date IS NULL) AS violating_rows FROM store_orders
+UNION ALL SELECT 'store_orders' AS table_name, 'required_date' AS column_name, 'required' AS rule, count(*) FILTER (required_date IS NULL) AS violating_rows FROM store_orders
+UNION ALL SELECT 'store_orders' AS table_name, 'store_id' AS column_name, 'required' AS rule, count(*) FILTER (store_id IS NULL) AS violating_rows FROM store_orders
+UNION ALL SELECT 'store_orders' AS table_name, 'staff_id' AS column_name, 'required' AS rule, count(*) FILTER (staff_id IS NULL) AS violating_rows FROM store_orders
+UNION ALL SELECT 'stores', 'store_name', 'length', count(*) FILTER (length(store_name) > 255) FROM stores
+UNION ALL SELECT 'stores', 'email', 'length', count(*) FILTER (length(email) > 255) FROM stores
+UNION ALL SELECT 'stores', 'street', 'length', count(*) FILTER (length(street) > 255) FROM stores
+UNION ALL SELECT 'stores', 'city', 'length', count(*) FILTER (length(city) > 255) FROM stores
+UNION ALL SELECT 'stores', 'phone', 'length', count(*) FILTER (length(phone) > 25) FROM stores
+UNION ALL SELECT 'stores', 'state', 'length', count(*) FILTER (length(state) > 10) FROM stores
+UNION ALL SELECT 'stores', 'zip_code', 'length', count(*) FILTER (length(zip_code) > 5) FROM stores
+UNION ALL SELECT 'store_staff', 'first_name', 'length', count(*) FILTER (length(first_name) > 50) FROM store_staff
+UNION ALL SELECT 'store_staff', 'last_name', 'length', count(*) FILTER (length(last_name) > 50) FROM store_staff
+UNION ALL SELECT 'store_staff', 'email', 'length', count(*) FILTER (length(email) > 255) FROM store_staff
+UNION ALL SELECT 'store_staff', 'phone', 'length', count(*) FILTER (length(phone) > 25) FROM store_staff
+UNION ALL SELECT 'store_staff', 'email', 'unique', coalesce(sum(n), 0)
+FROM (SELECT count(*) AS n FROM store_staff WHERE email IS NOT NULL GROUP BY lower(rtrim(email, ' ')) HAVING count(*) > 1)
+"""

@@ -19,6 +19,7 @@ CASES = [
     (stores.retail_store_stock, stores_sql.STORE_STOCK),
     (stores.ecom_installment_share, stores_sql.INSTALLMENT_SHARE),
     (retail.retail_reconcile_customers, retail_sql.RECONCILED_CUSTOMERS),
+    (stores.retail_validate_store_tables, stores_sql.STORE_TABLE_VIOLATIONS),
     (stores.retail_team_workload, stores_sql.TEAM_WORKLOAD),
     (ecom.ecom_customer_rfm, ecom_sql.CUSTOMER_SCORES),
     (risk.risk_between_disruptions, risk_sql.SINCE_PREVIOUS_DISRUPTION),
@@ -61,3 +62,17 @@ def test_pairs_by_one_key_and_long_paths(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(30)], "a int, b int")
     found = {(r.a, r.b): r.min_hops for r in reachable_pairs(chain, "a", "b").collect()}
     assert len(found) == 30 * 31 // 2 and found[0, 30] == 30
+
+
+def test_rows_name_the_rules_they_break(spark):
+    # Made-up staff: the first two share an email, the third has none.
+    staff = spark.createDataFrame(
+        [("Ann", "a@x.example"), ("Bo", "A@X.example "), ("Cy", None), ("D" * 51, "d@x.example"), ("Eve", "e@x.example")],
+        "first_name string, email string",
+    )
+    flagged = stores.flag_column_rules(staff, ["email"], {"first_name": 50}, ["email"])
+    broken = {r.first_name[:3]: [tuple(b) for b in r.broken] for r in flagged.collect()}
+    assert broken == {
+        "Ann": [("email", "unique")], "Bo": [("email", "unique")], "Cy": [("email", "required")],
+        "DDD": [("first_name", "length")], "Eve": [],
+    }
