@@ -304,6 +304,18 @@ def test_unseen_words_fall_back_to_their_letters(spark):
     assert sum(r.lang == r.lang_pred for r in found) >= 78 and all(0 <= r.score <= 1 for r in found)
 
 
+@pytest.mark.parametrize("shipped", [1, 100])
+def test_a_word_seen_once_counts_for_its_language(spark, monkeypatch, shipped):
+    monkeypatch.setattr(langid, "SHIPPED_WORDS", shipped)
+    rows = [("aa", "lu " * 30_000 + "gork"), ("bb", "gorka gorki " * 15_000)]
+    model = langid.learn(spark.createDataFrame(rows, "lang string, text string"))
+    texts = [("aa", "gork"), ("aa", "Gork lu"), ("bb", "gorku"), ("bb", "gorka gork gorki"), ("und", "1")]
+    found = {r.text: r for r in langid.identify(spark.createDataFrame(texts, "lang string, line string").withColumn("text", F.col("line")), model).withColumnRenamed("line", "text").collect()}
+    assert {text: found[text].lang_pred for _, text in texts} == {text: lang for lang, text in texts}
+    once, never = 1 / 30_001, 1 / 60_002
+    assert np.isclose(found["gork"].score, once / (once + never))
+
+
 def test_texts_without_letters_are_undetermined(spark, odd):
     found = {r.doc_id: r.lang_pred for r in langid.identify(odd, [("en", 1, "a", 0.5)]).collect()}
     assert found[2] == found[3] == found[4] == "und" and found[1] == "en"
