@@ -32,13 +32,16 @@ IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-# Looser forms. Each repeats a bounded number of times, so long texts take linear time.
+# Looser forms. Each repeats a bounded number of times or never gives characters back, so long texts take linear time.
 PROPOSALS = {
     "email": re.compile(r"\b[A-Za-z0-9._-]{1,64} ?[\[(](?:at|AT)[\])] ?[A-Za-z0-9-]{1,63}(?: ?(?:\.|[\[(](?:dot|DOT)[\])]) ?[A-Za-z0-9-]{1,63}){1,4}"),
-    "ip": re.compile(r"(?<![0-9A-Fa-f:])[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){7}(?![0-9A-Fa-f:])"),
+    "ip": re.compile(
+        r"(?<![0-9A-Fa-f:])[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){7}(?![0-9A-Fa-f:])"
+        r"|(?<![\w:])(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,6}::(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,5})?|::[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,6})(?![\w:])"
+    ),
     "card": re.compile(r"(?<![0-9.])[0-9]{4}(?:[./_][0-9]{4}){3}(?![0-9.])"),
     "phone": re.compile(r"(?<![0-9+.])(?:\([0-9]{2,5}\)|00?[0-9]{2,5}) ?[0-9]{2,5}(?:[ /-][0-9]{2,6}){1,3}(?![0-9])"),
-    "secret": re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,200}(?![A-Za-z0-9+/_-])"),
+    "secret": re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+(?:\.[A-Za-z0-9+/_-]{20,}+)*+"),  # the parts of a web token are one secret
 }
 
 # Listed beginnings and endings: mail domains, card issuers, trunk and international prefixes, token prefixes.
@@ -104,8 +107,8 @@ def votes(kind: str, text: str, start: int, end: int, strict: bool) -> tuple[int
         form = 1 if strict or "dot" in value.lower() or "." in value else -1
         listed = 1 if value.rpartition(".")[2].rpartition(" ")[2].lower() in MAIL_ENDINGS else 0
     elif kind == "ip":
-        form = 1
-        listed = -1 if value.startswith(("0.", "127.", "255.")) else 0
+        form = 1 if "::" not in value or (digits and sum(map(bool, value.split(":"))) <= 7) else -1
+        listed = -1 if value.startswith(("0.", "127.", "255.")) or value == "::1" else 0
     elif kind == "card":
         form = 1 if luhn(digits) else -1
         listed = 1 if value.startswith(CARD_ISSUERS) else -1

@@ -263,6 +263,23 @@ def test_labelers_add_announced_secrets_and_leave_prose_alone(spark):
     assert clean[0] == 'api_key = "<secret>" mail me: <email>' and clean[99] == rows[50][1] and clean[100] is None
 
 
+def test_long_tokens_and_shortened_addresses_are_redacted(spark):
+    # The tokens and addresses are invented.
+    rng = random.Random(8)
+    part = lambda n: "".join(rng.choices("ABCDEFGHabcdefgh0123456789_-", k=n))
+    rows = [(i, f'token = "{part(40)}" from host 10.0.0.{i}') for i in range(50)]
+    rows += [(100, f'token = "{part(900)}"'), (101, f'token: "eyJ{part(33)}.eyJ{part(150)}.{part(342)}"')]
+    rows += [(102 + i, f"from host {a}, std::dec and a :: b") for i, a in enumerate(["2001:db8::1", "fe80::", "::ffff:7", "1:2:3:4:5:6:7:8"])]
+    clean = {r.doc_id: r.text for r in pii.redact(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert (clean[100], clean[101]) == ('token = "<secret>"', 'token: "<secret>"')
+    assert {clean[102 + i] for i in range(4)} == {"from host <ip>, std::dec and a :: b"}
+
+
+def test_long_runs_take_linear_time():
+    for text in ("a1" * 1_000_000, ("a1" * 15 + ".") * 60_000, "1:" * 500_000, "1::" * 300_000):
+        assert pii.proposals(text, []) is not None
+
+
 # Pages
 
 
