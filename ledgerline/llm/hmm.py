@@ -1,8 +1,9 @@
 """A hidden Markov language model trained by Baum-Welch over the whole corpus.
 
-Hidden states emit word classes, and a class emits its words by their corpus frequency. The most
-frequent words are classes of their own; the others are classed by how they end. So the states'
-parameters have a fixed size, while the word counts grow with the corpus and stay in a table.
+Training rounds work on word classes, so that what they exchange has a fixed size. The most frequent
+words are classes of their own; the others are classed by how they end. A last pass then counts how
+often each state emits each single word. These emissions grow with the corpus and stay in a table;
+only those of the most frequent words are sent to every task, and the others are joined.
 
 Each training round is one pass: tasks run the forward and backward recursions over their
 documents, and the expected counts are summed across tasks. The score of a text is exact: the
@@ -19,10 +20,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.frames import held_out, map_batches, save_stage
+from ledgerline.llm.frames import SLICE_BYTES, held_out, map_batches, save_stage, slices
 from ledgerline.llm.word_counts import count_words
 from ledgerline.sources import read_table
 
@@ -73,7 +75,7 @@ def by_step(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 class Model:
-    """Start, transition and emission probabilities; emission has a row for each class."""
+    """Start, transition and emission probabilities; emission has a row for each class or word."""
 
     def __init__(self, start: np.ndarray, move: np.ndarray, emit: np.ndarray):
         self.start, self.move, self.emit = start, move, emit
@@ -87,10 +89,19 @@ class Model:
         np.fill_diagonal(move, 0.9 if states > 1 else 1.0)
         return cls(np.full(states, 1 / states), move, emit / emit.sum(0))
 
-    def expected_counts(self, classes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Expected starts, moves and emissions of the texts, each window taken as a sequence."""
+    def usual(self) -> np.ndarray:
+        """Share of each state far from the start of a text."""
+        return np.linalg.matrix_power(self.move, 1024).mean(0)
+
+    def expected_counts(self, classes: np.ndarray, lengths: np.ndarray, words: np.ndarray | None = None, n_words: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Expected starts, moves and emissions of the texts; emissions by class, or by word if ``words`` are given.
+
+        Each window is taken as a sequence. Only a text's first window begins with the start
+        probabilities and counts for them; the others begin in the states' usual shares.
+        """
         starts, sizes, _ = windows(lengths)
         starts, running, places = by_step(starts, sizes)
+        opening = np.isin(starts, np.cumsum(lengths) - lengths)
         ends = np.cumsum(running)
         k = len(self.start)
         classes = classes[places]
@@ -98,7 +109,7 @@ class Model:
         state, scale = np.empty_like(seen), np.empty((len(seen), 1))
         for end, n in zip(ends, running, strict=True):
             now = slice(end - n, end)
-            before = state[last.start : last.start + n] @ self.move if end > n else self.start
+            before = state[last.start : last.start + n] @ self.move if end > n else np.where(opening[:, None], self.start, self.usual())
             np.multiply(before, seen[now], out=state[now])
             np.sum(state[now], axis=1, keepdims=True, out=scale[now])
             state[now] /= scale[now]
@@ -114,8 +125,9 @@ class Model:
             state[now] *= ahead[:n]
             if t:
                 np.matmul(weighted, self.move.T, out=ahead[:n])
-        emissions = np.stack([np.bincount(classes, state[:, s], len(self.emit)) for s in range(k)], 1)
-        return state[: len(starts)].sum(0), moves * self.move, emissions
+        emitted, size = (classes, len(self.emit)) if words is None else (words[places], n_words)
+        emissions = np.stack([np.bincount(emitted, state[:, s], size) for s in range(k)], 1)
+        return state[: len(starts)][opening].sum(0), moves * self.move, emissions
 
     def log10_likelihood(self, classes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Log10 of the summed probability of all state paths, for each text."""
@@ -199,11 +211,13 @@ def joined_classes(column: pa.Array, most: int = 400_000) -> Iterator[tuple[np.n
 
 
 def encode(df: DataFrame, frequent: list[tuple[bytes, int]], text: str) -> DataFrame:
-    """Replace ``text`` by n_tokens, classes, and what the shipped word counts say of it.
+    """Replace ``text`` by n_tokens, classes, words, and what the shipped word counts say of it.
 
     ``frequent`` holds the most frequent words with their counts, in order. ``count_logs`` sums
     log10(count + 1) of the tokens among them and ``n_frequent`` counts those tokens; ``rare``
-    lists the other words with their number in the text, for a join with the full word counts.
+    lists the other words with their number in the text, for a join with the table of all words, and
+    ``rare_classes`` their classes. ``words`` numbers the tokens: first the frequent words, then the
+    text's rare ones.
     """
     shared = df.sparkSession.sparkContext.broadcast(frequent)
     kept = [f for f in df.schema if f.name != text]
@@ -216,26 +230,35 @@ def encode(df: DataFrame, frequent: list[tuple[bytes, int]], text: str) -> DataF
         def class_of(word: bytes) -> int:
             return classes[word] if word in classes else ending_class(word)
 
-        known = {word: class_of(word) for word in logs}
+        numbers = {word: i for i, word in enumerate(logs)}
+        known = np.array([*map(class_of, logs), 0], np.uint16)
 
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
             names = batch.schema.names
-            out = {n: [] for n in ("n_tokens", "n_frequent", "count_logs", "classes")}
+            out = {n: [] for n in ("n_tokens", "n_frequent", "count_logs", "classes", "words", "rare_classes")}
             rare_words, times, ends = [], [], [0]
             for value in batch.column(names.index(text)):
                 words = tokens(value.as_py())
                 found = Counter(words)
                 rare = [w for w in found if w not in logs]
                 n_rare = [found[w] for w in rare]
-                classed = {w: known[w] if w in known else class_of(w) for w in found}
-                out["classes"].append(np.fromiter(map(classed.__getitem__, words), np.uint16, len(words)).tobytes())
+                numbers.update(zip(rare, range(len(logs), len(logs) + len(rare)), strict=True))
+                placed = np.fromiter(map(numbers.__getitem__, words), np.uint32, len(words))
+                for w in rare:
+                    del numbers[w]
+                rare_classes = np.fromiter(map(class_of, rare), np.uint16, len(rare))
+                classed, is_rare = known[np.minimum(placed, len(logs))], placed >= len(logs)
+                classed[is_rare] = rare_classes[placed[is_rare] - len(logs)]
+                out["classes"].append(classed.tobytes())
+                out["words"].append(placed.tobytes())
+                out["rare_classes"].append(rare_classes.tobytes())
                 out["n_tokens"].append(len(words))
                 out["n_frequent"].append(len(words) - sum(n_rare))
                 out["count_logs"].append(float(sum([logs[w] * n for w, n in found.items() if w in logs])))
                 rare_words += rare
                 times += n_rare
                 ends.append(len(times))
-            types = {"n_tokens": pa.int64(), "n_frequent": pa.int64(), "count_logs": pa.float64(), "classes": pa.binary()}
+            types = {"n_tokens": pa.int64(), "n_frequent": pa.int64(), "count_logs": pa.float64(), "classes": pa.binary(), "words": pa.binary(), "rare_classes": pa.binary()}
             columns = {f.name: batch.column(names.index(f.name)) for f in kept}
             columns |= {n: pa.array(v, types[n]) for n, v in out.items()}
             pairs = pa.StructArray.from_arrays([pa.array(rare_words, pa.binary()), pa.array(times, pa.int32())], ["word", "times"])
@@ -243,31 +266,89 @@ def encode(df: DataFrame, frequent: list[tuple[bytes, int]], text: str) -> DataF
 
         return work
 
-    own = "n_tokens long, n_frequent long, count_logs double, classes binary, rare array<struct<word:binary,times:int>>"
+    own = "n_tokens long, n_frequent long, count_logs double, classes binary, words binary, rare_classes binary, rare array<struct<word:binary,times:int>>"
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), own])
     return map_batches(df.select(*(F.col(f"`{f.name}`") for f in kept), F.col(text).cast("binary").alias(text)), schema, start)
 
 
-def likelihoods(encoded: DataFrame, model: Model, class_logs: np.ndarray) -> DataFrame:
-    """Replace ``classes`` by ``path_score``: the model's log10 probability of the classes, and of the
-    words within their classes but for the words' own counts."""
-    shared = encoded.sparkSession.sparkContext.broadcast((model, class_logs))
-    kept = [f for f in encoded.schema if f.name != "classes"]
+def joined(column: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of successive rows joined into one array, and how many each row has."""
+    found = [np.frombuffer(value.as_buffer(), kind) for value in column]
+    return np.concatenate([np.empty(0, kind), *found]).astype(np.int64), np.array(list(map(len, found)), np.int64)
+
+
+def joined_words(batch: pa.RecordBatch, n_frequent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Words and lengths of successive texts, and the classes of their rare words and where each text's begin.
+
+    The rare words of all texts are numbered on, after the frequent ones.
+    """
+    words, lengths = joined(batch.column("words"), np.uint32)
+    rare_classes, n_rare = joined(batch.column("rare_classes"), np.uint16)
+    first = np.cumsum(n_rare) - n_rare
+    words += np.where(words >= n_frequent, np.repeat(first, lengths), 0)
+    return words, lengths, rare_classes, first
+
+
+def state_columns(states: int) -> list[str]:
+    """Names of the columns that hold a word's expected emissions by state."""
+    return [f"by_{s}" for s in range(states)]
+
+
+def word_emissions(encoded: DataFrame, frequent: list[tuple[bytes, int]], model: Model) -> DataFrame:
+    """How often each word occurs and is expected from each state: columns word, n and ``state_columns``."""
+    shared = encoded.sparkSession.sparkContext.broadcast((model, [word for word, _ in frequent]))
+    columns = state_columns(len(model.start))
+
+    def rows(words: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+        n = pa.array(np.rint(counts.sum(1)).astype(np.int64))
+        return pa.RecordBatch.from_pydict({"word": words, "n": n} | {c: pa.array(counts[:, s]) for s, c in enumerate(columns)})
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, names = shared.value
+        total = np.zeros((len(names), len(columns)))
+        for batch in batches:
+            for part in slices(batch, SLICE_BYTES):
+                words, lengths, rare_classes, _ = joined_words(part, len(names))
+                classes, _ = joined(part.column("classes"), np.uint16)
+                if len(lengths):
+                    found = model.expected_counts(classes, lengths, words, len(names) + len(rare_classes))[2]
+                    total += found[: len(names)]
+                    yield rows(part.column("rare").flatten().field("word"), found[len(names) :])
+        seen = np.flatnonzero(total.sum(1))
+        yield rows(pa.array([names[i] for i in seen], pa.binary()), total[seen])
+
+    schema = ", ".join(["word binary, n long", *(f"{c} double" for c in columns)])
+    found = encoded.select("classes", "words", "rare_classes", "rare").mapInArrow(run, schema)
+    return found.groupBy("word").agg(*(F.sum(c).alias(c) for c in ("n", *columns)))
+
+
+def likelihoods(encoded: DataFrame, model: Model, shipped: np.ndarray, imagined: np.ndarray, totals: np.ndarray) -> DataFrame:
+    """Replace words, rare_classes and learned by ``score``, the model's log10 probability of the text.
+
+    A state emits a word by its expected count, from ``shipped`` or from the column ``learned``, and
+    by one imagined occurrence of the word that the states share as ``imagined`` says for its class.
+    ``totals`` sums both for each state.
+    """
+    shared = encoded.sparkSession.sparkContext.broadcast((model, shipped, imagined / totals, totals))
+    kept = [f for f in encoded.schema if f.name not in ("words", "rare_classes", "learned")]
 
     def start():
-        model, logs = shared.value
+        model, shipped, imagined, totals = shared.value
 
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-            names, scores = batch.schema.names, []
-            for classes, lengths in joined_classes(batch.column(names.index("classes"))):
-                within = np.add.reduceat(logs[classes], np.cumsum(lengths) - lengths)
-                scores.append(model.log10_likelihood(classes, lengths) - within)
-            columns = {f.name: batch.column(names.index(f.name)) for f in kept}
-            return pa.RecordBatch.from_pydict(columns | {"path_score": pa.array(np.concatenate([np.empty(0), *scores]))})
+            words, lengths, rare_classes, first = joined_words(batch, len(shipped))
+            emit = np.concatenate([shipped, imagined[rare_classes]])
+            learned = batch.column("learned")
+            owner, found = pc.list_parent_indices(learned).to_numpy(), learned.flatten()
+            at = len(shipped) + first[owner] + found.field("place").to_numpy()
+            emit[at] += np.stack([found.field(c).to_numpy() for c in state_columns(len(totals))], 1) / totals
+            scores = Model(model.start, model.move, emit).log10_likelihood(words, lengths)
+            columns = {f.name: batch.column(f.name) for f in kept}
+            return pa.RecordBatch.from_pydict(columns | {"score": pa.array(scores, pa.float64())})
 
         return work
 
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), "path_score double"])
+    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), "score double"])
     return map_batches(encoded, schema, start)
 
 
@@ -276,14 +357,15 @@ def score_texts(df: DataFrame, held: str = "held_out", key: str = "doc_id", text
 
     Returns key, held, n_tokens, n_known (tokens seen in training), train_tokens, ``base_score`` (log10
     probability by single word frequencies with one added to each count) and ``score`` (log10
-    probability by the hidden Markov model, words smoothed alike within their class). NULL texts are
+    probability by the hidden Markov model, with one added to each word's count as well). NULL texts are
     empty and consist of the end token. Without any training row all words are unseen. Each row
     gives one row, so repeated rows and keys stay.
     """
     docs = df.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.col(held).alias("held"), F.col(text).cast("binary").alias("text"))
     counts = save_stage(count_words(docs.filter(~F.col("held")), "text", tokens, "binary"), "word-counts")
     n_train, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = [(bytes(w), n) for w, n in counts.orderBy(F.desc("n"), "word").limit(SHIPPED_WORDS).collect()]
+    most = counts.select("word", "n").orderBy(F.desc("n"), "word").limit(SHIPPED_WORDS).toArrow()
+    frequent = list(zip(most["word"].to_pylist(), most["n"].to_pylist(), strict=True))
 
     own = counts.sparkSession.createDataFrame(
         [(bytearray(w), i) for i, (w, _) in enumerate(frequent[:OWN_CLASSES]) if w != END] + [(bytearray(END), CLASSES - 1)], "word binary, own int"
@@ -294,25 +376,46 @@ def score_texts(df: DataFrame, held: str = "held_out", key: str = "doc_id", text
         sizes[:, number] = n, distinct
 
     encoded = save_stage(encode(docs, frequent, "text"), "encoded-texts")
-    model = train(encoded.filter(~F.col("held")), sizes[0])
-    found = likelihoods(encoded.drop("rare"), model, np.log10(sizes.sum(0) + 1))
+    trained = encoded.filter(~F.col("held"))
+    model = train(trained, sizes[0])
+    columns = state_columns(len(model.start))
+    learned = save_stage(word_emissions(trained, frequent, model), "word-emissions")
+
+    imagined = model.emit * model.usual()
+    imagined /= imagined.sum(1, keepdims=True)
+    places = sizes[1].copy()
+    places[OWN_CLASSES:-1] += 1  # room for unseen words
+    totals = np.array(learned.agg(*(F.coalesce(F.sum(c), F.lit(0.0)) for c in columns)).first()) + places @ imagined
+    top = learned.orderBy(F.desc("n"), "word").limit(SHIPPED_WORDS).toArrow()
+    shipped = np.zeros((len(frequent), len(columns)))
+    at = pc.index_in(top["word"], pa.array([w for w, _ in frequent], top["word"].type)).to_numpy()
+    shipped[at] = np.stack([top[c].to_numpy() for c in columns], 1)
+    classes = {w: i for i, (w, _) in enumerate(frequent[:OWN_CLASSES])} | {END: CLASSES - 1}
+    shipped += imagined[[classes[w] if w in classes else ending_class(w) for w, _ in frequent]] if frequent else 0
+    shipped /= totals
 
     rare = (
-        encoded.select("row", F.explode("rare").alias("rare"))
-        .select("row", "rare.word", "rare.times")
-        .join(counts, "word")
+        encoded.select("row", F.posexplode("rare").alias("place", "rare"))
+        .select("row", "place", "rare.word", "rare.times")
+        .join(learned, "word")
         .groupBy("row")
-        .agg(F.sum("times").alias("n_rare"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("rare_logs"))
+        .agg(
+            F.sum("times").alias("n_rare"),
+            F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("rare_logs"),
+            F.collect_list(F.struct("place", *columns)).alias("learned"),
+        )
     )
+    none = F.array().cast("array<struct<" + ",".join(["place:int", *(f"{c}:double" for c in columns)]) + ">>")
+    known = encoded.drop("classes", "rare").join(rare, "row", "left").withColumn("learned", F.coalesce("learned", none))
     logs = F.col("count_logs") + F.coalesce("rare_logs", F.lit(0.0))
-    return found.join(rare, "row", "left").select(
+    return likelihoods(known, model, shipped, imagined, totals).select(
         F.col("key").alias(key),
         F.col("held").alias(held),
         "n_tokens",
         (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(n_train).cast("long").alias("train_tokens"),
         (logs - F.col("n_tokens") * float(np.log10(n_train + n_distinct + 1))).alias("base_score"),
-        (logs + F.col("path_score")).alias("score"),
+        "score",
     )
 
 

@@ -198,6 +198,32 @@ def test_scores_follow_the_counts_and_beat_single_word_frequencies(spark):
     assert held.score.sum() > held.base_score.sum()
 
 
+def test_only_the_start_of_a_text_counts_as_a_start():
+    rng = np.random.default_rng(5)
+    model, lengths = hmm.Model.first(rng.dirichlet(np.ones(9)), 4), np.array([1, 700, 256, 257, 12])
+    starts, _, emissions = model.expected_counts(rng.integers(0, 9, lengths.sum()), lengths)
+    assert np.isclose(starts.sum(), len(lengths)) and np.isclose(emissions.sum(), lengths.sum())
+
+
+@pytest.mark.parametrize("shipped", [2_200, 200_000])
+def test_states_learn_rare_words_one_by_one(spark, monkeypatch, shipped):
+    monkeypatch.setattr(hmm, "SHIPPED_WORDS", shipped)
+    rng = random.Random(9)
+    tongues = [["la", "le", "li"], ["ko", "ku", "ka"]]
+    rare = [[f"{t}{i}-end" for i in range(300)] for t in "ab"]  # all end alike and occur four times
+    rows = []
+    for t in range(2):
+        others = [f"{'xy'[t]}{i}" for i in range(1000)] * 8 + rare[t] * 4
+        rng.shuffle(others)
+        rows += [(" ".join(w for o in others[i : i + 40] for w in (o, rng.choice(tongues[t]))), False) for i in range(0, len(others), 40)]
+    texts = [" ".join(w for o in rare[r][:100] for w in (o, tongues[t][0])) for t in range(2) for r in range(2)]
+    rows = [(i, *row) for i, row in enumerate(rows + [(text, True) for text in texts])]
+    found = hmm.score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).filter("held_out").orderBy("doc_id").collect()
+    own_a, mixed_a, mixed_b, own_b = (r.score for r in found)
+    assert own_a > mixed_a + 10 and own_b > mixed_b + 10
+    assert np.isclose(found[0].base_score, found[1].base_score) and all(r.n_known == r.n_tokens for r in found)
+
+
 def test_nothing_to_learn_from(spark):
     rows = spark.createDataFrame([(1, "a b", True)], "doc_id long, text string, held_out boolean")
     (found,) = hmm.score_texts(rows).collect()
