@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import bpe, decontaminate, hosts, pii, simhash
@@ -23,15 +23,12 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group, one row of it if it repeats.
-
-    Documents without an id can't stand for a group and all stay.
-    """
-    named = docs.filter(F.col("doc_id").isNotNull())
-    first = simhash.near_duplicates(named, shingle_words=3, max_bits=3).filter(F.col("doc_id") == F.col("component_id"))
-    rows = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
-    kept = named.join(first.select("doc_id"), "doc_id", "left_semi").withColumn("_row", F.row_number().over(rows)).filter("_row = 1")
-    return kept.select(docs.columns).unionByName(docs.filter(F.col("doc_id").isNull()))
+    """Keep one row of each near-duplicate group: the one with the smallest id, or any if none has an id."""
+    rows = save_stage(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = simhash.near_duplicates(rows, key="_row", shingle_words=3, max_bits=3).select("_row", "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("hash"), "_row")
+    first = rows.select("_row", order.alias("order")).join(groups, "_row").groupBy("component_id").agg(F.min("order").alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
