@@ -53,13 +53,14 @@ def format_preferences(turns: DataFrame, pair: str = "pair_id", trained_role: st
     Turns are ordered by number, then role and text, NULL first; exact repeats count once, and two
     different turns of one number both stay. A NULL role reads ``unknown``, a NULL text is empty, and
     turns are compared after that. Where one conversation is the start of the other, or is missing,
-    its completion is empty. Rows of no known side belong to neither conversation. Rows with a NULL
-    pair form one pair. Other columns are ignored.
+    its completion is empty. Rows of no known side belong to neither conversation. Each
+    row with a NULL pair is a pair of its own. Other columns are ignored.
     """
     turn = F.struct("turn", F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     sides = [F.array_sort(F.collect_set(F.when(F.col("side") == side, turn))).alias(side) for side in SIDES]
     said = lambda side: F.transform(side, lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text"))).alias(side)
-    pairs = turns.groupBy(pair).agg(*sides).select(pair, *map(said, SIDES))
+    alone = F.when(F.col(pair).isNull(), F.monotonically_increasing_id())
+    pairs = turns.withColumn("_alone", alone).groupBy(pair, "_alone").agg(*sides).select(pair, *map(said, SIDES))
     pairs = pairs.withColumn("prompt_turns", common_turns(F.col("chosen"), F.col("rejected")))
     rest = lambda side: F.slice(side, F.col("prompt_turns") + 1, F.greatest(F.size(side), F.lit(1)))
     return pairs.select(

@@ -378,3 +378,10 @@ def test_preferences_share_a_prompt_and_mask_all_but_the_answers(spark):
     assert [s.trained for s in found[1].rejected] == [False, True, False, False]
     assert (found[2].prompt_turns, found[2].chosen, found[2].rejected) == (1, [], [])
     assert found[3].prompt == "" and found[3].chosen[0].text == "<|unknown|>\n" and found[3].rejected == []
+
+
+def test_turns_without_a_pair_stay_apart(spark):
+    # The turns are made up for the test.
+    rows = [(None, "chosen", i % 2, "user", "hi") for i in range(6)] + [(1, side, 0, "user", "hi") for side in chat.SIDES]
+    found = chat.format_preferences(spark.createDataFrame(rows, "pair_id long, side string, turn int, role string, text string")).collect()
+    assert sorted((r.pair_id or 0, r.prompt_turns, len(r.chosen)) for r in found) == [(0, 0, 2)] * 6 + [(1, 1, 0)]
