@@ -16,7 +16,7 @@ import json
 import os
 from collections.abc import Iterable
 from heapq import heapify, heappop, heappush
-from itertools import chain
+from itertools import chain, islice
 from pathlib import Path
 from unicodedata import normalize
 
@@ -33,7 +33,7 @@ from ledgerline.sources import read_table
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # Python's split() also parts words at these control characters, which the tokenizer keeps.
 KEPT_CONTROLS = "\x1c\x1d\x1e\x1f"
-CACHED_WORDS = 400_000
+CACHED_WORDS = 600_000
 MERGED_TOGETHER = 20_000
 # In the symbol list: the space between two pieces, so that no pair crosses it, and a symbol that was merged away.
 EDGE, TAKEN = -(1 << 40), -(1 << 41)
@@ -47,7 +47,7 @@ def byte_symbols() -> list[str]:
 
 
 class WordEncoder:
-    """Encodes text word by word and remembers the ids of words seen lately.
+    """Encodes text word by word and remembers the ids of words, and of their pieces, seen lately.
 
     ``encode`` returns the same ids as the tokenizer file's own library without special tokens
     being added; special tokens written out in a text are recognised, as that library does.
@@ -75,12 +75,12 @@ class WordEncoder:
         self.marks = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.cached_words = cached_words
         self.cache: dict[str, tuple[int, ...]] = {}
+        self.merged: dict[str, tuple[int, ...]] = {}  # "Word", "word," and "word" share the piece "word"
 
     def encode(self, texts: Iterable[str | None]) -> list[list[int]]:
         """Token ids of each text; NULL counts as empty."""
         split = [self._words(t) if t else [] for t in texts]
-        if len(self.cache) > self.cached_words:
-            self.cache.clear()
+        self.cache, self.merged = self._newer_half(self.cache), self._newer_half(self.merged)
         new = set().union(*split).difference(self.cache)
         if new:
             self._learn(new)
@@ -94,16 +94,23 @@ class WordEncoder:
     def _words(self, text: str) -> list[str]:
         return self.words.findall(text) if any(c in text for c in KEPT_CONTROLS) else text.split()
 
+    def _newer_half(self, cache: dict[str, tuple[int, ...]]) -> dict[str, tuple[int, ...]]:
+        """The cache itself, or what was added last to it if it is full."""
+        return dict(islice(cache.items(), len(cache) // 2, None)) if len(cache) > self.cached_words else cache
+
     def _learn(self, words: set[str]) -> None:
         """Encode new words together and add them to the cache."""
+        merged = self.merged
         parts = {w: self._pretokens(w) for w in words}
-        fresh = list({p for found in parts.values() for p in found if isinstance(p, str)})
-        merged: dict[str, list[int]] = {}
+        fresh = list({p for p in chain.from_iterable(parts.values()) if p not in merged and isinstance(p, str)})
         for first in range(0, len(fresh), MERGED_TOGETHER):
             some = fresh[first : first + MERGED_TOGETHER]
             merged.update(zip(some, self._merge(some), strict=True))
         for word, found in parts.items():
-            self.cache[word] = tuple(chain.from_iterable(merged[p] if isinstance(p, str) else (p,) for p in found))
+            if len(found) == 1 and found[0] in merged:
+                self.cache[word] = merged[found[0]]
+            else:
+                self.cache[word] = tuple(chain.from_iterable(merged[p] if isinstance(p, str) else (p,) for p in found))
 
     def _pretokens(self, word: str) -> list[str | int]:
         """The pieces that are merged on their own; a special token stands as its id."""
@@ -118,7 +125,7 @@ class WordEncoder:
                 out += self.pieces.findall(_lower(normalize("NFC", part)))
         return out
 
-    def _merge(self, pieces: list[str]) -> list[list[int]]:
+    def _merge(self, pieces: list[str]) -> list[tuple[int, ...]]:
         """Merge all pieces at once through the pair index."""
         size, rank_of, pairs = self.size, self.rank_of, self.pairs
         inner = self.inner.__getitem__
@@ -147,7 +154,8 @@ class WordEncoder:
             rank = heappop(active)
             left, right, joined = pairs[rank]
             positions = at.pop(rank)
-            positions.sort()
+            if len(positions) > 1:
+                positions.sort()
             for i in positions:
                 j = after[i]
                 if symbols[i] != left or symbols[j] != right:
@@ -172,7 +180,7 @@ class WordEncoder:
                         at[r] = [h]
                         heappush(active, r)
         ends = [*starts[1:], len(symbols)]
-        return [[s for s in symbols[a : b - 1] if s != TAKEN] for a, b in zip(starts, ends, strict=True)]
+        return [tuple([s for s in symbols[a : b - 1] if s != TAKEN]) for a, b in zip(starts, ends, strict=True)]
 
 
 def _lower(text: str) -> str:

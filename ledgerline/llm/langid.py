@@ -25,7 +25,10 @@ SHIPPED_WORDS = 200_000
 
 def letter_words(text: str | None) -> list[str]:
     """Runs of letters in lower case."""
-    return LETTERS.findall(text.lower()) if text else []
+    words = LETTERS.findall(text.lower()) if text else []
+    if all(map(str.isalpha, words)):
+        return words
+    return "".join(c if c.isalpha() else " " for c in text.lower()).split()  # the pattern takes signs such as ½ for letters
 
 
 def gram_column(word: Column, n: int) -> Column:
@@ -127,13 +130,19 @@ def add_shipped(df: DataFrame, shipped: pa.Table, text: str) -> DataFrame:
 
 
 def unseen_scores(words: DataFrame, parts: DataFrame, columns: list[str]) -> DataFrame:
-    """Mean scores of the longest known n-grams of each word; words without any are left out."""
-    lengths = [F.transform(gram_column(F.col("word"), n), lambda g, n=n: F.struct(F.lit(n).alias("length"), g.alias("part"))) for n in range(1, LONGEST_GRAM + 1)]
-    pieces = F.flatten(F.array(*(F.coalesce(found, F.array().cast("array<struct<length:int,part:string>>")) for found in lengths)))
-    found = words.select("word", F.explode(pieces).alias("piece")).select("word", "piece.*").join(parts, ["length", "part"])
-    means = found.groupBy("word", "length").agg(*(F.avg(c).alias(c) for c in columns))
-    longest = means.groupBy("word").agg(F.max_by(F.struct(*columns), "length").alias("scores"))
-    return longest.select("word", "scores.*")
+    """Mean scores of the longest known n-grams of each word; words without any are left out.
+
+    All words are looked up by their longest n-grams, and only those without a known one go on to the
+    next shorter length.
+    """
+    found = []
+    for n in range(LONGEST_GRAM, 0, -1):
+        grams = words.select("word", F.explode_outer(gram_column(F.col("word"), n)).alias("part"))
+        known = parts.filter(F.col("length") == n).select("part", *columns)
+        scored = save_stage(grams.join(known, "part", "left").groupBy("word").agg(*(F.avg(c).alias(c) for c in columns)), "unseen-words")
+        found.append(scored.dropna())
+        words = scored.filter(F.col(columns[0]).isNull()).select("word")
+    return functools.reduce(DataFrame.unionByName, found)
 
 
 def identify(df: DataFrame, model: DataFrame | list[tuple[str, int, str, float]], text: str = "text") -> DataFrame:
