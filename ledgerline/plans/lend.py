@@ -19,6 +19,7 @@ from ledgerline.maintenance.audit import key_findings, orphan_findings
 from ledgerline.maintenance.changes import append_rows, backfill_column, consecutive_ids, update_where
 from ledgerline.session import fresh_output_path
 from ledgerline.sources import read_table
+from ledgerline.sources.tables import table_exists
 
 AS_OF = dt.datetime(2026, 7, 1, 12, 0, 0)
 
@@ -164,24 +165,23 @@ def apply_desk_batch(returns: DataFrame, loans: DataFrame, new: DataFrame, damag
 
 
 def append_loan_history(
-    spark: SparkSession, loans: DataFrame, members: DataFrame, books: DataFrame, run_date: dt.date, history_path: str
-) -> int:
-    """Append to the history table every loan dated on or before ``run_date`` not yet in it.
+    spark: SparkSession, loans: DataFrame, members: DataFrame, books: DataFrame, history_path: str, day: dt.date | None = None
+) -> DataFrame:
+    """Append to the history table every loan that is not in it yet, of one issue date or of all, and return the table.
 
-    Append-only and idempotent: an anti join against the history on ``issued_id``
-    means a rerun adds nothing twice, and loans that arrive late for an already
-    processed date are picked up by the next run. Returns the number of rows appended.
+    The history is partitioned by issue date. One run fills all dates that are missing, and a run for
+    one ``day`` reads and appends only that day's partition. Loans are compared with the history by
+    id: a rerun adds nothing twice, and loans that arrive late are appended by the next run of their day.
+    A run writes all its rows or none, so one that stopped can be repeated.
     """
-    due = loans.filter(F.col("issued_date") <= F.lit(run_date))
-    try:
-        seen = spark.read.parquet(history_path).select("issued_id")
-        due = due.join(seen, "issued_id", "left_anti")
-    except Exception as exc:  # no history written yet
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-    new_rows = loans_with_details(due, members, books)
-    new_rows.write.mode("append").parquet(history_path)
-    return spark.read.parquet(history_path).count()
+    due = loans if day is None else loans.filter(F.col("issued_date") == day)
+    if table_exists(spark, history_path):
+        seen = spark.read.parquet(history_path)
+        seen = seen if day is None else seen.filter(F.col("issued_date") == day)
+        due = due.join(seen.select("issued_id"), "issued_id", "left_anti")
+    history = loans_with_details(due, members, books)
+    history.repartition("issued_date").write.mode("append").partitionBy("issued_date").parquet(history_path)
+    return spark.read.parquet(history_path).select(history.columns)
 
 
 def publish_view(spark: SparkSession, name: str, sql: str) -> DataFrame:

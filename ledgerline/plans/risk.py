@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions import fold, us_week, year_month
+from ledgerline.functions import canonical_label, fold, us_week, year_month
 from ledgerline.operators.keys import attach_group_values, distinct_by_key
 from ledgerline.operators.ranking import first_per_group, rank_by_value, top_n_per_group
 from ledgerline.operators.reshape import dimension_values, pivot_wide
@@ -32,7 +32,9 @@ from ledgerline.operators.sequence import (
 from ledgerline.operators.stats import group_mode, group_percentiles, iqr_outliers, min_max_scaler, pearson, running_median, scaled
 from ledgerline.operators.graph import reachable_pairs, two_hop_pairs
 from ledgerline.operators.pairs import cooccurring_pairs
+from ledgerline.session import checkpoint_dir, fresh_output_path
 from ledgerline.sources import read_table
+from ledgerline.sources.versions import publish
 
 LANE = ["origin_port", "destination_port"]
 WEATHER = ["Clear", "Storm", "Rain", "Fog", "Hurricane"]  # the five weather conditions the reports name
@@ -523,8 +525,6 @@ def risk_paired_disruptions(spark, root):
 def risk_monthly_pivot(spark, root, out_path: str | None = None, cap: int = 10_000):
     """Disruptions per category and month: writes the wide table (one column per month
     label, refusing more than ``cap`` labels) and returns the long form."""
-    from ledgerline.session import fresh_output_path
-
     shipments = _ship(spark, root)
     path = out_path or fresh_output_path(spark, "monthly_disruptions_wide")
     monthly_disruptions_wide(shipments, cap).write.mode("errorifexists").parquet(path)
@@ -594,8 +594,8 @@ RULES = [
 
 
 def flag_shipment_rules(shipments: DataFrame) -> DataFrame:
-    """Distinct rows with an array of the names of the rules each row breaks."""
-    d = shipments.distinct()
+    """Distinct rows with ``_copies``, how often each was there, and ``_broken``, the names of the rules it breaks."""
+    d = shipments.groupBy(*shipments.columns).agg(F.count("*").alias("_copies"))
     per_id = d.groupBy("shipment_id").agg(F.count(F.lit(1)).alias("_rows"))
     d = attach_group_values(d, per_id, ["shipment_id"])
     w = F.col("weather_condition")
@@ -618,34 +618,26 @@ def flag_shipment_rules(shipments: DataFrame) -> DataFrame:
 def validate_shipments(spark: SparkSession, shipments: DataFrame, out_dir: str) -> DataFrame:
     """Write clean rows and quarantined rows (with the rules they break); return counts per rule.
 
-    Both outputs go to a folder that must not exist yet: the job never appends to or
-    deletes earlier outputs. A rerun writes a new version (by default a fresh folder),
-    which replaces the previous one for readers. Clean rows carry the canonical weather
-    spelling. Counts are read back from the written tables.
+    The tables ``clean`` and ``quarantine`` under ``out_dir`` are replaced together: a rerun puts new versions
+    in their place, and a run that stops halfway leaves the former ones current. Read them with
+    ``versions.read_current``. Clean rows carry the canonical weather spelling.
     """
-    from ledgerline.functions import canonical_label
-
-    flagged = flag_shipment_rules(shipments)
-    clean = flagged.filter(F.size("_broken") == 0).drop("_broken").withColumn(
+    checkpoint_dir(spark)
+    flagged = flag_shipment_rules(shipments).checkpoint()
+    clean = flagged.filter(F.size("_broken") == 0).select(shipments.columns).withColumn(
         "weather_condition", canonical_label("weather_condition", WEATHER)
     )
-    quarantine = flagged.filter(F.size("_broken") > 0).select("*", F.explode("_broken").alias("rule")).drop("_broken")
-    clean.write.mode("errorifexists").parquet(f"{out_dir}/clean")
-    quarantine.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
-    q = spark.read.parquet(f"{out_dir}/quarantine").groupBy("rule").agg(F.count(F.lit(1)).alias("violating_rows"))
-    rules = spark.createDataFrame([(r,) for r in RULES], "rule string")
-    per_rule = rules.join(q, "rule", "left").select("rule", F.coalesce("violating_rows", F.lit(0)).cast("long").alias("violating_rows"))
-    raw = shipments.agg(F.count(F.lit(1))).scalar()
-    distinct_rows = shipments.distinct().agg(F.count(F.lit(1))).scalar()
-    copies = spark.range(1).select(F.lit("repeated_copies").alias("rule"), (raw - distinct_rows).alias("violating_rows"))
-    clean_n = spark.read.parquet(f"{out_dir}/clean").agg(F.count(F.lit(1)).alias("violating_rows")).select(
-        F.lit("clean").alias("rule"), "violating_rows"
-    )
-    return per_rule.unionByName(copies).unionByName(clean_n)
+    quarantine = flagged.filter(F.size("_broken") > 0).select(*shipments.columns, F.explode("_broken").alias("rule"))
+    publish({"clean": clean, "quarantine": quarantine}, out_dir)
+    named = {
+        **{r: F.count_if(F.array_contains("_broken", r)) for r in RULES},
+        "repeated_copies": F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)),
+        "clean": F.count_if(F.size("_broken") == 0),
+    }
+    counts = flagged.agg(*(count.alias(rule) for rule, count in named.items()))
+    return counts.unpivot([], list(named), "rule", "violating_rows")
 
 
 def risk_validate_shipments(spark, root, out_dir: str | None = None):
     """Validate shipments, write clean and quarantined rows, return counts per rule."""
-    from ledgerline.session import fresh_output_path
-
     return validate_shipments(spark, _ship(spark, root), out_dir or fresh_output_path(spark, "shipments_validated"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators.graph import reachable_pairs
 from ledgerline.session import checkpoint_dir, fresh_output_path
 from ledgerline.sources import read_table
+from ledgerline.sources.versions import publish
 
 PENDING, COMPLETED = 1, 4
 
@@ -129,16 +130,18 @@ def flag_column_rules(table: DataFrame, required: list[str], max_length: dict[st
 def validate_store_tables(tables: dict[str, DataFrame], path: str) -> DataFrame:
     """Write each table's clean rows, and those that break a rule with the rules they break; count rows per rule.
 
-    Goes to ``<path>/<table>/clean`` and ``<path>/<table>/quarantine``. Every rule is in the result, also unbroken ones.
+    The tables ``<name>_clean`` and ``<name>_quarantine`` under ``path`` are replaced together, so a rerun never leaves
+    rows of two runs side by side. Every rule is in the result, also unbroken ones.
     """
+    spark = next(iter(tables.values())).sparkSession
+    checkpoint_dir(spark)
+    flagged = {n: flag_column_rules(t, REQUIRED[n], MAX_LENGTH[n], UNIQUE_TEXT[n]).checkpoint() for n, t in tables.items()}
+    clean = {f"{n}_clean": t.filter(F.size("broken") == 0).drop("broken") for n, t in flagged.items()}
+    written = publish(clean | {f"{n}_quarantine": t.filter(F.size("broken") > 0) for n, t in flagged.items()}, path)
     reports = []
-    for name, table in tables.items():
-        spark = table.sparkSession
-        flagged = flag_column_rules(table, REQUIRED[name], MAX_LENGTH[name], UNIQUE_TEXT[name])
-        flagged.filter(F.size("broken") == 0).drop("broken").write.mode("errorifexists").parquet(f"{path}/{name}/clean")
-        flagged.filter(F.size("broken") > 0).write.mode("errorifexists").parquet(f"{path}/{name}/quarantine")
+    for name in tables:
         rules = [(c, "required") for c in REQUIRED[name]] + [(c, "length") for c in MAX_LENGTH[name]] + [(c, "unique") for c in UNIQUE_TEXT[name]]
-        counts = spark.read.parquet(f"{path}/{name}/quarantine").select(F.explode("broken").alias("b")).groupBy("b.column_name", "b.rule").count()
+        counts = written[f"{name}_quarantine"].select(F.explode("broken").alias("b")).groupBy("b.column_name", "b.rule").count()
         declared = spark.createDataFrame(rules, "column_name string, rule string")
         report = declared.join(counts, ["column_name", "rule"], "left").fillna(0, ["count"])
         reports.append(report.select(F.lit(name).alias("table_name"), "column_name", "rule", F.col("count").alias("violating_rows")))

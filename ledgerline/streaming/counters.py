@@ -5,11 +5,11 @@ streaming deduplication on its id (no watermark: records with old dates count no
 matter how late they arrive, so the id state is kept for good), aggregate, and write
 the complete, small result table on every micro-batch with ``foreachBatch``. Progress
 and state live in the checkpoint folder, so a stopped job resumes exactly where it
-was; rewriting a micro-batch after a failure writes the same complete result again,
+was; a micro-batch that is repeated after a failure writes the same complete result again,
 so the result table never double counts.
 
-The result table is versioned by micro-batch (``epoch=<id>`` folders); ``read_current``
-returns the newest version, which is the table as updated by the latest micro-batch.
+Each micro-batch replaces the result as a whole, see ``sources.versions``: readers call ``read_result`` and
+find the table as the latest finished micro-batch left it, also while the next one is being written.
 
 The id state grows with the number of distinct records. Large deployments should set
 ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider before the
@@ -23,25 +23,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerline.sources.versions import publish, read_current
 
-def _write_epoch(path: str):
-    """Write each micro-batch's complete result as its own ``epoch=<id>`` version.
 
-    A micro-batch replayed after a failure rewrites only its own version, with the same
-    content; other versions are never touched, so nothing the job did not write for
-    that epoch is removed.
-    """
+RESULT = "result"
+
+
+def _replace_result(path: str):
     def write(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
+        publish({RESULT: batch}, path)
 
     return write
 
 
-def read_current(spark: SparkSession, path: str) -> DataFrame:
-    """The current result: the newest epoch version of a table kept by the jobs below."""
-    versions = spark.read.parquet(path)
-    newest = versions.agg(F.max("epoch").alias("epoch"))
-    return versions.join(F.broadcast(newest), "epoch").drop("epoch")
+def read_result(spark: SparkSession, path: str) -> DataFrame:
+    """The current result of one of the jobs below."""
+    return read_current(spark, path, RESULT)
 
 
 def _source(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int) -> DataFrame:
@@ -85,7 +82,7 @@ def start_lane_rates(
 ) -> StreamingQuery:
     """Start (or resume) the per-lane counters; with ``available_now`` it stops when caught up."""
     w = lane_rates(_source(spark, source, schema, files_per_batch)).writeStream.outputMode("complete")
-    w = w.foreachBatch(_write_epoch(result)).option("checkpointLocation", checkpoint)
+    w = w.foreachBatch(_replace_result(result)).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
     return w.start()
 
@@ -96,6 +93,6 @@ def start_branch_day_revenue(
 ) -> StreamingQuery:
     """Start (or resume) revenue per branch and day; with ``available_now`` it stops when caught up."""
     w = branch_day_revenue(_source(spark, source, schema, files_per_batch)).writeStream.outputMode("complete")
-    w = w.foreachBatch(_write_epoch(result)).option("checkpointLocation", checkpoint)
+    w = w.foreachBatch(_replace_result(result)).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
     return w.start()

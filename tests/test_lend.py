@@ -41,6 +41,12 @@ def test_premium_books_refuses_existing_table(spark, data_root, tmp_path):
         lend.lend_premium_books(spark, data_root, out_path=path)
 
 
-def test_named_view_reflects_current_tables(spark, data_root):
-    lend.lend_loans_per_book(spark, data_root)
-    assert spark.table("lend_loans_per_book").count() > 0
+def test_named_view_follows_changed_tables(spark, tmp_path):
+    books = spark.createDataFrame([("i1", "One"), ("i2", "Two")], "isbn string, book_title string")
+    loans = spark.createDataFrame([("i1",), ("i1",)], "issued_book_isbn string")
+    books.write.parquet(f"{tmp_path}/books.parquet")
+    loans.write.parquet(f"{tmp_path}/book_loans.parquet")
+    lend.lend_loans_per_book(spark, str(tmp_path))
+    assert {tuple(r) for r in spark.table("lend_loans_per_book").collect()} == {("i1", "One", 2)}
+    spark.createDataFrame([("i2",)], loans.schema).write.mode("append").parquet(f"{tmp_path}/book_loans.parquet")
+    assert {tuple(r) for r in spark.table("lend_loans_per_book").collect()} == {("i1", "One", 2), ("i2", "Two", 1)}

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ledgerline.plans import risk, risk_sql
+from ledgerline.sources.versions import read_current
 from tests.compare import assert_same_rows, duck
 
 CASES = [
@@ -54,14 +55,18 @@ def test_validation_counts_and_outputs(spark, folder, tmp_path):
     from pyspark.sql import functions as F
     root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     out = str(tmp_path / "v")
-    counts = risk.validate_shipments(spark, spark.read.parquet(f"{root}/shipments.parquet"), out)
+    shipments = spark.read.parquet(f"{root}/shipments.parquet")
+    counts = risk.validate_shipments(spark, shipments, out)
     assert_same_rows(counts, duck(root), risk_sql.VALIDATION_COUNTS)
-    again = {r.rule: r.violating_rows for r in risk.validate_shipments(spark, spark.read.parquet(f"{root}/shipments.parquet"), out + "-rerun").collect()}
-    assert again["clean"] == spark.read.parquet(f"{out}/clean").count() == spark.read.parquet(f"{out}-rerun/clean").count()
-    with pytest.raises(Exception):
-        risk.validate_shipments(spark, spark.read.parquet(f"{root}/shipments.parquet"), out)
-    weather = {r[0] for r in spark.read.parquet(f"{out}/clean").select("weather_condition").distinct().collect()}
-    assert weather <= set(risk.WEATHER) | {None}
+    found = {r.rule: r.violating_rows for r in counts.collect()}
+    clean = read_current(spark, out, "clean")
+    assert clean.count() == found["clean"]
+    assert {r[0] for r in clean.select("weather_condition").distinct().collect()} <= set(risk.WEATHER) | {None}
+
+    half = shipments.filter("shipment_id % 2 = 0")
+    again = {r.rule: r.violating_rows for r in risk.validate_shipments(spark, half, out).collect()}
+    assert read_current(spark, out, "clean").count() == again["clean"] < found["clean"]
+    assert read_current(spark, out, "quarantine").filter("shipment_id % 2 = 1").isEmpty()
 
 
 def test_monthly_pivot_wide_has_one_column_per_label(spark, data_root):
