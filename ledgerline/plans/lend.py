@@ -169,18 +169,19 @@ def append_loan_history(
 ) -> DataFrame:
     """Append to the history table every loan that is not in it yet, of one issue date or of all, and return the table.
 
-    The history is partitioned by issue date. One run fills all dates that are missing, and a run for
-    one ``day`` reads and appends only that day's partition. Loans are compared with the history by
+    The history is partitioned by the month of issue. One run fills all dates that are missing, and a run for
+    one ``day`` reads and appends only to that day's month. Loans are compared with the history by
     id: a rerun adds nothing twice, and loans that arrive late are appended by the next run of their day.
     A run writes all its rows or none, so one that stopped can be repeated.
     """
-    due = loans if day is None else loans.filter(F.col("issued_date") == day)
+    of_day = F.lit(True) if day is None else F.col("issued_date") == day
+    due = loans.filter(of_day)
     if table_exists(spark, history_path):
-        seen = spark.read.parquet(history_path)
-        seen = seen if day is None else seen.filter(F.col("issued_date") == day)
-        due = due.join(seen.select("issued_id"), "issued_id", "left_anti")
+        of_month = F.lit(True) if day is None else F.col("issued_month") == day.replace(day=1)
+        due = due.join(spark.read.parquet(history_path).filter(of_month & of_day).select("issued_id"), "issued_id", "left_anti")
     history = loans_with_details(due, members, books)
-    history.repartition("issued_date").write.mode("append").partitionBy("issued_date").parquet(history_path)
+    by_month = history.withColumn("issued_month", F.trunc("issued_date", "month")).hint("rebalance", "issued_month")
+    by_month.write.mode("append").partitionBy("issued_month").parquet(history_path)
     return spark.read.parquet(history_path).select(history.columns)
 
 
