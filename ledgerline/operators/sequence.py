@@ -14,6 +14,8 @@ the same result. Nothing switches to it by itself.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -60,20 +62,15 @@ def prefix_sums(
         w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(UNBOUNDED, 0)
         return df.withColumns({name: F.sum(e).over(w) for name, e in sums.items()})
     x = _chunked(df, in_key_order(keys, order))
-    return _running_sums(x, keys, sums, F.broadcast).drop("_row", "_chunk")
+    return _running_sums(x, keys, sums).drop("_row", "_chunk")
 
 
 def _chunked(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     return number_rows(df, order, "_row").withColumn("_chunk", F.floor(F.col("_row") / DEFAULT_CHUNK_ROWS))
 
 
-def _running_sums(
-    x: DataFrame, keys: Sequence[str], sums: dict[str, Column], size: Callable[[DataFrame], DataFrame] = lambda d: d
-) -> DataFrame:
-    """Running sums per key over chunked rows: the sum inside the chunk plus what earlier chunks carry over.
-
-    ``size`` marks the carried sums for broadcasting where the caller can bound them.
-    """
+def _running_sums(x: DataFrame, keys: Sequence[str], sums: dict[str, Column]) -> DataFrame:
+    """Running sums per key over chunked rows: the sum inside the chunk plus what earlier chunks carry over."""
     totals = x.groupBy(*keys, "_chunk").agg(*[F.sum(e).alias(f"_t_{n}") for n, e in sums.items()])
     chunks = Window.partitionBy(*keys).orderBy("_chunk")
     carried = totals.select(
@@ -86,7 +83,7 @@ def _running_sums(
     for i, k in enumerate(keys):
         same = same & F.col(k).eqNullSafe(F.col(f"_k{i}"))
     within = Window.partitionBy(*keys, "_chunk").orderBy("_row").rowsBetween(UNBOUNDED, 0)
-    y = x.withColumns({f"_w_{n}": F.sum(e).over(within) for n, e in sums.items()}).join(size(carried), same, "left")
+    y = x.withColumns({f"_w_{n}": F.sum(e).over(within) for n, e in sums.items()}).join(F.broadcast(carried), same, "left")
     parts = {n: (F.col(f"_c_{n}"), F.col(f"_w_{n}")) for n in sums}
     return y.select(*x.columns, *[F.coalesce(c + w, w, c).alias(n) for n, (c, w) in parts.items()])
 
@@ -148,25 +145,57 @@ def streak_runs(
     ).drop("_run")
 
 
-def resetting_sum(
+def resetting_sums(
     df: DataFrame,
     order: Sequence[Column],
     reset: Column,
     group_col: str,
-    value: Column,
-    out: str,
-    seg_keys: Sequence[str],
+    sums: dict[str, Column],
+    segment_keys: Sequence[str] = (),
+    reset_keys: Sequence[str] = (),
+    reset_closes: bool = False,
 ) -> DataFrame:
-    """Running sum of ``value`` per segment key that restarts after every reset row.
+    """Running sums that start again after a reset row.
+
+    The rows of each of the ``reset_keys`` are taken in ``order``, which ends in a unique key. ``group_col`` numbers
+    the stretches between their resets from 0. A reset row opens the next stretch, or closes its own if
+    ``reset_closes`` is set. Within a stretch every combination of ``segment_keys`` has sums of its own.
+    NULL values are skipped; a sum is NULL while nothing has been summed.
 
-    ``group_col`` counts the reset rows from the start of the table up to each row,
-    computed table-wide over chunks (never a single-partition window). The
-    sum then runs within (``seg_keys``, ``group_col``), however long a stretch without a reset is.
-    NULL values are skipped; the sum is NULL while nothing has been summed.
+    All rows are numbered once and cut into chunks, and one pass sums them. What is still open at the end of a
+    chunk enters the next one as rows: first the number of resets so far, then one row of sums for each
+    segment that goes on. Only keys that span several chunks need such rows.
     """
-    flag = F.when(reset, F.lit(1)).otherwise(F.lit(0))
-    grouped = _running_sums(_chunked(df, order), [], {group_col: flag}, F.broadcast)
-    return _running_sums(grouped, [*seg_keys, group_col], {out: value}).drop("_row", "_chunk")
+    resets = F.coalesce(reset.cast("boolean"), F.lit(False)).cast("long")
+    x = _chunked(df.withColumns({"_resets": resets, **{f"_v_{n}": v for n, v in sums.items()}}), in_key_order(reset_keys, order))
+    place = [*reset_keys, "_chunk"]
+
+    hit = F.when(F.col("_resets") > 0, F.col("_row"))
+    ends = x.groupBy(*place).agg(F.sum("_resets").alias("_own"), F.min(hit).alias("_first"), F.max(hit).alias("_last"))
+    whole = Window.partitionBy(*reset_keys)
+    earlier = F.coalesce(F.sum("_own").over(whole.orderBy("_chunk").rowsBetween(UNBOUNDED, -1)), F.lit(0))
+    ends = ends.select("*", earlier.alias("_before"), F.count("*").over(whole).alias("_chunks")).filter("_chunks > 1")
+    # At most two such keys end or begin in any chunk, so the table is small enough to broadcast.
+    ends = ends.select(*[F.col(k).alias(f"_k_{k}") for k in place], "_first", "_last", "_own", "_before")
+
+    row, first, last = F.col("_row"), F.col("_first"), F.col("_last")
+    goes_on = first.isNull() | (row <= first if reset_closes else row < first)
+    stays_open = row > last if reset_closes else row >= last
+    stretch = F.when(goes_on, F.col("_before")).when(stays_open, F.col("_before") + F.col("_own"))
+    here = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in place])
+    edge = x.join(F.broadcast(ends), here).withColumn("_stretch", stretch).filter(F.col("_stretch").isNotNull())
+    totals = edge.groupBy(*place, *segment_keys, "_stretch").agg(*[F.sum(f"_v_{n}").alias(f"_v_{n}") for n in sums])
+    chunks = Window.partitionBy(*reset_keys, *segment_keys, "_stretch").orderBy("_chunk").rowsBetween(UNBOUNDED, -1)
+    open_sums = totals.select(*place, *segment_keys, *[F.sum(f"_v_{n}").over(chunks).alias(f"_v_{n}") for n in sums], F.row_number().over(chunks.rowsBetween(UNBOUNDED, 0)).alias("_nth"))
+    open_sums = open_sums.filter("_nth > 1").select("*", F.lit(-1).cast("long").alias("_row"), F.lit(0).cast("long").alias("_resets")).drop("_nth")
+    counts = ends.select(*[F.col(f"_k_{k}").alias(k) for k in place], F.lit(-2).cast("long").alias("_row"), F.col("_before").alias("_resets"))
+
+    rows = x.unionByName(counts, allowMissingColumns=True).unionByName(open_sums, allowMissingColumns=True)
+    upto = Window.partitionBy(*place).orderBy("_row").rowsBetween(UNBOUNDED, -1 if reset_closes else 0)
+    rows = rows.withColumn("_group", F.coalesce(F.sum("_resets").over(upto), F.lit(0)))
+    within = Window.partitionBy(*place, "_group", *segment_keys).orderBy("_row").rowsBetween(UNBOUNDED, 0)
+    summed = rows.withColumns({f"_s_{n}": F.sum(f"_v_{n}").over(within) for n in sums}).filter("_row >= 0")
+    return summed.select(*df.columns, F.col("_group").alias(group_col), *[F.col(f"_s_{n}").alias(n) for n in sums])
 
 
 def missing_dates(df: DataFrame, keys: Sequence[str], date_col: str, out: str, cap: int | None = 100) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions import add_months_keep_time, fold, fold_trim
 from ledgerline.maintenance.audit import key_findings, orphan_findings
 from ledgerline.maintenance.changes import append_rows, backfill_column, consecutive_ids, update_where
+from ledgerline.operators.sequence import resetting_sums
 from ledgerline.session import fresh_output_path
 from ledgerline.sources import read_table
 from ledgerline.sources.tables import table_exists
@@ -185,6 +186,49 @@ def append_loan_history(
     return spark.read.parquet(history_path).select(history.columns)
 
 
+def loan_outcomes(loans: DataFrame, returns: DataFrame) -> DataFrame:
+    """Each loan with ``returned_on``, its earliest return date that is not before the issue, and ``damaged``.
+
+    Any number of return rows gives one row per loan; returns of unknown loans don't count.
+    """
+    found = loans.join(returns.select("issued_id", "return_date", "book_quality"), "issued_id", "left")
+    valid = F.when(F.col("return_date") >= F.col("issued_date"), F.col("return_date"))
+    damaged = F.coalesce(F.max(fold("book_quality") == "damaged"), F.lit(False))
+    return found.groupBy("issued_id", "issued_book_isbn", "issued_date").agg(F.min(valid).alias("returned_on"), damaged.alias("damaged"))
+
+
+def wear_since_damage(loans: DataFrame, returns: DataFrame) -> DataFrame:
+    """Loans and days on loan of each book since it last came back damaged, up to each loan.
+
+    The loan that damaged the book still counts to the stretch that it ends. A loan without a valid return adds no days.
+    """
+    lent = loan_outcomes(loans.filter(F.col("issued_book_isbn").isNotNull()), returns)
+    days = F.coalesce(F.datediff("returned_on", "issued_date"), F.lit(0))
+    order = [F.col("issued_date").asc_nulls_first(), F.col("issued_id").asc()]
+    sums = {"loans_since": F.lit(1), "days_since": days}
+    worn = resetting_sums(lent, order, F.col("damaged"), "stretch", sums, reset_keys=["issued_book_isbn"], reset_closes=True)
+    return worn.select("issued_id", "issued_book_isbn", "issued_date", "loans_since", "days_since")
+
+
+def copies_needed(loans: DataFrame, returns: DataFrame) -> DataFrame:
+    """The most loans of each book that were out on one day, and the first such day.
+
+    A loan is out from its issue to its return, both days included, or for good. Changes are summed by book and day
+    first, so a popular book brings at most one row per calendar day to the running total.
+    """
+    lent = loan_outcomes(loans.filter(F.col("issued_book_isbn").isNotNull()), returns)
+    steps = F.array(
+        F.struct(F.col("issued_date").alias("day"), F.lit(1).alias("step")),
+        F.struct(F.date_add("returned_on", 1).alias("day"), F.lit(-1).alias("step")),
+    )
+    changes = lent.select("issued_book_isbn", F.inline(steps)).filter(F.col("day").isNotNull())
+    daily = changes.groupBy("issued_book_isbn", "day").agg(F.sum("step").alias("step"))
+    upto = Window.partitionBy("issued_book_isbn").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    out = daily.withColumn("copies", F.sum("step").over(upto))
+    peak = F.min(F.struct((-F.col("copies")).alias("minus"), "day"))
+    return out.groupBy("issued_book_isbn").agg(peak.alias("p")).select("issued_book_isbn", (-F.col("p.minus")).alias("peak_copies"), F.col("p.day").alias("peak_date"))
+
+
 def publish_view(spark: SparkSession, name: str, sql: str) -> DataFrame:
     """A temporary view defined by SQL text: it is re-planned, and the files re-listed, on every read."""
     spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {sql}")
@@ -313,3 +357,13 @@ def lend_books_in_category(spark, root, category: str = "Classic"):
 def lend_loans_by_employee(spark, root, emp_id: str = "E0000101"):
     """All loans processed by one staff member."""
     return loans_by_employee(_t(spark, root, "book_loans"), emp_id)
+
+
+def lend_wear_since_damage(spark, root):
+    """Loans and days each book has been through since it last came back damaged."""
+    return wear_since_damage(_t(spark, root, "book_loans"), _t(spark, root, "book_returns"))
+
+
+def lend_copies_needed(spark, root):
+    """The largest number of copies of each book on loan at the same time."""
+    return copies_needed(_t(spark, root, "book_loans"), _t(spark, root, "book_returns"))

@@ -98,3 +98,25 @@ FROM book_returns
 BOOKS_IN_CLASSIC = "SELECT * FROM books WHERE lower(rtrim(category)) = 'classic'"
 
 LOANS_BY_FIRST_EMPLOYEE = "SELECT * FROM book_loans WHERE issued_emp_id = 'E0000101'"
+
+WEAR_SINCE_DAMAGE = """
+WITH l AS (SELECT l.issued_id, l.issued_book_isbn, l.issued_date,
+                  coalesce(bool_or(lower(rtrim(r.book_quality)) = 'damaged'), false) AS damaged,
+                  coalesce(min(r.return_date) FILTER (r.return_date >= l.issued_date) - l.issued_date, 0) AS days
+           FROM book_loans l LEFT JOIN book_returns r ON r.issued_id = l.issued_id
+           WHERE l.issued_book_isbn IS NOT NULL GROUP BY 1, 2, 3),
+s AS (SELECT *, coalesce(count(*) FILTER (damaged) OVER (PARTITION BY issued_book_isbn ORDER BY issued_date, issued_id
+                                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS stretch FROM l)
+SELECT issued_id, issued_book_isbn, issued_date, count(*) OVER w AS loans_since, CAST(sum(days) OVER w AS BIGINT) AS days_since
+FROM s WINDOW w AS (PARTITION BY issued_book_isbn, stretch ORDER BY issued_date, issued_id ROWS UNBOUNDED PRECEDING)
+"""
+
+COPIES_NEEDED = """
+WITH l AS (SELECT l.issued_id, l.issued_book_isbn AS isbn, l.issued_date AS a,
+                  coalesce(min(r.return_date) FILTER (r.return_date >= l.issued_date), DATE '9999-12-31') AS b
+           FROM book_loans l LEFT JOIN book_returns r ON r.issued_id = l.issued_id
+           WHERE l.issued_book_isbn IS NOT NULL GROUP BY 1, 2, 3),
+n AS (SELECT d.isbn, d.a AS day, (SELECT count(*) FROM l WHERE l.isbn = d.isbn AND l.a <= d.a AND l.b >= d.a) AS copies
+      FROM (SELECT DISTINCT isbn, a FROM l) d)
+SELECT isbn, max(copies), arg_min(day, (-copies, day)) FROM n GROUP BY isbn
+"""

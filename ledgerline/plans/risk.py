@@ -25,7 +25,7 @@ from ledgerline.operators.sequence import (
     missing_dates,
     period_change,
     prefix_sums,
-    resetting_sum,
+    resetting_sums,
     rolling,
     streak_runs,
 )
@@ -133,14 +133,8 @@ def disruption_streaks(shipments: DataFrame, strategy: str = "split") -> DataFra
 
 def distance_since_disruption(shipments: DataFrame) -> DataFrame:
     s = shipments.select("shipment_id", "date", "carrier_reliability_score", "disruption_occurred", "distance_km").distinct()
-    out = resetting_sum(
-        s,
-        _order(),
-        F.coalesce(F.col("disruption_occurred") == 1, F.lit(False)),
-        "disruption_group",
-        F.col("distance_km"),
-        "cumulative_distance",
-        ["carrier_reliability_score"],
+    out = resetting_sums(
+        s, _order(), F.col("disruption_occurred") == 1, "disruption_group", {"cumulative_distance": F.col("distance_km")}, ["carrier_reliability_score"]
     )
     return out.select(
         "shipment_id",

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions import fold
 from ledgerline.operators.graph import reachable_pairs
 from ledgerline.session import checkpoint_dir, fresh_output_path
 from ledgerline.sources import read_table
@@ -53,6 +54,17 @@ def installment_share(orders: DataFrame) -> DataFrame:
     return payments.agg(F.try_divide(100.0 * several, F.count("*")).alias("installment_pct"))
 
 
+def installment_range(orders: DataFrame) -> DataFrame:
+    """The smallest and largest number of instalments of any payment."""
+    installments = orders.select(F.explode("payments.payment_installments").alias("n"))
+    return installments.agg(F.min("n").alias("min_installments"), F.max("n").alias("max_installments"))
+
+
+def store_states(stores: DataFrame) -> DataFrame:
+    """The states with a store; spellings that differ in case or trailing spaces are one state."""
+    return stores.groupBy(fold("state").alias("_state")).agg(F.min("state").alias("state")).select("state")
+
+
 def team_workload(staff: DataFrame, orders: DataFrame) -> DataFrame:
     """Size and orders of everybody's team: all people below them, through any number of levels.
 
@@ -183,3 +195,23 @@ def retail_store_stock(spark: SparkSession, root: str) -> DataFrame:
 def ecom_installment_share(spark: SparkSession, root: str) -> DataFrame:
     """Percentage of payments made in instalments."""
     return installment_share(read_table(spark, root, "store_orders"))
+
+
+def ecom_installment_range(spark: SparkSession, root: str) -> DataFrame:
+    """Fewest and most instalments of a payment."""
+    return installment_range(read_table(spark, root, "store_orders"))
+
+
+def retail_active_staff(spark: SparkSession, root: str) -> DataFrame:
+    """First names of the active staff members."""
+    return read_table(spark, root, "store_staff").filter("active = 1").select("first_name")
+
+
+def retail_active_staff_count(spark: SparkSession, root: str) -> DataFrame:
+    """Number of active staff members."""
+    return read_table(spark, root, "store_staff").agg(F.count_if(F.col("active") == 1).alias("active_staff"))
+
+
+def retail_store_states(spark: SparkSession, root: str) -> DataFrame:
+    """The states in which the chain has stores."""
+    return store_states(read_table(spark, root, "stores"))

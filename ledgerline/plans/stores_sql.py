@@ -62,3 +62,13 @@ UNION ALL SELECT 'store_staff', 'phone', 'length', count(*) FILTER (length(phone
 UNION ALL SELECT 'store_staff', 'email', 'unique', coalesce(sum(n), 0)
 FROM (SELECT count(*) AS n FROM store_staff WHERE email IS NOT NULL GROUP BY lower(rtrim(email, ' ')) HAVING count(*) > 1)
 """
+
+INSTALLMENT_RANGE = """
+SELECT min(p.payment_installments), max(p.payment_installments) FROM (SELECT unnest(payments) AS p FROM store_orders)
+"""
+
+ACTIVE_STAFF = "SELECT first_name FROM store_staff WHERE active = 1"
+
+ACTIVE_STAFF_COUNT = "SELECT count(*) FROM store_staff WHERE active = 1"
+
+STORE_STATES = "SELECT min(state) FROM stores GROUP BY lower(rtrim(state, ' '))"

@@ -24,6 +24,8 @@ CASES = [
     (lend.library_audit, lend_sql.LIBRARY_AUDIT),
     (lend.books_assign_surrogate_keys, lend_sql.BOOKS_WITH_SURROGATE_KEYS),
     (lend.returns_backfill_quality, lend_sql.RETURNS_WITH_QUALITY),
+    (lend.lend_wear_since_damage, lend_sql.WEAR_SINCE_DAMAGE),
+    (lend.lend_copies_needed, lend_sql.COPIES_NEEDED),
 ]
 
 

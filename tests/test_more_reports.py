@@ -20,6 +20,10 @@ CASES = [
     (stores.ecom_installment_share, stores_sql.INSTALLMENT_SHARE),
     (retail.retail_reconcile_customers, retail_sql.RECONCILED_CUSTOMERS),
     (stores.retail_validate_store_tables, stores_sql.STORE_TABLE_VIOLATIONS),
+    (stores.ecom_installment_range, stores_sql.INSTALLMENT_RANGE),
+    (stores.retail_active_staff, stores_sql.ACTIVE_STAFF),
+    (stores.retail_active_staff_count, stores_sql.ACTIVE_STAFF_COUNT),
+    (stores.retail_store_states, stores_sql.STORE_STATES),
     (stores.retail_team_workload, stores_sql.TEAM_WORKLOAD),
     (ecom.ecom_customer_rfm, ecom_sql.CUSTOMER_SCORES),
     (risk.risk_between_disruptions, risk_sql.SINCE_PREVIOUS_DISRUPTION),

@@ -13,7 +13,7 @@ from ledgerline.functions import add_months_keep_time, clock_hour, int_percent,
 from ledgerline.maintenance.changes import allocate_available, consecutive_ids, delete_where, upsert_by_key
 from ledgerline.operators.graph import reachable_pairs, two_hop_pairs
 from ledgerline.operators.reshape import pivot_wide
-from ledgerline.operators.sequence import missing_dates, prefix_sums, resetting_sum, rolling, streak_runs
+from ledgerline.operators.sequence import missing_dates, prefix_sums, resetting_sums, rolling, streak_runs
 from ledgerline.operators.stats import _running_medians, iqr_outliers, running_median
 from ledgerline.plans import ecom, risk
 from tests.compare import bag
@@ -69,7 +69,7 @@ def test_streaks_and_resetting_sum(spark, strategy):
     runs = streak_runs(df, ["k"], [F.col("d").asc_nulls_first(), F.col("id")], F.col("f") == 1, "id", strategy=strategy)
     assert sorted(r.streak_length for r in runs.collect()) == [1, 2]
     vals = spark.createDataFrame([(i, d, v, f) for i, (v, f) in enumerate([(5.0, 0), (7.0, 0), (2.0, 1), (4.0, 0)])], "id long, d date, v double, f int")
-    out = resetting_sum(vals, [F.col("d").asc_nulls_first(), F.col("id")], F.col("f") == 1, "g", F.col("v"), "s", [])
+    out = resetting_sums(vals, [F.col("d").asc_nulls_first(), F.col("id")], F.col("f") == 1, "g", {"s": F.col("v")})
     assert [r.s for r in out.orderBy("id").collect()] == [5.0, 12.0, 2.0, 6.0]
 
 
@@ -246,3 +246,29 @@ def test_running_medians_equal_sorted_prefixes():
         for i in range(700):
             seen = values[: i + 1]
             assert got[i] == np.median([1.0] * 4 + [2.0, *seen[~np.isnan(seen)]])
+
+
+@pytest.mark.parametrize("chunk", [3, 10_000])
+@pytest.mark.parametrize("closes", [False, True])
+@pytest.mark.parametrize("reset_keys", [[], ["k"]])
+def test_resetting_sums_equal_a_walk_over_the_rows(spark, monkeypatch, chunk, closes, reset_keys):
+    import ledgerline.operators.sequence as seq
+
+    monkeypatch.setattr(seq, "DEFAULT_CHUNK_ROWS", chunk)
+    rng = np.random.default_rng(chunk + closes)
+    draw = lambda options: options[rng.integers(len(options))]
+    rows = [(i, draw(["a", "a", "a", "b", None]), draw([1, 2, None]), draw([0, 0, 0, 0, 0, 1, None]), draw([1, 5, None])) for i in range(150)]
+    found = resetting_sums(
+        spark.createDataFrame(rows, "id int, k string, s int, f int, v int"), [F.col("id").asc()], F.col("f") == 1, "g",
+        {"n": F.lit(1), "total": F.col("v")}, ["s"], reset_keys, closes,
+    )
+    groups, sums, expected = {}, {}, []
+    for i, k, s, f, v in rows:
+        key = k if reset_keys else ""
+        groups[key] = groups.get(key, 0) + (f == 1 and not closes)
+        n, total = sums.get((key, groups[key], s), (0, None))
+        total = total if v is None else v + (total or 0)
+        sums[key, groups[key], s] = n + 1, total
+        expected.append((i, k, s, f, v, groups[key], n + 1, total))
+        groups[key] += f == 1 and closes
+    assert sorted(map(tuple, found.collect())) == expected
