@@ -41,6 +41,7 @@ def iqr_outliers(df: DataFrame, keys: Sequence[str], value: str, k: float = 1.5)
 
 
 MEDIAN_BLOCK_ROWS = 256
+MEDIAN_BINS = 2000
 
 
 def _running_medians(values: np.ndarray, start_vals, start_counts) -> np.ndarray:
@@ -85,6 +86,51 @@ def _running_medians(values: np.ndarray, start_vals, start_counts) -> np.ndarray
     return medians
 
 
+def renewed(df: DataFrame) -> DataFrame:
+    """The same table with new column identities, so that it can be joined with what it was made from."""
+    return df.select(*[F.col(c).alias(c) for c in df.columns])
+
+
+def values_near_median(x: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What each chunk must know of the earlier values of its key to follow their median.
+
+    ``x`` has the columns ``keys`` (no NULLs), _chunk and _value. Returns keys, _chunk, _value and _times. All
+    values near the median come as they are; those below and above only as the number of times that minus and plus infinity stand in.
+
+    The values of a key are sorted into at most 2 x ``MEDIAN_BINS`` + 1 bins that are narrow around its median. Counts
+    per chunk and bin show which bins hold the wanted ranks, and only values of these bins
+    are looked up. Keys that fit one chunk take no part.
+    """
+    counted = x.filter(F.col("_value").isNotNull() & ~F.isnan("_value"))
+    spread = counted.groupBy(*keys).agg(F.percentile_approx("_value", [0.25, 0.5, 0.75], 1000).alias("_q"))
+    chunks = x.groupBy(*keys, "_chunk").agg(F.count(F.nanvl("_value", F.lit(None).cast("double"))).alias("_size"))
+    several = chunks.groupBy(*keys).agg(F.count("*").alias("_chunks")).filter("_chunks > 1")
+    # Each of these keys fills a chunk or starts or ends in one, so there are fewer than two for every chunk.
+    spread = spread.join(several, list(keys)).select(*keys, F.col("_q")[1].alias("_middle"), ((F.col("_q")[2] - F.col("_q")[0]) * 4 / MEDIAN_BINS).alias("_width"))
+    place = F.floor((F.col("_value") - F.col("_middle")) / F.when(F.col("_width") > 0, F.col("_width")).otherwise(1.0))
+    binned = counted.join(F.broadcast(renewed(spread)), list(keys)).withColumn("_bin", F.greatest(F.least(place, F.lit(MEDIAN_BINS)), F.lit(-MEDIAN_BINS)))
+    values = binned.groupBy(*keys, "_bin", "_chunk", "_value").agg(F.count("*").alias("_times"))
+
+    cells = renewed(values.groupBy(*keys, "_bin", "_chunk").agg(F.sum("_times").alias("_times")))
+    every = renewed(chunks).join(renewed(cells.select(*keys, "_bin").distinct()), list(keys)).join(cells, [*keys, "_bin", "_chunk"], "left")
+    earlier = Window.partitionBy(*keys, "_bin").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    every = every.withColumn("_earlier", F.coalesce(F.sum("_times").over(earlier), F.lit(0)))
+    whole = Window.partitionBy(*keys, "_chunk")
+    every = every.withColumns({"_upto": F.sum("_earlier").over(whole.orderBy("_bin").rowsBetween(Window.unboundedPreceding, 0)), "_all": F.sum("_earlier").over(whole)})
+    away = F.col("_size") + 2
+    wanted = (F.col("_upto") >= F.col("_all") / 2 - away) & (F.col("_upto") - F.col("_earlier") <= F.col("_all") / 2 + away)
+    bins = renewed(every.filter(wanted & (F.col("_all") > 0)).select(*keys, "_bin", "_chunk", "_earlier", "_upto", "_all"))
+
+    looked_up = renewed(values).withColumnRenamed("_chunk", "_from").join(bins.select(*keys, "_bin", "_chunk"), [*keys, "_bin"]).filter("_from < _chunk")
+    near = looked_up.groupBy(*keys, "_chunk", "_value").agg(F.sum("_times").alias("_times"))
+    others = bins.groupBy(*keys, "_chunk").agg(F.min(F.col("_upto") - F.col("_earlier")).alias("_below"), F.max("_all").alias("_all"), F.max("_upto").alias("_upto"))
+    outside = F.array(
+        F.struct(F.lit(float("-inf")).alias("_value"), F.col("_below").alias("_times")),
+        F.struct(F.lit(float("inf")).alias("_value"), (F.col("_all") - F.col("_upto")).alias("_times")),
+    )
+    return renewed(near.unionByName(others.select(*keys, "_chunk", F.inline(outside)).filter("_times > 0")))
+
+
 def running_median(
     df: DataFrame,
     keys: Sequence[str],
@@ -103,11 +149,9 @@ def running_median(
     * ``plain``: one ``applyInPandas`` task per key streams its rows in blocks. A key must fit one
       worker.
     * ``split``: exact for any key size. Rows are numbered along (key, order) and
-      cut into chunks of ``chunk_rows`` numbers. For every chunk,
-      Spark builds the histogram of the values of all earlier chunks of its key (the
-      grid of chunks x distinct values, summed over earlier chunks per value); a
-      cogrouped ``applyInPandas`` task per chunk starts from that histogram and
-      streams only its own rows. Memory per task is the chunk plus one histogram.
+      cut into chunks of ``chunk_rows`` numbers, one cogrouped ``applyInPandas`` task each. Its n values can
+      move the median by at most n ranks, so a chunk starts from the earlier values around their
+      median, see ``values_near_median``, and needs only the number of all others.
     """
     from ledgerline.operators.sequence import DEFAULT_CHUNK_ROWS, in_key_order, number_rows
 
@@ -132,30 +176,19 @@ def running_median(
     enc = [f"_m{i}{part}" for i in range(len(keys)) for part in "nv"]
     flags = [c for k in keys for c in (F.col(k).isNull(), F.coalesce(F.col(k).cast("string"), F.lit("")))]
     x = x.withColumns(dict(zip(enc, flags)))
-    hist = x.filter(F.col(value).isNotNull()).groupBy(*enc, "_chunk", value).agg(F.count(F.lit(1)).alias("_n"))
-    def fresh(d: DataFrame) -> DataFrame:  # new column identities for a branch reused in a self-join
-        return d.select(*[F.col(c).alias(c) for c in d.columns])
-
-    chunks = fresh(x.select(*enc, "_chunk").distinct())
-    values = fresh(hist.select(*enc, value).distinct())
-    grid = chunks.join(values, enc).join(fresh(hist), [*enc, "_chunk", value], "left")
-    w = Window.partitionBy(*enc, value).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    before = grid.select(*enc, "_chunk", value, F.coalesce(F.sum(F.coalesce("_n", F.lit(0))).over(w), F.lit(0)).alias("_before"))
-    before = before.filter(F.col("_before") > 0)
+    before = values_near_median(x.select(*enc, "_chunk", F.col(value).cast("double").alias("_value")), enc)
     row_cols = [*enc, "_chunk", "_row", *cols]
 
     def chunk_medians(rows: pd.DataFrame, earlier: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("_row", kind="mergesort")
         vals = rows[value].to_numpy(dtype="float64", na_value=float("nan"))
-        seed_v = earlier[value].to_numpy(dtype="float64") if len(earlier) else []
-        seed_c = earlier["_before"].to_numpy() if len(earlier) else []
+        seed_v, seed_c = earlier["_value"].to_numpy(dtype="float64"), earlier["_times"].to_numpy(dtype="int64")
         res = rows[cols].copy()
         res[out] = pd.Series(_running_medians(vals, seed_v, seed_c), index=rows.index, dtype="float64")
         return res
 
     grouped_rows = x.select(*row_cols).groupBy(*enc, "_chunk")
-    grouped_hist = fresh(before).groupBy(*enc, "_chunk")
-    return grouped_rows.cogroup(grouped_hist).applyInPandas(chunk_medians, out_schema)
+    return grouped_rows.cogroup(before.groupBy(*enc, "_chunk")).applyInPandas(chunk_medians, out_schema)
 
 
 def group_mode(df: DataFrame, keys: Sequence[str], value: str, count_col: str) -> DataFrame:

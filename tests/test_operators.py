@@ -272,3 +272,21 @@ def test_resetting_sums_equal_a_walk_over_the_rows(spark, monkeypatch, chunk, cl
         expected.append((i, k, s, f, v, groups[key], n + 1, total))
         groups[key] += f == 1 and closes
     assert sorted(map(tuple, found.collect())) == expected
+
+
+@pytest.mark.parametrize("spread", ["continuous", "few values", "one value", "outliers"])
+def test_running_median_over_many_chunks_is_exact(spark, spread):
+    rng = np.random.default_rng(11)
+    draw = {
+        "continuous": lambda: float(rng.normal()),
+        "few values": lambda: float(rng.integers(3)),
+        "one value": lambda: 4.0 if rng.random() < 0.9 else float(rng.normal(4, 100)),
+        "outliers": lambda: float(rng.normal() * 10 ** rng.integers(0, 9)),
+    }[spread]
+    rows = [(i, ["a", "a", "a", "b", None][rng.integers(5)], None if rng.random() < 0.1 else draw()) for i in range(1500)]
+    found = running_median(spark.createDataFrame(rows, "id int, k string, v double"), ["k"], ["id"], "v", "id", "m", chunk_rows=40)
+    medians = {r.id: r.m for r in found.collect()}
+    seen: dict = {}
+    for i, k, v in rows:
+        seen.setdefault(k, []).extend([] if v is None else [v])
+        assert medians[i] == (float(np.median(seen[k])) if seen[k] else None)
