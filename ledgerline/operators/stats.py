@@ -105,6 +105,8 @@ def values_near_median(x: DataFrame, keys: Sequence[str]) -> DataFrame:
     spread = counted.groupBy(*keys).agg(F.percentile_approx("_value", [0.25, 0.5, 0.75], 1000).alias("_q"))
     chunks = x.groupBy(*keys, "_chunk").agg(F.count(F.nanvl("_value", F.lit(None).cast("double"))).alias("_size"))
     several = chunks.groupBy(*keys).agg(F.count("*").alias("_chunks")).filter("_chunks > 1")
+    if several.isEmpty():
+        return renewed(x.select(*keys, "_chunk", "_value", F.lit(0).cast("long").alias("_times")).limit(0))
     # Each of these keys fills a chunk or starts or ends in one, so there are fewer than two for every chunk.
     spread = spread.join(several, list(keys)).select(*keys, F.col("_q")[1].alias("_middle"), ((F.col("_q")[2] - F.col("_q")[0]) * 4 / MEDIAN_BINS).alias("_width"))
     place = F.floor((F.col("_value") - F.col("_middle")) / F.when(F.col("_width") > 0, F.col("_width")).otherwise(1.0))
