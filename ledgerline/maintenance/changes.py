@@ -46,13 +46,13 @@ def retype_column(df: DataFrame, col: str, converted: Column) -> tuple[DataFrame
     return table, rejects
 
 
-def consecutive_ids(df: DataFrame, order_col: str, out: str, partitions: int | None = None) -> DataFrame:
-    """Number rows 1..n in ``order_col`` order with no gaps, as an identity column would.
+def consecutive_ids(df: DataFrame, order_col: str, out: str, partitions: int | None = None, start: int = 1, step: int = 1) -> DataFrame:
+    """Number rows start, start + step, ... in ``order_col`` order with no gaps, as an identity column would.
 
-    See ``number_rows``; no task sorts the whole table.
+    See ``number_rows``; no task sorts the whole table. To continue an earlier batch, start after the last id it gave.
     """
     numbered = number_rows(df, [F.col(order_col).asc_nulls_first()], "_number", partitions)
-    return numbered.select((F.col("_number") + 1).alias(out), *df.columns)
+    return numbered.select((F.col("_number") * step + start).alias(out), *df.columns)
 
 
 def upsert_by_key(target: DataFrame, batch: DataFrame, key: str, op: str = "op", seq: str = "seq") -> DataFrame:

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions import fold
+from ledgerline.maintenance.changes import consecutive_ids
 from ledgerline.operators.graph import reachable_pairs
 from ledgerline.session import checkpoint_dir, fresh_output_path
 from ledgerline.sources import read_table
-from ledgerline.sources.versions import publish
+from ledgerline.sources.versions import newest_pointer, publish, read_current
 
 PENDING, COMPLETED = 1, 4
 
@@ -122,6 +123,62 @@ def close_stores(requested: DataFrame, tables: dict[str, DataFrame], path: str)
     return report.fillna(0)
 
 
+def new_ids(table: DataFrame, key: str, last: int) -> DataFrame:
+    """Old and new id (``old`` and ``new``) of every row, the new ones following ``last`` in order of the old ones."""
+    return consecutive_ids(table.select(F.col(key).alias("old")), "old", "new", start=last + 1)
+
+
+def with_new_id(table: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+    """Replace the ids in ``column``; ids without a new one become NULL."""
+    found = table.join(ids.select(F.col("old").alias(column), F.col("new").alias("_new")), column, "left")
+    return found.select(*[F.col("_new").alias(c) if c == column else F.col(c) for c in table.columns])
+
+
+def import_chain(existing: dict[str, DataFrame], chain: dict[str, DataFrame], path: str) -> DataFrame:
+    """Take over another chain's stores, staff, stock and orders beside the existing ones, under new ids.
+
+    New ids continue the highest of their table, or the last one an earlier import to ``path`` gave, without gaps. All references
+    between imported rows follow. Rows whose store is not imported, and orders whose staff member is
+    not, are set apart with the reason and use up no id; managers who are not imported become NULL.
+
+    Under ``path`` the combined tables, ``<name>_set_apart`` and ``last_ids`` are replaced together, so a run that
+    stops gives no ids away. Returns old_order_id, order_id, store_id and staff_id of each imported order.
+    """
+    spark = existing["stores"].sparkSession
+    given = {}
+    if newest_pointer(spark, path):
+        given = {r.table_name: r.last_id for r in read_current(spark, path, "last_ids").collect()}
+    keys = {"stores": "store_id", "store_staff": "staff_id", "store_orders": "order_id"}
+    last = {name: max(existing[name].agg(F.max(key)).first()[0] or 0, given.get(name, 0)) for name, key in keys.items()}
+
+    def apart(name: str, column: str, ids: DataFrame, reason: str) -> tuple[DataFrame, DataFrame]:
+        known = F.col("_known").isNotNull()
+        marked = chain[name].join(ids.select(F.col("old").alias(column), F.lit(True).alias("_known")), column, "left")
+        return marked.filter(known).select(chain[name].columns), marked.filter(~known).select(*chain[name].columns, F.lit(reason).alias("reason"))
+
+    stores = new_ids(chain["stores"], "store_id", last["stores"])
+    staff, other_staff = apart("store_staff", "store_id", stores, "unknown store")
+    people = new_ids(staff, "staff_id", last["store_staff"])
+    stocks, other_stocks = apart("store_stocks", "store_id", stores, "unknown store")
+    in_stores, homeless = apart("store_orders", "store_id", stores, "unknown store")
+    handled = in_stores.join(people.select(F.col("old").alias("staff_id")), "staff_id", "left_semi").select(in_stores.columns)
+    unhandled = in_stores.join(people.select(F.col("old").alias("staff_id")), "staff_id", "left_anti").select(*in_stores.columns, F.lit("unknown staff member").alias("reason"))
+    orders = new_ids(handled, "order_id", last["store_orders"])
+
+    moved = {
+        "stores": with_new_id(chain["stores"], "store_id", stores),
+        "store_staff": with_new_id(with_new_id(with_new_id(staff, "staff_id", people), "manager_id", people), "store_id", stores),
+        "store_stocks": with_new_id(stocks, "store_id", stores),
+        "store_orders": with_new_id(with_new_id(with_new_id(handled, "order_id", orders), "store_id", stores), "staff_id", people),
+    }
+    ends = [(name, last[name] + ids.count()) for name, ids in (("stores", stores), ("store_staff", people), ("store_orders", orders))]
+    combined = {name: table.unionByName(moved[name]) for name, table in existing.items()}
+    set_apart = {"store_staff_set_apart": other_staff, "store_stocks_set_apart": other_stocks, "store_orders_set_apart": homeless.unionByName(unhandled)}
+    written = publish(combined | set_apart | {"last_ids": spark.createDataFrame(ends, "table_name string, last_id long")}, path)
+    imported = written["store_orders"].select("order_id", "store_id", "staff_id")
+    return orders.select(F.col("old").alias("old_order_id"), F.col("new").alias("order_id")).join(imported, "order_id").select("old_order_id", "order_id", "store_id", "staff_id")
+
+
 def flag_column_rules(table: DataFrame, required: list[str], max_length: dict[str, int], unique: list[str]) -> DataFrame:
     """The rows with ``broken``: the (column_name, rule) pairs each one breaks.
 
