@@ -65,3 +65,11 @@ def time_of_day(t) -> Column:
         .when(secs < 16 * 3600, F.lit("Afternoon"))
         .otherwise(F.lit("Evening"))
     )
+
+
+def clock_text(t) -> Column:
+    """The time as HH:mm:ss; NULL unless it is written H:mm, H:mm:ss or h:mm with AM or PM."""
+    plain = F.trim(_col(t)).rlike(r"^\d{1,2}:\d{2}(:\d{2}| *[AaPp][Mm])?$")
+    secs = F.when(plain, clock_seconds(t))
+    parts = [F.lpad(n.cast("int").cast("string"), 2, "0") for n in (F.floor(secs / 3600), F.floor(secs / 60) % 60, secs % 60)]
+    return F.concat(parts[0], F.lit(":"), parts[1], F.lit(":"), parts[2])

@@ -8,14 +8,19 @@ smallest stored spelling. Times of day come from the text ``time`` column (see
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions import day_name, fold, month_name, time_of_day, rounded_mean
+from ledgerline.functions.clock import clock_text
+from ledgerline.maintenance.migration import Migration
 from ledgerline.operators.keys import distinct_by_key
 from ledgerline.operators.reshape import dimension_values
 from ledgerline.session import fresh_output_path
 from ledgerline.sources import read_table
+from ledgerline.sources.versions import publish
 
 WEEKDAY_NUMBER = {  # Spark's dayofweek numbering, Sunday first
     "Sunday": 1, "Monday": 2, "Tuesday": 3, "Wednesday": 4, "Thursday": 5, "Friday": 6, "Saturday": 7,
@@ -304,3 +309,22 @@ def tax_by_line(invoices: DataFrame) -> DataFrame:
 def pos_tax_by_line(spark, root):
     """Mean 5% tax per product line, largest first."""
     return tax_by_line(_inv(spark, root))
+
+
+def lean_invoices() -> Migration:
+    """Drop what follows from price and quantity, store the time in one form, and shorten the text columns."""
+    return Migration(
+        drop={
+            "cogs": F.col("cogs") == F.col("unit_price") * F.col("quantity"),
+            "tax_5": F.col("tax_5") == F.col("cogs") * F.lit(Decimal("0.05")),
+        },
+        convert={"time": clock_text("time")},
+        max_length=dict.fromkeys(["city", "customer_type", "gender", "product_line", "payment"], 20),
+        rename={"date": "invoice_date", "time": "clock_time"},
+    )
+
+
+def pos_migrate_invoices(spark, root, out_path: str | None = None):
+    """Move the invoices to a leaner schema; rows that don't fit are written apart with all their reasons."""
+    migrated, rejected = lean_invoices().apply(read_table(spark, root, "pos_invoices"))
+    return publish({"pos_invoices": migrated, "pos_invoices_rejected": rejected}, out_path or fresh_output_path(spark, "lean_invoices"))["pos_invoices"]

@@ -115,3 +115,14 @@ CUSTOMER_TYPE_COUNTS = _D + "SELECT customer_type, count(*) AS invoices FROM d G
 GENDER_COUNTS = _D + "SELECT gender, count(*) AS invoices FROM d GROUP BY 1"
 
 TAX_BY_LINE = _D + "SELECT product_line, CAST(avg(tax_5) AS DOUBLE) AS avg_tax FROM d GROUP BY 1 ORDER BY avg_tax DESC"
+
+LEAN_INVOICES = r"""
+WITH t AS (SELECT *, trim(time, ' ') AS x FROM pos_invoices),
+p AS (SELECT *, CASE WHEN regexp_full_match(x, '[0-9]{1,2}:[0-9]{2}(:[0-9]{2})?')
+                     THEN try_strptime(CASE WHEN length(x) - length(replace(x, ':', '')) = 1 THEN x || ':00' ELSE x END, '%H:%M:%S')
+                     WHEN regexp_full_match(x, '[0-9]{1,2}:[0-9]{2} *[AaPp][Mm]') THEN try_strptime(upper(replace(x, ' ', '')), '%I:%M%p') END AS c FROM t)
+SELECT invoice_id, branch, city, customer_type, gender, product_line, unit_price, quantity, total, date AS invoice_date,
+       strftime(c, '%H:%M:%S') AS clock_time, payment, rating
+FROM p WHERE (time IS NULL OR c IS NOT NULL) AND cogs = unit_price * quantity AND tax_5 = cogs * 0.05
+  AND coalesce(greatest(length(city), length(customer_type), length(gender), length(product_line), length(payment)), 0) <= 20
+"""
