@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.operators.sequence import prefix_sums
+
 CORRUPT = "_corrupt_record"
 QUOTED_MARK = "\x00"  # set before a quoted NULL while its line is parsed, which tells it from a bare one
 
@@ -39,6 +41,28 @@ def strict_value(text: Column, dtype: T.DataType, date_format: str) -> Column:
     return value
 
 
+def csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of CSV files, as columns line and file; a quoted field may hold line breaks.
+
+    Large files are read in splits, by line. A record that spans lines begins and ends with a line that has an odd
+    number of quotes, so counting these lines along the file tells which lines belong together, wherever the
+    splits fall. Only such lines are brought together. Files without them need no counting.
+    """
+    source = F.col("_metadata")
+    read = spark.read.option("lineSep", "\n").text(path)
+    lines = read.select(F.col("value").alias("line"), source["file_path"].alias("file"), source["file_block_start"].alias("split"))
+    odd = F.length(F.regexp_replace("line", '[^"]+', "")) % 2
+    if not lines.filter(odd == 1).isEmpty():
+        placed = lines.withColumns({"place": F.monotonically_increasing_id(), "odd": odd})
+        order = [F.asc("split"), F.asc("place")]
+        counted = prefix_sums(placed, ["file"], order, {"upto": F.col("odd")})
+        whole = (F.col("odd") == 0) & (F.col("upto") % 2 == 0)
+        parts = F.array_sort(F.collect_list(F.struct("split", "place", "line")))
+        joined = counted.filter(~whole).groupBy("file", F.floor((F.col("upto") + 1) / 2)).agg(F.array_join(parts["line"], "\n").alias("line"))
+        lines = counted.filter(whole).select("line", "file").unionByName(joined.select("line", "file"))
+    return lines.select(F.regexp_replace("line", "\r\\z", "").alias("line"), "file")
+
+
 def read_csv_typed(
     spark: SparkSession,
     path: str,
@@ -48,11 +72,11 @@ def read_csv_typed(
 ) -> LoadResult:
     """Read CSV files with a header against ``schema``; return loaded rows and rejects.
 
-    A record is one line. ``from_csv`` splits it into text fields and flags a wrong number of
+    ``csv_records`` finds the records. ``from_csv`` splits each into text fields and flags a wrong number of
     them; every field is then converted strictly. Raises ValueError if no header names the columns.
     """
     names = schema.fieldNames()
-    lines = spark.read.text(path).select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file"))
+    lines = csv_records(spark, path)
     is_header = F.replace("line", F.lit('"'), F.lit("")) == ",".join(names)
     if lines.filter(is_header).isEmpty():
         raise ValueError(f"{path} has no header line {','.join(names)}")

@@ -42,3 +42,22 @@ def test_a_file_without_its_header_is_refused(spark, tmp_path):
     path.write_text("other,columns\n1,2\n")
     with pytest.raises(ValueError):
         read_csv_typed(spark, str(path), spark.createDataFrame([], "a string, b string").schema)
+
+
+def test_fields_with_line_breaks_load_from_any_split(spark, tmp_path):
+    # Made-up notes: some span lines, hold quotes or commas, or look like a record of their own.
+    notes = ['one', 'two\nlines', 'a "quoted"\r\nword', '\n\n', '3,"x"\n4,y', "", "NULL", None] * 40
+    schema = spark.createDataFrame([], "id int, note string, last string").schema
+    quoted = lambda n: "NULL" if n is None else '"' + n.replace('"', '""') + '"'
+    for end in ("\n", "\r\n"):
+        path = tmp_path / f"notes{len(end)}.csv"
+        path.write_text("id,note,last" + end + "".join(f"{i},{quoted(n)},z{end}" for i, n in enumerate(notes)), newline="")
+        before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+        try:
+            found = read_csv_typed(spark, str(path), schema)
+            rows, rejects = found.table.collect(), found.rejects.collect()
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+        assert rejects == []
+        assert sorted(map(tuple, rows)) == [(i, n, "z") for i, n in enumerate(notes)]
