@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import fold_trim
 from ledgerline.operators.sequence import number_rows
+from ledgerline.session import checkpoint_dir
 
 
 def update_where(df: DataFrame, predicate: Column | None, assignments: dict[str, Column]) -> DataFrame:
@@ -95,13 +96,51 @@ def cascade_delete(
 def rekey(df: DataFrame, col: str, mapping: DataFrame, old: str = "old_key", new: str = "new_key") -> DataFrame:
     """Replace values of ``col`` found in ``mapping`` (old -> new); others stay. Row count is unchanged.
 
-    The mapping is deduplicated on the old key so a row can never be multiplied.
+    A key that maps to several new ones raises an error when the result is computed, instead of taking one of them.
+    Use ``key_change_outcomes`` to find out beforehand which changes clash.
     """
-    m = mapping.select(F.col(old).alias("_old"), F.col(new).alias("_new")).dropDuplicates(["_old"])
+    several = F.raise_error(F.concat(F.lit("several new keys for "), F.col(old).cast("string")))
+    one = F.when(F.min(new) == F.max(new), F.min(new)).when(F.count(new) > 0, several)
+    m = mapping.groupBy(F.col(old).alias("_old")).agg(one.alias("_new"))
     joined = df.join(m, df[col] == m["_old"], "left")
     return joined.select(*[F.coalesce(F.col("_new"), F.col(c)).alias(c) if c == col else F.col(c) for c in df.columns])
 
 
+def key_change_outcomes(requests: DataFrame, table: DataFrame, key: str, referenced: DataFrame | None = None) -> DataFrame:
+    """Decide which key changes can be made at once: distinct old_key and new_key of ``requests``, with ``outcome``.
+
+    The first of these that applies: ``unknown`` if no row has the old key, ``ambiguous`` if it asks for several new ones,
+    ``blocked`` if it is among the keys in ``referenced`` (one column), ``taken`` if another row has the new key after all
+    changes, else ``changed``. Rows may swap keys or pass them on in chains of any length. If several ask for one
+    key, the smallest old key gets it.
+
+    A request that waits for another row's key shares the fate of the chain's end: free, kept by its row, or closed to a
+    circle, in which all can move. Each pass doubles the steps followed.
+    """
+    checkpoint_dir(table.sparkSession)
+    held = table.select(F.col(key).alias("old_key")).dropna().distinct().withColumn("_held", F.lit(True))
+    kept = referenced.select(F.col(referenced.columns[0]).alias("old_key")).dropna().distinct() if referenced is not None else held.select("old_key").limit(0)
+    asked = requests.select("old_key", "new_key").distinct()
+    per_key = asked.groupBy("old_key").agg(F.count("*").alias("_asked"))
+    asked = asked.join(per_key, "old_key").join(held, "old_key", "left").join(kept.withColumn("_blocked", F.lit(True)), "old_key", "left")
+    early = F.when(F.col("_held").isNull(), "unknown").when(F.col("_asked") > 1, "ambiguous").when(F.col("_blocked"), "blocked")
+    asked = asked.select("old_key", "new_key", early.alias("early")).checkpoint()
+
+    moves = asked.filter("early IS NULL").groupBy("new_key").agg(F.min("old_key").alias("old_key"))
+    ends = moves.select("old_key", F.col("new_key").alias("end")).checkpoint()
+    for _ in range(ends.count().bit_length() + 1):
+        onward = ends.select(F.col("old_key").alias("end"), F.col("end").alias("_next"))
+        joined = ends.join(onward, "end", "left").select("old_key", F.coalesce("_next", "end").alias("end"), (F.col("_next") != F.col("end")).alias("_moved")).checkpoint()
+        ends = joined.select("old_key", "end")
+        if joined.filter("_moved").isEmpty():
+            break
+    # An end that is itself on the move lies on a circle; any other end is free unless a row holds it.
+    moving = moves.select(F.col("old_key").alias("end"))
+    stuck = ends.join(moving, "end", "left_anti").join(held.select(F.col("old_key").alias("end")), "end", "left_semi")
+    free = ends.join(stuck, "old_key", "left_anti").select("old_key", F.lit("changed").alias("late"))
+    return asked.join(free, "old_key", "left").select("old_key", "new_key", F.coalesce("early", "late", F.lit("taken")).alias("outcome"))
+
+
 def allocate_available(
     items: DataFrame,
     requests: DataFrame,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions import fold
-from ledgerline.maintenance.changes import consecutive_ids
+from ledgerline.maintenance.changes import consecutive_ids, key_change_outcomes, rekey
 from ledgerline.operators.graph import reachable_pairs
 from ledgerline.session import checkpoint_dir, fresh_output_path
 from ledgerline.sources import read_table
@@ -179,6 +179,23 @@ def import_chain(existing: dict[str, DataFrame], chain: dict[str, DataFrame], pa
     return orders.select(F.col("old").alias("old_order_id"), F.col("new").alias("order_id")).join(imported, "order_id").select("old_order_id", "order_id", "store_id", "staff_id")
 
 
+def renumber(tables: dict[str, DataFrame], store_changes: DataFrame, staff_changes: DataFrame, path: str) -> DataFrame:
+    """Change store and staff ids as requested (old_key, new_key) and report the outcome of each request.
+
+    A store's new id follows in all four tables. The id of a person who manages somebody or has handled an order
+    is blocked. The tables under ``path`` are replaced together.
+    """
+    staff, orders = tables["store_staff"], tables["store_orders"]
+    named = staff.select("manager_id").union(orders.select("staff_id"))
+    of_stores = key_change_outcomes(store_changes, tables["stores"], "store_id").checkpoint()
+    of_staff = key_change_outcomes(staff_changes, staff, "staff_id", named).checkpoint()
+    changed = {name: rekey(table, "store_id", of_stores.filter("outcome = 'changed'")) for name, table in tables.items()}
+    changed["store_staff"] = rekey(changed["store_staff"], "staff_id", of_staff.filter("outcome = 'changed'"))
+    publish(changed, path)
+    both = of_stores.select(F.lit("stores").alias("table_name"), "*").unionByName(of_staff.select(F.lit("store_staff").alias("table_name"), "*"))
+    return both.select("table_name", F.col("old_key").alias("old_id"), F.col("new_key").alias("new_id"), "outcome")
+
+
 def flag_column_rules(table: DataFrame, required: list[str], max_length: dict[str, int], unique: list[str]) -> DataFrame:
     """The rows with ``broken``: the (column_name, rule) pairs each one breaks.
 
