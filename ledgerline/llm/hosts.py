@@ -122,20 +122,21 @@ def judge(df: DataFrame, host: str = "source", text: str = "text", max_rate: flo
     """Measure every document and decide whether it is kept.
 
     Returns the columns of ``df`` (``text`` only if ``keep_text``), the measures, ``base_failed`` (too short, or more
-    than half of its words in repeated windows), ``host_rejected`` and ``kept``. A document without
-    a host is judged by its own measures. Each row gives one row, repeated rows included.
+    than half of its words in repeated windows), ``host_rejected`` and ``kept``; like-named columns are replaced. A document without
+    a host is judged by its own measures. Each row gives one row, repeated rows included, and an empty table none.
     """
     own = ("base_failed", "host_rejected", "kept", *MEASURES)
     measured = save_stage(with_measures(df.drop(*own), text, keep_text), "measures")
-    verdicts = host_verdicts(measured, host, max_rate).select(F.col("host").alias("_host"), F.col("rejected").alias("_rejected"))
+    mine = "_" * max(map(len, measured.columns))  # begins names that no column of the caller can have
+    verdicts = host_verdicts(measured, host, max_rate).select(F.col("host").alias(f"{mine}host"), F.col("rejected").alias(f"{mine}rejected"))
     rules = document_rules()
     failed = rules["too_short"] | rules["repetitive"]
     return (
-        measured.join(verdicts, F.col(host) == F.col("_host"), "left")
+        measured.join(verdicts, F.col(host) == F.col(f"{mine}host"), "left")
         .withColumn("base_failed", failed)
-        .withColumn("host_rejected", F.coalesce("_rejected", F.lit(False)))
+        .withColumn("host_rejected", F.coalesce(f"{mine}rejected", F.lit(False)))
         .withColumn("kept", ~F.col("base_failed") & ~F.col("host_rejected"))
-        .drop("_host", "_rejected")
+        .drop(f"{mine}host", f"{mine}rejected")
     )
 
 

@@ -260,27 +260,32 @@ def find(df: DataFrame, text: str = "text", min_probability: float = MIN_PROBABI
 
 
 def redact(df: DataFrame, text: str = "text", min_probability: float = MIN_PROBABILITY) -> DataFrame:
-    """Replace each personal span of ``text`` by its kind in angle brackets; spans that touch become one."""
-    found = find(df, text, min_probability)
+    """Replace each personal span of ``text`` by its kind in angle brackets; spans that touch become one.
+
+    All other columns stay as they are, whatever they are called. NULL and empty texts stay, each row
+    gives one row, and an empty table gives an empty table.
+    """
+    others = {n: f"c{i}" for i, n in enumerate(df.columns) if n != text}
+    aside = F.struct(F.lit(0).alias("c"), *(F.col(f"`{n}`").alias(c) for n, c in others.items()))
+    found = find(df.select(aside.alias("kept"), F.col(f"`{text}`").alias("text")), "text", min_probability)
 
     def start():
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
             names = batch.schema.names
             lines = []
-            for value, spans in zip(batch.column(names.index(text)), batch.column(names.index("spans")), strict=True):
+            for value, spans in zip(batch.column(names.index("text")), batch.column(names.index("spans")), strict=True):
                 line, parts, done = value.as_py(), [], 0
                 for span in sorted(spans.as_py(), key=lambda s: (s["start"], -s["end"])):
                     if span["start"] >= done:
                         parts += [line[done : span["start"]], f"<{KINDS[span['kind']]}>"]
                     done = max(done, span["end"])
                 lines.append(line if line is None else "".join([*parts, line[done:]]))
-            columns = {n: pa.array(lines, pa.string()) if n == text else batch.column(i) for i, n in enumerate(names) if n != "spans"}
-            return pa.RecordBatch.from_pydict(columns)
+            return pa.RecordBatch.from_pydict({"kept": batch.column(names.index("kept")), "text": pa.array(lines, pa.string())})
 
         return work
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in found.schema if f.name not in ("base", "spans"))
-    return map_batches(found.drop("base"), schema, start)
+    done = map_batches(found.select("kept", "text", "spans"), f"kept {found.schema['kept'].dataType.simpleString()}, text string", start)
+    return done.select(*(F.col("text" if n == text else f"kept.{others[n]}").alias(n) for n in df.columns))
 
 
 def span_list(spans: Column) -> Column:

@@ -365,6 +365,29 @@ def test_texts_without_letters_are_undetermined(spark, odd):
     assert {r.lang_pred for r in langid.identify(odd, []).collect()} == {"und"}
 
 
+def test_numeric_signs_are_no_letters(spark):
+    texts = {"½": "und", "² 1": "und", "½a": "en", "": "und"}
+    rows = spark.createDataFrame([(t, "old", 9.0) for t in texts], "text string, lang_pred string, score double")
+    found = langid.identify(rows.withColumn("line", F.col("text")), [("en", 1, "a", 0.5)])
+    assert {r.line: r.lang_pred for r in found.collect()} == texts and found.columns == ["line", "lang_pred", "score"]
+    assert langid.identify(rows.limit(0), [("en", 1, "a", 0.5)]).count() == 0
+
+
+# Names that the operators use themselves
+
+
+def test_callers_columns_survive_whatever_they_are_called(spark):
+    # Made-up rows: an address to redact, twice, and a text without any.
+    rows = spark.createDataFrame([("mail a@b.example", "x", 1)] * 2 + [(None, None, None)], "text string, source string, base int")
+    rows = rows.withColumns({"spans": F.lit("s"), "_host": F.lit("h"), "kept": F.lit(5), "cell.a": F.lit(2)})
+    redacted = pii.redact(rows)
+    assert redacted.columns == rows.columns
+    assert sorted(map(tuple, redacted.collect()), key=str) == sorted([("mail <email>", "x", 1, "s", "h", 5, 2)] * 2 + [(None, None, None, "s", "h", 5, 2)], key=str)
+    assert pii.redact(rows.select("text")).count() == 3 and pii.redact(rows.limit(0)).count() == 0
+    judged = hosts.judge(rows.drop("cell.a"))
+    assert {r._host for r in judged.collect()} == {"h"} and judged.count() == 3 and hosts.judge(rows.drop("cell.a").limit(0)).count() == 0
+
+
 # Preference pairs
 
 
