@@ -251,7 +251,8 @@ def above_weekly_average(shipments: DataFrame) -> DataFrame:
     s = distinct_shipments(shipments).select("shipment_id", *LANE, "date", "lead_time_days").withColumn("week", us_week("date"))
     weekly = s.groupBy(*LANE, "week").agg(F.avg("lead_time_days").alias("weekly_avg_lead_time"))
     out = attach_group_values(s, weekly, [*LANE, "week"])
-    flag = F.when(F.col("lead_time_days") > F.col("weekly_avg_lead_time"), F.lit(1)).otherwise(F.lit(0))
+    # The mean of equal values can differ from them in its last digits, depending on the order they are summed in.
+    flag = F.when(F.col("lead_time_days") - F.col("weekly_avg_lead_time") > 1e-9, F.lit(1)).otherwise(F.lit(0))
     return out.withColumn("above_weekly_avg", flag).select(
         "shipment_id", *LANE, "week", "lead_time_days", "weekly_avg_lead_time", "above_weekly_avg"
     )

@@ -167,7 +167,7 @@ SELECT product_category, transport_mode, shipments FROM (
 ABOVE_WEEKLY_AVERAGE = _S + f"""
 , w AS (SELECT *, {_US_WEEK.format(d='date')} AS week FROM s)
 SELECT shipment_id, origin_port, destination_port, week, lead_time_days, weekly_avg_lead_time,
-       CASE WHEN lead_time_days > weekly_avg_lead_time THEN 1 ELSE 0 END AS above_weekly_avg FROM (
+       CASE WHEN lead_time_days - weekly_avg_lead_time > 1e-9 THEN 1 ELSE 0 END AS above_weekly_avg FROM (
   SELECT *, avg(lead_time_days) OVER (PARTITION BY origin_port, destination_port, week) AS weekly_avg_lead_time FROM w)
 """
 
