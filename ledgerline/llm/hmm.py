@@ -2,8 +2,9 @@
 
 Training rounds work on word classes, so that what they exchange has a fixed size. The most frequent
 words are classes of their own; the others are classed by how they end. A last pass then counts how
-often each state emits each single word. These emissions grow with the corpus and stay in a table;
-only those of the most frequent words are sent to every task, and the others are joined.
+often each state emits each single word. These emissions grow with the corpus; only those of the most
+frequent words are sent to every task. The others are summed where a word's occurrences meet, and go
+back to the texts that hold the word.
 
 Each training round is one pass: tasks run the forward and backward recursions over their
 documents, and the expected counts are summed across tasks. The score of a text is exact: the
@@ -15,13 +16,12 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.frames import SLICE_BYTES, held_out, map_batches, save_stage, slices
@@ -162,16 +162,17 @@ class Model:
         return out
 
 
-def train(encoded: DataFrame, class_counts: np.ndarray, states: int = STATES, rounds: int = ROUNDS) -> Model:
-    """Baum-Welch over the column ``classes`` of all rows; every round is one pass over the table."""
+def train(encoded: DataFrame, known: np.ndarray, class_counts: np.ndarray, states: int = STATES, rounds: int = ROUNDS) -> Model:
+    """Baum-Welch over the texts of all rows; every round is one pass over the table.
+
+    ``known`` holds the classes of the frequent words.
+    """
     shares = (class_counts + 0.5) / (class_counts + 0.5).sum()
     model = Model.first(shares, states)
     size = len(shares)
-    tasks = 8 * encoded.sparkSession.sparkContext.defaultParallelism
     for _ in range(rounds):
-        counts = _expected_counts(encoded.select("classes").coalesce(tasks), model)
         found = np.zeros(states * (1 + states + size))
-        for cell, value in counts.collect():  # as many rows as the model has parameters
+        for cell, value in _expected_counts(encoded, known, model).collect():  # as many rows as the model has parameters
             found[cell] = value
         start, move, emit = found[:states], found[states : states * (states + 1)], found[states * (states + 1) :]
         start, move = start + 1.0, move.reshape(states, states) + 1.0
@@ -180,93 +181,90 @@ def train(encoded: DataFrame, class_counts: np.ndarray, states: int = STATES, ro
     return model
 
 
-def _expected_counts(encoded: DataFrame, model: Model) -> DataFrame:
+def _expected_counts(encoded: DataFrame, known: np.ndarray, model: Model) -> DataFrame:
     """Sum of the expected counts of all tasks: columns cell and value."""
-    shared = encoded.sparkSession.sparkContext.broadcast(model)
+    shared = encoded.sparkSession.sparkContext.broadcast((known, model))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, total = shared.value, None
+        (known, model), total = shared.value, None
         for batch in batches:
-            for classes, lengths in joined_classes(batch.column(0)):
-                found = np.concatenate([x.ravel() for x in model.expected_counts(classes, lengths)])
+            for part in slices(batch, SLICE_BYTES):
+                words, lengths, rare_classes, _ = joined_words(part, len(known))
+                found = np.concatenate([x.ravel() for x in model.expected_counts(classes_of(words, known, rare_classes), lengths)])
                 total = found if total is None else total + found
         if total is not None:
             cells = np.flatnonzero(total)
             yield pa.RecordBatch.from_pydict({"cell": pa.array(cells), "value": pa.array(total[cells])})
 
-    return encoded.mapInArrow(run, "cell long, value double").groupBy("cell").agg(F.sum("value").alias("value"))
+    return few_tasks(encoded.select("words", "rare_classes")).mapInArrow(run, "cell long, value double").groupBy("cell").agg(F.sum("value").alias("value"))
+
+
+def few_tasks(encoded: DataFrame) -> DataFrame:
+    """The same rows in at most eight tasks a core, for passes whose tasks each return a whole model."""
+    return encoded.coalesce(8 * encoded.sparkSession.sparkContext.defaultParallelism)
+
+
+class Numbers(dict):
+    """Numbers of words. New words are numbered on and listed in ``new`` until they are forgotten."""
+
+    def __init__(self, words: list[bytes]):
+        super().__init__(zip(words, range(len(words)), strict=True))
+        self.new: list[bytes] = []
 
+    def __missing__(self, word: bytes) -> int:
+        number = self[word] = len(self)
+        self.new.append(word)
+        return number
 
-def joined_classes(column: pa.Array, most: int = 400_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Classes of successive texts joined into arrays of about ``most`` tokens, with the texts' lengths."""
-    held, filled = [], 0
-    for value in column:
-        held.append(np.frombuffer(value.as_buffer(), np.uint16))
-        filled += len(held[-1])
-        if filled >= most:
-            yield np.concatenate(held).astype(np.int64), np.array(list(map(len, held)))
-            held, filled = [], 0
-    if held:
-        yield np.concatenate(held).astype(np.int64), np.array(list(map(len, held)))
+    def forget(self) -> list[bytes]:
+        """Drop the new words and return them."""
+        new, self.new = self.new, []
+        for word in new:
+            del self[word]
+        return new
 
 
 def encode(df: DataFrame, frequent: list[tuple[bytes, int]], text: str) -> DataFrame:
-    """Replace ``text`` by n_tokens, classes, words, and what the shipped word counts say of it.
+    """Replace ``text`` by n_tokens, words, and what the shipped word counts say of it.
 
     ``frequent`` holds the most frequent words with their counts, in order. ``count_logs`` sums
     log10(count + 1) of the tokens among them and ``n_frequent`` counts those tokens; ``rare``
-    lists the other words with their number in the text, for a join with the table of all words, and
-    ``rare_classes`` their classes. ``words`` numbers the tokens: first the frequent words, then the
-    text's rare ones.
+    lists the other words with their number in the text, and ``rare_classes`` their classes.
+    ``words`` numbers the tokens: first the frequent words, then the text's rare ones.
     """
     shared = df.sparkSession.sparkContext.broadcast(frequent)
     kept = [f for f in df.schema if f.name != text]
 
     def start():
-        logs = {word: math.log10(n + 1) for word, n in shared.value}
-        classes = {word: i for i, (word, _) in enumerate(shared.value[:OWN_CLASSES])}
-        classes[END] = CLASSES - 1
-
-        def class_of(word: bytes) -> int:
-            return classes[word] if word in classes else ending_class(word)
-
-        numbers = {word: i for i, word in enumerate(logs)}
-        known = np.array([*map(class_of, logs), 0], np.uint16)
+        numbers = Numbers([word for word, _ in shared.value])
+        logs = np.log10(np.array([n for _, n in shared.value], float) + 1)
 
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
             names = batch.schema.names
-            out = {n: [] for n in ("n_tokens", "n_frequent", "count_logs", "classes", "words", "rare_classes")}
-            rare_words, times, ends = [], [], [0]
+            out = {n: [] for n in ("n_tokens", "n_frequent", "count_logs", "words", "rare_classes")}
+            rare_words, times, ends = [], [np.empty(0, np.int64)], [0]
             for value in batch.column(names.index(text)):
                 words = tokens(value.as_py())
-                found = Counter(words)
-                rare = [w for w in found if w not in logs]
-                n_rare = [found[w] for w in rare]
-                numbers.update(zip(rare, range(len(logs), len(logs) + len(rare)), strict=True))
                 placed = np.fromiter(map(numbers.__getitem__, words), np.uint32, len(words))
-                for w in rare:
-                    del numbers[w]
-                rare_classes = np.fromiter(map(class_of, rare), np.uint16, len(rare))
-                classed, is_rare = known[np.minimum(placed, len(logs))], placed >= len(logs)
-                classed[is_rare] = rare_classes[placed[is_rare] - len(logs)]
-                out["classes"].append(classed.tobytes())
+                rare = numbers.forget()
+                is_rare = placed >= len(logs)
                 out["words"].append(placed.tobytes())
-                out["rare_classes"].append(rare_classes.tobytes())
+                out["rare_classes"].append(np.array([CLASSES - 1 if w == END else ending_class(w) for w in rare], np.uint16).tobytes())
                 out["n_tokens"].append(len(words))
-                out["n_frequent"].append(len(words) - sum(n_rare))
-                out["count_logs"].append(float(sum([logs[w] * n for w, n in found.items() if w in logs])))
+                out["n_frequent"].append(len(words) - int(is_rare.sum()))
+                out["count_logs"].append(float(logs[placed[~is_rare]].sum()))
                 rare_words += rare
-                times += n_rare
-                ends.append(len(times))
-            types = {"n_tokens": pa.int64(), "n_frequent": pa.int64(), "count_logs": pa.float64(), "classes": pa.binary(), "words": pa.binary(), "rare_classes": pa.binary()}
+                times.append(np.bincount(placed[is_rare] - len(logs), minlength=len(rare)))
+                ends.append(len(rare_words))
+            types = {"n_tokens": pa.int64(), "n_frequent": pa.int64(), "count_logs": pa.float64(), "words": pa.binary(), "rare_classes": pa.binary()}
             columns = {f.name: batch.column(names.index(f.name)) for f in kept}
             columns |= {n: pa.array(v, types[n]) for n, v in out.items()}
-            pairs = pa.StructArray.from_arrays([pa.array(rare_words, pa.binary()), pa.array(times, pa.int32())], ["word", "times"])
+            pairs = pa.StructArray.from_arrays([pa.array(rare_words, pa.binary()), pa.array(np.concatenate(times), pa.int32())], ["word", "times"])
             return pa.RecordBatch.from_pydict(columns | {"rare": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pairs)})
 
         return work
 
-    own = "n_tokens long, n_frequent long, count_logs double, classes binary, words binary, rare_classes binary, rare array<struct<word:binary,times:int>>"
+    own = "n_tokens long, n_frequent long, count_logs double, words binary, rare_classes binary, rare array<struct<word:binary,times:int>>"
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), own])
     return map_batches(df.select(*(F.col(f"`{f.name}`") for f in kept), F.col(text).cast("binary").alias(text)), schema, start)
 
@@ -289,37 +287,82 @@ def joined_words(batch: pa.RecordBatch, n_frequent: int) -> tuple[np.ndarray, np
     return words, lengths, rare_classes, first
 
 
+def classes_of(words: np.ndarray, known: np.ndarray, rare_classes: np.ndarray) -> np.ndarray:
+    """Classes of numbered words: ``known`` for the frequent ones, then those of the rare ones."""
+    return np.concatenate([known, rare_classes])[words]
+
+
 def state_columns(states: int) -> list[str]:
     """Names of the columns that hold a word's expected emissions by state."""
     return [f"by_{s}" for s in range(states)]
 
 
-def word_emissions(encoded: DataFrame, frequent: list[tuple[bytes, int]], model: Model) -> DataFrame:
-    """How often each word occurs and is expected from each state: columns word, n and ``state_columns``."""
-    shared = encoded.sparkSession.sparkContext.broadcast((model, [word for word, _ in frequent]))
+def frequent_emissions(encoded: DataFrame, known: np.ndarray, model: Model) -> np.ndarray:
+    """Expected emissions of each frequent word by each state; the last row sums those of all rare words."""
+    shared = encoded.sparkSession.sparkContext.broadcast((known, model))
     columns = state_columns(len(model.start))
 
-    def rows(words: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
-        n = pa.array(np.rint(counts.sum(1)).astype(np.int64))
-        return pa.RecordBatch.from_pydict({"word": words, "n": n} | {c: pa.array(counts[:, s]) for s, c in enumerate(columns)})
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, names = shared.value
-        total = np.zeros((len(names), len(columns)))
+        known, model = shared.value
+        total = np.zeros((len(known) + 1, len(columns)))
         for batch in batches:
             for part in slices(batch, SLICE_BYTES):
-                words, lengths, rare_classes, _ = joined_words(part, len(names))
-                classes, _ = joined(part.column("classes"), np.uint16)
-                if len(lengths):
-                    found = model.expected_counts(classes, lengths, words, len(names) + len(rare_classes))[2]
-                    total += found[: len(names)]
-                    yield rows(part.column("rare").flatten().field("word"), found[len(names) :])
+                words, lengths, rare_classes, _ = joined_words(part, len(known))
+                total += model.expected_counts(classes_of(words, known, rare_classes), lengths, np.minimum(words, len(known)), len(total))[2]
         seen = np.flatnonzero(total.sum(1))
-        yield rows(pa.array([names[i] for i in seen], pa.binary()), total[seen])
+        yield pa.RecordBatch.from_pydict({"number": pa.array(seen, pa.int32())} | {c: pa.array(total[seen, s], pa.float32()) for s, c in enumerate(columns)})
+
+    schema = ", ".join(["number int", *(f"{c} float" for c in columns)])
+    found = few_tasks(encoded.select("words", "rare_classes")).mapInArrow(run, schema)
+    sums = found.groupBy("number").agg(*(F.sum(c).alias(c) for c in columns)).toArrow()  # a row for each shipped word
+    out = np.zeros((len(known) + 1, len(columns)))
+    out[sums["number"].to_numpy()] = np.stack([sums[c].to_numpy() for c in columns], 1)
+    return out
 
-    schema = ", ".join(["word binary, n long", *(f"{c} double" for c in columns)])
-    found = encoded.select("classes", "words", "rare_classes", "rare").mapInArrow(run, schema)
-    return found.groupBy("word").agg(*(F.sum(c).alias(c) for c in ("n", *columns)))
+
+def rare_emissions(encoded: DataFrame, known: np.ndarray, model: Model) -> DataFrame:
+    """What the training texts say of the rare words of each text, one row a text that has such words.
+
+    Columns: row, n_rare (tokens among them that occur in training), rare_logs (sum of log10(count + 1) of those
+    tokens) and learned (place of the word in the text's list, expected emissions by state). A
+    rare word is less frequent than all shipped ones, so no word brings a large share of the rows together.
+    """
+    shared = encoded.sparkSession.sparkContext.broadcast((known, model))
+    states = len(model.start)
+
+    def entries(part: pa.RecordBatch, known: np.ndarray, model: Model | None) -> pa.RecordBatch:
+        """One row for each text and rare word; ``by`` is NULL without a model to learn from the texts."""
+        rare = part.column("rare")
+        owner, found = pc.list_parent_indices(rare).to_numpy(), rare.flatten()
+        by = pa.nulls(len(found), pa.list_(pa.float32()))
+        words, lengths, rare_classes, first = joined_words(part, len(known))
+        if model and len(found):
+            at = np.maximum(words - len(known) + 1, 0)  # all frequent words count as number 0
+            emitted = model.expected_counts(classes_of(words, known, rare_classes), lengths, at, len(found) + 1)[2][1:]
+            by = pa.ListArray.from_arrays(pa.array(np.arange(len(found) + 1) * states, pa.int32()), pa.array(emitted.ravel(), pa.float32()))
+        place = pa.array(np.arange(len(found)) - first[owner], pa.int32())
+        return pa.RecordBatch.from_pydict(
+            {"row": part.column("row").take(pa.array(owner)), "place": place, "word": found.field("word"), "times": found.field("times"), "by": by}
+        )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, model = shared.value
+        for batch in batches:
+            for part in slices(batch, SLICE_BYTES):
+                held = pc.fill_null(part.column("held"), True)
+                yield entries(part.filter(pc.invert(held)), known, model)
+                yield entries(part.filter(held), known, None)
+
+    found = encoded.select("row", "held", "words", "rare_classes", "rare").mapInArrow(run, "row long, place int, word binary, times int, by array<float>")
+    same_word = Window.partitionBy("word")
+    # Dealt out by word before the sums are named, so that the short lists travel and not the sums' wide columns.
+    summed = found.repartition("word").select("row", "place", "times", F.array(*(F.sum(F.col("by")[s]).over(same_word).cast("float") for s in range(states))).alias("by"))
+    n = F.round(sum(F.col("by")[s].cast("double") for s in range(states)))
+    return (
+        summed.filter(F.col("by")[0].isNotNull())
+        .groupBy("row")
+        .agg(F.sum("times").alias("n_rare"), F.sum(F.col("times") * F.log10(n + 1)).alias("rare_logs"), F.collect_list(F.struct("place", "by")).alias("learned"))
+    )
 
 
 def likelihoods(encoded: DataFrame, model: Model, shipped: np.ndarray, imagined: np.ndarray, totals: np.ndarray) -> DataFrame:
@@ -341,7 +384,7 @@ def likelihoods(encoded: DataFrame, model: Model, shipped: np.ndarray, imagined:
             learned = batch.column("learned")
             owner, found = pc.list_parent_indices(learned).to_numpy(), learned.flatten()
             at = len(shipped) + first[owner] + found.field("place").to_numpy()
-            emit[at] += np.stack([found.field(c).to_numpy() for c in state_columns(len(totals))], 1) / totals
+            emit[at] += found.field("by").flatten().to_numpy().reshape(-1, len(totals)) / totals
             scores = Model(model.start, model.move, emit).log10_likelihood(words, lengths)
             columns = {f.name: batch.column(f.name) for f in kept}
             return pa.RecordBatch.from_pydict(columns | {"score": pa.array(scores, pa.float64())})
@@ -367,8 +410,9 @@ def score_texts(df: DataFrame, held: str = "held_out", key: str = "doc_id", text
     most = counts.select("word", "n").orderBy(F.desc("n"), "word").limit(SHIPPED_WORDS).toArrow()
     frequent = list(zip(most["word"].to_pylist(), most["n"].to_pylist(), strict=True))
 
+    known = np.array([CLASSES - 1 if w == END else i if i < OWN_CLASSES else ending_class(w) for i, (w, _) in enumerate(frequent)], np.uint16)
     own = counts.sparkSession.createDataFrame(
-        [(bytearray(w), i) for i, (w, _) in enumerate(frequent[:OWN_CLASSES]) if w != END] + [(bytearray(END), CLASSES - 1)], "word binary, own int"
+        [(bytearray(w), int(c)) for (w, _), c in zip(frequent[:OWN_CLASSES], known, strict=False) if w != END] + [(bytearray(END), CLASSES - 1)], "word binary, own int"
     )
     sizes = np.zeros((2, CLASSES))
     by_class = counts.join(F.broadcast(own), "word", "left").groupBy(F.coalesce("own", ending_class_column(F.col("word"))).alias("class"))
@@ -377,38 +421,20 @@ def score_texts(df: DataFrame, held: str = "held_out", key: str = "doc_id", text
 
     encoded = save_stage(encode(docs, frequent, "text"), "encoded-texts")
     trained = encoded.filter(~F.col("held"))
-    model = train(trained, sizes[0])
-    columns = state_columns(len(model.start))
-    learned = save_stage(word_emissions(trained, frequent, model), "word-emissions")
+    model = train(trained, known, sizes[0])
 
     imagined = model.emit * model.usual()
     imagined /= imagined.sum(1, keepdims=True)
     places = sizes[1].copy()
     places[OWN_CLASSES:-1] += 1  # room for unseen words
-    totals = np.array(learned.agg(*(F.coalesce(F.sum(c), F.lit(0.0)) for c in columns)).first()) + places @ imagined
-    top = learned.orderBy(F.desc("n"), "word").limit(SHIPPED_WORDS).toArrow()
-    shipped = np.zeros((len(frequent), len(columns)))
-    at = pc.index_in(top["word"], pa.array([w for w, _ in frequent], top["word"].type)).to_numpy()
-    shipped[at] = np.stack([top[c].to_numpy() for c in columns], 1)
-    classes = {w: i for i, (w, _) in enumerate(frequent[:OWN_CLASSES])} | {END: CLASSES - 1}
-    shipped += imagined[[classes[w] if w in classes else ending_class(w) for w, _ in frequent]] if frequent else 0
-    shipped /= totals
-
-    rare = (
-        encoded.select("row", F.posexplode("rare").alias("place", "rare"))
-        .select("row", "place", "rare.word", "rare.times")
-        .join(learned, "word")
-        .groupBy("row")
-        .agg(
-            F.sum("times").alias("n_rare"),
-            F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("rare_logs"),
-            F.collect_list(F.struct("place", *columns)).alias("learned"),
-        )
-    )
-    none = F.array().cast("array<struct<" + ",".join(["place:int", *(f"{c}:double" for c in columns)]) + ">>")
-    known = encoded.drop("classes", "rare").join(rare, "row", "left").withColumn("learned", F.coalesce("learned", none))
+    emitted = frequent_emissions(trained, known, model)
+    totals = emitted.sum(0) + places @ imagined
+    shipped = (emitted[:-1] + imagined[known]) / totals
+
+    none = F.array().cast("array<struct<place:int,by:array<float>>>")
+    texts = encoded.drop("rare").join(rare_emissions(encoded, known, model), "row", "left").withColumn("learned", F.coalesce("learned", none))
     logs = F.col("count_logs") + F.coalesce("rare_logs", F.lit(0.0))
-    return likelihoods(known, model, shipped, imagined, totals).select(
+    return likelihoods(texts, model, shipped, imagined, totals).select(
         F.col("key").alias(key),
         F.col("held").alias(held),
         "n_tokens",
