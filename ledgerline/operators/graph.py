@@ -57,3 +57,25 @@ def reachable_pairs(edges: DataFrame, src: str, dst: str, hops: str = "min_hops"
             known = known.checkpoint()
         frontier = nxt
     return known.select(F.col("_a").alias(src), F.col("_c").alias(dst), F.col(hops).cast("int"))
+
+
+def safest_paths(edges: DataFrame, src: str, dst: str, safety: str) -> DataFrame:
+    """The path with the largest product of ``safety`` between every two different nodes, however long.
+
+    ``edges`` has one row per pair of nodes and safeties from 0 to 1. Returns src, dst, the product and
+    ``route``, the nodes in travel order. Each round extends only the paths that the last one improved. A path is
+    replaced only by a safer one, so none passes a node twice. The result is bounded by the square of
+    the node count.
+    """
+    checkpoint_dir(edges.sparkSession)
+    edges = edges.filter(F.col(src) != F.col(dst)).select(F.col(src).alias("a"), F.col(dst).alias("c"), F.col(safety).alias("safety")).checkpoint()
+    onward = edges.select(F.col("a").alias("b"), F.col("c").alias("next"), F.col("safety").alias("step"))
+    best = better = edges.withColumn("route", F.array("a", "c")).checkpoint()
+    while not better.isEmpty():
+        longer = better.withColumnRenamed("c", "b").join(onward, "b").filter("next != a")
+        found = longer.select("a", F.col("next").alias("c"), F.struct((F.col("safety") * F.col("step")).alias("safety"), F.concat("route", F.array("next")).alias("route")).alias("path"))
+        found = found.groupBy("a", "c").agg(F.max("path").alias("path")).select("a", "c", "path.*")
+        known = best.select("a", "c", F.col("safety").alias("known"))
+        better = found.join(known, ["a", "c"], "left").filter("known IS NULL OR safety > known").drop("known").checkpoint()
+        best = best.join(better, ["a", "c"], "left_anti").unionByName(better).checkpoint()
+    return best.select(F.col("a").alias(src), F.col("c").alias(dst), F.col("safety").alias(safety), "route")

@@ -294,3 +294,39 @@ def ecom_cohort_retention(spark, root):
 def ecom_customer_rfm(spark: SparkSession, root: str) -> DataFrame:
     """Customers scored by how recently, how often and for how much they bought."""
     return customer_scores(read_table(spark, root, "orders"), read_table(spark, root, "lineitem"))
+
+
+SUBTOTALS = {
+    "all": [],
+    "region": ["region"],
+    "nation": ["region", "nation"],
+    "year": ["year"],
+    "region_year": ["region", "year"],
+    "nation_year": ["region", "nation", "year"],
+}
+
+
+def sales_subtotals(lineitem: DataFrame, orders: DataFrame, customer: DataFrame, nation: DataFrame, region: DataFrame) -> DataFrame:
+    """Sales and different customers at every level of ``SUBTOTALS``.
+
+    Sales without a known order, customer or place count under NULL. Lines are summed by order and
+    then by customer and year before they are repeated for the levels.
+    """
+    places = nation.join(region, F.col("n_regionkey") == F.col("r_regionkey"), "left").select("n_nationkey", F.col("n_name").alias("nation"), F.col("r_name").alias("region"))
+    per_order = lineitem.groupBy(F.col("l_orderkey").alias("o_orderkey")).agg(F.sum("l_extendedprice").alias("sales"))
+    bought = per_order.join(orders.select("o_orderkey", "o_custkey", F.year("o_orderdate").alias("year")), "o_orderkey", "left")
+    by_customer = bought.groupBy("o_custkey", "year").agg(F.sum("sales").alias("sales"))
+    placed = by_customer.join(customer.select(F.col("c_custkey").alias("o_custkey"), F.col("c_nationkey").alias("n_nationkey")), "o_custkey", "left").join(places, "n_nationkey", "left")
+
+    columns = ["region", "nation", "year"]
+    numbers = {name: sum(2 ** (2 - i) for i, c in enumerate(columns) if c not in used) for name, used in SUBTOTALS.items()}
+    level = F.coalesce(*(F.when(F.col("_level") == number, name) for name, number in numbers.items()))
+    summed = placed.groupingSets([[F.col(c) for c in used] for used in SUBTOTALS.values()], *columns).agg(
+        F.grouping_id().alias("_level"), F.sum("sales").alias("sales"), F.count_distinct("o_custkey").alias("customers")
+    )
+    return summed.select(level.alias("level"), *columns, "sales", "customers")
+
+
+def ecom_sales_subtotals(spark: SparkSession, root: str) -> DataFrame:
+    """Sales and customers by region, nation and year, with subtotals and a grand total."""
+    return sales_subtotals(*(read_table(spark, root, name) for name in ("lineitem", "orders", "customer", "nation", "region")))

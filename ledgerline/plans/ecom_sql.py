@@ -87,3 +87,15 @@ SELECT *, 1 + 5 * (rank() OVER (ORDER BY last_order) - 1) // count(*) OVER () AS
        1 + 5 * (rank() OVER (ORDER BY spend) - 1) // count(*) OVER () AS monetary_score
 FROM c
 """
+
+SALES_SUBTOTALS = """
+WITH s AS (SELECT r_name AS region, n_name AS nation, CAST(year(o_orderdate) AS INTEGER) AS year, l_extendedprice AS price, o_custkey
+           FROM lineitem LEFT JOIN orders ON l_orderkey = o_orderkey LEFT JOIN customer ON o_custkey = c_custkey
+           LEFT JOIN nation ON c_nationkey = n_nationkey LEFT JOIN region ON n_regionkey = r_regionkey)
+SELECT 'all', NULL, NULL, NULL, sum(price), count(DISTINCT o_custkey) FROM s
+UNION ALL SELECT 'region', region, NULL, NULL, sum(price), count(DISTINCT o_custkey) FROM s GROUP BY region
+UNION ALL SELECT 'nation', region, nation, NULL, sum(price), count(DISTINCT o_custkey) FROM s GROUP BY region, nation
+UNION ALL SELECT 'year', NULL, NULL, year, sum(price), count(DISTINCT o_custkey) FROM s GROUP BY year
+UNION ALL SELECT 'region_year', region, NULL, year, sum(price), count(DISTINCT o_custkey) FROM s GROUP BY region, year
+UNION ALL SELECT 'nation_year', region, nation, year, sum(price), count(DISTINCT o_custkey) FROM s GROUP BY region, nation, year
+"""

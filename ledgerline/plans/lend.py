@@ -21,6 +21,7 @@ from ledgerline.operators.sequence import resetting_sums
 from ledgerline.session import fresh_output_path
 from ledgerline.sources import read_table
 from ledgerline.sources.tables import table_exists
+from ledgerline.sources.versions import publish
 
 AS_OF = dt.datetime(2026, 7, 1, 12, 0, 0)
 
@@ -367,3 +368,33 @@ def lend_wear_since_damage(spark, root):
 def lend_copies_needed(spark, root):
     """The largest number of copies of each book on loan at the same time."""
     return copies_needed(_t(spark, root, "book_loans"), _t(spark, root, "book_returns"))
+
+
+def member_versions(members: DataFrame) -> DataFrame:
+    """One row per version of a member's details, valid from valid_from up to the day before valid_to.
+
+    The last version has no end. Of several rows of one member and day the one with the smallest name and
+    then address counts, NULL last.
+    """
+    details = F.struct("member_name", F.col("member_address").isNull().alias("unknown"), "member_address")
+    days = members.groupBy("member_id", F.col("reg_date").alias("valid_from")).agg(F.min(details).alias("details"))
+    following = F.lead("valid_from").over(Window.partitionBy("member_id").orderBy("valid_from"))
+    return days.select("member_id", "details.member_name", "details.member_address", "valid_from", following.alias("valid_to"))
+
+
+def loans_with_member(loans: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each loan with the member's name and address as they were on its day; NULL where none was valid."""
+    of_member = (F.col("issued_member_id") == F.col("member_id")) & (F.col("issued_date") >= F.col("valid_from"))
+    valid = of_member & (F.col("valid_to").isNull() | (F.col("issued_date") < F.col("valid_to")))
+    joined = loans.select("issued_id", "issued_member_id", "issued_date").join(versions, valid, "left")
+    return joined.select("issued_id", "issued_member_id", "issued_date", "member_name", "member_address", "valid_from")
+
+
+def lend_member_history(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Write the history of all members' details, and give each loan those valid on its day.
+
+    The table ``member_history`` under ``path`` (a fresh folder by default) is replaced.
+    """
+    versions = member_versions(read_table(spark, root, "library_members"))
+    written = publish({"member_history": versions}, path or fresh_output_path(spark, "member-history"))
+    return loans_with_member(read_table(spark, root, "book_loans"), written["member_history"])

@@ -120,3 +120,11 @@ n AS (SELECT d.isbn, d.a AS day, (SELECT count(*) FROM l WHERE l.isbn = d.isbn A
       FROM (SELECT DISTINCT isbn, a FROM l) d)
 SELECT isbn, max(copies), arg_min(day, (-copies, day)) FROM n GROUP BY isbn
 """
+
+LOANS_WITH_MEMBER = """
+WITH v AS (SELECT * FROM library_members QUALIFY row_number() OVER (
+             PARTITION BY member_id, reg_date ORDER BY member_name NULLS LAST, member_address NULLS LAST) = 1)
+SELECT issued_id, issued_member_id, issued_date, member_name, member_address, reg_date
+FROM book_loans LEFT JOIN v ON member_id = issued_member_id AND reg_date <= issued_date
+QUALIFY row_number() OVER (PARTITION BY issued_id ORDER BY reg_date DESC NULLS LAST) = 1
+"""

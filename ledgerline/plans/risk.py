@@ -30,7 +30,7 @@ from ledgerline.operators.sequence import (
     streak_runs,
 )
 from ledgerline.operators.stats import group_mode, group_percentiles, iqr_outliers, min_max_scaler, pearson, running_median, scaled
-from ledgerline.operators.graph import reachable_pairs, two_hop_pairs
+from ledgerline.operators.graph import reachable_pairs, safest_paths, two_hop_pairs
 from ledgerline.operators.pairs import cooccurring_pairs
 from ledgerline.session import checkpoint_dir, fresh_output_path
 from ledgerline.sources import read_table
@@ -636,3 +636,19 @@ def validate_shipments(spark: SparkSession, shipments: DataFrame, out_dir: str)
 def risk_validate_shipments(spark, root, out_dir: str | None = None):
     """Validate shipments, write clean and quarantined rows, return counts per rule."""
     return validate_shipments(spark, _ship(spark, root), out_dir or fresh_output_path(spark, "shipments_validated"))
+
+
+def safest_routes(shipments: DataFrame, least_shipments: int = 10) -> DataFrame:
+    """The route with the smallest chance of disruption between every two ports.
+
+    A lane counts if it has at least ``least_shipments`` shipments; its safety is their undisturbed share.
+    """
+    known = shipments.select("shipment_id", "origin_port", "destination_port", "disruption_occurred").dropna(subset=["origin_port", "destination_port", "disruption_occurred"])
+    lanes = known.distinct().groupBy("origin_port", "destination_port").agg(F.count("*").alias("n"), F.count_if(F.col("disruption_occurred") == 0).alias("safe"))
+    usable = lanes.filter(F.col("n") >= least_shipments).withColumn("safety", F.col("safe") / F.col("n"))
+    return safest_paths(usable, "origin_port", "destination_port", "safety")
+
+
+def risk_safest_routes(spark: SparkSession, root: str) -> DataFrame:
+    """The safest route between every two ports, through any number of other ports."""
+    return safest_routes(read_table(spark, root, "shipments"))

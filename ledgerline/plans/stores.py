@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import fold
@@ -289,3 +289,36 @@ def retail_active_staff_count(spark: SparkSession, root: str) -> DataFrame:
 def retail_store_states(spark: SparkSession, root: str) -> DataFrame:
     """The states in which the chain has stores."""
     return store_states(read_table(spark, root, "stores"))
+
+
+def balance_stock(stocks: DataFrame) -> DataFrame:
+    """The fewest unit moves after which a product's stock differs by at most one between its stores.
+
+    Units left over go to the stores that held most. The units sent and the units lacking are lined up by
+    store id, which cuts them into runs with one sender and one receiver each. A product's rows meet in one task:
+    one for each of its stores.
+    """
+    held = stocks.filter("quantity >= 0").groupBy("product_id", "store_id").agg(F.sum("quantity").alias("stock"))
+    product = Window.partitionBy("product_id")
+    units, n = F.sum("stock").over(product), F.count("*").over(product)
+    rank = F.row_number().over(product.orderBy(F.desc("stock"), "store_id"))
+    target = F.call_function("div", units, n) + (rank <= units % n).cast("long")
+    excess = held.withColumn("excess", F.col("stock") - target).filter("excess != 0")
+
+    sends = F.col("excess") > 0
+    end = F.sum(F.abs("excess")).over(Window.partitionBy("product_id", sends).orderBy("store_id").rowsBetween(Window.unboundedPreceding, 0))
+    ends = excess.select("product_id", F.when(sends, F.col("store_id")).alias("sender"), F.when(~sends, F.col("store_id")).alias("receiver"), end.alias("end"))
+    cuts = ends.groupBy("product_id", "end").agg(F.max("sender").alias("sender"), F.max("receiver").alias("receiver"))
+    backwards = product.orderBy(F.desc("end"))
+    so_far = backwards.rowsBetween(Window.unboundedPreceding, 0)
+    return cuts.select(
+        "product_id",
+        F.last("sender", ignorenulls=True).over(so_far).alias("from_store_id"),
+        F.last("receiver", ignorenulls=True).over(so_far).alias("to_store_id"),
+        (F.col("end") - F.lead("end", 1, 0).over(backwards)).alias("quantity"),
+    )
+
+
+def retail_balance_stock(spark: SparkSession, root: str) -> DataFrame:
+    """Unit moves between stores that even out the stock of each product."""
+    return balance_stock(read_table(spark, root, "store_stocks"))

@@ -72,3 +72,13 @@ ACTIVE_STAFF = "SELECT first_name FROM store_staff WHERE active = 1"
 ACTIVE_STAFF_COUNT = "SELECT count(*) FROM store_staff WHERE active = 1"
 
 STORE_STATES = "SELECT min(state) FROM stores GROUP BY lower(rtrim(state, ' '))"
+
+STOCK_MOVES = """
+WITH h AS (SELECT product_id, store_id, sum(quantity) AS stock FROM store_stocks WHERE quantity >= 0 GROUP BY ALL),
+t AS (SELECT *, stock - (sum(stock) OVER p // count(*) OVER p)
+        - CASE WHEN row_number() OVER (PARTITION BY product_id ORDER BY stock DESC, store_id) <= sum(stock) OVER p % count(*) OVER p THEN 1 ELSE 0 END AS excess
+      FROM h WINDOW p AS (PARTITION BY product_id)),
+e AS (SELECT *, excess > 0 AS sends, sum(abs(excess)) OVER (PARTITION BY product_id, excess > 0 ORDER BY store_id) AS b FROM t WHERE excess <> 0)
+SELECT s.product_id, s.store_id, r.store_id, CAST(least(s.b, r.b) - greatest(s.b - s.excess, r.b + r.excess) AS BIGINT)
+FROM e s JOIN e r ON s.product_id = r.product_id AND s.sends AND NOT r.sends AND s.b - s.excess < r.b AND r.b + r.excess < s.b
+"""
