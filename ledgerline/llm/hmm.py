@@ -230,7 +230,7 @@ def encode(df: DataFrame, frequent: list[tuple[bytes, int]], text: str) -> DataF
     ``frequent`` holds the most frequent words with their counts, in order. ``count_logs`` sums
     log10(count + 1) of the tokens among them and ``n_frequent`` counts those tokens; ``rare``
     lists the other words with their number in the text, and ``rare_classes`` their classes.
-    ``words`` numbers the tokens: first the frequent words, then the text's rare ones.
+    ``words`` numbers the tokens, in ``planes``: first the frequent words, then the text's rare ones.
     """
     shared = df.sparkSession.sparkContext.broadcast(frequent)
     kept = [f for f in df.schema if f.name != text]
@@ -248,8 +248,8 @@ def encode(df: DataFrame, frequent: list[tuple[bytes, int]], text: str) -> DataF
                 placed = np.fromiter(map(numbers.__getitem__, words), np.uint32, len(words))
                 rare = numbers.forget()
                 is_rare = placed >= len(logs)
-                out["words"].append(placed.tobytes())
-                out["rare_classes"].append(np.array([CLASSES - 1 if w == END else ending_class(w) for w in rare], np.uint16).tobytes())
+                out["words"].append(planes(placed))
+                out["rare_classes"].append(planes(np.array([CLASSES - 1 if w == END else ending_class(w) for w in rare], np.uint16)))
                 out["n_tokens"].append(len(words))
                 out["n_frequent"].append(len(words) - int(is_rare.sum()))
                 out["count_logs"].append(float(logs[placed[~is_rare]].sum()))
@@ -269,9 +269,19 @@ def encode(df: DataFrame, frequent: list[tuple[bytes, int]], text: str) -> DataF
     return map_batches(df.select(*(F.col(f"`{f.name}`") for f in kept), F.col(text).cast("binary").alias(text)), schema, start)
 
 
+def planes(numbers: np.ndarray) -> bytes:
+    """All lowest bytes, then all second bytes and so on, which compresses better than whole numbers."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def from_planes(data: pa.Buffer, kind: type) -> np.ndarray:
+    """The numbers that ``planes`` wrote."""
+    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
 def joined(column: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
     """The numbers of successive rows joined into one array, and how many each row has."""
-    found = [np.frombuffer(value.as_buffer(), kind) for value in column]
+    found = [from_planes(value.as_buffer(), kind) for value in column]
     return np.concatenate([np.empty(0, kind), *found]).astype(np.int64), np.array(list(map(len, found)), np.int64)
 
 
@@ -331,15 +341,19 @@ def rare_emissions(encoded: DataFrame, known: np.ndarray, model: Model) -> DataF
     states = len(model.start)
 
     def entries(part: pa.RecordBatch, known: np.ndarray, model: Model | None) -> pa.RecordBatch:
-        """One row for each text and rare word; ``by`` is NULL without a model to learn from the texts."""
+        """One row for each text and rare word.
+
+        ``by`` holds the expected emissions of all states but the last, which follow from ``times``.
+        It is NULL without a model to learn from the texts.
+        """
         rare = part.column("rare")
         owner, found = pc.list_parent_indices(rare).to_numpy(), rare.flatten()
         by = pa.nulls(len(found), pa.list_(pa.float32()))
         words, lengths, rare_classes, first = joined_words(part, len(known))
         if model and len(found):
             at = np.maximum(words - len(known) + 1, 0)  # all frequent words count as number 0
-            emitted = model.expected_counts(classes_of(words, known, rare_classes), lengths, at, len(found) + 1)[2][1:]
-            by = pa.ListArray.from_arrays(pa.array(np.arange(len(found) + 1) * states, pa.int32()), pa.array(emitted.ravel(), pa.float32()))
+            emitted = model.expected_counts(classes_of(words, known, rare_classes), lengths, at, len(found) + 1)[2][1:, :-1]
+            by = pa.ListArray.from_arrays(pa.array(np.arange(len(found) + 1) * (states - 1), pa.int32()), pa.array(emitted.ravel(), pa.float32()))
         place = pa.array(np.arange(len(found)) - first[owner], pa.int32())
         return pa.RecordBatch.from_pydict(
             {"row": part.column("row").take(pa.array(owner)), "place": place, "word": found.field("word"), "times": found.field("times"), "by": by}
@@ -356,12 +370,16 @@ def rare_emissions(encoded: DataFrame, known: np.ndarray, model: Model) -> DataF
     found = encoded.select("row", "held", "words", "rare_classes", "rare").mapInArrow(run, "row long, place int, word binary, times int, by array<float>")
     same_word = Window.partitionBy("word")
     # Dealt out by word before the sums are named, so that the short lists travel and not the sums' wide columns.
-    summed = found.repartition("word").select("row", "place", "times", F.array(*(F.sum(F.col("by")[s]).over(same_word).cast("float") for s in range(states))).alias("by"))
-    n = F.round(sum(F.col("by")[s].cast("double") for s in range(states)))
+    learning = F.when(F.col("by").isNotNull(), F.col("times"))
+    sums = [F.sum(F.col("by")[s]).over(same_word).alias(f"by_{s}") for s in range(states - 1)]
+    summed = found.repartition("word").select("row", "place", "times", F.sum(learning).over(same_word).alias("n"), *sums)
+    others = [F.col(f"by_{s}") for s in range(states - 1)]
+    by = F.array(*(c.cast("float") for c in [*others, F.greatest(F.col("n") - sum(others), F.lit(0.0))]))
     return (
-        summed.filter(F.col("by")[0].isNotNull())
+        summed.filter(F.col("n").isNotNull())
+        .select("row", "times", "n", F.struct("place", by.alias("by")).alias("learned"))
         .groupBy("row")
-        .agg(F.sum("times").alias("n_rare"), F.sum(F.col("times") * F.log10(n + 1)).alias("rare_logs"), F.collect_list(F.struct("place", "by")).alias("learned"))
+        .agg(F.sum("times").alias("n_rare"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("rare_logs"), F.collect_list("learned").alias("learned"))
     )
 
 
