@@ -41,22 +41,28 @@ def model_features(shipments: DataFrame) -> DataFrame:
 
 
 def disruption_pipeline(reg: float = 0.01) -> Pipeline:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep", stringOrderType="alphabetAsc") for c in CATEGORICAL]
+    idx = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL], handleInvalid="keep", stringOrderType="alphabetAsc")
     ohe = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep")
     imp = Imputer(inputCols=NUMERIC, outputCols=[f"{c}_im" for c in NUMERIC], strategy="mean")
     num = VectorAssembler(inputCols=[f"{c}_im" for c in NUMERIC], outputCol="_num")
     scale = StandardScaler(inputCol="_num", outputCol="_num_s", withMean=True, withStd=True)
     assemble = VectorAssembler(inputCols=["_num_s", *[f"{c}_oh" for c in CATEGORICAL]], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0, maxIter=100)
-    return Pipeline(stages=[*idx, ohe, imp, num, scale, assemble, lr])
+    return Pipeline(stages=[idx, ohe, imp, num, scale, assemble, lr])
 
 
 def train_and_score(shipments: DataFrame, split_date: dt.date = SPLIT_DATE) -> tuple[PipelineModel, DataFrame, float | None]:
     """Fit on rows dated before ``split_date`` with a label; score every row on or after it.
 
+    Every stage of the pipeline reads the rows again, so their distinct features are saved once, in a folder of
+    their own. The scored rows are computed from it when they are read.
+
     Returns (fitted pipeline, scored rows, area under ROC on scored rows with a label).
     """
-    feats = model_features(shipments)
+    spark = shipments.sparkSession
+    saved = fresh_output_path(spark, "disruption_features")
+    model_features(shipments).select("shipment_id", "date", *CATEGORICAL, *NUMERIC, "label").write.parquet(saved)
+    feats = spark.read.parquet(saved)
     train = feats.filter((F.col("date") < F.lit(split_date)) & F.col("label").isNotNull())
     later = feats.filter(F.col("date") >= F.lit(split_date))
     model = disruption_pipeline().fit(train)

@@ -108,6 +108,13 @@ def test_disruption_model_quality(spark, data_root, tmp_path):
     assert scored.count() == risk.distinct_shipments(s).filter(F.col("date") >= "2025-01-01").count()
 
 
+def test_disruption_model_scores_saved_features_instead_of_the_table(spark, data_root):
+    from ledgerline.plans import risk_model
+    s = spark.read.parquet(f"{data_root}/shipments.parquet")
+    _, scored, _ = risk_model.train_and_score(s)
+    assert not set(scored.inputFiles()) & set(s.inputFiles())
+
+
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_risk_report_matches_sql_on_odd_rows(spark, job, sql):
     import os
