@@ -1,8 +1,8 @@
-"""Byte-pair encoding with an index from each pair to all its positions.
+"""Byte-pair encoding with an index of all positions of each mergeable pair.
 
-The distinct new words of an Arrow batch are laid out in one symbol list. An index maps every
-mergeable pair to all positions where it occurs; the active ranks are then applied in ascending
-order, each to all its positions at once, and only the lists of neighbouring pairs change. Since a
+The distinct new words of an Arrow batch are laid out in one symbol list, and an index holds every
+mergeable pair with all positions where it occurs. Each word takes its pairs in ascending order of
+rank; short words do so in step, many pairs at a time. Only the entries of neighbouring pairs change. Since a
 merge can only create pairs of higher rank, every word ends as if it had been merged on its own.
 
 Supported files are ``tokenizers`` JSON files of the kind "BPE with an end-of-word suffix over
@@ -35,6 +35,7 @@ WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 KEPT_CONTROLS = "\x1c\x1d\x1e\x1f"
 CACHED_WORDS = 600_000
 MERGED_TOGETHER = 20_000
+SHORT_PIECE = 40  # characters
 # In the symbol list: the space between two pieces, so that no pair crosses it, and a symbol that was merged away.
 EDGE, TAKEN = -(1 << 40), -(1 << 41)
 
@@ -69,6 +70,12 @@ class WordEncoder:
         merges = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
         self.pairs = [(vocab[a], vocab[b], vocab[a + b]) for a, b in merges]
         self.rank_of = {a * self.size + b: rank for rank, (a, b, _) in enumerate(self.pairs)}
+        pairs = np.array([*self.rank_of, np.iinfo(np.int64).max])
+        self.sorted_ranks = np.argsort(pairs)
+        self.sorted_pairs = pairs[self.sorted_ranks]
+        self.sorted_ranks = np.array([*self.rank_of.values(), -1])[self.sorted_ranks]
+        self.joined = np.array([joined for _, _, joined in self.pairs])
+        self.byte_symbols = np.array([self.inner, self.final])
         self.words = regex.compile(f"[^{WHITE_SPACE}]+")
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.pieces = regex.compile(split["pattern"]["Regex"])
@@ -101,32 +108,82 @@ class WordEncoder:
     def _learn(self, words: set[str]) -> None:
         """Encode new words together and add them to the cache."""
         merged = self.merged
-        parts = {w: self._pretokens(w) for w in words}
+        parts = self._pretokens(list(words))
         fresh = list({p for p in chain.from_iterable(parts.values()) if p not in merged and isinstance(p, str)})
-        for first in range(0, len(fresh), MERGED_TOGETHER):
-            some = fresh[first : first + MERGED_TOGETHER]
-            merged.update(zip(some, self._merge(some), strict=True))
+        short = [p for p in fresh if len(p) <= SHORT_PIECE]
+        for first in range(0, len(short), MERGED_TOGETHER):
+            some = short[first : first + MERGED_TOGETHER]
+            merged.update(zip(some, self._merge_short(some), strict=True))
+        if len(short) < len(fresh):
+            long = [p for p in fresh if len(p) > SHORT_PIECE]
+            merged.update(zip(long, self._merge(long), strict=True))
         for word, found in parts.items():
             if len(found) == 1 and found[0] in merged:
                 self.cache[word] = merged[found[0]]
             else:
                 self.cache[word] = tuple(chain.from_iterable(merged[p] if isinstance(p, str) else (p,) for p in found))
 
-    def _pretokens(self, word: str) -> list[str | int]:
-        """The pieces that are merged on their own; a special token stands as its id."""
-        if not any(mark in word for mark in self.special):
-            plain = _lower(normalize("NFC", word))
-            return [plain] if plain.isalpha() else self.pieces.findall(plain)
-        out: list[str | int] = []
-        for part in self.marks.split(word):
-            if part in self.special:
-                out.append(self.special[part])
-            else:
-                out += self.pieces.findall(_lower(normalize("NFC", part)))
-        return out
+    def _pretokens(self, words: list[str]) -> dict[str, list[str | int]]:
+        """The pieces of each word that are merged on their own; a special token stands as its id."""
+        text = "\n".join(words)  # no word holds a line break
+        plain = _lower(normalize("NFC", text)).split("\n")
+        pieces = self.pieces.findall
+        parts: dict[str, list[str | int]] = {w: [p] if p.isalpha() else pieces(p) for w, p in zip(words, plain, strict=True)}
+        if any(mark in text for mark in self.special):
+            for word in filter(self.marks.search, words):
+                out = parts[word] = []
+                for part in self.marks.split(word):
+                    if part in self.special:
+                        out.append(self.special[part])
+                    else:
+                        out += pieces(_lower(normalize("NFC", part)))
+        return parts
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of each pair of symbols, -1 if it is never merged."""
+        pair = left * self.size + right
+        place = np.searchsorted(self.sorted_pairs[:-1], pair)
+        return np.where(self.sorted_pairs[place] == pair, self.sorted_ranks[place], -1)
+
+    def _merge_short(self, pieces: list[str]) -> list[tuple[int, ...]]:
+        """Merge short pieces in step: each time, every piece gives up the first position of its lowest pair.
+
+        There are as many steps as the longest piece has merges.
+        """
+        data = np.frombuffer(("\n" + "\n".join(pieces) + "\n").encode(), np.uint8)
+        edge = data == ord("\n")
+        symbols = np.where(np.append(edge[1:], False), self.byte_symbols[1][data], self.byte_symbols[0][data])
+        symbols[edge] = EDGE
+        owner = np.cumsum(edge)
+        size = len(symbols)
+        after, before = np.arange(1, size + 1), np.arange(-1, size - 1)
+
+        def occurrences(at: np.ndarray) -> np.ndarray:
+            """Index entries of the mergeable pairs that begin at these positions: by rank, then by position."""
+            ranks = self._ranks(symbols[at], symbols[after[at]])
+            return (ranks * size + at)[ranks >= 0]
+
+        index = occurrences(np.arange(size - 1))
+        changed = np.zeros(size, bool)
+        while len(index):
+            piece = owner[index % size]
+            lowest = np.full(len(pieces) + 2, np.iinfo(np.int64).max)
+            np.minimum.at(lowest, piece, index)
+            rank, i = np.divmod(index[index == lowest[piece]], size)
+            j, h = after[i], before[i]
+            k = after[j]
+            symbols[i], symbols[j] = self.joined[rank], TAKEN
+            after[i], before[k] = k, i
+            changed[i] = changed[j] = changed[h] = True
+            index = np.concatenate([index[~changed[index % size]], occurrences(i), occurrences(h[symbols[h] != EDGE])])
+            changed[i] = changed[j] = changed[h] = False
+        left = symbols[symbols != TAKEN]
+        ends = np.flatnonzero(left == EDGE).tolist()
+        ids = left.tolist()
+        return [tuple(ids[a + 1 : b]) for a, b in zip(ends, ends[1:], strict=False)]
 
     def _merge(self, pieces: list[str]) -> list[tuple[int, ...]]:
-        """Merge all pieces at once through the pair index."""
+        """Merge pieces of any length, pair by pair: each one at all its positions before the next."""
         size, rank_of, pairs = self.size, self.rank_of, self.pairs
         inner = self.inner.__getitem__
         symbols: list[int] = [EDGE]
@@ -185,7 +242,7 @@ class WordEncoder:
 
 def _lower(text: str) -> str:
     """Lower case letter by letter: a final sigma gets no form of its own."""
-    return "".join(map(str.lower, text)) if "Σ" in text else text.lower()
+    return text.replace("Σ", "σ").lower()
 
 
 @functools.lru_cache(maxsize=2)

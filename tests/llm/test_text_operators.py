@@ -44,6 +44,13 @@ def test_ids_equal_the_tokenizer_librarys(coders, text):
     assert own.decode(expected) == library.decode(expected, skip_special_tokens=False)
 
 
+def test_short_pieces_merge_in_step_as_one_by_one(coders):
+    coder = coders[0]
+    rng = np.random.default_rng(3)
+    pieces = ["".join(rng.choice(list("aaabehinorst0!éñ語"), n)) for n in rng.integers(1, bpe.SHORT_PIECE + 1, 2_000)]
+    assert coder._merge_short(pieces) == coder._merge(pieces)
+
+
 def test_special_tokens_in_a_text_and_a_forgetful_cache(coders):
     own, library = coders
     small = bpe.WordEncoder(open(VOCABULARY, encoding="utf-8").read(), cached_words=2)
